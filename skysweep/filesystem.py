@@ -10,12 +10,13 @@ class FileSystem:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._files = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def exists(self, path: str) -> bool:
+        return self._files.exists(self._path(path))
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
-        path = self._path(folder)
-        if not self._files.exists(path):
-            return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(path))
+        entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def read_text(self, file: str) -> str:
         stream = self._files.open(self._path(file))
@@ -36,10 +37,9 @@ class FileSystem:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is still free."""
-        destination = self._path(target)
-        if self._files.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
-        if not self._files.rename(self._path(source), destination):
+        if not self._files.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not rename {source} to {target}")
 
     def make_folder(self, folder: str) -> None:

@@ -22,7 +22,7 @@ def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 def from_rows(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:
     """Batches for a flat schema string such as ``name string, size long``."""
-    names, kinds = zip(*(field.replace("`", "").split() for field in schema.split(",")))
+    names, kinds = zip(*(field.split() for field in schema.split(",")))
     rows = iter(rows)
     while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
         columns = [pa.array(values, _ARROW_TYPES[kind]) for values, kind in zip(zip(*chunk), kinds)]

@@ -68,7 +68,7 @@ class SchemaError(ValueError):
 
 def ddl(columns: dict[str, str]) -> str:
     """The schema string for a mapping of column names to types."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+    return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
 def conform(rows: DataFrame, table: str) -> DataFrame:

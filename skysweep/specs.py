@@ -33,11 +33,17 @@ _TERMS = (
 
 
 def plain_sql(job: ModuleType) -> str:
-    """A job's statement, preceded by the shared relations that it uses."""
-    text = f"SELECT * FROM (\n{Path(job.__file__).with_suffix('.sql').read_text()})"
+    """The statement in the ``.sql`` file beside a job's module, ready to run."""
+    return with_terms(Path(job.__file__).with_suffix(".sql").read_text())
+
+
+def with_terms(statement: str) -> str:
+    """A statement preceded by the definitions of the shared relations that it uses."""
     definitions = []
     for term in reversed(_TERMS):
-        if any(re.search(rf"(FROM|JOIN) {term}\b", user) for user in (text, *definitions)):
+        if any(re.search(rf"(FROM|JOIN) {term}\b", user) for user in (statement, *definitions)):
             body = (Path(__file__).parent / "model" / f"{term}.sql").read_text()
             definitions.insert(0, f"{term} AS (\n{body})")
-    return "WITH " + ",\n".join(definitions) + "\n" + text if definitions else text
+    if not definitions:
+        return statement
+    return "WITH " + ",\n".join(definitions) + f"\nSELECT * FROM (\n{statement})"

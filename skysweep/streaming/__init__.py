@@ -1 +1,7 @@
-"""Structured Streaming jobs."""
+"""Structured Streaming jobs, one to a module.
+
+Each has ``start``, which takes streaming DataFrames and an output folder and returns the running
+query, and ``result``, which reads what the job has stored so far. With ``every`` (such as
+``"10 seconds"``) a job runs until it is stopped; without, it works off what has arrived and ends.
+Started again on the same folder it carries on, losing and doubling nothing.
+"""
