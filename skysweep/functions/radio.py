@@ -33,7 +33,8 @@ BANDS = (
 CHANNEL_SPACING_KHZ = 5000
 
 _LABEL_PATTERN = (
-    rf"(?s)\A(.*) \[(.*)\]  @ CH(\d+|{MISSING}) \((-?\d+(?:\.\d+)?|{MISSING_FREQUENCY})MHz\)\z"
+    rf"(?s)\A(.*) \[(.*)\]  @ CH(?:(\d+)|{MISSING}) "
+    rf"\((?:(-?\d+(?:\.\d+)?)|{MISSING_FREQUENCY})MHz\)\z"
 )
 
 

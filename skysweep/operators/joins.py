@@ -19,7 +19,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     a window or another join on the same key it shares their partitioning, and the hot key stays
     in one task. An extra key column that no neighbouring step knows keeps the shuffles apart.
     """
-    route = F.hash(F.lit(zlib.crc32(" ".join(table.columns).encode())), *on)
+    keys = (f"try_cast({key} AS {table.schema[key].dataType.simpleString()})" for key in on)
+    route = F.expr(f"hash({zlib.crc32(' '.join(table.columns).encode())}, {', '.join(keys)})")
     routed = rows.withColumn("_route", route)
     return routed.join(table.withColumn("_route", route), [*on, "_route"], how).drop("_route")
 

@@ -66,7 +66,7 @@ def _records(report_files: DataFrame) -> DataFrame:
     numbered = F.posexplode_outer(split_records("body")).alias("record_no", "record")
     records = spread(report_files.select("file_name", numbered), "file_name", "record_no")
     return records.withColumns(
-        {"record_no": F.col("record_no").cast("long"), "fields": split_fields("record")}
+        {"record_no": F.expr("coalesce(record_no, 0L)"), "fields": split_fields("record")}
     )
 
 

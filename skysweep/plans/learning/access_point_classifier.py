@@ -85,7 +85,8 @@ def fit(training: DataFrame) -> PipelineModel:
         return PipelineModel([SQLTransformer(statement="SELECT *, 0.5D AS score FROM __THIS__")])
     stages = [
         VectorAssembler(inputCols=list(_FEATURES), outputCol="features"),
-        RandomForestRegressor(predictionCol="score", numTrees=30, maxDepth=6, seed=1),
+        # Trees differ by their features, not by resampling, which would depend on the partitioning.
+        RandomForestRegressor(predictionCol="score", numTrees=30, bootstrap=False, seed=1),
     ]
     return Pipeline(stages=stages).fit(training.withColumn("label", F.col("is_ap").cast("double")))
 

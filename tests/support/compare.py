@@ -18,7 +18,8 @@ def query(data_dir: str, sql: str) -> pa.Table:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             if path.exists():
-                database.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+                source = f"read_parquet('{files}', can_have_nan = true)"
+                database.execute(f"CREATE VIEW {table} AS FROM {source}")
         return pa.table(database.sql(sql))
 
 
