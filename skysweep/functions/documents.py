@@ -12,23 +12,25 @@ _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _text(document: ColumnOrName) -> Column:
-    return F.try_validate_utf8(as_column(document).cast("string"))
+    return as_column(document).cast("string")
 
 
-def _parse_whole(text: Column, element: str, read_seal: Callable[[Column], Column]) -> Column:
-    """An array holding the parsed value if the text is exactly one JSON value, else nothing.
+def _parse_whole(
+    document: ColumnOrName, element: str, read_seal: Callable[[Column], Column]
+) -> Column:
+    """An array of the parsed value; empty unless there is exactly one, and null unless in UTF-8.
 
     Spark's parser stops after the first value and ignores the rest. So the text is made the
-    first element of an array whose second carries its hash: only a text that ends where its
+    first element of an array whose second carries its checksum: only a text that ends where its
     value ends lets the parser reach that seal.
     """
-    seal = F.xxhash64(text).cast("string")
+    text, seal = _text(document), F.crc32(document).cast("string")
     sealed = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
     intact = F.filter(
         F.array(F.from_json(sealed, f"array<{element}>", _STANDARD_JSON)),
         lambda pair: (F.size(pair) == 2) & (read_seal(F.get(pair, 1)) == seal),
     )
-    return F.transform(intact, lambda pair: pair[0])
+    return F.when(F.is_valid_utf8(text), F.transform(intact, lambda pair: pair[0]))
 
 
 def string_members(document: ColumnOrName, keys: dict[str, str]) -> Column:
@@ -48,17 +50,17 @@ def string_members(document: ColumnOrName, keys: dict[str, str]) -> Column:
         return F.struct(*(non_empty_string(value[key]).alias(name) for name, key in keys.items()))
 
     fields = "".join(f"`{key}`: variant, " for key in keys.values())
-    parsed = _parse_whole(_text(document), f"struct<{fields}seal: string>", lambda s: s["seal"])
+    parsed = _parse_whole(document, f"struct<{fields}seal: string>", lambda s: s["seal"])
     return F.inline(F.transform(F.array(parsed), members))
 
 
 def document_defect(document: ColumnOrName) -> Column:
     """Why a document is not one JSON object; null if it is."""
     text = _text(document)
-    parsed = _parse_whole(text, "string", lambda sealed: F.get_json_object(sealed, "$.seal"))
+    parsed = _parse_whole(document, "string", lambda s: F.split_part(s, F.lit('"'), F.lit(4)))
     return (
-        F.when(as_column(document).isNull(), "missing")
-        .when(text.isNull(), "bad_utf8")
+        F.when(text.isNull(), "missing")
+        .when(~F.is_valid_utf8(text), "bad_utf8")
         .when(F.size(parsed) == 0, "bad_json")
         .when(~text.rlike(r"\A\s*+\{"), "not_object")
     )

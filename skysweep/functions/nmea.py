@@ -2,8 +2,11 @@
 
 from string import Formatter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from skysweep.functions import ColumnOrName, as_column
 from skysweep.functions.clock import two_digits, utc_date
@@ -27,10 +30,19 @@ def fill_layout(layout: str) -> Column:
     return F.concat(*pieces)
 
 
+@F.arrow_udf(IntegerType())
+def _xor_of_bytes(texts: pa.Array) -> pa.Array:
+    """One running XOR over the batch's whole buffer; Spark could only loop over characters."""
+    texts = texts.cast(pa.large_binary())
+    _, offsets, characters = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    running = np.insert(np.bitwise_xor.accumulate(np.frombuffer(characters or b"", np.uint8)), 0, 0)
+    return pa.array(running[bounds[1:]] ^ running[bounds[:-1]], pa.int32())
+
+
 def checksum(body: ColumnOrName) -> Column:
     """The XOR of an ASCII text's characters, as two upper-case hex digits."""
-    parity = F.aggregate(F.split(body, ""), F.lit(0), lambda sofar, c: sofar.bitwiseXOR(F.ascii(c)))
-    return F.lpad(F.hex(parity), 2, "0")
+    return F.lpad(F.hex(_xor_of_bytes(body)), 2, "0")
 
 
 def framed(body: ColumnOrName) -> Column:

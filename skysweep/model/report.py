@@ -94,18 +94,24 @@ def join_track(signals: DataFrame, track: DataFrame) -> DataFrame:
     return lookup(signals, with_date_and_time(track), SECOND)
 
 
-def detection_order(rows: DataFrame, owner: str, series: str, ts_sec: str = "ts_sec") -> DataFrame:
-    """The columns of each owner's matrix: its series in the order in which they were first heard.
+def detection_order(first_heard: DataFrame, owner: str, series: str) -> DataFrame:
+    """Number each owner's series by their ``first_ts``, as the columns of its matrix.
 
-    Gives ``first_ts``, ``column_no`` from 1, and the owner's number of ``columns``.
+    Adds ``column_no``, from 1, and the owner's number of ``columns``.
     """
-    first_heard = rows.groupBy(owner, series).agg(F.min(ts_sec).alias("first_ts"))
     blocked = first_heard.withColumn("block", hour_block("first_ts"))
     order = ["first_ts", series]
     numbered = scan(blocked, [owner], order, column_no=running_count(), columns=total_count())
     return numbered.drop("block")
 
 
+def report_legend(packets: DataFrame, devices: DataFrame) -> DataFrame:
+    """The signal columns of each capture's wide report, with their series and ``label``."""
+    series = with_series(packets).groupBy("capture_id", *SERIES)
+    labelled = with_label(series.agg(F.min("ts_sec").alias("first_ts")), device_names(devices))
+    return detection_order(labelled, "capture_id", "label")
+
+
 def wide_report(report: DataFrame, most_labels: int = 2000) -> DataFrame:
     """A long report as a DataFrame with a column per label, for looking at a few flights.
 

@@ -69,15 +69,6 @@ def with_registered(rows: DataFrame, access_points: DataFrame) -> DataFrame:
     return lookup(rows, own, SITE_MAC, "left").fillna({"registered": False})
 
 
-def covered_cells(
-    packets: DataFrame, captures: DataFrame, access_points: DataFrame, least_dbm: int
-) -> DataFrame:
-    """The cells in which each of a site's own radios reaches ``least_dbm``."""
-    strong = cell_signals(packets.where(F.col("signal") >= least_dbm), captures)
-    own = register(access_points).select(*SITE_MAC)
-    return lookup(strong, own, SITE_MAC, "semi").select(*SITE_MAC, *CELL)
-
-
 def with_known_place(site_samples: DataFrame, access_points: DataFrame) -> DataFrame:
     """The samples of radios with a registered place, with their ``entry`` and ``ground_m``."""
     placed = register(access_points).where(is_usable("entry.lat", "entry.lon"))

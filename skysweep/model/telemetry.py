@@ -75,7 +75,6 @@ def once_each(messages: DataFrame, *columns: str) -> DataFrame:
     """
     return (
         messages.select("capture_id", seq_block().alias("block"), "seq", *columns)
-        .where("capture_id IS NOT NULL AND block IS NOT NULL")
         .repartition("capture_id", "block")
         .distinct()
     )

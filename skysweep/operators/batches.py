@@ -3,12 +3,14 @@
 import itertools
 from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 
 _BATCH_ROWS = 4096
 _ARROW_TYPES = {
     "string": pa.string(),
     "binary": pa.binary(),
+    "int": pa.int32(),
     "long": pa.int64(),
     "bigint": pa.int64(),
     "double": pa.float64(),
@@ -17,7 +19,17 @@ _ARROW_TYPES = {
 
 def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*map(_values, batch.columns))
+
+
+def _values(column: pa.Array) -> list:
+    """Like ``to_pylist``, but by way of numpy, which is several times faster."""
+    if not column.null_count:
+        return column.to_numpy(zero_copy_only=False).tolist()
+    values = np.full(len(column), None)
+    present = column.is_valid().to_numpy(zero_copy_only=False)
+    values[present] = column.drop_null().to_numpy(zero_copy_only=False)
+    return values.tolist()
 
 
 def from_rows(rows: Iterable[tuple], schema: str) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,15 @@ from skysweep.operators.groups import spread
 SLICE_ROWS = 256
 
 
+def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that have all keys, for joining with a summary of themselves.
+
+    Spark would infer this filter for one side only. Stated for both, their plans stay identical
+    and the shuffles below run once.
+    """
+    return rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to the one or few rows that ``table`` has for each key.
 

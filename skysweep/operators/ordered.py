@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skysweep.functions import ColumnOrName, as_column
 from skysweep.functions.clock import HOUR_S
+from skysweep.operators.joins import keyed
 
 SEQ_BLOCK_BITS = 16
 
@@ -121,10 +122,11 @@ def scan(
 ) -> DataFrame:
     """Add or replace a column for each running value.
 
-    ``rows`` needs a ``block`` column that never falls as ``order`` rises. Keys and blocks must
-    not be null, and ``order`` must be unique within a key.
+    ``rows`` needs a ``block`` column that never falls as ``order`` rises, and ``order`` must be
+    unique within a key. Rows with a null key or block are left out.
     """
     blocks = [*keys, "block"]
+    rows = keyed(rows, blocks)
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     across, within = _Frames(keys, ["block"]), _Frames(blocks, order)
     carried = {name: f"_carried_{name}" for name in values}
@@ -136,7 +138,7 @@ def scan(
         {carried[name]: v.inherit(F.col(carried[name]), across) for name, v in values.items()}
     )
     return (
-        rows.join(inherited, blocks)
+        rows.join(inherited, blocks, "left")
         .withColumns({name: v.finish(F.col(carried[name]), within) for name, v in values.items()})
         .drop(*carried.values())
     )

@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skysweep.operators.joins import keyed
+
 _BLOCK = ("capture_id", "block")
 
 
@@ -24,7 +26,8 @@ def moving_average(rows: DataFrame, value: str, result: str, alpha: float) -> Da
     """Add ``result``: the average of ``value`` in ``seq`` order, starting from zero."""
     if not 0 < alpha < 1:
         raise ValueError(f"alpha must lie between 0 and 1, not {alpha}")
-    seeded = rows.join(_starting_values(rows, value, result, alpha), list(_BLOCK))
+    rows = keyed(rows, _BLOCK)
+    seeded = rows.join(_starting_values(rows, value, result, alpha), list(_BLOCK), "left")
     return continue_average(seeded, value, result, alpha)
 
 

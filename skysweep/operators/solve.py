@@ -1,13 +1,15 @@
 """Per-group problems: in one task where a group fits, across the cluster where it does not."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skysweep.operators.batches import from_rows
 from skysweep.operators.groups import oversized, spread
 from skysweep.operators.joins import lookup
+from skysweep.schemas import ddl
 from skysweep.workspace import materialize
 
 
@@ -15,20 +17,26 @@ def solve_groups(
     rows: DataFrame,
     keys: Sequence[str],
     schema: str,
-    in_task: Callable[[pd.DataFrame], pd.DataFrame],
+    in_task: Callable[[pa.Table], Iterable[tuple]],
     on_cluster: Callable[[DataFrame], DataFrame],
     task_rows: int,
 ) -> DataFrame:
     """Solve each group with ``in_task`` if it has at most ``task_rows`` rows.
 
-    All larger groups go together to ``on_cluster``, which must solve the same problem with joins
-    and aggregates. Either way a group is solved whole.
+    It gives one or more rows of ``schema``, which follow the group's keys. All larger groups go
+    together to ``on_cluster``, which must solve the same problem with joins and aggregates.
+    Either way a group is solved whole.
     """
     rows = materialize(rows)
     large = oversized(rows, keys, task_rows)
+    keyed_schema = f"{ddl(dict(rows.select(*keys).dtypes))}, {schema}"
+
+    def solve_one(key: tuple, group: pa.Table) -> pa.Table:
+        solution = ((*(part.as_py() for part in key), *row) for row in in_task(group))
+        return pa.Table.from_batches(from_rows(solution, keyed_schema))
 
     def solve_small(small: DataFrame) -> DataFrame:
-        return spread(small, *keys).groupBy(*keys).applyInPandas(in_task, schema)
+        return spread(small, *keys).groupBy(*keys).applyInArrow(solve_one, keyed_schema)
 
     if large.isEmpty():
         return solve_small(rows)

@@ -6,23 +6,23 @@ a channel is the number of others on it, summed over its cells.
 """
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.radio import wifi_band
-from skysweep.model.packets import CELL
-from skysweep.model.sites import INTERFERENCE_DBM, SITE_CELL, SITE_MAC, covered_cells
+from skysweep.model.sites import INTERFERENCE_DBM, SITE_CELL, SITE_MAC
 from skysweep.operators.groups import TASK_ROWS
 from skysweep.operators.joins import lookup
 from skysweep.operators.solve import solve_groups, unrivalled
+from skysweep.plans.planning.footprints import covered_cells, numbered_cells
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
 
 # The 2.4 GHz channels that do not overlap.
 CHANNELS = (1, 6, 11)
 
-_PLAN = "site_id long, sourcemac string, total_overlap long, channel int, conflict long"
+_PLAN = "sourcemac string, total_overlap long, channel int, conflict long"
 
 
 def channel_plan(
@@ -33,11 +33,10 @@ def channel_plan(
     return solve_groups(covers, ["site_id"], _PLAN, _plan_in_task, _plan_on_cluster, task_rows)
 
 
-def _plan_in_task(covers: pd.DataFrame) -> pd.DataFrame:
-    cell_nos = covers.groupby(list(CELL)).ngroup().to_numpy()
-    cells_of = {mac: cell_nos[rows] for mac, rows in covers.groupby("sourcemac").indices.items()}
+def _plan_in_task(covers: pa.Table) -> list[tuple]:
+    cells_of, site_cells = numbered_cells(covers)
     widest_first = sorted(cells_of, key=lambda mac: (-len(cells_of[mac]), mac))
-    users = np.zeros((cell_nos.max() + 1, len(CHANNELS)), int)
+    users = np.zeros((site_cells, len(CHANNELS)), int)
     chosen, conflicts, settled = {}, {}, False
     while not settled:
         settled = True
@@ -48,11 +47,10 @@ def _plan_in_task(covers: pd.DataFrame) -> pd.DataFrame:
             if mac not in chosen or conflicts[mac].min() < conflicts[mac][chosen[mac]]:
                 chosen[mac], settled = conflicts[mac].argmin(), False
             users[cells_of[mac], chosen[mac]] += 1
-    site_id = covers["site_id"].iat[0]
-    return pd.DataFrame(
-        (site_id, mac, conflicts[mac].sum(), CHANNELS[choice], conflicts[mac][choice])
+    return [
+        (mac, conflicts[mac].sum(), CHANNELS[choice], conflicts[mac][choice])
         for mac, choice in chosen.items()
-    )
+    ]
 
 
 def _plan_on_cluster(covers: DataFrame) -> DataFrame:

@@ -8,20 +8,20 @@ import heapq
 from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysweep.model.packets import CELL
-from skysweep.model.sites import SERVICE_DBM, SITE_CELL, SITE_MAC, covered_cells
+from skysweep.model.sites import SERVICE_DBM, SITE_CELL, SITE_MAC
 from skysweep.operators.groups import TASK_ROWS
 from skysweep.operators.joins import lookup
 from skysweep.operators.ordered import running_count, scan
 from skysweep.operators.solve import solve_groups, unrivalled
+from skysweep.plans.planning.footprints import covered_cells, numbered_cells
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
 
-_RANKING = "site_id long, sourcemac string, cells long, pick int, added long"
+_RANKING = "sourcemac string, cells long, pick int, added long"
 
 
 def essential_access_points(
@@ -31,11 +31,10 @@ def essential_access_points(
     return solve_groups(covers, ["site_id"], _RANKING, _pick_in_task, _pick_on_cluster, task_rows)
 
 
-def _pick_in_task(covers: pd.DataFrame) -> pd.DataFrame:
+def _pick_in_task(covers: pa.Table) -> list[tuple]:
     """Gains only fall, so an access point whose queued gain is still true is the best one."""
-    cell_nos = covers.groupby(list(CELL)).ngroup().to_numpy()
-    cells_of = {mac: cell_nos[rows] for mac, rows in covers.groupby("sourcemac").indices.items()}
-    unserved = np.ones(cell_nos.max() + 1, bool)
+    cells_of, site_cells = numbered_cells(covers)
+    unserved = np.ones(site_cells, bool)
     queue = sorted((-len(cells), mac) for mac, cells in cells_of.items())
     picks = {}
     while queue:
@@ -46,10 +45,7 @@ def _pick_in_task(covers: pd.DataFrame) -> pd.DataFrame:
             unserved[cells_of[mac]] = False
         elif gain:
             heapq.heappush(queue, (-gain, mac))
-    site_id = covers["site_id"].iat[0]
-    return pd.DataFrame(
-        (site_id, mac, len(cells), *picks.get(mac, (None, 0))) for mac, cells in cells_of.items()
-    )
+    return [(mac, len(cells), *picks.get(mac, (None, 0))) for mac, cells in cells_of.items()]
 
 
 def _pick_on_cluster(covers: DataFrame) -> DataFrame:

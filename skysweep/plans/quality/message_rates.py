@@ -14,7 +14,6 @@ def message_rates(telemetry: DataFrame) -> DataFrame:
     """An interval is the step in ``recv_ms`` from the previous message of the same type."""
     messages = (
         telemetry.withColumn("block", seq_block())
-        .where("capture_id IS NOT NULL AND block IS NOT NULL")
         .repartition("capture_id", "block")
         .groupBy("capture_id", "block", "seq", "recv_ms", "msg_type")
         .agg(F.count("*").alias("deliveries"))

@@ -4,18 +4,11 @@ It tells which report and column to open for a transmitter without reading any C
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skysweep.model.devices import device_names
-from skysweep.model.report import SERIES, detection_order, with_label, with_series
+from skysweep.model.report import report_legend
 from skysweep.sources.tables import read_tables
 
 
-def report_legend(packets: DataFrame, devices: DataFrame) -> DataFrame:
-    series = with_series(packets).groupBy("capture_id", *SERIES).agg(F.min("ts_sec").alias("ts_sec"))
-    legend = detection_order(with_label(series, device_names(devices)), "capture_id", "label")
-    return legend.select("capture_id", "column_no", "label", "first_ts")
-
-
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return report_legend(*read_tables(spark, data_dir, "packets", "devices"))
+    legend = report_legend(*read_tables(spark, data_dir, "packets", "devices"))
+    return legend.select("capture_id", "column_no", "label", "first_ts")

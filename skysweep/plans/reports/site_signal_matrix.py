@@ -19,8 +19,8 @@ from skysweep.workspace import materialize, scratch_folder
 def site_signal_matrix(packets: DataFrame, captures: DataFrame, out_dir: str) -> DataFrame:
     """Write the ``legend`` and return the matrix rows."""
     peaks = materialize(cell_signals(packets, captures).drop("mean_dbm"))
-    legend = detection_order(peaks, "site_id", "sourcemac", "first_ts")
-    legend = write_table(legend, out_dir, "legend")
+    first_heard = peaks.groupBy(*SITE_MAC).agg(F.min("first_ts").alias("first_ts"))
+    legend = write_table(detection_order(first_heard, *SITE_MAC), out_dir, "legend")
     return (
         lookup(peaks, legend.drop("first_ts"), SITE_MAC)
         .groupBy(*SITE_CELL, "columns")

@@ -17,7 +17,7 @@ from skysweep.operators.ordered import hour_block
 from skysweep.sinks.tables import write_table
 from skysweep.sinks.text_files import PIECES_PER_PART, read_records, write_text_files
 from skysweep.sources.tables import read_tables
-from skysweep.workspace import materialize, scratch_folder
+from skysweep.workspace import materialize, scratch_folder, side_by_side
 
 _HEADER_BLOCK = -(2**63)
 
@@ -26,11 +26,14 @@ def write_reports(
     packets: DataFrame, devices: DataFrame, out_dir: str, lines_per_part: int = PIECES_PER_PART
 ) -> DataFrame:
     """Write ``reports/<capture>.csv``, and return the listing of the files that this run wrote."""
-    signals = report.labelled_peaks(packets, devices).select(*report.SECOND, "label", "signal")
-    signals = materialize(signals)
-    legend = report.detection_order(signals, "capture_id", "label")
-    track = report.forward_fill(report.track_per_second(report.position_readings(packets)))
-    pieces = materialize(_header_pieces(legend).unionByName(_lines(signals, legend, track)))
+    readings = report.track_per_second(report.position_readings(packets))
+    legend, track = side_by_side(
+        packets.sparkSession,
+        lambda: materialize(report.report_legend(packets, devices)),
+        lambda: materialize(report.forward_fill(readings)),
+    )
+    peaks = report.peak_signal(report.with_series(packets))
+    pieces = materialize(_header_pieces(legend).unionByName(_lines(peaks, legend, track)))
     files = write_text_files(pieces, ["place"], f"{out_dir}/reports", ".csv", lines_per_part)
     return write_table(files, out_dir, "files")
 
@@ -66,16 +69,20 @@ def _header_pieces(legend: DataFrame) -> DataFrame:
     )
 
 
-def _lines(signals: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
+def _lines(peaks: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
+    # Inside a struct, a null channel or frequency joins like any other.
+    series = F.struct(*report.SERIES).alias("series")
+    numbers = legend.select("capture_id", series, "column_no", "columns")
     cells = (
-        lookup(signals, legend, ["capture_id", "label"])
+        lookup(peaks.select(*report.SECOND, series, "signal"), numbers, ["capture_id", "series"])
+        .repartition(*report.SECOND)
         .withColumn("cell", F.expr("signal || '.0'"))
         .groupBy(*report.SECOND)
         .agg(collect_cells("column_no", "cell").alias("cells"), F.max("columns").alias("columns"))
     )
     position = (F.coalesce(plain_decimals(name), F.lit("")) for name in report.POSITION)
     leading = F.concat_ws(",", "date", "time", *position)
-    return cells.join(report.with_date_and_time(track), list(report.SECOND)).select(
+    return cells.join(report.with_date_and_time(track), list(report.SECOND), "left").select(
         "capture_id",
         hour_block().alias("block"),
         F.col("ts_sec").alias("place"),

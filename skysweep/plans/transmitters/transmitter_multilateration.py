@@ -7,9 +7,10 @@ when none helps. It needs no derivatives, and position glitches cannot make it d
 """
 
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,14 @@ _STEPS = [
     for length in (1.25, 5.0, 20.0)
     for north, east in ((1, 0), (-1, 0), (0, 1), (0, -1))
 ]
-_FIT = "site_id long, sourcemac string, samples long, lat double, lon double, power double, rmse double"
+_FIT = "samples long, lat double, lon double, power double, rmse double"
+
+
+class _Fit(NamedTuple):
+    lat: float
+    lon: float
+    power: float
+    rmse: float
 
 
 def transmitter_multilateration(
@@ -50,32 +58,38 @@ def transmitter_multilateration(
     return solve_groups(rows, SITE_MAC, _FIT, _fit_in_task, _fit_on_cluster, task_rows)
 
 
-def _fit_in_task(heard: pd.DataFrame) -> pd.DataFrame:
-    lat, lon, alt, signal = (heard[name].to_numpy(float) for name in ("lat", "lon", "alt", "signal"))
-    steps, narrowing = np.array(_STEPS) / METRES_PER_DEGREE, np.cos(np.radians(lat))
-
-    def best_of(lats: np.ndarray, lons: np.ndarray) -> dict:
-        north = np.sin(np.radians(lats[:, None] - lat) / 2)
-        east = np.sin(np.radians(lons[:, None] - lon) / 2)
-        haversine = north**2 + np.outer(np.cos(np.radians(lats)), narrowing) * east**2
-        ground = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine.clip(0, 1)))
-        power = signal + LOSS_FACTOR * np.log10(ground**2 + alt**2 + 1)
+def _fit_in_task(heard: pa.Table) -> list[tuple]:
+    lat, lon, alt, signal = (heard[name].to_numpy() for name in ("lat", "lon", "alt", "signal"))
+    strongest = np.lexsort((lon, lat, signal))[-1]
+    # Vectors are taken from a point nearby, so that short distances keep their precision.
+    origin = _unit_vectors(lat[strongest], lon[strongest])
+    receivers = _unit_vectors(lat, lon) - origin
+    reach_sq, height_sq = (receivers**2).sum(axis=1), alt**2 + 1
+
+    def best_of(lats: np.ndarray, lons: np.ndarray) -> _Fit:
+        places = _unit_vectors(lats, lons) - origin
+        chord_sq = (places**2).sum(axis=1)[:, None] + reach_sq - 2 * places @ receivers.T
+        ground = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(chord_sq.clip(0, 4)) / 2)
+        power = signal + LOSS_FACTOR * np.log10(ground**2 + height_sq)
         rmse = power.std(axis=1)
         at = rmse.argmin()
-        return {"lat": lats[at], "lon": lons[at], "power": power[at].mean(), "rmse": rmse[at]}
+        return _Fit(lats[at], lons[at], power[at].mean(), rmse[at])
 
-    weights = 10 ** ((signal - signal.max()) / 10)
-    strongest = np.lexsort((lon, lat, signal))[-1]
+    weights = 10 ** ((signal - signal[strongest]) / 10)
     fit = best_of(*(np.array([np.average(v, weights=weights), v[strongest]]) for v in (lat, lon)))
+    north, east = np.array(_STEPS).T / METRES_PER_DEGREE
     while True:
-        east = steps[:, 1] / np.cos(np.radians(fit["lat"]))
-        moved = best_of(fit["lat"] + steps[:, 0], fit["lon"] + east)
-        if not moved["rmse"] < fit["rmse"] - _LEAST_GAIN_DB:
-            key = {name: heard[name].iat[0] for name in SITE_MAC}
-            return pd.DataFrame([key | {"samples": len(heard)} | fit])
+        moved = best_of(fit.lat + north, fit.lon + east / np.cos(np.radians(fit.lat)))
+        if not moved.rmse < fit.rmse - _LEAST_GAIN_DB:
+            return [(len(heard), *fit)]
         fit = moved
 
 
+def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    lat, lon = np.radians(lat), np.radians(lon)
+    return np.array([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)]).T
+
+
 def _fit_on_cluster(heard: DataFrame) -> DataFrame:
     """The same search for transmitters too large for a task: one aggregation per move."""
 

@@ -105,7 +105,7 @@ def _with_parts(pieces: DataFrame, pieces_per_part: int) -> DataFrame:
         .withColumn("part", F.dense_rank().over(capture.orderBy("stretch")) - 1)
         .select("capture_id", "block", "part", F.max("part").over(capture).alias("last_part"))
     )
-    return pieces.join(parts, ["capture_id", "block"])
+    return pieces.join(parts, ["capture_id", "block"], "left")
 
 
 def _open_storage(location: str) -> tuple[fs.FileSystem, str]:

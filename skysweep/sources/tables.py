@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from skysweep.schemas import TABLES, conform, ddl
 
+# Text that compresses so well that a split of the usual size is minutes of parsing.
+_PARSED_TABLES = ("devices", "nmea_lines")
+
 
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder, as one file or as a folder of files."""
@@ -18,7 +21,9 @@ def read_files(spark: SparkSession, path: str, table: str, form: str = "parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_files(spark, table_path(data_dir, table), table)
+    """A table of a data folder. One that is costly to parse is dealt out if it has few splits."""
+    rows = read_files(spark, table_path(data_dir, table), table)
+    return _on_all_cores(rows) if table in _PARSED_TABLES else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFrame]:
@@ -28,7 +33,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
 def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table whose stored schema was compared with the declared one before any work starts."""
     reader = spark.read.option("recursiveFileLookup", True)
-    return conform(reader.parquet(table_path(data_dir, table)), table)
+    conform(reader.parquet(table_path(data_dir, table)), table)
+    return read_table(spark, data_dir, table)
 
 
 def read_stream(
@@ -49,3 +55,10 @@ def stamp_arrival(telemetry: DataFrame) -> DataFrame:
     """
     now = F.unix_millis(F.current_timestamp())
     return telemetry.withColumn("recv_ms", F.coalesce("recv_ms", now))
+
+
+def _on_all_cores(scanned: DataFrame) -> DataFrame:
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    if scanned.rdd.getNumPartitions() * 2 > cores:
+        return scanned
+    return scanned.repartition(cores, "capture_id", "seq")

@@ -15,8 +15,8 @@ from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import valid_packets, with_channel
 from skysweep.sinks.store import Store, Table
 from skysweep.sinks.tables import quarantine
-from skysweep.streaming.resume import BLOCK, Progress, resumed, with_resume_points
-from skysweep.streaming.runner import batch_part, cached, feed_store
+from skysweep.streaming.resume import BLOCK, Progress, block_order, resumed, with_resume_points
+from skysweep.streaming.runner import batch_part, cached, for_each_batch, merging
 
 _WINDOW = ("capture_id", "window_start", "band", "channel")
 _WINDOW_SCHEMA = "capture_id string, window_start long, band string, channel int"
@@ -58,41 +58,47 @@ def start(
     max_delay_s: int = 30,
 ) -> StreamingQuery:
     """Keeps the table of windows, and adds each batch's late packets to ``too_late``."""
-    so_far = Window.partitionBy(*BLOCK).orderBy("seq")
-    clock = F.greatest(F.max("ts_sec").over(so_far), "resume.clock")
+    merge = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
 
-    def merge(store: Store, batch: DataFrame, batch_id: int) -> None:
-        judged = resumed(batch).withColumn("delay_s", clock - F.col("ts_sec"))
-        late = judged.where(F.col("delay_s") > max_delay_s).drop("block", "resume")
-        quarantine(late, out_dir, batch_part("too_late", batch_id))
-        in_time = judged.where(F.col("delay_s") <= max_delay_s)
-        with cached(_in_windows(in_time, slide_s, slides_per_window)) as senders:
-            periods = store.merge(SENDERS, senders, _add_up)
-        totals = (
-            store.read(SENDERS, periods)
-            .groupBy(*_WINDOW)
-            .agg(F.sum("packets").alias("packets"), F.count("*").alias("transmitters"))
-        )
-        store.rewrite(WINDOWS, totals, periods)
+    def process(batch: DataFrame, batch_id: int) -> None:
+        too_late = F.col("delay_s") > max_delay_s
+        quarantine(batch.where(too_late).drop("block"), out_dir, batch_part("too_late", batch_id))
+        with cached(_per_slide(batch.where(~too_late), slide_s)) as slides:
+            back = F.explode(F.lit([slide_s * n for n in range(slides_per_window)]))
+            windows = slides.withColumn("back", back).withColumn("window_start", F.expr("slide - back"))
+            merge(windows, batch_id)
 
     in_band = with_channel(valid_packets(packets)).where("band IS NOT NULL")
     used = in_band.select("capture_id", "seq", "ts_sec", "sourcemac", "band", "channel", "signal")
-    return feed_store(with_resume_points(used, ClockProgress), out_dir, merge, every, period_s)
+    stream = with_resume_points(used, ClockProgress)
+    return for_each_batch(stream, out_dir, every, process, prepare=_with_delay)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(WINDOWS)
 
 
-def _in_windows(packets: DataFrame, slide_s: int, slides_per_window: int) -> DataFrame:
+def _with_delay(batch: DataFrame) -> DataFrame:
+    so_far = block_order().rowsBetween(Window.unboundedPreceding, 0)
+    clock = F.greatest(F.max("ts_sec").over(so_far), "resume.clock")
+    return resumed(batch).withColumn("delay_s", clock - F.col("ts_sec")).drop("resume")
+
+
+def _per_slide(packets: DataFrame, slide_s: int) -> DataFrame:
     """Packets are counted per slide first, and only the counts are repeated for each window."""
-    slide = F.floor(F.col("ts_sec") / slide_s).alias("slide")
-    return (
-        packets.groupBy(*BLOCK, slide, "band", "channel", "sourcemac")
-        .agg(F.count("*").alias("packets"))
-        .withColumn("back", F.explode(F.lit(list(range(slides_per_window)))))
-        .withColumn("window_start", F.expr(f"(slide - back) * {slide_s}"))
+    slide = F.expr(f"ts_sec - pmod(ts_sec, {slide_s}) AS slide")
+    senders = packets.groupBy(*BLOCK, slide, "band", "channel", "sourcemac")
+    return senders.agg(F.count("*").alias("packets"))
+
+
+def _merge(store: Store, senders: DataFrame) -> None:
+    periods = store.merge(SENDERS, senders, _add_up)
+    totals = (
+        store.read(SENDERS, periods)
+        .groupBy(*_WINDOW)
+        .agg(F.sum("packets").alias("packets"), F.count("*").alias("transmitters"))
     )
+    store.rewrite(WINDOWS, totals, periods)
 
 
 def _add_up(senders: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import IS_VALID
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import feed_store
+from skysweep.streaming.runner import for_each_batch, merging
 
 SESSIONS = Table(
     "sessions",
@@ -29,7 +29,7 @@ def start(
     period_s: int = HOUR_S,
     max_gap_s: int = 30,
 ) -> StreamingQuery:
-    def merge(store: Store, batch: DataFrame, _: int) -> None:
+    def merge(store: Store, batch: DataFrame) -> None:
         reach = store.touched(SESSIONS, batch.selectExpr(f"first_ts - {max_gap_s} AS last_ts"))
         periods = [p for p in store.partitions(SESSIONS) if reach and p >= reach[0]]
         store.merge(SESSIONS, batch, lambda rows: join_sessions(rows, max_gap_s), periods)
@@ -41,7 +41,8 @@ def start(
         "1L AS packets",
         "if(signal < 0, signal, NULL) AS peak",
     )
-    return feed_store(instants, out_dir, merge, every, period_s)
+    process = merging(Store(packets.sparkSession, out_dir, period_s), merge)
+    return for_each_batch(instants, out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skysweep.model import telemetry
 from skysweep.model.telemetry import IS_COMPLETE, IS_HEARTBEAT, IS_POSITION, SPEED_ALPHA
 from skysweep.operators.smoothing import continue_average, next_average
 from skysweep.sources.tables import stamp_arrival
-from skysweep.streaming.resume import BLOCK, Progress, resumed, with_resume_points
+from skysweep.streaming.resume import BLOCK, Progress, block_order, resumed, with_resume_points
 
 # A speed this many fixes back weighs less than 2^-106, far below the precision of a double.
 _REMEMBERED_FIXES = math.ceil(-106 / math.log2(1 - SPEED_ALPHA))
@@ -66,7 +66,7 @@ def track_telemetry(stream: DataFrame, progress: type[Progress]) -> DataFrame:
 
 def new_messages(batch: DataFrame) -> DataFrame:
     """A batch's messages that were not delivered before, and whether each is ``past_gate``."""
-    in_order = Window.partitionBy(*BLOCK).orderBy("seq", "recv_ms")
+    in_order = block_order()
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     heartbeats_before = F.count_if(F.expr(IS_HEARTBEAT)).over(earlier)
     return (

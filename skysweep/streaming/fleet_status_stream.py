@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.model.sites import with_capture
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.fixes import SpeedProgress, new_messages, smoothed_fixes, track_telemetry
-from skysweep.streaming.runner import feed_store
+from skysweep.streaming.runner import for_each_batch, merging
 
 STATUS = Table(
     "status",
@@ -20,13 +20,16 @@ STATUS = Table(
 def start(
     telemetry: DataFrame, captures: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    def merge(store: Store, batch: DataFrame, _: int) -> None:
+    def newest_fixes(batch: DataFrame) -> DataFrame:
         fixes = smoothed_fixes(new_messages(batch)).withColumn("fixes", F.lit(1))
-        changes = with_capture(_latest(fixes, "capture_id"), captures, "rig_id")
-        rigs = with_capture(batch.where("resume IS NOT NULL"), captures, "rig_id")
-        store.merge(STATUS, changes, lambda r: _latest(r, "rig_id"), store.touched(STATUS, rigs))
+        return _latest(fixes, "capture_id")
 
-    return feed_store(track_telemetry(telemetry, SpeedProgress), out_dir, merge, every)
+    def merge(store: Store, fixes: DataFrame) -> None:
+        store.merge(STATUS, with_capture(fixes, captures, "rig_id"), lambda f: _latest(f, "rig_id"))
+
+    stream = track_telemetry(telemetry, SpeedProgress)
+    process = merging(Store(telemetry.sparkSession, out_dir), merge)
+    return for_each_batch(stream, out_dir, every, process, prepare=newest_fixes)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from skysweep.model.telemetry import converted
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.fixes import GateProgress, new_messages, track_telemetry
-from skysweep.streaming.runner import cached, feed_store
+from skysweep.streaming.runner import cached, for_each_batch, merging
 
 _PLACE = "lat double, lon double, alt double, heading double"
 FIXES = Table(
@@ -37,14 +37,15 @@ def start(
 ) -> StreamingQuery:
     heard = packets.where(IS_VALID).select(*SECOND, "seq")
     both = heard.unionByName(track_telemetry(telemetry, GateProgress), allowMissingColumns=True)
-    return feed_store(both, out_dir, _merge, every, period_s)
+    process = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
+    return for_each_batch(both, out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(TAGGED).drop("ts_sec")
 
 
-def _merge(store: Store, batch: DataFrame, _: int) -> None:
+def _merge(store: Store, batch: DataFrame) -> None:
     arrived = batch.where("ts_sec IS NOT NULL").select(*SECOND, "seq")
     fixes = converted(new_messages(batch.where("ts_sec IS NULL")).where("past_gate"))
     with cached(recent_fixes(fixes).select(*SECOND, "fix.*")) as offered:

@@ -4,7 +4,7 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from skysweep.functions.units import message_degrees
 from skysweep.model.telemetry import IS_COMPLETE, IS_HEARTBEAT, IS_POSITION
 from skysweep.sinks.tables import write_table
 from skysweep.streaming.fixes import GateProgress, new_messages, track_telemetry
-from skysweep.streaming.resume import BLOCK, Progress
+from skysweep.streaming.resume import Progress, block_order
 from skysweep.streaming.runner import batch_part, for_each_batch, read_appended
 
 _LOSSES = (
@@ -58,11 +58,14 @@ def start(
 ) -> StreamingQuery:
     """A loss is logged when the heartbeat that ends it arrives."""
 
-    def log_losses(batch: DataFrame, batch_id: int) -> None:
-        losses = _heartbeat_gaps(new_messages(batch)).where(F.col("gap_ms") > max_gap_ms)
+    def find_losses(batch: DataFrame) -> DataFrame:
+        return _heartbeat_gaps(new_messages(batch)).where(F.col("gap_ms") > max_gap_ms)
+
+    def log(losses: DataFrame, batch_id: int) -> None:
         write_table(losses, out_dir, batch_part("losses", batch_id))
 
-    return for_each_batch(track_telemetry(telemetry, LinkProgress), out_dir, log_losses, every)
+    stream = track_telemetry(telemetry.where(f"{IS_HEARTBEAT} OR {IS_POSITION}"), LinkProgress)
+    return for_each_batch(stream, out_dir, every, log, prepare=find_losses)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -76,7 +79,7 @@ def _usable(coordinate: str) -> Column:
 
 
 def _heartbeat_gaps(messages: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*BLOCK).orderBy("seq")
+    in_order = block_order()
     known = {
         name: F.coalesce(
             F.last(F.when(F.col("past_gate"), _usable(name)), True).over(in_order), f"resume.{name}"

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.model.packets import known_senders, measured_packets
 from skysweep.model.sites import with_registered, with_site
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import cached, feed_store
+from skysweep.streaming.runner import for_each_batch, merging
 
 ALERTS = Table(
     "alerts",
@@ -29,13 +29,17 @@ def start(
 ) -> StreamingQuery:
     """An earlier sighting that arrives late replaces the stored one."""
 
-    def merge(store: Store, batch: DataFrame, _: int) -> None:
-        sightings = with_registered(with_site(_earliest(batch, "capture_id"), captures), access_points)
-        with cached(sightings.where("NOT registered")) as strangers:
-            store.merge(ALERTS, strangers, lambda rows: _earliest(rows, "site_id"))
+    def strangers(batch: DataFrame) -> DataFrame:
+        sightings = with_site(_earliest(batch, "capture_id"), captures)
+        return with_registered(sightings, access_points).where("NOT registered")
+
+    def merge(store: Store, sightings: DataFrame) -> None:
+        store.merge(ALERTS, sightings, lambda rows: _earliest(rows, "site_id"))
 
     strong = known_senders(measured_packets(packets)).where(F.col("signal") >= least_dbm)
-    return feed_store(strong.select("sourcemac", *_SIGHTING), out_dir, merge, every)
+    stream = strong.select("sourcemac", *_SIGHTING)
+    process = merging(Store(packets.sparkSession, out_dir), merge)
+    return for_each_batch(stream, out_dir, every, process, prepare=strangers)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -14,19 +14,19 @@ from skysweep.workspace import side_by_side
 def start(telemetry: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     """Each batch adds ``text/<capture>.<batch>.nmea``; in name order these are a capture's text."""
 
-    def bridge(batch: DataFrame, batch_id: int) -> None:
-        messages = new_messages(batch)
+    def bridge(messages: DataFrame, batch_id: int) -> None:
         rendered = to_sentences(smoothed_fixes(messages))
         skipped = malformed(messages.where("past_gate").select(*telemetry.columns))
         sentences, _ = side_by_side(
-            batch.sparkSession,
+            messages.sparkSession,
             lambda: write_table(rendered, out_dir, batch_part("sentences", batch_id)),
             lambda: quarantine(skipped, out_dir, batch_part("malformed", batch_id)),
         )
         files = write_sentence_files(sentences, f"{out_dir}/text", f".{batch_id:09d}.nmea")
         write_table(files, out_dir, batch_part("files", batch_id))
 
-    return for_each_batch(track_telemetry(telemetry, SpeedProgress), out_dir, bridge, every)
+    stream = track_telemetry(telemetry, SpeedProgress)
+    return for_each_batch(stream, out_dir, every, bridge, prepare=new_messages)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import valid_packets, with_channel
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import feed_store
+from skysweep.streaming.runner import for_each_batch, merging
 
 PEAKS = Table(
     "peaks",
@@ -26,14 +26,15 @@ def start(
     packets: DataFrame, out_dir: str, every: str | None = None, period_s: int = HOUR_S
 ) -> StreamingQuery:
     heard = with_channel(valid_packets(packets)).selectExpr("*", "signal AS peak", "1L AS packets")
-    return feed_store(heard.select(*PEAKS.columns), out_dir, _merge, every, period_s)
+    process = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
+    return for_each_batch(heard.select(*PEAKS.columns), out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(PEAKS)
 
 
-def _merge(store: Store, batch: DataFrame, _: int) -> None:
+def _merge(store: Store, batch: DataFrame) -> None:
     store.merge(PEAKS, batch, _combine)
 
 

@@ -17,7 +17,7 @@ from operator import itemgetter
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -94,5 +94,10 @@ def with_resume_points(stream: DataFrame, progress: type[Progress]) -> DataFrame
 
 def resumed(batch: DataFrame) -> DataFrame:
     """A batch of such a stream as its rows alone, each with its block's ``resume``."""
-    shared = F.first("resume", ignorenulls=True).over(Window.partitionBy(*BLOCK))
+    shared = F.first("resume").over(block_order().rowsBetween(Window.unboundedPreceding, 0))
     return batch.withColumn("resume", shared).where("seq IS NOT NULL")
+
+
+def block_order() -> WindowSpec:
+    """A block's rows by arrival. The extra row has no ``seq`` and so comes first."""
+    return Window.partitionBy(*BLOCK).orderBy("seq")

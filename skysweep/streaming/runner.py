@@ -13,13 +13,20 @@ from skysweep.sinks.store import Store
 
 
 def for_each_batch(
-    stream: DataFrame, out_dir: str, process: Callable[[DataFrame, int], None], every: str | None
+    stream: DataFrame,
+    out_dir: str,
+    every: str | None,
+    process: Callable[[DataFrame, int], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> StreamingQuery:
-    """Call ``process`` with each batch and its id. A batch that failed comes again, id and all."""
+    """Call ``process`` with each batch, prepared and cached, and its id.
+
+    A batch that failed comes again under the same id.
+    """
     spark = stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        with cached(_in_session(batch, spark)) as rows:
+        with cached(prepare(_in_session(batch, spark))) as rows:
             # Reading all of it commits the stream's state, whatever the job goes on to use.
             rows.count()
             process(rows, batch_id)
@@ -29,22 +36,17 @@ def for_each_batch(
     return writer.option("checkpointLocation", f"{out_dir}/_checkpoint").start()
 
 
-def feed_store(
-    stream: DataFrame,
-    out_dir: str,
-    merge: Callable[[Store, DataFrame, int], None],
-    every: str | None,
-    period_s: int = HOUR_S,
-) -> StreamingQuery:
-    """Merge each batch into the store at ``out_dir`` exactly once."""
-    store = Store(stream.sparkSession, out_dir, period_s)
+def merging(
+    store: Store, merge: Callable[[Store, DataFrame], object]
+) -> Callable[[DataFrame, int], None]:
+    """The ``process`` step that merges each batch into a store exactly once."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         if not store.has_batch(batch_id):
             with store.load(batch_id):
-                merge(store, batch, batch_id)
+                merge(store, batch)
 
-    return for_each_batch(stream, out_dir, process, every)
+    return process
 
 
 @contextmanager

@@ -27,10 +27,8 @@ def start(telemetry: DataFrame, out_dir: str, every: str | None = None) -> Strea
     """Each batch adds to the tables ``accepted``, ``malformed`` and ``accounts``."""
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        messages = (
-            new_messages(batch)
-            .withColumn("outcome", F.expr(_OUTCOME))
-            .withColumn("bad_field", F.when(F.col("outcome") == "malformed", first_missing_field()))
+        messages = batch.withColumn("outcome", F.expr(_OUTCOME)).withColumn(
+            "bad_field", F.when(F.col("outcome") == "malformed", first_missing_field())
         )
         accepted = messages.where("outcome = 'accepted'").select(*telemetry.columns)
         rejected = messages.where("outcome = 'malformed'").select(*telemetry.columns, "bad_field")
@@ -44,7 +42,8 @@ def start(telemetry: DataFrame, out_dir: str, every: str | None = None) -> Strea
             lambda: write_table(accounts, out_dir, batch_part("accounts", batch_id)),
         )
 
-    return for_each_batch(track_telemetry(telemetry, GateProgress), out_dir, land, every)
+    stream = track_telemetry(telemetry, GateProgress)
+    return for_each_batch(stream, out_dir, every, land, prepare=new_messages)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
