@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from skysweep.operators.groups import spread
 
-SLICE_ROWS = 256
+# About how many left and right rows of one key meet in a task.
+SLICE_ROWS = (16_384, 256)
 
 
 def keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,25 +36,29 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
 
 
 def sliced_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: int = SLICE_ROWS
+    left: DataFrame, right: DataFrame, on: Sequence[str], slice_rows: tuple[int, int] = SLICE_ROWS
 ) -> DataFrame:
     """Inner join where a key can have many rows on both sides.
 
-    Such a key is small going in and large coming out, so adaptive execution does not see it.
-    Its right rows are dealt into slices of about ``slice_rows`` and its left rows visit every
-    slice. ``right`` is read twice and should be cheap to compute.
+    Such a key is small going in and large coming out, so adaptive execution does not see it. Its
+    rows on each side are dealt into slices, and each pair of slices is joined on its own. Both
+    inputs are read twice and should be cheap to compute.
     """
-    crowded = (
-        right.groupBy(*on)
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
-        .where("_slices > 1")
+    sides = {"_left": left, "_right": right}
+    origins = (rows.select(*on, F.lit(side).alias("side")) for side, rows in sides.items())
+    slices = (
+        F.expr(f"ceil(count_if(side = '{side}') / {size}) AS {side}")
+        for side, size in zip(sides, slice_rows)
     )
-    slices = F.coalesce("_slices", F.lit(1))
-    dealt = lookup(right, crowded, on, "left").withColumn(
-        "_slice", F.pmod(F.xxhash64(*right.columns), slices)
-    )
-    visiting = lookup(left, crowded, on, "left").withColumn(
-        "_slice", F.explode(F.sequence(F.lit(0), slices - 1))
-    )
-    keys = [*on, "_slice"]
-    return spread(visiting.drop("_slices"), *keys).join(dealt.drop("_slices"), keys).drop("_slice")
+    crowded = DataFrame.union(*origins).groupBy(*on).agg(*slices).where("greatest(_left, _right) > 1")
+
+    def dealt(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        return (
+            lookup(rows, crowded, on, "left")
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.greatest(own, F.lit(1))))
+            .withColumn(other, F.expr(f"explode(sequence(0, greatest({other}, 1) - 1))"))
+        )
+
+    keys = [*on, *sides]
+    return spread(dealt("_left", "_right"), *keys).join(dealt("_right", "_left"), keys).drop(*sides)

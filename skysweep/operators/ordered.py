@@ -98,6 +98,17 @@ def earlier_max(value: ColumnOrName) -> Running:
     )
 
 
+def earlier_sum(value: ColumnOrName) -> Running:
+    """The sum of the values before this row; 0 in the first."""
+
+    def summed(values: ColumnOrName, frames: _Frames) -> Column:
+        return F.coalesce(F.sum(values).over(frames.before()), F.lit(0))
+
+    return Running(
+        lambda _: F.sum(value), summed, lambda inherited, frames: summed(value, frames) + inherited
+    )
+
+
 def running_count(condition: ColumnOrName | None = None) -> Running:
     """The number of rows so far, this one included, or of those that meet a condition."""
     counted = F.count("*") if condition is None else F.count(F.when(as_column(condition), 1))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.radio import milliwatts
-from skysweep.model.packets import samples
+from skysweep.model.packets import CELL, samples
 from skysweep.model.sites import SITE_CELL, with_site
 from skysweep.operators import quantiles
 from skysweep.sources.tables import read_tables
@@ -14,8 +14,8 @@ _SPOT = [*SITE_CELL, "sourcemac"]
 
 def coverage_grid(packets: DataFrame, captures: DataFrame) -> DataFrame:
     """``power_dbm`` is the mean taken in milliwatts, which is how received power adds up."""
-    heard = with_site(samples(packets), captures)
-    histogram = heard.groupBy(*_SPOT, "signal").agg(F.count("*").alias("n"))
+    heard = samples(packets)
+    histogram = with_site(heard, captures).groupBy(*_SPOT, "signal").agg(F.count("*").alias("n"))
     mean_power = F.sum(F.col("n") * milliwatts("signal")) / F.sum("n")
     levels = (
         quantiles.ranked(histogram, _SPOT, "signal")
@@ -26,10 +26,17 @@ def coverage_grid(packets: DataFrame, captures: DataFrame) -> DataFrame:
             (F.log10(mean_power) * 10).alias("power_dbm"),
         )
     )
-    visits = heard.groupBy(*_SPOT).agg(
-        F.count("*").alias("samples"),
-        F.count_distinct("capture_id").alias("captures"),
-        F.max("ts_sec").alias("last_ts"),
+    per_capture = heard.groupBy("capture_id", *CELL, "sourcemac").agg(
+        F.count("*").alias("samples"), F.max("ts_sec").alias("last_ts")
+    )
+    visits = (
+        with_site(per_capture, captures)
+        .groupBy(*_SPOT)
+        .agg(
+            F.sum("samples").alias("samples"),
+            F.count("*").alias("captures"),
+            F.max("last_ts").alias("last_ts"),
+        )
     )
     return visits.join(levels, _SPOT).select(
         *_SPOT, "samples", "captures", "peak", "median_dbm", "power_dbm", "last_ts"

@@ -22,12 +22,12 @@ SIGNALS = Table(
     "file_name string, record_no long, column_no int, ts_sec long, latitude double, "
     "longitude double, altitude double, heading double, ssid string, mac string, channel int, "
     "mhz double, signal double",
-    bucket_by=["file_name"],
+    cohort_by=["file_name"],
 )
 REJECTED = Table(
     "rejected",
     "file_name string, record_no long, reason string, record string",
-    bucket_by=["file_name"],
+    cohort_by=["file_name"],
 )
 
 _LEADING = len(LEADING_HEADINGS)
@@ -52,12 +52,11 @@ def import_reports(report_files: DataFrame, out_dir: str) -> DataFrame:
     )
 
     store, files = Store(report_files.sparkSession, out_dir), report_files.select("file_name")
-    buckets = store.touched(SIGNALS, files)
     with store.load():
         side_by_side(
             store.spark,
-            lambda: store.replace(SIGNALS, signals, files, buckets),
-            lambda: store.replace(REJECTED, rejected, files, buckets),
+            lambda: store.replace(SIGNALS, signals, files),
+            lambda: store.replace(REJECTED, rejected, files),
         )
     return store.read(SIGNALS)
 

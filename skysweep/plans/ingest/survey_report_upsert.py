@@ -5,10 +5,14 @@ So beside the report the store keeps what decides it: each second's own position
 each device's name, with the arrival numbers that they came with. These and the peaks merge by
 taking a maximum. The order of loads therefore does not matter, a repeated load changes nothing,
 and earlier packets are never read again.
+
+The report is redone by the day, so a capture that never ends is not redone whole with each load.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skysweep.functions.clock import DAY_S
 from skysweep.model import report
 from skysweep.model.devices import name_records, newest_names
 from skysweep.operators.joins import lookup
@@ -16,52 +20,86 @@ from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize, side_by_side
 
+_DAY = ("capture_id", "day")
+
 REPORT = Table(
     "report",
-    f"{report.REPORT_SCHEMA}, sourcemac string, channel int, mhz double",
-    bucket_by=["capture_id"],
+    f"{report.REPORT_SCHEMA}, day long, sourcemac string, channel int, mhz double, ssid string",
+    cohort_by=_DAY,
 )
 READINGS = Table(
     "readings",
-    "capture_id string, ts_sec long"
+    "capture_id string, day long, ts_sec long"
     + "".join(f", {name} double, {name}_seq long" for name in report.POSITION),
-    bucket_by=["capture_id"],
+    cohort_by=_DAY,
 )
 NAMES = Table(
-    "names", "capture_id string, devmac string, ssid string, seq long", bucket_by=["capture_id"]
+    "names", "capture_id string, devmac string, ssid string, seq long", cohort_by=["capture_id"]
 )
 
 
 def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
-    """Bring the report of every capture in this load up to date; other captures stay as they are."""
-    captures = packets.select("capture_id").union(devices.select("capture_id")).distinct()
-    captures = materialize(captures)
-    buckets = store.touched(REPORT, captures)
+    """Bring the report up to date with one load; captures that are not in it stay as they are."""
+    readings = _with_day(report.position_readings(packets))
 
-    def stored(table: Table, partitions: list[int]) -> DataFrame:
-        return lookup(store.read(table, partitions), captures, ["capture_id"], "semi")
+    def merge_readings() -> None:
+        store.merge(READINGS, readings, lambda rows: _with_day(report.track_per_second(rows)))
+
+    def merge_names() -> list[int]:
+        return store.merge(NAMES, name_records(devices), newest_names, store.touched(NAMES, devices))
 
     with store.load():
-        readings = report.position_readings(packets)
-        with_readings, with_names = side_by_side(
-            store.spark,
-            lambda: store.merge(READINGS, readings, report.track_per_second, buckets),
-            lambda: store.merge(NAMES, name_records(devices), newest_names, buckets),
-        )
+        _, renamed = side_by_side(store.spark, merge_readings, merge_names)
+        stale = materialize(_stale_days(store, readings, store.read(NAMES, renamed)))
+        partitions = store.touched(REPORT, stale)
+
         columns = (*report.SECOND, *report.SERIES, "signal")
-        old, new = stored(REPORT, buckets), report.with_series(packets)
-        peaks = report.peak_signal(old.select(*columns).union(new.select(*columns)))
-        rows = report.join_track(
-            report.with_label(peaks, stored(NAMES, with_names)),
-            report.forward_fill(stored(READINGS, with_readings)),
-        )
-        store.replace(REPORT, rows, captures, buckets)
+        old = lookup(store.read(REPORT, partitions), stale, _DAY, "semi").select(*columns)
+        peaks = report.peak_signal(old.union(report.with_series(packets).select(*columns)))
+        names = _of_captures(store.read(NAMES), stale)
+        rows = report.join_track(report.with_label(peaks, names), _track(store, stale))
+        store.replace(REPORT, _with_day(rows), stale, partitions)
 
 
 def stored_report(store: Store) -> DataFrame:
     return store.read(REPORT).select(*report.REPORT_COLUMNS)
 
 
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.floor(F.col("ts_sec") / DAY_S))
+
+
+def _of_captures(rows: DataFrame, days: DataFrame) -> DataFrame:
+    return lookup(rows, days.select("capture_id").distinct(), ["capture_id"], "semi")
+
+
+def _stale_days(store: Store, new_readings: DataFrame, names: DataFrame) -> DataFrame:
+    """The days from a capture's first new packet on, and those that show an outdated name."""
+    since = new_readings.groupBy("capture_id").agg(F.min("day").alias("since"))
+    days = store.read(READINGS).select(*_DAY).distinct()
+    moved = days.join(since, "capture_id").where("day >= since")
+    shown = _of_captures(store.read(REPORT), names).select(*_DAY, "sourcemac", "ssid").distinct()
+    current = names.selectExpr("capture_id", "devmac AS sourcemac", "ssid AS name")
+    mislabelled = lookup(shown, current, ["capture_id", "sourcemac"]).where("ssid != name")
+    return moved.select(*_DAY).union(mislabelled.select(*_DAY)).distinct()
+
+
+def _track(store: Store, stale: DataFrame) -> DataFrame:
+    """The filled track of the stale days.
+
+    Any other day of their captures only hands on its last values, so it is folded into one second.
+    """
+    readings = _of_captures(store.read(READINGS), stale)
+    marked = lookup(readings, stale.withColumn("redone", F.lit(True)), _DAY, "left")
+    folded = marked.selectExpr(
+        "capture_id",
+        f"if(redone, ts_sec, day * {DAY_S}) AS ts_sec",
+        *report.POSITION,
+        *(f"if(redone, {p}_seq, nvl2({p}, ts_sec, NULL)) AS {p}_seq" for p in report.POSITION),
+    )
+    return report.forward_fill(report.track_per_second(folded))
+
+
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge the packets and devices of a data folder as one load."""
     store = Store(spark, out_dir)

@@ -6,7 +6,7 @@ faulty captures themselves cannot distort. A symptom's excess is its distance ab
 those ranges, and the score is the length of the vector of excesses.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.geo import distance_m, is_usable
@@ -15,7 +15,7 @@ from skysweep.functions.units import message_degrees
 from skysweep.model import telemetry as messages
 from skysweep.model.packets import IS_VALID, in_degrees
 from skysweep.operators.joins import lookup
-from skysweep.operators.ordered import previous, scan
+from skysweep.operators.ordered import earlier_sum, previous, scan
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
 
@@ -49,7 +49,7 @@ def flight_anomaly_scores(telemetry: DataFrame, packets: DataFrame, captures: Da
         .join(_reception_symptoms(packets, captures), "capture_id", "full")
         .join(captures.select("capture_id", "rig_id"), "capture_id", "left")
     )
-    scored = _score(described)
+    scored = materialize(_score(described))
     rigs = scored.groupBy("rig_id").agg(F.avg("score").alias("rig_score"))
     return lookup(_ranked(scored), rigs, ["rig_id"], "left").select(
         "capture_id", "rig_id", "rank", "score", "symptom", "rig_score"
@@ -129,10 +129,10 @@ def _score(described: DataFrame) -> DataFrame:
 
 def _ranked(scored: DataFrame) -> DataFrame:
     """Equal scores share a rank, so only the histogram of scores has to be put in order."""
-    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = scored.groupBy("score").count().select("score", rank.alias("rank"))
-    return lookup(scored, ranks, ["score"])
+    histogram = scored.groupBy("score").count()
+    descending = histogram.selectExpr("*", "'all' AS fleet", "-score AS place", "floor(-score) AS block")
+    ranks = scan(descending, ["fleet"], ["place"], higher=earlier_sum("count"))
+    return lookup(scored, ranks.selectExpr("score", "higher + 1 AS rank"), ["score"])
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,11 +30,16 @@ _TOLERANCE_DB = 0.01
 def rig_calibration(
     packets: DataFrame, captures: DataFrame, direct_rigs: int = DIRECT_RIGS
 ) -> DataFrame:
-    heard = known_senders(samples(packets)).where("frequency IS NOT NULL")
+    per_capture = (
+        known_senders(samples(packets))
+        .where("frequency IS NOT NULL")
+        .groupBy("capture_id", *_SPOT)
+        .agg(F.expr("sum(double(signal))").alias("signal_sum"), F.count("*").alias("samples"))
+    )
     readings = (
-        with_capture(heard, captures, "rig_id")
+        with_capture(per_capture, captures, "rig_id")
         .groupBy(*_SPOT, "rig_id")
-        .agg(F.avg("signal").alias("reading"))
+        .agg(F.expr("sum(signal_sum) / sum(samples)").alias("reading"))
     )
     shared = materialize(_above_spot_mean(readings, "reading"))
     rigs = shared.groupBy("rig_id").agg(F.count("*").alias("spots"), F.sum("excess").alias("excess"))

@@ -38,16 +38,20 @@ def stored_position_audit(
     )
 
 
-def _reading(tolerance_m: float) -> Column:
+def decodings() -> dict[str, tuple[Column, Column]]:
+    """The ways to read a packet's stored ``lat`` and ``lon`` as degrees, the commonest first."""
     fraction = F.col("lon") % 1
     hundreds = (F.col("lon") - fraction) * 100 + packet_degrees(fraction)
-    decodings = {
+    return {
         "times_60": (packet_degrees("lat"), packet_degrees("lon")),
         "hundreds": (packet_degrees("lat"), hundreds),
-        "degrees": ("lat", "lon"),
+        "degrees": (F.col("lat"), F.col("lon")),
     }
+
+
+def _reading(tolerance_m: float) -> Column:
     reading = F.when(F.isnull("fix"), "no_fix")
-    for name, (lat, lon) in decodings.items():
+    for name, (lat, lon) in decodings().items():
         near = distance_m(lat, lon, "fix.lat", "fix.lon") <= tolerance_m
         reading = reading.when(is_usable(lat, lon) & near, name)
     return reading.otherwise("mismatch")

@@ -9,7 +9,7 @@ from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import read_checked
 from skysweep.workspace import scratch_folder
 
-REPORT = Table("report", REPORT_SCHEMA, bucket_by=["capture_id"])
+REPORT = Table("report", REPORT_SCHEMA, cohort_by=["capture_id"])
 
 
 def store_report(packets: DataFrame, devices: DataFrame, out_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Captures that heard largely the same transmitters, and so cover the same place.
 
-MinHash bands (Broder, 1997) bring likely pairs together, and each such pair is then counted
-exactly. A pair exactly at the threshold is missed once in a thousand, more similar ones less
-often, and captures with equal sets never.
+Captures with equal sets of transmitters are first merged into one. MinHash bands (Broder, 1997)
+then bring likely pairs of sets together, and each such pair is counted exactly. A pair exactly at
+the threshold is missed once in a thousand, more similar ones less often, and equal sets never.
 """
 
 import math
@@ -27,13 +27,25 @@ def similar_captures(
     packets: DataFrame, least_jaccard: float = 0.5, shard_macs: int = SHARD_MACS
 ) -> DataFrame:
     heard = known_senders(packets.where(IS_VALID)).select("capture_id", "sourcemac").distinct()
-    sizes = heard.groupBy("capture_id").agg(F.count("*").alias("size"))
-    members = materialize(lookup(heard, sizes, ["capture_id"]))
+    heard = materialize(heard)
+    fingerprint = F.struct(*(F.expr(f"bit_xor(xxhash64({n}, sourcemac)) AS h{n}") for n in (0, 1)))
+    captures = materialize(
+        heard.groupBy("capture_id").agg(fingerprint.alias("set"), F.count("*").alias("size"))
+    )
+    examples = captures.groupBy("set", "size").agg(F.min("capture_id").alias("capture_id"))
+    members = lookup(heard, examples, ["capture_id"]).drop("capture_id")
+
     counted = _count_shared(_candidates(members, least_jaccard), members, least_jaccard, shard_macs)
-    return (
-        counted.withColumn("jaccard", F.expr("shared / (size_a + size_b - shared)"))
+    similar = (
+        counted.selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
         .where(F.col("jaccard") >= least_jaccard)
-        .select("capture_a", "capture_b", "shared", "jaccard")
+        .union(examples.selectExpr("set", "set", "size", "1D"))
+    )
+    a, b = (captures.selectExpr(f"set AS set_{side}", f"capture_id AS {side}") for side in "ab")
+    return (
+        sliced_join(materialize(lookup(a, similar, ["set_a"])), b, ["set_b"])
+        .where("set_a != set_b OR a < b")
+        .selectExpr("least(a, b) AS capture_a", "greatest(a, b) AS capture_b", "shared", "jaccard")
     )
 
 
@@ -45,19 +57,19 @@ def _candidates(members: DataFrame, least_jaccard: float) -> DataFrame:
         {"mac": F.xxhash64("sourcemac"), "halvings": _halvings(F.col("size"), SHARD_MACS)}
     )
     buckets = materialize(
-        spread(hashed, "capture_id", F.expr(_SHARD))
+        spread(hashed, "set", F.expr(_SHARD))
         .withColumn("band", F.explode(F.lit(list(range(bands)))))
-        .groupBy("capture_id", "size", "band")
+        .groupBy("set", "size", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
     a, b = (
-        buckets.selectExpr("bucket", f"capture_id AS capture_{side}", f"size AS size_{side}")
+        buckets.selectExpr("bucket", f"set AS set_{side}", f"size AS size_{side}")
         for side in "ab"
     )
     return (
         sliced_join(a, b, ["bucket"])
-        .where("capture_a < capture_b")
+        .where("set_a < set_b")
         .where(f"least(size_a, size_b) >= {least_jaccard} * greatest(size_a, size_b)")
         .drop("bucket")
         .distinct()
@@ -80,14 +92,14 @@ def _count_shared(
     cuts = F.sequence(*(_halvings(size, shard_macs) for size in sizes))
     sets = (
         members.withColumn("halvings", F.explode(cuts))
-        .groupBy("capture_id", "halvings", F.expr(f"{_SHARD} AS shard"))
+        .groupBy("set", "halvings", F.expr(f"{_SHARD} AS shard"))
         .agg(F.collect_list("sourcemac").alias("macs"))
     )
     sharded = pairs.withColumn("halvings", _halvings(F.greatest("size_a", "size_b"), shard_macs))
     sharded = sharded.selectExpr("*", "explode(sequence(0, shiftleft(1, halvings) - 1)) AS shard")
     for side in "ab":
-        table = sets.withColumnsRenamed({"capture_id": f"capture_{side}", "macs": f"macs_{side}"})
-        sharded = lookup(sharded, table, [f"capture_{side}", "halvings", "shard"])
+        table = sets.withColumnsRenamed({"set": f"set_{side}", "macs": f"macs_{side}"})
+        sharded = lookup(sharded, table, [f"set_{side}", "halvings", "shard"])
     return sharded.groupBy(*pairs.columns).agg(
         F.sum(F.size(F.array_intersect("macs_a", "macs_b"))).alias("shared")
     )

@@ -10,6 +10,16 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples plan-building time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat their plans; this keeps all of their generated code compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+# On one machine inputs are small, and Spark's usual task sizes would leave most cores idle.
+_LOCAL = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -17,5 +27,6 @@ def build_session(cores: int | None = None, settings: dict[str, str] | None = No
     """A session on ``cores`` local threads, or on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("skysweep").config(map=_DEFAULTS)
     if cores:
-        builder = builder.master(f"local[{cores}]").config("spark.sql.shuffle.partitions", cores)
+        builder = builder.master(f"local[{cores}]").config(map=_LOCAL)
+        builder = builder.config("spark.sql.shuffle.partitions", cores)
     return builder.config(map=settings or {}).getOrCreate()

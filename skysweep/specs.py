@@ -27,7 +27,9 @@ _TERMS = (
     "usable_fixes",
     "smoothed_fixes",
     "flight_fixes",
+    "position_readings",
     "judged_lines",
+    "sentence_fixes",
     "boundary_edges",
 )
 

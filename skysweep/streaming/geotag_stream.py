@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.functions.clock import HOUR_S
 from skysweep.model.geotags import FIX_VALUES, latest_fix_per_second, recent_fixes
-from skysweep.model.packets import IS_VALID
+from skysweep.model.packets import valid_packets
 from skysweep.model.report import SECOND
 from skysweep.model.telemetry import converted
 from skysweep.operators.joins import lookup
@@ -24,9 +24,14 @@ FIXES = Table(
     "fixes", f"capture_id string, ts_sec long, recv_ms long, seq long, {_PLACE}", period_by="ts_sec"
 )
 TAGGED = Table(
-    "tagged", f"capture_id string, seq long, ts_sec long, fix_seq long, {_PLACE}", period_by="ts_sec"
+    "tagged",
+    "capture_id string, seq long, ts_sec long, sourcemac string, frequency double, signal long, "
+    f"fix_seq long, {_PLACE}",
+    period_by="ts_sec",
 )
 
+_PACKET = (*SECOND, "seq", "sourcemac", "frequency", "signal")
+
 
 def start(
     packets: DataFrame,
@@ -35,18 +40,18 @@ def start(
     every: str | None = None,
     period_s: int = HOUR_S,
 ) -> StreamingQuery:
-    heard = packets.where(IS_VALID).select(*SECOND, "seq")
+    heard = valid_packets(packets).select(*_PACKET)
     both = heard.unionByName(track_telemetry(telemetry, GateProgress), allowMissingColumns=True)
     process = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
     return for_each_batch(both, out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return Store(spark, out_dir).read(TAGGED).drop("ts_sec")
+    return Store(spark, out_dir).read(TAGGED).select("capture_id", "seq", "fix_seq", *FIX_VALUES)
 
 
 def _merge(store: Store, batch: DataFrame) -> None:
-    arrived = batch.where("ts_sec IS NOT NULL").select(*SECOND, "seq")
+    arrived = batch.where("ts_sec IS NOT NULL").select(*_PACKET)
     fixes = converted(new_messages(batch.where("ts_sec IS NULL")).where("past_gate"))
     with cached(recent_fixes(fixes).select(*SECOND, "fix.*")) as offered:
         periods = store.touched(TAGGED, arrived.select("ts_sec").union(offered.select("ts_sec")))
@@ -54,5 +59,5 @@ def _merge(store: Store, batch: DataFrame) -> None:
             FIXES, offered, lambda f: latest_fix_per_second(f).select(*SECOND, "fix.*"), periods
         )
     tags = store.read(FIXES, with_fixes).selectExpr(*SECOND, "seq AS fix_seq", *FIX_VALUES)
-    heard = store.read(TAGGED, periods).select(*arrived.columns).union(arrived)
+    heard = store.read(TAGGED, periods).select(*_PACKET).union(arrived)
     store.rewrite(TAGGED, lookup(heard, tags, SECOND, "left"), periods)

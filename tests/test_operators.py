@@ -90,7 +90,7 @@ def test_sliced_join_gives_every_pair_once(spark):
     right = [("hot", n) for n in range(50)] + [("cold", 2), (None, 2)]
     frames = spark.createDataFrame(left, "k string, a long"), spark.createDataFrame(right, "k string, b long")
     expected = [(k, a, b) for k, a in left for other, b in right if k and k == other]
-    assert_same_rows(sliced_join(*frames, ["k"], slice_rows=8), expected)
+    assert_same_rows(sliced_join(*frames, ["k"], slice_rows=(16, 8)), expected)
 
 
 def test_lookup_lets_spark_split_a_hot_key(spark):
