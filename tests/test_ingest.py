@@ -114,10 +114,14 @@ class TestCaptureFiles:
 
 
 def test_stored_report_is_right_after_every_load(spark, make, out_dir):
+    def on_day(day: int, mac: str = "AA", **values) -> dict:
+        return packet(mac, capture_id="dock", ts_sec=NEW_YEAR + day * 86_400 + 7, **values)
+
+    docked = [on_day(0, lat=0.1), on_day(1, alt=3.0), on_day(2, "BB"), on_day(4, "BB")]
     loads = [
-        (flight.PACKETS[2::2] + [packet(capture_id="other")], flight.DEVICES[:1]),
-        ([], flight.DEVICES[1::2]),
-        (flight.PACKETS[:1] + flight.PACKETS[1::2], flight.DEVICES[::2]),
+        (flight.PACKETS[2::2] + docked + [packet(capture_id="other")], flight.DEVICES[:1]),
+        ([], flight.DEVICES[1::2] + [device("AA", document(ssid="Late"), capture_id="dock")]),
+        (flight.PACKETS[:1] + flight.PACKETS[1::2] + [on_day(3, lon=0.2)], flight.DEVICES[::2]),
     ]
     packets, devices = [], []
     for number, (new_packets, new_devices) in enumerate([*loads, loads[0]]):

@@ -30,6 +30,7 @@ def test_scan_does_not_depend_on_the_blocks(spark, block_rows):
         previous=ordered.previous("v"),
         following=ordered.following("v"),
         earlier_max=ordered.earlier_max("v"),
+        earlier_sum=ordered.earlier_sum("v"),
         large=ordered.running_count(F.col("v") > 25),
         total=ordered.total_count(),
     )
@@ -41,7 +42,7 @@ def test_scan_does_not_depend_on_the_blocks(spark, block_rows):
         )
         nearest = [(found or [None])[0] for found in (through[::-1], before[::-1], after)]
         counts = sum(x > 25 for x in through), len(series[key])
-        return key, block, n, v, *nearest, max(before, default=None), *counts
+        return key, block, n, v, *nearest, max(before, default=None), sum(before), *counts
 
     assert_same_rows(scanned, itertools.starmap(expected, rows))
 

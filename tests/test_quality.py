@@ -2,6 +2,7 @@ import random
 
 from skysweep.plans.quality import duplicate_captures
 from skysweep.plans.quality.nmea_checksum_audit import audit_lines
+from skysweep.plans.quality.repaired_positions import repaired_positions
 from skysweep.plans.quality.stored_position_audit import stored_position_audit
 from skysweep.specs import plain_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows
@@ -48,6 +49,17 @@ def test_each_position_encoding_is_recognized(make):
     assert_same_rows(audit, [("run", reading, 1, 0.2) for reading in readings])
 
 
+def test_a_capture_is_repaired_also_where_it_has_no_fix(make):
+    messages = [heartbeat(), position(lat=300_000_000, lon=-1_230_000_000)]
+    stored = {"lat": 0.5, "lon": -1 - 23 / 60}
+    heard = [packet(**stored), packet(ts_sec=1, **stored), packet(capture_id="alone", **stored)]
+    repaired = repaired_positions(make.packets([*heard, packet()]), make.telemetry(messages))
+    assert_same_rows(
+        repaired.select("confirmed", "lat", "lon"),
+        [(True, 30.0, -123.0), (True, 30.0, -123.0), (False, 30.0, -83.0), (True, None, None)],
+    )
+
+
 def test_damaged_lines_are_quarantined(spark, make, out_dir):
     # Deliberately garbled sentences, made up for the test.
     lines = [{"capture_id": "run", "seq": n, "line": t} for n, t in enumerate(["$A*41", "$A*00", None])]

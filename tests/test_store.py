@@ -26,6 +26,21 @@ def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, out_dir):
     assert_same_rows(reopened.read(EVENTS).select("note"), "abcde")
 
 
+def test_new_keys_leave_earlier_cohorts_alone(spark, out_dir):
+    table, store = Table("notes", "key string, load int", cohort_by=["key"]), Store(spark, out_dir)
+
+    def files_after(load: int, keys: str) -> set[str]:
+        rows = spark.createDataFrame([(key, load) for key in keys], table.schema)
+        with store.load():
+            store.replace(table, rows, rows.select("key"))
+        return set(store.read(table).inputFiles())
+
+    first, second, third = files_after(1, "abcdef"), files_after(2, "uvwxyz"), files_after(3, "a")
+    assert first < second and len(second - third) == 1
+    loads = dict.fromkeys("bcdef", 1) | dict.fromkeys("uvwxyz", 2) | {"a": 3}
+    assert_same_rows(store.read(table), loads.items())
+
+
 def test_a_failed_load_leaves_no_trace(spark, out_dir):
     store = Store(spark, out_dir)
     add(store, (1, "kept"), batch_id=0)
