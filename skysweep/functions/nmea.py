@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from skysweep.functions import ColumnOrName, as_column
-from skysweep.functions.clock import two_digits, utc_date
+from skysweep.functions.clock import DAY_S, two_digits, utc_date
 from skysweep.functions.units import MESSAGE_UNITS_PER_DEGREE
 
 # Sentence bodies. Fix quality, satellites, dilution and geoid height are constants, because
@@ -17,6 +17,8 @@ from skysweep.functions.units import MESSAGE_UNITS_PER_DEGREE
 GGA_LAYOUT = "GPGGA,{time},{lat},{north},{lon},{east},1,08,0.9,{alt},M,0.0,M,,"
 RMC_LAYOUT = "GPRMC,{time},A,{lat},{north},{lon},{east},{knots},{heading},{date},,,A"
 
+# The calendar repeats after 400 years, so even a wild clock has a two-digit date.
+_CALENDAR_CYCLE_S = 146_097 * DAY_S
 _FRAME = r"\A\$[ -~&&[^$*]]++\*\p{XDigit}{2}\z"
 
 
@@ -83,5 +85,5 @@ def degrees_and_minutes(degrees: ColumnOrName, degree_digits: int) -> Column:
 
 def day_month_year(ts_sec: ColumnOrName) -> Column:
     """The UTC date as ``ddmmyy``."""
-    date = utc_date(ts_sec)
+    date = utc_date(F.pmod(ts_sec, _CALENDAR_CYCLE_S))
     return F.concat(*map(two_digits, (F.day(date), F.month(date), F.year(date) % 100)))

@@ -22,9 +22,8 @@ def _fix() -> Column:
 def recent_fixes(fixes: DataFrame, max_age_ms: int = MAX_FIX_AGE_MS) -> DataFrame:
     """The latest ``fix`` at the start of each second that has one at most ``max_age_ms`` old."""
     return latest_fix_per_second(
-        fixes.selectExpr(
-            "*", "ceil(recv_ms / 1000) AS first", f"floor((recv_ms + {max_age_ms}) / 1000) AS last"
-        )
+        fixes.withColumn("first", F.expr("ceil(recv_ms / 1000)"))
+        .withColumn("last", F.expr(f"floor((recv_ms + {max_age_ms}D) / 1000)"))
         .where("first <= last")
         .withColumn("ts_sec", F.explode(F.sequence("first", "last")))
     )
@@ -40,7 +39,7 @@ def surrounding_fixes(packets: DataFrame, fixes: DataFrame, offset_ms: int = 0)
     ``earlier`` is the last fix up to that moment and ``later`` the first one after it.
     """
     per_second = fixes.groupBy(
-        "capture_id", F.expr(f"ceil((recv_ms - {offset_ms}) / 1000) AS ts_sec")
+        "capture_id", F.expr(f"ceil((recv_ms - {offset_ms}D) / 1000) AS ts_sec")
     ).agg(F.max(_fix()).alias("earlier"), F.min(_fix()).alias("later"))
     moments = packets.select(*SECOND).distinct()
     timeline = (

@@ -94,7 +94,7 @@ def with_flights(fixes: DataFrame) -> DataFrame:
     """
     fix = F.struct("recv_ms", "lat", "lon")
     stepped = scan(fixes, ["capture_id"], ["seq"], before=previous(fix)).withColumn(
-        "before", F.expr(f"if(recv_ms - before.recv_ms <= {FLIGHT_GAP_MS}, before, NULL)")
+        "before", F.expr(f"if(double(recv_ms) - before.recv_ms <= {FLIGHT_GAP_MS}, before, NULL)")
     )
     takes_off = F.isnull("before")
     return scan(

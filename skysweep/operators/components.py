@@ -41,7 +41,8 @@ def connected_components(
     )
     labels = placed.selectExpr(*within, "src AS node", "src AS component").where("false")
     for bits in sorted(placed.agg(F.collect_set("bits")).first()[0]):
-        crossing = relabel(relabel(placed.where(F.col("bits") == bits), labels, "src"), labels, "dst")
+        crossing = placed.where(F.col("bits") == bits)
+        crossing = relabel(relabel(crossing, labels, "src"), labels, "dst")
         merged = crossing.groupBy(*within, "tile").applyInArrow(
             lambda tile_edges: _merge_tile(tile_edges, within), labels.schema
         )

@@ -11,7 +11,7 @@ of its own. What is left to find out is which nearby cubes touch:
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysweep.functions.geo import EARTH_RADIUS_M, cartesian
@@ -24,6 +24,9 @@ FEW_PLACES = 16
 
 _PLACE = ("lat", "lon")
 _SMALLEST_RADIUS_M = 11
+# How far apart two points, and two boxes, are along one axis.
+_POINT_GAP = "a.{axis} - b.{axis}"
+_BOX_GAP = "greatest(a.low_{axis} - b.high_{axis}, b.low_{axis} - a.high_{axis}, 0)"
 
 
 def density_clusters(
@@ -76,7 +79,9 @@ def density_clusters(
 
 def _places(points: DataFrame, side: float, few_places: int) -> DataFrame:
     """The distinct positions, each with its number of points, its cube and that cube's crowding."""
-    distinct = points.groupBy(*_PLACE).agg(F.count("*").alias("weight"), F.min("name").alias("name"))
+    distinct = points.groupBy(*_PLACE).agg(
+        F.count("*").alias("weight"), F.min("name").alias("name")
+    )
     cube = F.struct(grid_id(*CUBE).alias("id"), F.array(*CUBE).alias("at"))
     placed = in_own_cube(distinct.withColumns(cartesian(*_PLACE)), side)
     placed = placed.withColumn("cube", cube).drop(*CUBE)
@@ -89,11 +94,11 @@ def _meet(a: DataFrame, b: DataFrame, reach: float) -> DataFrame:
     probes = in_reachable_cubes(a.withColumn("a", F.struct("*")), 3 * reach, reach * (1 + 1e-6))
     targets = in_own_cube(b.withColumn("b", F.struct("*")), 3 * reach)
     pairs = lookup(probes.select(*CUBE, "a"), targets.select(*CUBE, "b"), CUBE)
-    return pairs.where(_within(reach, "a.{0} - b.{0}")).select("a", "b")
+    return pairs.where(_within(reach, _POINT_GAP)).select("a", "b")
 
 
-def _within(reach: float, difference: str) -> str:
-    return " + ".join(f"pow({difference.format(axis)}, 2)" for axis in AXES) + f" <= {reach**2}D"
+def _within(reach: float, gap: str) -> str:
+    return " + ".join(f"pow({gap.format(axis=axis)}, 2)" for axis in AXES) + f" <= {reach**2}D"
 
 
 def _near_sparse_places(places: DataFrame, chord: float) -> DataFrame:
@@ -111,8 +116,8 @@ def _touching_crowds(places: DataFrame, side: float, chord: float) -> DataFrame:
     pairs = _meet(boxes, boxes, 3 * chord).where("a.cube.id < b.cube.id")
     while True:
         pairs = materialize(
-            pairs.where(_within(chord, "greatest(a.low_{0} - b.high_{0}, b.low_{0} - a.high_{0}, 0)"))
-            .withColumn("sure", F.expr(_within(chord, "a.{0} - b.{0}")))
+            pairs.where(_within(chord, _BOX_GAP))
+            .withColumn("sure", F.expr(_within(chord, _POINT_GAP)))
             .withColumn("cubes", F.expr("named_struct('a', a.cube, 'b', b.cube)"))
         )
         if pairs.isEmpty():
@@ -128,9 +133,9 @@ def _touching_crowds(places: DataFrame, side: float, chord: float) -> DataFrame:
 
 
 def _boxes(places: DataFrame, side: float) -> DataFrame:
-    """The bounds of the places in each box of a grid, and one of them as its ``x``, ``y``, ``z``."""
+    """The bounds of the places in each box of a grid, and the coordinates of one of them."""
 
-    def box(size: float):
+    def box(size: float) -> Column:
         return F.array(*(F.floor(F.col(axis) / size) for axis in AXES))
 
     return (

@@ -50,7 +50,8 @@ def sliced_join(
         F.expr(f"ceil(count_if(side = '{side}') / {size}) AS {side}")
         for side, size in zip(sides, slice_rows)
     )
-    crowded = DataFrame.union(*origins).groupBy(*on).agg(*slices).where("greatest(_left, _right) > 1")
+    counted = DataFrame.union(*origins).groupBy(*on).agg(*slices)
+    crowded = counted.where("_left > 1 OR _right > 1")
 
     def dealt(own: str, other: str) -> DataFrame:
         rows = sides[own]

@@ -16,7 +16,7 @@ from skysweep.operators.joins import sliced_join
 def within_edits(
     texts: DataFrame, models: DataFrame, on: Sequence[str], most_edits: int
 ) -> DataFrame:
-    """The distinct pairs of ``text`` and ``model`` with equal ``on`` columns, and their ``edits``."""
+    """The close pairs of ``text`` and ``model`` with equal ``on`` columns, and their ``edits``."""
     pieces = most_edits + 1
 
     def cut(rows: DataFrame, column: str, slack: int) -> DataFrame:

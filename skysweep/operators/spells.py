@@ -59,4 +59,5 @@ def _same_spell(ordered: WindowSpec, state: str, max_gap_ms: int | None) -> Colu
     same = F.col(state) == F.lag(state).over(ordered)
     if max_gap_ms is None:
         return same
-    return same & (F.col("start_ms") - F.lag("end_ms").over(ordered) <= max_gap_ms)
+    pause_ms = F.col("start_ms").cast("double") - F.lag("end_ms").over(ordered)
+    return same & (pause_ms <= max_gap_ms)

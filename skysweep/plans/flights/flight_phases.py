@@ -8,7 +8,9 @@ from skysweep.operators.spells import spells
 from skysweep.sources.tables import read_table
 
 
-def flight_phases(telemetry: DataFrame, airborne_m: float = 2, cruise_speed: float = 1) -> DataFrame:
+def flight_phases(
+    telemetry: DataFrame, airborne_m: float = 2, cruise_speed: float = 1
+) -> DataFrame:
     """The phase follows from height and smoothed speed; ``mean_speed`` is not smoothed."""
     fixes = with_smoothed_speed(once_each(delivered_fixes(telemetry), "recv_ms", "alt", "speed"))
     phase = (

@@ -40,7 +40,9 @@ def track_fusion(telemetry: DataFrame, stretch_fixes: int = STRETCH_FIXES) -> Da
     ``source`` is ``fix``, ``glitch`` (the position was replaced) or ``bridged``.
     """
     fixes = once_each(usable(delivered_fixes(telemetry)), "recv_ms", "lat", "lon", "vx", "vy")
-    first, last = (f"floor((fix_no + {n}) / {stretch_fixes})" for n in (-_OVERLAP_FIXES, _OVERLAP_FIXES))
+    first, last = (
+        f"floor((fix_no + {n}) / {stretch_fixes})" for n in (-_OVERLAP_FIXES, _OVERLAP_FIXES)
+    )
     stretches = (
         scan(fixes, ["capture_id"], ["seq"], fix_no=running_count())
         .selectExpr("*", f"explode(sequence(greatest({first}, 0), {last})) AS stretch")
@@ -58,10 +60,7 @@ def _fuse(fixes: pd.DataFrame) -> pd.DataFrame:
     east_scale = METRES_PER_DEGREE * np.cos(np.radians(lat0))
     logged = (lat - lat0) * METRES_PER_DEGREE + 1j * _wrapped(lon - lon0) * east_scale
 
-    velocity = (fixes["vx"].to_numpy() + 1j * fixes["vy"].to_numpy()) / 100
-    credible = np.abs(velocity) <= _TOP_SPEED
-    index = np.arange(len(fixes))
-    velocity = np.interp(index, index[credible], velocity[credible]) if credible.any() else 0j * index
+    velocity = _credible((fixes["vx"].to_numpy() + 1j * fixes["vy"].to_numpy()) / 100)
     elapsed = np.diff(recv_ms, prepend=recv_ms[0]) / 1000
     place, variance, glitch = _smooth(logged, velocity, elapsed)
 
@@ -83,6 +82,14 @@ def _wrapped(degrees: np.ndarray) -> np.ndarray:
     return (degrees + 180) % 360 - 180
 
 
+def _credible(velocity: np.ndarray) -> np.ndarray:
+    """Velocities that no rig can fly, replaced by those around them."""
+    sound = np.flatnonzero(np.abs(velocity) <= _TOP_SPEED)
+    if not sound.size:
+        return np.zeros_like(velocity)
+    return np.interp(np.arange(len(velocity)), sound, velocity[sound])
+
+
 def _smooth(logged: np.ndarray, velocity: np.ndarray, elapsed: np.ndarray) -> tuple:
     """Each fix's best position, its variance, and whether its logged position is a glitch."""
     in_flight = (elapsed >= 0) & (elapsed * 1000 <= FLIGHT_GAP_MS)
@@ -115,7 +122,9 @@ def _forward_and_back(readings: list, wander: list, ignored: list) -> tuple[list
     return means, variances
 
 
-def _bridge(place: np.ndarray, variance: np.ndarray, velocity: np.ndarray, elapsed: np.ndarray) -> tuple:
+def _bridge(
+    place: np.ndarray, variance: np.ndarray, velocity: np.ndarray, elapsed: np.ndarray
+) -> tuple:
     """The track with a point each second through outages, on a curve that meets both velocities.
 
     Gives each point's fix, its seconds after that fix, its position and its variance.

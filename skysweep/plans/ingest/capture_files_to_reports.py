@@ -9,11 +9,10 @@ from skysweep.sinks.tables import quarantine
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
 from skysweep.workspace import materialize, side_by_side
 
-_FINDING = """
-    CASE WHEN packets_problem IS NOT NULL THEN struct('error' AS severity, packets_problem AS reason)
-         WHEN valid_packets = 0 THEN struct('error' AS severity, 'no valid packet' AS reason)
-         WHEN devices_problem IS NOT NULL
-         THEN struct('warning' AS severity, 'no names: ' || devices_problem AS reason) END
+_REASON = """
+    coalesce(packets_problem,
+             if(valid_packets = 0, 'no valid packet', NULL),
+             'no names: ' || devices_problem)
 """
 
 
@@ -42,8 +41,13 @@ def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
     if unconfirmed:
         raise OSError(f"The report of {unconfirmed.path} was not written in full.")
 
-    findings = outcome.withColumn("finding", F.expr(_FINDING)).where("finding IS NOT NULL")
-    quarantine(findings.select("capture_id", "path", "finding.*"), out_dir, "problems")
+    problems = outcome.selectExpr(
+        "capture_id",
+        "path",
+        "if(valid_packets = 0, 'error', 'warning') AS severity",
+        f"{_REASON} AS reason",
+    )
+    quarantine(problems.where("reason IS NOT NULL"), out_dir, "problems")
     return outcome.selectExpr(
         "capture_id",
         "if(valid_packets > 0, 'written', 'no_packets') AS status",

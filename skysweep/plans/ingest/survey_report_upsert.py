@@ -46,7 +46,9 @@ def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
         store.merge(READINGS, readings, lambda rows: _with_day(report.track_per_second(rows)))
 
     def merge_names() -> list[int]:
-        return store.merge(NAMES, name_records(devices), newest_names, store.touched(NAMES, devices))
+        return store.merge(
+            NAMES, name_records(devices), newest_names, store.touched(NAMES, devices)
+        )
 
     with store.load():
         _, renamed = side_by_side(store.spark, merge_readings, merge_names)
@@ -93,7 +95,7 @@ def _track(store: Store, stale: DataFrame) -> DataFrame:
     marked = lookup(readings, stale.withColumn("redone", F.lit(True)), _DAY, "left")
     folded = marked.selectExpr(
         "capture_id",
-        f"if(redone, ts_sec, day * {DAY_S}) AS ts_sec",
+        f"if(redone, ts_sec, try_multiply(day, {DAY_S})) AS ts_sec",
         *report.POSITION,
         *(f"if(redone, {p}_seq, nvl2({p}, ts_sec, NULL)) AS {p}_seq" for p in report.POSITION),
     )

@@ -38,7 +38,9 @@ def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
     )
     fresh = lookup(heard, store.read(MERGED), ["capture_id"], "anti")
     fresh = materialize(attach_names(fresh, device_names(devices)))
-    entries = fresh.selectExpr("*", "1L AS captures", "last_ts AS named_at", "capture_id AS named_in")
+    entries = fresh.selectExpr(
+        "*", "1L AS captures", "last_ts AS named_at", "capture_id AS named_in"
+    )
     with store.load():
         side_by_side(
             store.spark,

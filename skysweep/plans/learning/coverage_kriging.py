@@ -43,7 +43,7 @@ _MAP = (
 def coverage_kriging(
     packets: DataFrame, captures: DataFrame, sites: DataFrame, out_dir: str, waypoints: int = 10
 ) -> DataFrame:
-    """Write the ``variograms``, the ``map`` and each site's least certain cells as ``waypoints``."""
+    """Write the ``variograms``, the ``map`` and, as ``waypoints``, the least certain cells."""
     measured = materialize(
         cell_signals(known_senders(packets), captures)
         .groupBy(*SITE_CELL)
@@ -88,7 +88,9 @@ def _variograms(measured: DataFrame, around: DataFrame, sites: DataFrame) -> Dat
         .withColumn("noise_share", F.explode(F.lit(_NOISE_SHARES)))
         .withColumn("rise", F.expr(rise))
         .groupBy("site_id", "range_m", "noise_share")
-        .agg(F.expr("sum(pairs * gamma * rise) AS along"), F.expr("sum(pairs * rise * rise) AS norm"))
+        .agg(
+            F.expr("sum(pairs * gamma * rise) AS along"), F.expr("sum(pairs * rise * rise) AS norm")
+        )
         .withColumn("sill", F.expr(f"greatest(along / norm, {_LEAST_SILL})"))
         .groupBy("site_id")
         .agg(F.expr("max(struct(along * along / norm, sill, range_m, noise_share)) AS best"))

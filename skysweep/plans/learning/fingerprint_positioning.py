@@ -30,7 +30,7 @@ _PRIOR_SPREAD_M = 100
 def fingerprint_positioning(packets: DataFrame, captures: DataFrame) -> DataFrame:
     """A position for every window that has no true one, and for the held-out ones that do."""
     heard = in_degrees(measured_packets(packets)).withColumn(
-        "window_start", F.floor(F.col("ts_sec") / WINDOW_S) * WINDOW_S
+        "window_start", F.try_subtract("ts_sec", F.pmod("ts_sec", WINDOW_S))
     )
     located = is_usable("lat", "lon")
     windows = heard.groupBy(*_WINDOW).agg(

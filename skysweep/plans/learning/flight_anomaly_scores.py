@@ -37,7 +37,9 @@ _SILENCE_MS = 5000
 _GLITCH_M = 30
 
 
-def flight_anomaly_scores(telemetry: DataFrame, packets: DataFrame, captures: DataFrame) -> DataFrame:
+def flight_anomaly_scores(
+    telemetry: DataFrame, packets: DataFrame, captures: DataFrame
+) -> DataFrame:
     """One row per capture with any data; ``rank`` 1 is the strangest.
 
     ``symptom`` names its largest excess, and ``rig_score`` is the mean score of its rig, which is
@@ -80,13 +82,15 @@ def _track_symptoms(telemetry: DataFrame) -> DataFrame:
     silence = f"try_divide(sum(if(step_ms > {_SILENCE_MS}, step_ms, 0)), sum(greatest(step_ms, 0)))"
     return (
         scan(fixes, ["capture_id"], ["seq"], before=previous(F.struct(*columns)))
-        .withColumn("step_ms", F.expr("recv_ms - before.recv_ms"))
+        .withColumn("step_ms", F.expr("double(recv_ms) - before.recv_ms"))
         .where(F.col("step_ms") <= messages.FLIGHT_GAP_MS)
         .groupBy("capture_id")
         .agg(
             F.expr(silence).alias("link_silence"),
             _share("step_ms < 0", "clock_steps"),
-            _share(moved > F.expr(f"speed * abs(step_ms) / 1000 + {_GLITCH_M}"), "position_glitches"),
+            _share(
+                moved > F.expr(f"speed * abs(step_ms) / 1000 + {_GLITCH_M}"), "position_glitches"
+            ),
         )
     )
 
@@ -130,7 +134,9 @@ def _score(described: DataFrame) -> DataFrame:
 def _ranked(scored: DataFrame) -> DataFrame:
     """Equal scores share a rank, so only the histogram of scores has to be put in order."""
     histogram = scored.groupBy("score").count()
-    descending = histogram.selectExpr("*", "'all' AS fleet", "-score AS place", "floor(-score) AS block")
+    descending = histogram.selectExpr(
+        "*", "'all' AS fleet", "-score AS place", "floor(-score) AS block"
+    )
     ranks = scan(descending, ["fleet"], ["place"], higher=earlier_sum("count"))
     return lookup(scored, ranks.selectExpr("score", "higher + 1 AS rank"), ["score"])
 

@@ -42,7 +42,9 @@ def rig_calibration(
         .agg(F.expr("sum(signal_sum) / sum(samples)").alias("reading"))
     )
     shared = materialize(_above_spot_mean(readings, "reading"))
-    rigs = shared.groupBy("rig_id").agg(F.count("*").alias("spots"), F.sum("excess").alias("excess"))
+    rigs = shared.groupBy("rig_id").agg(
+        F.count("*").alias("spots"), F.sum("excess").alias("excess")
+    )
     fleet = rigs.take(direct_rigs + 1)
     if len(fleet) <= direct_rigs:
         return _solve_directly(shared, sorted(fleet))

@@ -33,7 +33,9 @@ def signal_prediction(packets: DataFrame, captures: DataFrame, least_cells: int
     )
     described = materialize(_describe(materialize(observed), least_cells))
     examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(described)
-    training = examples.where("NOT held_out").withColumn("label", F.expr("actual_dbm - baseline_dbm"))
+    training = examples.where("NOT held_out").withColumn(
+        "label", F.expr("actual_dbm - baseline_dbm")
+    )
     unseen = examples.where("held_out")
     if training.isEmpty():
         predicted = unseen.withColumn("prediction", F.lit(0.0))

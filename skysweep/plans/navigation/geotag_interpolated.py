@@ -20,9 +20,9 @@ def geotag_interpolated(
     """A packet counts as heard in the middle of its second. Across a longer gap it has no place."""
     heard = packets.where(IS_VALID).select(*SECOND, "seq")
     around = surrounding_fixes(heard, usable(delivered_fixes(telemetry)), _MID_SECOND_MS)
-    elapsed_ms = f"ts_sec * 1000 + {_MID_SECOND_MS} - earlier.recv_ms"
+    elapsed_ms = f"ts_sec * 1000D + {_MID_SECOND_MS} - earlier.recv_ms"
     places = (
-        around.withColumn("gap_ms", F.expr("later.recv_ms - earlier.recv_ms"))
+        around.withColumn("gap_ms", F.try_subtract("later.recv_ms", "earlier.recv_ms"))
         .withColumn("along", F.expr(f"if(gap_ms <= {max_gap_ms}, ({elapsed_ms}) / gap_ms, NULL)"))
         .selectExpr(
             *SECOND,

@@ -13,7 +13,8 @@ from skysweep.operators.ordered import previous, scan, seq_block
 from skysweep.sources.tables import read_table
 
 _NUMBER = r"\d+(?:\.\d+)?"
-_RMC = rf"\A\$GPRMC,\d{{6}},A,{_NUMBER},[NS],{_NUMBER},[EW],{_NUMBER},{_NUMBER},\d{{6}}(,[^,]*){{3}}\z"
+_PLACE = rf"{_NUMBER},[NS],{_NUMBER},[EW]"
+_RMC = rf"\A\$GPRMC,\d{{6}},A,{_PLACE},{_NUMBER},{_NUMBER},\d{{6}}(,[^,]*){{3}}\z"
 _GGA = rf"\A\$GPGGA(,[^,]*){{8}},-?{_NUMBER}(,[^,]*){{5}}\z"
 
 

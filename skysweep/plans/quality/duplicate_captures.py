@@ -22,8 +22,7 @@ from skysweep.workspace import materialize
 def duplicate_captures(packets: DataFrame, percent: int = 90) -> DataFrame:
     """One row per capture with frames; ``duplicate_of`` is null for an original."""
     frame = F.struct("ts_sec", "sourcemac", "frequency", "signal").alias("frame")
-    frames = valid_packets(packets).select("capture_id", frame).distinct()
-    frames = materialize(frames)
+    frames = materialize(valid_packets(packets).select("capture_id", frame).distinct())
     sizes = frames.groupBy("capture_id").agg(F.count("*").alias("frames"))
 
     repeated = frames.groupBy("frame").agg(F.count("*").alias("holders")).where("holders > 1")
@@ -43,7 +42,8 @@ def duplicate_captures(packets: DataFrame, percent: int = 90) -> DataFrame:
         matches = matches.unionByName(others.where("shared >= needed"))
 
     best = matches.groupBy(F.col("capture.id").alias("capture_id")).agg(
-        F.min("original")["id"].alias("duplicate_of"), F.min_by("shared", "original").alias("shared")
+        F.min("original")["id"].alias("duplicate_of"),
+        F.min_by("shared", "original").alias("shared"),
     )
     return sizes.join(best, "capture_id", "left")
 

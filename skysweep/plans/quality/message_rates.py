@@ -22,7 +22,8 @@ def message_rates(telemetry: DataFrame) -> DataFrame:
     )
     histogram = (
         scan(messages, _SERIES, ["seq"], before_ms=previous("recv_ms"))
-        .groupBy("capture_id", "msg_type", F.expr("recv_ms - before_ms AS interval_ms"))
+        .withColumn("interval_ms", F.try_subtract("recv_ms", "before_ms"))
+        .groupBy("capture_id", "msg_type", "interval_ms")
         .agg(F.count("*").alias("n"), F.sum("deliveries").alias("deliveries"))
     )
     return (

@@ -45,7 +45,7 @@ def _lateness(packets: DataFrame) -> DataFrame:
         scan(arrivals, ["capture_id"], ["seq"], clock=earlier_max("ts_sec"))
         .where("ts_sec < clock")
         .groupBy("capture_id")
-        .agg(F.count("*").alias("late"), F.expr("max(clock - ts_sec)").alias("max_delay_s"))
+        .agg(F.count("*").alias("late"), F.expr("max(try_subtract(clock, ts_sec)) AS max_delay_s"))
     )
 
 

@@ -16,7 +16,7 @@ def position_jumps(telemetry: DataFrame, top_speed: float = 50) -> DataFrame:
         return distance_m(f"{start}.lat", f"{start}.lon", f"{end}.lat", f"{end}.lon")
 
     def possible(start: str, end: str) -> Column:
-        seconds = F.expr(f"greatest(1, ({end}.recv_ms - {start}.recv_ms) / 1000)")
+        seconds = F.expr(f"greatest(1, (double({end}.recv_ms) - {start}.recv_ms) / 1000)")
         return moved(start, end) <= seconds * top_speed
 
     fixes = once_each(usable(delivered_fixes(telemetry)), "recv_ms", "lat", "lon")
@@ -31,7 +31,7 @@ def position_jumps(telemetry: DataFrame, top_speed: float = 50) -> DataFrame:
         "capture_id",
         "seq",
         moved("before", "fix").alias("distance_m"),
-        F.expr("recv_ms - before.recv_ms").alias("elapsed_ms"),
+        F.try_subtract("recv_ms", "before.recv_ms").alias("elapsed_ms"),
         possible("before", "after").eqNullSafe(True).alias("spike"),
     )
 

@@ -19,13 +19,14 @@ def receiver_track(packets: DataFrame, longest_silence_s: int = 60) -> DataFrame
         located_at=latest(F.expr("nvl2(latitude, ts_sec, NULL)")),
         next_ts=following("ts_sec"),
     )
-    holds_until = F.expr(f"if(next_ts - ts_sec <= {longest_silence_s}, next_ts - 1, ts_sec)")
+    bridged = f"try_subtract(next_ts, ts_sec) <= {longest_silence_s}"
+    holds_until = F.expr(f"if({bridged}, next_ts - 1, ts_sec)")
     return filled.withColumn("second", F.explode(F.sequence("ts_sec", holds_until))).selectExpr(
         "capture_id",
         "second AS ts_sec",
         "second = ts_sec AS observed",
         *POSITION,
-        "second - located_at AS age_s",
+        "try_subtract(second, located_at) AS age_s",
     )
 
 

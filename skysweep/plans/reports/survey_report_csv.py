@@ -80,8 +80,8 @@ def _lines(peaks: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
         .groupBy(*report.SECOND)
         .agg(collect_cells("column_no", "cell").alias("cells"), F.max("columns").alias("columns"))
     )
-    position = (F.coalesce(plain_decimals(name), F.lit("")) for name in report.POSITION)
-    leading = F.concat_ws(",", "date", "time", *position)
+    values = F.col("date").cast("string"), "time", *map(plain_decimals, report.POSITION)
+    leading = F.array_join(F.array(*values), ",", null_replacement="")
     return cells.join(report.with_date_and_time(track), list(report.SECOND), "left").select(
         "capture_id",
         hour_block().alias("block"),

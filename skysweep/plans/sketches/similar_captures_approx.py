@@ -37,7 +37,9 @@ def similar_captures(
 
     counted = _count_shared(_candidates(members, least_jaccard), members, least_jaccard, shard_macs)
     similar = (
-        counted.selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
+        counted.selectExpr(
+            "set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
+        )
         .where(F.col("jaccard") >= least_jaccard)
         .union(examples.selectExpr("set", "set", "size", "1D"))
     )

@@ -22,7 +22,8 @@ def altitude_signal_profile(packets: DataFrame, captures: DataFrame, step_m: int
 
     def counted_by(column: str) -> DataFrame:
         per_capture = heard.groupBy("capture_id", "band", "layer_m", column).count()
-        return with_site(per_capture, captures).groupBy(*_LAYER, column).agg(F.sum("count").alias("n"))
+        layers = with_site(per_capture, captures).groupBy(*_LAYER, column)
+        return layers.agg(F.sum("count").alias("n"))
 
     levels = (
         quantiles.ranked(counted_by("signal"), _LAYER, "signal")

@@ -18,10 +18,9 @@ def signal_fades(
     packets: DataFrame, look_back_s: int = 10, least_history: int = 3, drop_db: int = 10
 ) -> DataFrame:
     """The ``baseline`` is the median of the series' peaks in the preceding seconds."""
-    recent = (
-        Window.partitionBy(*_SERIES, "block").orderBy("ts_sec").rangeBetween(-look_back_s, -1)
-    )
-    needed_in = F.sequence(hour_block(), hour_block(F.col("ts_sec") + look_back_s))
+    second = F.col("ts_sec").cast("double")
+    recent = Window.partitionBy(*_SERIES, "block").orderBy(second).rangeBetween(-look_back_s, -1)
+    needed_in = F.sequence(hour_block(), hour_block(second + look_back_s))
     median = "(double(get(past, (history - 1) div 2)) + get(past, history div 2)) / 2"
     return (
         measured_packets(packets)

@@ -20,7 +20,9 @@ _ROLES = """
 def resurvey_changes(packets: DataFrame, captures: DataFrame, notable_db: int = 10) -> DataFrame:
     measured = measured_packets(packets)
     peaks = measured.groupBy("capture_id", "sourcemac").agg(F.max("signal").alias("peak"))
-    flights = with_capture(measured.select("capture_id").distinct(), captures, "site_id", "started_at")
+    flights = with_capture(
+        measured.select("capture_id").distinct(), captures, "site_id", "started_at"
+    )
     neighbours = scan(
         flights.withColumn("block", day_block("started_at")),
         ["site_id"],

@@ -9,7 +9,7 @@ from skysweep.sources.tables import read_tables
 
 
 def strongest_sightings(packets: DataFrame, devices: DataFrame, places: int = 3) -> DataFrame:
-    # Spark applies the limit on the rank before the shuffle too, so a ubiquitous sender stays small.
+    # Spark applies the limit on the rank before the shuffle too, so a common sender stays small.
     strongest_first = Window.partitionBy("sourcemac").orderBy(
         F.desc("signal"), "ts_sec", "capture_id"
     )

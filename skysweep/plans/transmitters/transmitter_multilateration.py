@@ -110,7 +110,9 @@ def _fit_on_cluster(heard: DataFrame) -> DataFrame:
         )
 
     weight = milliwatts("signal")
-    centre = F.struct(*((F.sum(weight * F.col(v)) / F.sum(weight)).alias(v) for v in ("lat", "lon")))
+    centre = F.struct(
+        *((F.sum(weight * F.col(v)) / F.sum(weight)).alias(v) for v in ("lat", "lon"))
+    )
     strongest = F.max_by(F.struct("lat", "lon"), F.struct("signal", "lat", "lon"))
     ring = F.array(
         *(

@@ -64,9 +64,8 @@ def start(
         too_late = F.col("delay_s") > max_delay_s
         quarantine(batch.where(too_late).drop("block"), out_dir, batch_part("too_late", batch_id))
         with cached(_per_slide(batch.where(~too_late), slide_s)) as slides:
-            back = F.explode(F.lit([slide_s * n for n in range(slides_per_window)]))
-            windows = slides.withColumn("back", back).withColumn("window_start", F.expr("slide - back"))
-            merge(windows, batch_id)
+            starts = (F.try_subtract("slide", F.lit(n * slide_s)) for n in range(slides_per_window))
+            merge(slides.withColumn("window_start", F.explode(F.array(*starts))), batch_id)
 
     in_band = with_channel(valid_packets(packets)).where("band IS NOT NULL")
     used = in_band.select("capture_id", "seq", "ts_sec", "sourcemac", "band", "channel", "signal")
@@ -81,12 +80,13 @@ def result(spark: SparkSession, out_dir: str) -> DataFrame:
 def _with_delay(batch: DataFrame) -> DataFrame:
     so_far = block_order().rowsBetween(Window.unboundedPreceding, 0)
     clock = F.greatest(F.max("ts_sec").over(so_far), "resume.clock")
-    return resumed(batch).withColumn("delay_s", clock - F.col("ts_sec")).drop("resume")
+    delay_s = F.floor(clock.cast("double") - F.col("ts_sec"))
+    return resumed(batch).withColumn("delay_s", delay_s).drop("resume")
 
 
 def _per_slide(packets: DataFrame, slide_s: int) -> DataFrame:
     """Packets are counted per slide first, and only the counts are repeated for each window."""
-    slide = F.expr(f"ts_sec - pmod(ts_sec, {slide_s}) AS slide")
+    slide = F.expr(f"try_subtract(ts_sec, pmod(ts_sec, {slide_s})) AS slide")
     senders = packets.groupBy(*BLOCK, slide, "band", "channel", "sourcemac")
     return senders.agg(F.count("*").alias("packets"))
 

@@ -30,7 +30,8 @@ def start(
     max_gap_s: int = 30,
 ) -> StreamingQuery:
     def merge(store: Store, batch: DataFrame) -> None:
-        reach = store.touched(SESSIONS, batch.selectExpr(f"first_ts - {max_gap_s} AS last_ts"))
+        earliest_ends = batch.selectExpr(f"try_subtract(first_ts, {max_gap_s}) AS last_ts")
+        reach = store.touched(SESSIONS, earliest_ends)
         periods = [p for p in store.partitions(SESSIONS) if reach and p >= reach[0]]
         store.merge(SESSIONS, batch, lambda rows: join_sessions(rows, max_gap_s), periods)
 
@@ -59,11 +60,8 @@ def join_sessions(sessions: DataFrame, max_gap_s: int) -> DataFrame:
     slots = _joined(sessions.withColumn("group", F.floor(F.col("first_ts") / (max_gap_s + 1))))
     in_order = Window.partitionBy(*_CONTACT).orderBy("first_ts")
     heard_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return _joined(
-        slots.withColumn("opens", F.col("first_ts") - heard_until > max_gap_s).withColumn(
-            "group", F.count_if("opens").over(in_order)
-        )
-    )
+    marked = slots.withColumn("opens", F.col("first_ts").cast("double") - heard_until > max_gap_s)
+    return _joined(marked.withColumn("group", F.count_if("opens").over(in_order)))
 
 
 def _joined(sessions: DataFrame) -> DataFrame:

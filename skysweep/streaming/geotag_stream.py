@@ -6,7 +6,6 @@ brings packets or fixes for their period.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.functions.clock import HOUR_S

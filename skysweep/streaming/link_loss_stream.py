@@ -75,7 +75,8 @@ def result(spark: SparkSession, out_dir: str) -> DataFrame:
 def _usable(coordinate: str) -> Column:
     """A coordinate in degrees if the message is a complete and usable position, else null."""
     on_globe = is_usable(message_degrees("lat"), message_degrees("lon"))
-    return F.when(F.expr(f"{IS_POSITION} AND {IS_COMPLETE}") & on_globe, message_degrees(coordinate))
+    is_fix = F.expr(f"{IS_POSITION} AND {IS_COMPLETE}")
+    return F.when(is_fix & on_globe, message_degrees(coordinate))
 
 
 def _heartbeat_gaps(messages: DataFrame) -> DataFrame:
@@ -100,7 +101,7 @@ def _heartbeat_gaps(messages: DataFrame) -> DataFrame:
             "lost.seq AS lost_seq",
             "lost.recv_ms AS lost_ms",
             "seq AS resumed_seq",
-            "recv_ms - lost.recv_ms AS gap_ms",
+            "try_subtract(recv_ms, lost.recv_ms) AS gap_ms",
             "lost.lat",
             "lost.lon",
         )

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.filesystem import FileSystem
-from skysweep.functions.clock import HOUR_S
 from skysweep.sinks.store import Store
 
 

@@ -26,7 +26,9 @@ _NUISANCES = {
     },
     "devices": {
         "devmac": [None, "", "aa:bb"],
-        "device": [None, b"", b"\xff\xfe", b"[1]", b"null", b"{}", b'{"a":1} x', b'{"a":1,"a":"b"}'],
+        "device": [
+            None, b"", b"\xff\xfe", b"[1]", b"null", b"{}", b'{"a":1} x', b'{"a":1,"a":"b"}'
+        ],
     },
     "telemetry": {
         "msg_type": [None, "", "heartbeat", "HEARTBEAT"],

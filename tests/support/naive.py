@@ -16,7 +16,9 @@ def rows_of(data_dir: str, sql: str) -> list[dict]:
 def grouped(rows: Iterable[dict], *keys: str, value: Callable = lambda row: row) -> dict:
     groups = defaultdict(list)
     for row in rows:
-        groups[tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]]].append(value(row))
+        groups[
+            tuple(row[key] for key in keys) if len(keys) > 1 else row[keys[0]]
+        ].append(value(row))
     return dict(groups)
 
 

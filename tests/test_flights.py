@@ -31,7 +31,9 @@ def douglas_peucker(points: list[complex], a: int, b: int) -> set[int]:
 
 
 def kept_fixes(data_dir: str):
-    fixes = rows_of(data_dir, "SELECT capture_id, seq, flight_no, lat, lon FROM flight_fixes ORDER BY seq")
+    fixes = rows_of(
+        data_dir, "SELECT capture_id, seq, flight_no, lat, lon FROM flight_fixes ORDER BY seq"
+    )
     for flight in grouped(fixes, "capture_id", "flight_no").values():
         narrowing = math.cos(math.radians(flight[0]["lat"]))
         points = [111_195 * complex(fix["lon"] * narrowing, fix["lat"]) for fix in flight]
@@ -47,7 +49,10 @@ def test_simplification_of_the_given_tables(spark, awkward_dir):
 def test_simplification_does_not_depend_on_where_it_runs(spark, tmp_path, task_rows):
     chance = random.Random(11)
     messages = [position(lat=5), heartbeat()]
-    loop = [(4000 * math.sin(n * math.tau / 200), 9000 * math.sin(n * math.pi / 200)) for n in range(1, 200)]
+    loop = [
+        (4000 * math.sin(n * math.tau / 200), 9000 * math.sin(n * math.pi / 200))
+        for n in range(1, 200)
+    ]
     loop = [(0, 0), *((y + chance.gauss(0, 70), x + chance.gauss(0, 70)) for y, x in loop), (0, 0)]
     straight = [(100 * n, chance.randrange(50)) for n in range(100)]
     for start_ms, track in [(0, loop), (70_000, straight), (140_000, [(1, 1)])]:
@@ -73,7 +78,9 @@ class TestFusion:
         chance = random.Random(12)
         messages = [heartbeat(), heartbeat(capture_id="one fix"), position(capture_id="one fix")]
         for n in (n for n in range(1000) if n not in self.OUTAGE):
-            lat, lon = (d * 1e7 + chance.gauss(0, UNITS_PER_METRE) for d in self.true_place(500 * n))
+            lat, lon = (
+                d * 1e7 + chance.gauss(0, UNITS_PER_METRE) for d in self.true_place(500 * n)
+            )
             messages.append(
                 position(
                     500 * n,
@@ -83,12 +90,18 @@ class TestFusion:
                     vy=round(-500 * math.sin(n / 40) + chance.gauss(0, 20)),
                 )
             )
-        return make.telemetry([*messages, *messages[::9], position(lat=0, lon=0), position(vx=None)])
+        return make.telemetry(
+            [*messages, *messages[::9], position(lat=0, lon=0), position(vx=None)]
+        )
 
     def test_the_track_is_closer_to_the_truth_than_its_fixes(self, telemetry):
-        points = [row.asDict() for row in track_fusion(telemetry).where("capture_id = 'run'").collect()]
+        points = [
+            row.asDict() for row in track_fusion(telemetry).where("capture_id = 'run'").collect()
+        ]
         for point in points:
-            point["error"] = distance_m(point["lat"], point["lon"], *self.true_place(point["recv_ms"]))
+            point["error"] = distance_m(
+                point["lat"], point["lon"], *self.true_place(point["recv_ms"])
+            )
         by_source = grouped(points, "source")
         assert sorted(p["recv_ms"] // 500 for p in by_source["glitch"]) == list(self.GLITCHES)
         assert len(by_source["bridged"]) == len(self.OUTAGE) // 2
@@ -102,14 +115,22 @@ class TestFusion:
 
 
 def test_smoothed_speed_of_exactly_one_is_cruising(make):
-    messages = [heartbeat(), position(0, vx=400), position(1), position(60_002), position(relative_alt=1999)]
+    messages = [
+        heartbeat(), position(0, vx=400), position(1), position(60_002), position(relative_alt=1999)
+    ]
     phases = flight_phases(make.telemetry(messages)).orderBy("first_seq")
     assert [row.phase for row in phases.collect()] == ["cruise", "hover", "hover", "ground"]
 
 
 def test_rigs_meet_across_the_date_line(make):
-    rigs = {"east": (1_799_999_000, 9000), "west": (-1_799_999_000, 24_000), "high": (18 * 10**8, 39_001)}
+    rigs = {
+        "east": (1_799_999_000, 9000),
+        "west": (-1_799_999_000, 24_000),
+        "high": (18 * 10**8, 39_001),
+    }
     messages = [heartbeat(capture_id=name) for name in rigs]
-    messages += [position(capture_id=n, lat=0, lon=lon, relative_alt=alt) for n, (lon, alt) in rigs.items()]
+    messages += [
+        position(capture_id=n, lat=0, lon=lon, relative_alt=alt) for n, (lon, alt) in rigs.items()
+    ]
     pairs = close_approaches(make.telemetry(messages)).select("capture_a", "capture_b", "seconds")
     assert_same_rows(pairs, [("east", "west", 1)])

@@ -48,7 +48,9 @@ def test_fixed_decimals_agree_with_printf(apply, places):
     values = [hundredths / 100 for hundredths in range(-500, 36_000, 5)]
     values += [chance.randrange(-36_000_000, 36_000_000) * 50 / 1e7 for _ in range(20_000)]
     values += [0.15, 12.25, -0.04, 0.999996, 2**62 / 1000, 1e-300]
-    assert apply(values, decimals.fixed_decimals("v", places)) == [f"{v:.{places}f}" for v in values]
+    assert apply(values, decimals.fixed_decimals("v", places)) == [
+        f"{v:.{places}f}" for v in values
+    ]
 
 
 def test_plain_decimals_never_use_an_exponent(apply):
@@ -62,7 +64,9 @@ def test_clock_ignores_the_session_time_zone(apply):
     seconds = [skipped_in_los_angeles, 0, -1, 1_704_067_199, 1_709_164_800]
     moments = [datetime.fromtimestamp(second, UTC) for second in seconds]
     found = apply(
-        seconds, clock.utc_date("v"), clock.utc_time("v"), clock.utc_month("v"), nmea.day_month_year("v")
+        seconds, clock.utc_date("v"), clock.utc_time("v"), clock.utc_month(
+            "v"
+        ), nmea.day_month_year("v")
     )
     assert found == [(m.date(), f"{m:%H:%M:%S}", f"{m:%Y-%m}", f"{m:%d%m%y}") for m in moments]
 
@@ -76,7 +80,9 @@ def test_only_existing_moments_have_unix_seconds(apply):
 
 def test_labels_split_at_their_last_bracket(apply):
     parts = {
-        "Lab [old]  @ CH6 (shed) [AA]  @ CH1 (2412.0MHz)": ("Lab [old]  @ CH6 (shed)", "AA", 1, 2412.0),
+        "Lab [old]  @ CH6 (shed) [AA]  @ CH1 (2412.0MHz)": (
+            "Lab [old]  @ CH6 (shed)", "AA", 1, 2412.0
+        ),
         " a\nb  [BB]  @ CHNaN (nanMHz)": (" a\nb ", "BB", None, None),
         "Lab [AA] @ CH1 (2412.0MHz)": (None, None, None, None),
         "": (None, None, None, None),
@@ -156,7 +162,9 @@ def test_csv_splitting_agrees_with_the_csv_module(apply):
     chance = random.Random(3)
 
     def field() -> str:
-        return "".join(chance.choices(["a", " ", ",", '"', "\n", "\r\n", "é"], k=chance.randrange(5)))
+        return "".join(
+            chance.choices(["a", " ", ",", '"', "\n", "\r\n", "é"], k=chance.randrange(5))
+        )
 
     tables = [[[field() for _ in range(3)] for _ in range(4)] for _ in range(200)]
     bodies = []
@@ -176,9 +184,13 @@ def test_sparse_cells_become_dense_rows(spark):
     cells = spark.createDataFrame(
         [(1, 4, "d"), (1, 2, "b"), (1, 3, None), (2, 1, None)], "row int, at long, value string"
     )
-    rows = cells.groupBy("row").agg(sparse.collect_cells("at", "value").alias("cells")).orderBy("row")
+    rows = cells.groupBy("row").agg(
+        sparse.collect_cells("at", "value").alias("cells")
+    ).orderBy("row")
     width = F.lit(5)
-    assert rows.select(sparse.dense_array("cells", width), sparse.dense_text("cells", width)).collect() == [
+    assert rows.select(
+        sparse.dense_array("cells", width), sparse.dense_text("cells", width)
+    ).collect() == [
         ([None, "b", None, "d", None], ",,b,,d,"),
         ([None] * 5, ",,,,,"),
     ]

@@ -67,7 +67,9 @@ class TestCaptureFiles:
         )
         problems = spark.read.parquet(f"{out_dir}/problems").select("capture_id", "severity")
         assert_same_rows(problems, [("nameless", "warning"), *((name, "error") for name in failed)])
-        assert {file.name for file in Path(out_dir, "reports").iterdir()} == {"run.csv", "nameless.csv"}
+        assert {
+            file.name for file in Path(out_dir, "reports").iterdir()
+        } == {"run.csv", "nameless.csv"}
         assert Path(out_dir, "reports/run.csv").read_text() == flight.REPORT
         assert {file: file.read_bytes() for file in archive.iterdir()} == before
 
@@ -77,9 +79,13 @@ class TestCaptureFiles:
         assert not list(tmp_path.iterdir())
 
     def test_rows_are_numbered_across_ranges_and_deleted_rows(self, spark, tmp_path):
-        path = write_capture(tmp_path / "2024/june/a%20b.db", packets=[packet(signal=-n) for n in range(100)])
+        path = write_capture(
+            tmp_path / "2024/june/a%20b.db", packets=[packet(signal=-n) for n in range(100)]
+        )
         with closing(sqlite3.connect(path)) as database, database:
-            database.execute("DELETE FROM packets WHERE signal % 3 = 0 OR signal BETWEEN -60 AND -40")
+            database.execute(
+                "DELETE FROM packets WHERE signal % 3 = 0 OR signal BETWEEN -60 AND -40"
+            )
         files = find_capture_files(spark, f"{tmp_path}/**/*.db")
         packets = CaptureArchive.open(files, rows_per_range=7).packets()
         kept = [-n for n in range(100) if n % 3 and not 40 <= n <= 60]
@@ -90,7 +96,9 @@ class TestCaptureFiles:
         odd = packet(b"A\xff", "loud", frequency="abc", lat=1, alt=b"\x00")
         write_capture(tmp_path / "odd.db", packets=[odd], devices=[device(7, "{}")])
         archive = CaptureArchive.open(find_capture_files(spark, f"{tmp_path}/odd.db"))
-        assert_same_rows(archive.packets(), [("odd", 1, NEW_YEAR, "A�", None, None, 1.0, None, None, None)])
+        assert_same_rows(
+            archive.packets(), [("odd", 1, NEW_YEAR, "A�", None, None, 1.0, None, None, None)]
+        )
         assert_same_rows(archive.devices(), [("odd", 1, "7", b"{}")])
 
     def test_archive_lands_each_file_once_despite_a_stop(self, spark, archive, out_dir):
@@ -141,8 +149,12 @@ def test_registry_counts_no_capture_twice(spark, make, out_dir):
     def merge(names: str) -> None:
         packets = [packet("AA", heard[n][1], capture_id=n, ts_sec=heard[n][0]) for n in names * 2]
         devices = [device("AA", document(ssid=heard[n][2]), capture_id=n) for n in names]
-        packets += [packet("aa", 0, capture_id="a", ts_sec=1), packet(None, capture_id="a")] * ("a" in names)
-        transmitter_registry_merge.merge_load(Store(spark, out_dir), make.packets(packets), make.devices(devices))
+        packets += [
+            packet("aa", 0, capture_id="a", ts_sec=1), packet(None, capture_id="a")
+        ] * ("a" in names)
+        transmitter_registry_merge.merge_load(
+            Store(spark, out_dir), make.packets(packets), make.devices(devices)
+        )
 
     merge("dc")
     with stop_before_commit(), pytest.raises(Stopped):
@@ -165,7 +177,9 @@ class TestLegacyReports:
         for record_no, record in enumerate(records, start=1):
             try:
                 moment = datetime.strptime(" ".join(record[:2]), "%Y-%m-%d %H:%M:%S")
-                numbers = [float(f) if f else None for f, _ in zip(record[2:], header[2:], strict=True)]
+                numbers = [
+                    float(f) if f else None for f, _ in zip(record[2:], header[2:], strict=True)
+                ]
             except ValueError:
                 continue
             ts_sec = int(moment.replace(tzinfo=UTC).timestamp())
@@ -175,12 +189,16 @@ class TestLegacyReports:
                 channel, _, mhz = rest.removesuffix("MHz)").partition(" (")
                 series = [None] * 4
                 if is_label:
-                    series = ssid, mac, int(channel) if channel != "NaN" else None, float(mhz) if mhz != "nan" else None
+                    series = ssid, mac, int(channel) if channel != "NaN" else None, float(
+                        mhz
+                    ) if mhz != "nan" else None
                 if signal is not None:
                     yield file_name, record_no, column_no, ts_sec, *numbers[:4], *series, signal
 
     def test_given_files(self, spark, data_dir):
-        expected = [cell for file in read_rows(data_dir, "report_files") for cell in self.cells_of(**file)]
+        expected = [
+            cell for file in read_rows(data_dir, "report_files") for cell in self.cells_of(**file)
+        ]
         assert_same_rows(legacy_report_import.run(spark, data_dir), expected)
 
     def test_damage_is_quarantined_and_a_new_import_replaces_the_old(self, spark, make, out_dir):
@@ -199,12 +217,18 @@ class TestLegacyReports:
             '2023-06-01,10:00:04,,,,,"-43.0",',
             "2023-06-01,10:00:05,,,",
         ]
-        bodies = {"good": flight.REPORT, "bad": "\r\n".join(damaged), "null": None, "": "", "html": "<p>"}
+        bodies = {
+            "good": flight.REPORT, "bad": "\r\n".join(damaged), "null": None, "": "", "html": "<p>"
+        }
         signals, rejected = load(bodies)
-        assert_same_rows(signals, [cell for file in bodies.items() for cell in self.cells_of(*file)])
+        assert_same_rows(
+            signals, [cell for file in bodies.items() for cell in self.cells_of(*file)]
+        )
         reasons = {2: "date_or_time", 3: "field_count", 4: "not_a_number", 6: "field_count"}
         whole_files = [("null", 0, "empty"), ("", 0, "empty"), ("html", 0, "header")]
-        assert_same_rows(rejected, [*(("bad", *reason) for reason in reasons.items()), *whole_files])
+        assert_same_rows(
+            rejected, [*(("bad", *reason) for reason in reasons.items()), *whole_files]
+        )
 
         signals, rejected = load({"bad": damaged[0]})
         assert_same_rows(signals, self.cells_of("good", flight.REPORT))

@@ -7,8 +7,12 @@ from statistics import fmean, median
 import numpy as np
 import pytest
 
-from skysweep.plans.learning import access_point_classifier, coverage_kriging, fingerprint_positioning
-from skysweep.plans.learning import signal_prediction
+from skysweep.plans.learning import (
+    access_point_classifier,
+    coverage_kriging,
+    fingerprint_positioning,
+    signal_prediction,
+)
 from skysweep.plans.learning.flight_anomaly_scores import flight_anomaly_scores
 from skysweep.plans.learning.rig_calibration import DIRECT_RIGS, rig_calibration
 from skysweep.sources.tables import read_table, read_tables
@@ -46,7 +50,9 @@ class TestCalibration:
             data_dir,
             f"""SELECT sourcemac, frequency, cell_y, cell_x, rig_id, avg(signal) AS dbm
                 FROM samples JOIN captures USING (capture_id)
-                WHERE {KNOWN_SENDER} AND frequency IS NOT NULL AND rig_id IS NOT NULL GROUP BY ALL""",
+                WHERE {
+                    KNOWN_SENDER
+                } AND frequency IS NOT NULL AND rig_id IS NOT NULL GROUP BY ALL""",
         )
         spots = grouped(readings, "sourcemac", "frequency", "cell_y", "cell_x").values()
         spots = [spot for spot in spots if len(spot) > 1]
@@ -58,7 +64,9 @@ class TestCalibration:
         system = np.vstack(equations)
         offsets = np.linalg.lstsq(system[:, :-1], system[:, -1])[0]
         assert {rig: rest for rig, *rest in found} == {
-            rig: [len(rigs[rig]), pytest.approx(offset, abs=0.01)] for rig, offset in zip(rigs, offsets)
+            rig: [
+                len(rigs[rig]), pytest.approx(offset, abs=0.01)
+            ] for rig, offset in zip(rigs, offsets)
         }
 
     def test_given_tables(self, spark, awkward_dir):
@@ -68,12 +76,16 @@ class TestCalibration:
     @pytest.mark.parametrize("direct_rigs", [DIRECT_RIGS, 2])
     def test_a_chain_of_rigs(self, spark, tmp_path, direct_rigs):
         chance = random.Random(17)
-        packets = build.useless_packets("AA", "c0") + [build.in_cell("AA", -9, 1, 1, capture_id="no rig")]
+        packets = build.useless_packets("AA", "c0") + [
+            build.in_cell("AA", -9, 1, 1, capture_id="no rig")
+        ]
         for rig, x, _ in itertools.product(range(6), range(12), range(2)):
             signal = -70 + 3 * rig + chance.randrange(3)
             packets.append(build.in_cell("AA", signal, 1, x + 5 * rig, capture_id=f"c{rig}"))
         captures = [build.capture(f"c{rig}", None, rig) for rig in range(6)]
-        data_dir = write_tables(tmp_path, packets=packets, captures=[*captures, build.capture("no rig", 1, None)])
+        data_dir = write_tables(
+            tmp_path, packets=packets, captures=[*captures, build.capture("no rig", 1, None)]
+        )
         found = rig_calibration(*read_tables(spark, data_dir, "packets", "captures"), direct_rigs)
         self.assert_offsets_minimize(found.collect(), data_dir)
 
@@ -96,37 +108,58 @@ class TestSignalPrediction:
 
     def test_never_sees_held_out_signals(self, make):
         def predictions(packets: list[dict]):
-            found = signal_prediction.signal_prediction(make.packets(packets), make.captures([build.capture()]))
+            found = signal_prediction.signal_prediction(
+                make.packets(packets), make.captures([build.capture()])
+            )
             return found.drop("actual_dbm")
 
         tampering = [build.in_cell("AA", -1, 1, 2), build.in_cell("BB", -99, 5, 5)]
-        assert_same_rows(predictions(lawnmower_flight() + tampering), predictions(lawnmower_flight()).collect())
+        assert_same_rows(
+            predictions(lawnmower_flight() + tampering), predictions(lawnmower_flight()).collect()
+        )
 
 
 class TestFingerprints:
     def test_beat_the_site_centre_on_held_out_windows(self, spark, data_dir):
         windows = rows_of(
             data_dir,
-            """SELECT capture_id, p.ts_sec // 5 * 5 AS start, site_id, avg(s.lat) AS lat, avg(s.lon) AS lon
-               FROM valid_packets p JOIN captures USING (capture_id) LEFT JOIN samples s USING (capture_id, seq)
+            """SELECT capture_id, p.ts_sec // 5 * 5 AS start, site_id,
+                      avg(s.lat) AS lat, avg(s.lon) AS lon
+               FROM valid_packets p JOIN captures USING (capture_id)
+               LEFT JOIN samples s USING (capture_id, seq)
                WHERE p.signal < 0 AND site_id IS NOT NULL GROUP BY ALL""",
         )
-        training = grouped((w for w in windows if w["lat"] is not None and w["start"] % 25), "site_id")
-        centres = {site: [median(w[c] for w in ws) for c in ("lat", "lon")] for site, ws in training.items()}
-        others = [w for w in windows if (w["lat"] is None or w["start"] % 25 == 0) and w["site_id"] in centres]
+        training = grouped(
+            (w for w in windows if w["lat"] is not None and w["start"] % 25), "site_id"
+        )
+        centres = {
+            site: [median(w[c] for w in ws) for c in ("lat", "lon")]
+            for site, ws in training.items()
+        }
+        others = [
+            w
+            for w in windows
+            if (w["lat"] is None or w["start"] % 25 == 0) and w["site_id"] in centres
+        ]
         found = fingerprint_positioning.run(spark, data_dir).collect()
         assert_same_rows([row[:-2] for row in found], [w.values() for w in others])
         tested = [row for row in found if row.true_lat is not None]
         baseline = median(distance_m(r.true_lat, r.true_lon, *centres[r.site_id]) for r in tested)
-        assert median(distance_m(r.true_lat, r.true_lon, r.lat, r.lon) for r in tested) < 0.6 * baseline
+        assert median(
+            distance_m(r.true_lat, r.true_lon, r.lat, r.lon) for r in tested
+        ) < 0.6 * baseline
 
     def test_place_windows_without_looking_at_their_position(self, make):
         def placed(packets: list[dict]):
             tables = make.packets(packets), make.captures([build.capture()])
-            return fingerprint_positioning.fingerprint_positioning(*tables).select("window_start", "lat", "lon")
+            return fingerprint_positioning.fingerprint_positioning(*tables).select(
+                "window_start", "lat", "lon"
+            )
 
         flight = [*lawnmower_flight(), build.packet("never heard before", ts_sec=9001)]
-        blinded = [p | {"lat": None} if p["ts_sec"] is None or p["ts_sec"] % 25 == 0 else p for p in flight]
+        blinded = [
+            p | {"lat": None} if p["ts_sec"] is None or p["ts_sec"] % 25 == 0 else p for p in flight
+        ]
         expected = placed(flight).collect()
         assert all(math.isfinite(row.lat + row.lon) for row in expected)
         assert_same_rows(placed(blinded), expected)
@@ -145,16 +178,24 @@ class TestClassifier:
         for mac, is_ap, split, score in found:
             by_address = "train" if zlib.crc32(mac.encode()) % 5 else "test"
             assert split == ("unlabelled" if is_ap is None else by_address) and 0 <= score <= 1
-        scores = ([r.score for r in found if r.split == "test" and r.is_ap == ap] for ap in (True, False))
+        scores = (
+            [r.score for r in found if r.split == "test" and r.is_ap == ap] for ap in (True, False)
+        )
         assert fmean((a > b) + (a == b) / 2 for a, b in itertools.product(*scores)) > 0.9
 
-        later = access_point_classifier.score_transmitters(read_table(spark, data_dir, "packets"), out_dir)
+        later = access_point_classifier.score_transmitters(
+            read_table(spark, data_dir, "packets"), out_dir
+        )
         assert_same_rows(later, [(row.sourcemac, row.score) for row in found])
 
     @pytest.mark.parametrize("kind, score", [("Wi-Fi AP", 1.0), ("Wi-Fi Client", 0.0), (7, 0.5)])
     def test_copes_with_one_class_or_none(self, make, out_dir, kind, score):
-        packets = make.packets([build.packet("BB", None, frequency=None), *build.useless_packets("AA")])
-        devices = make.devices([build.device(mac, build.document(device_type=kind)) for mac in ("AA", "BB")])
+        packets = make.packets(
+            [build.packet("BB", None, frequency=None), *build.useless_packets("AA")]
+        )
+        devices = make.devices(
+            [build.device(mac, build.document(device_type=kind)) for mac in ("AA", "BB")]
+        )
         found = access_point_classifier.access_point_classifier(packets, devices, out_dir)
         assert_same_rows(found.select("sourcemac", "score"), [("AA", score), ("BB", score)])
 
@@ -188,19 +229,25 @@ def test_kriging_predicts_unflown_cells_and_doubts_the_remote_ones(spark, make,
 
 def test_faulty_captures_rank_first_with_their_symptom(make):
     chance = random.Random(18)
-    faults = {"c0": "position_glitches", "c1": "weak_reception", "c2": "link_silence", "c3": "clock_steps"}
+    faults = {
+        "c0": "position_glitches", "c1": "weak_reception", "c2": "link_silence", "c3": "clock_steps"
+    }
     messages, packets = [], [build.sample("AA", -60, 1, 1, capture_id="packets only")]
     for name in (f"c{n}" for n in range(40)):
         fault, clock = faults.get(name), 0
         messages.append(build.heartbeat(capture_id=name))
         for n in range(60):
-            clock += {"link_silence": 9000, "clock_steps": -900}.get(fault, 500) if n % 10 == 5 else 500
+            clock += {
+                "link_silence": 9000, "clock_steps": -900
+            }.get(fault, 500) if n % 10 == 5 else 500
             jump = 90_000 * (fault == "position_glitches" and n % 10 == 5)
             messages.append(build.position(clock, capture_id=name, lat=10**8 + jump))
             signal = chance.randrange(-70, -50) - 20 * (fault == "weak_reception")
             packets.append(build.sample("AA", signal, 1, 1, capture_id=name))
     captures = [build.capture(f"c{n}", rig_id=n // 4) for n in range(40)]
-    scores = flight_anomaly_scores(make.telemetry(messages), make.packets(packets), make.captures(captures))
+    scores = flight_anomaly_scores(
+        make.telemetry(messages), make.packets(packets), make.captures(captures)
+    )
     ranked = scores.orderBy("rank").collect()
     assert len(ranked) == 41 and [row.rank for row in ranked[:4]] == [1, 2, 3, 4]
     assert {row.capture_id: row.symptom for row in ranked[:4]} == faults

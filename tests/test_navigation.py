@@ -27,7 +27,9 @@ def test_sentence_file_is_exact_and_replaced_on_a_rerun(spark, tmp_path, out_dir
 def test_standard_sentences_read_back_exactly(make, out_dir):
     chance = random.Random(5)
     places = [(900_000_000, -1_800_000_000), (-1, 0), (0, 1), (9_999_999, -1_224_194_000)]
-    places += [(chance.randint(-9, 9) * 10**8 // 11, chance.randrange(18 * 10**8)) for _ in range(300)]
+    places += [
+        (chance.randint(-9, 9) * 10**8 // 11, chance.randrange(18 * 10**8)) for _ in range(300)
+    ]
     unusable = [(0, 0), (900_000_001, 5)]
     messages = [heartbeat(), *(position(lat=lat, lon=lon) for lat, lon in unusable + places)]
     export_standard(make.telemetry(messages), out_dir)
@@ -55,18 +57,27 @@ def test_height_comes_only_from_the_matching_line_just_before(make):
     heights = {1: 12.2, 2: None, 5: None, 7: None, 9: None}
     assert_same_rows(
         nmea_log_to_fixes(make.nmea_lines(rows)),
-        [("run", n * 50_000, NEW_YEAR - 1, 37.7749, -122.4194, alt, 2.4, 90.0) for n, alt in heights.items()],
+        [
+            ("run", n * 50_000, NEW_YEAR - 1, 37.7749, -122.4194, alt, 2.4, 90.0)
+            for n, alt in heights.items()
+        ],
     )
 
 
 def test_geotags_follow_the_clock_not_the_arrival(make):
-    messages = [heartbeat(0, seq=1), position(10_000, seq=2), position(8000, seq=3), position(8000, seq=4)]
+    messages = [
+        heartbeat(0, seq=1), position(10_000, seq=2), position(8000, seq=3), position(8000, seq=4)
+    ]
     seconds = [None, 7, 8, 10, 12, 13]
-    tables = make.packets([packet(ts_sec=s, seq=n) for n, s in enumerate(seconds)]), make.telemetry(messages)
+    tables = make.packets(
+        [packet(ts_sec=s, seq=n) for n, s in enumerate(seconds)]
+    ), make.telemetry(messages)
     fresh = [(0, None, None), (1, None, None), (2, 4, 0), (3, 2, 0), (4, 2, 2000)]
     columns = ("seq", "fix_seq", "age_ms")
     assert_same_rows(geotag_packets(*tables).select(*columns), [*fresh, (5, None, None)])
-    assert_same_rows(geotag_packets(*tables, max_age_ms=None).select(*columns), [*fresh, (5, 2, 3000)])
+    assert_same_rows(
+        geotag_packets(*tables, max_age_ms=None).select(*columns), [*fresh, (5, 2, 3000)]
+    )
 
 
 def test_interpolation_stops_at_long_gaps(make):

@@ -19,9 +19,13 @@ from tests.support.rows import site
 @pytest.mark.parametrize("block_rows", [1, 7, 1000])
 def test_scan_does_not_depend_on_the_blocks(spark, block_rows):
     chance = random.Random(1)
-    series = {key: [chance.choice([None, None, chance.randrange(50)]) for _ in range(60)] for key in "ab"}
+    series = {
+        key: [chance.choice([None, None, chance.randrange(50)]) for _ in range(60)] for key in "ab"
+    }
     series["silent"] = [None] * 5
-    rows = [(key, n, n // block_rows, v) for key, values in series.items() for n, v in enumerate(values)]
+    rows = [
+        (key, n, n // block_rows, v) for key, values in series.items() for n, v in enumerate(values)
+    ]
     scanned = ordered.scan(
         spark.createDataFrame(rows, "key string, n long, block long, v long"),
         ["key"],
@@ -64,9 +68,13 @@ def test_spells_are_joined_across_blocks(spark, block_rows):
     states = [state for _ in range(40) for state in chance.choice("ab") * chance.randrange(1, 9)]
     clock = list(itertools.accumulate(chance.choices([10, -5, 101], [20, 1, 1], k=len(states))))
     rows = [("run", n // block_rows, n, clock[n], state, n % 7) for n, state in enumerate(states)]
-    frame = spark.createDataFrame(rows, "id string, block long, seq long, recv_ms long, s string, v long")
+    frame = spark.createDataFrame(
+        rows, "id string, block long, seq long, recv_ms long, s string, v long"
+    )
     starts = [0] + [
-        n for n in range(1, len(rows)) if states[n] != states[n - 1] or clock[n] - clock[n - 1] > 100
+        n for n in range(1, len(rows)) if states[n] != states[n - 1] or clock[n] - clock[
+            n - 1
+        ] > 100
     ]
     expected = [
         ("run", states[a], a, b - 1, clock[a], clock[b - 1], b - a, sum(n % 7 for n in range(a, b)))
@@ -78,7 +86,9 @@ def test_spells_are_joined_across_blocks(spark, block_rows):
 def test_quantiles_of_histograms(spark):
     groups = {"even": [1, 1, 4, 9], "odd": [3, 5, 5, 5, 8], "one": [7], "ten": list(range(10))}
     rows = [(key, v) for key, values in groups.items() for v in [*values, None]]
-    histogram = spark.createDataFrame(rows, "key string, v long").groupBy("key", "v").agg(F.count("*").alias("n"))
+    histogram = spark.createDataFrame(rows, "key string, v long").groupBy("key", "v").agg(
+        F.count("*").alias("n")
+    )
     found = quantiles.ranked(histogram, ["key"], "v").groupBy("key")
     assert_same_rows(
         found.agg(quantiles.median("v"), quantiles.percentile("v", 90)),
@@ -89,7 +99,9 @@ def test_quantiles_of_histograms(spark):
 def test_sliced_join_gives_every_pair_once(spark):
     left = [("hot", n) for n in range(40)] + [("cold", 1), ("alone", 1), (None, 1)]
     right = [("hot", n) for n in range(50)] + [("cold", 2), (None, 2)]
-    frames = spark.createDataFrame(left, "k string, a long"), spark.createDataFrame(right, "k string, b long")
+    frames = spark.createDataFrame(left, "k string, a long"), spark.createDataFrame(
+        right, "k string, b long"
+    )
     expected = [(k, a, b) for k, a in left for other, b in right if k and k == other]
     assert_same_rows(sliced_join(*frames, ["k"], slice_rows=(16, 8)), expected)
 
@@ -119,7 +131,9 @@ def test_components_follow_a_chain_through_every_tile_size(spark):
         for part in parts
         for a, b in itertools.pairwise(part)
     ]
-    frame = spark.createDataFrame(edges, "g long, src long, dst long, src_at array<long>, dst_at array<long>")
+    frame = spark.createDataFrame(
+        edges, "g long, src long, dst long, src_at array<long>, dst_at array<long>"
+    )
     expected = [
         (graph, node, nodes[0])
         for graph, parts in chains.items()
@@ -137,7 +151,9 @@ class TestPolygons:
     @pytest.fixture
     def sites(self, make):
         closed_backwards = [*self.NOTCHED, self.NOTCHED[0]][::-1]
-        improper = [None, [(0, 0), (9, 9)], [(0, 0), (0, 9), None, (9, 9)], [(0, 0), (0, 9), (9, None)]]
+        improper = [
+            None, [(0, 0), (9, 9)], [(0, 0), (0, 9), None, (9, 9)], [(0, 0), (0, 9), (9, None)]
+        ]
         speck = [(0.999, 0.999), (0.999, 1.001), (1.001, 1)]
         shapes = [self.NOTCHED, closed_backwards, speck, *improper]
         return make.sites([site(number, shape) for number, shape in enumerate(shapes)])
@@ -152,7 +168,9 @@ class TestPolygons:
         assert_same_rows(containing_sites(points, sites), [*expected, (1.0, 1.0, 2)])
 
     def test_improper_boundaries_decide_nothing(self, points, sites):
-        tested = with_inside(points.withColumn("site_id", F.explode(F.lit([0, 3, 4, 5, 6, 99]))), sites)
+        tested = with_inside(
+            points.withColumn("site_id", F.explode(F.lit([0, 3, 4, 5, 6, 99]))), sites
+        )
         verdicts = tested.groupBy("site_id").agg(F.count("inside"), F.count_if("inside"))
         undecided = [(number, 0, 0) for number in (3, 4, 5, 6, 99)]
         assert_same_rows(verdicts, [(0, points.count(), len(self.INSIDE)), *undecided])

@@ -16,7 +16,9 @@ from tests.support.rows import access_point, capture, in_cell, useless_packets
 def campus_dir(tmp_path_factory):
     """A large and a small site with overlapping access points, and the usual flaws."""
     chance = random.Random(13)
-    packets = useless_packets("M0", "large") + [in_cell(mac, -30, 1, 1, capture_id="large") for mac in ("m1", "X")]
+    packets = useless_packets("M0", "large") + [
+        in_cell(mac, -30, 1, 1, capture_id="large") for mac in ("m1", "X")
+    ]
     register = [access_point(None), access_point("M0"), access_point("spare")]
     for n in range(24):
         site_id, name = (1, "large") if n < 20 else (2, "small")
@@ -25,7 +27,9 @@ def campus_dir(tmp_path_factory):
         for _ in range(25):
             cell = y + chance.randrange(4), x + chance.randrange(4)
             khz = chance.choice([2412000.0, 2462000.0, 2437000.0, 5180000.0])
-            packets.append(in_cell(f"M{n}", chance.randrange(-78, -55), *cell, capture_id=name, frequency=khz))
+            packets.append(
+                in_cell(f"M{n}", chance.randrange(-78, -55), *cell, capture_id=name, frequency=khz)
+            )
     captures = [capture("large", 1), capture("small", 2)]
     folder = tmp_path_factory.mktemp("campus")
     return write_tables(folder, packets=packets, captures=captures, access_points=register)
@@ -39,11 +43,13 @@ def case(request):
 
 
 def covered(data_dir: str, condition: str) -> dict[int, dict[str, set]]:
-    heard = rows_of(
-        data_dir, f"SELECT * FROM site_samples SEMI JOIN register USING (site_id, sourcemac) WHERE {condition}"
-    )
+    registered = "SELECT * FROM site_samples SEMI JOIN register USING (site_id, sourcemac)"
+    heard = rows_of(data_dir, f"{registered} WHERE {condition}")
     return {
-        site_id: {mac: set(grouped(own, "cell_y", "cell_x")) for mac, own in grouped(rows, "sourcemac").items()}
+        site_id: {
+            mac: set(grouped(own, "cell_y", "cell_x"))
+            for mac, own in grouped(rows, "sourcemac").items()
+        }
         for site_id, rows in grouped(heard, "site_id").items()
     }
 
@@ -73,7 +79,9 @@ def test_picks_are_those_of_plain_greedy_cover(spark, case):
         for turn in range(1, len(cells) + 1):
             gains = [len(cells[mac] - served) for mac in waiting]
             mac = waiting.pop(gains.index(max(gains)))
-            expected.append((site_id, mac, len(cells[mac]), turn if max(gains) else None, max(gains)))
+            expected.append(
+                (site_id, mac, len(cells[mac]), turn if max(gains) else None, max(gains))
+            )
             served |= cells[mac]
     tables = read_tables(spark, data_dir, "packets", "captures", "access_points")
     assert_same_rows(essential_access_points(*tables, task_rows), expected)

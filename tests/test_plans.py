@@ -16,6 +16,7 @@ from skysweep.plans.spectrum import signal_fades
 from skysweep.sources.tables import read_tables
 from tests.support.datasets import write_tables
 from tests.support.plans import executed_plan, planned, settings
+from tests.support.rows import NEW_YEAR, heartbeat, packet, position
 
 TABLE_JOBS = {
     name: job
@@ -23,6 +24,19 @@ TABLE_JOBS = {
     if "data_dir" in inspect.signature(job.run).parameters
 }
 NEED_PACKETS = ("survey_report_long", "survey_report_csv", "flight_survey_report")
+CLOCK_JOBS = (
+    "survey_report_csv",
+    "receiver_track",
+    "telemetry_to_nmea",
+    "geotag_packets",
+    "geotag_interpolated",
+    "message_rates",
+    "packet_quality_audit",
+    "position_jumps",
+    "signal_fades",
+    "flight_phases",
+    "flight_summary",
+)
 
 
 def run(job, spark, data_dir, out_dir):
@@ -35,6 +49,17 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="module")
+def wild_clock_dir(tmp_path_factory):
+    """Deliberately corrupted times, made up for the test, whose differences overflow."""
+    times = [2**63 - 1, -(2**63), NEW_YEAR, 2**63 - 1]
+    return write_tables(
+        tmp_path_factory.mktemp("wild"),
+        packets=[packet(ts_sec=time, lat=0.1, lon=0.1) for time in times],
+        telemetry=[heartbeat(), *(position(time, lat=n * 10**7) for n, time in enumerate(times))],
+    )
+
+
 @pytest.mark.parametrize("name", TABLE_JOBS)
 def test_empty_tables_give_no_rows_by_equi_joins_alone(spark, empty_dir, out_dir, name):
     """With broadcasting by size turned off, any broadcast left would be a forced one."""
@@ -61,7 +86,9 @@ def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
         plan = planned(signal_fades.run(spark, tiny_dir))
     assert "LessThan(signal,0)" in plan
     [columns] = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert re.findall(r"(\w+):", columns) == ["capture_id", "ts_sec", "sourcemac", "frequency", "signal"]
+    assert re.findall(r"(\w+):", columns) == [
+        "capture_id", "ts_sec", "sourcemac", "frequency", "signal"
+    ]
 
 
 def test_the_report_never_leaves_the_jvm(spark, tiny_dir):
@@ -72,3 +99,8 @@ def test_the_report_never_leaves_the_jvm(spark, tiny_dir):
 @pytest.mark.parametrize("job", [receiver_track, telemetry_fixes])
 def test_block_summaries_reuse_the_shuffle_of_their_rows(spark, tiny_dir, job):
     assert "ReusedExchange" in executed_plan(job.run(spark, tiny_dir))
+
+
+@pytest.mark.parametrize("name", CLOCK_JOBS)
+def test_a_wild_clock_does_not_stop_the_job(spark, wild_clock_dir, out_dir, name):
+    run(TABLE_JOBS[name], spark, wild_clock_dir, out_dir).write.format("noop").mode("append").save()

@@ -25,7 +25,9 @@ def test_an_original_is_found_behind_larger_partial_copies(make):
     }
     packets = make.packets([row for item in held.items() for row in frames(*item) * 2])
     found = duplicate_captures.duplicate_captures(packets).where("duplicate_of IS NOT NULL")
-    assert_same_rows(found, [(name, 100, "ninety percent", 90) for name in ("whole", "whole again")])
+    assert_same_rows(
+        found, [(name, 100, "ninety percent", 90) for name in ("whole", "whole again")]
+    )
 
 
 def test_duplicates_among_many_overlapping_captures(spark, tmp_path):
@@ -33,7 +35,9 @@ def test_duplicates_among_many_overlapping_captures(spark, tmp_path):
     packets = [packet(None, capture_id="no frames")]
     for number in range(60):
         start = chance.randrange(60)
-        seconds = [s for s in range(start, start + chance.randrange(1, 45)) if chance.random() < 0.9]
+        seconds = [
+            s for s in range(start, start + chance.randrange(1, 45)) if chance.random() < 0.9
+        ]
         packets += frames(f"c{number}", seconds)
     data_dir = write_tables(tmp_path, packets=packets)
     result = duplicate_captures.run(spark, data_dir)
@@ -42,7 +46,9 @@ def test_duplicates_among_many_overlapping_captures(spark, tmp_path):
 
 def test_each_position_encoding_is_recognized(make):
     messages = [heartbeat(), position(lat=300_000_000, lon=-1_230_000_000)]
-    stored = [(0.5, -2.05), (0.5, -1 - 23 / 60), (30.0, -123.0), (0.5, 0.5), (0.0, 0.0), (None, 1.0)]
+    stored = [
+        (0.5, -2.05), (0.5, -1 - 23 / 60), (30.0, -123.0), (0.5, 0.5), (0.0, 0.0), (None, 1.0)
+    ]
     heard = [packet(lat=lat, lon=lon) for lat, lon in stored] + [packet(ts_sec=1, lat=0.5, lon=0.5)]
     readings = ("times_60", "hundreds", "degrees", "mismatch", "no_fix")
     audit = stored_position_audit(make.packets(heard), make.telemetry(messages))
@@ -62,7 +68,9 @@ def test_a_capture_is_repaired_also_where_it_has_no_fix(make):
 
 def test_damaged_lines_are_quarantined(spark, make, out_dir):
     # Deliberately garbled sentences, made up for the test.
-    lines = [{"capture_id": "run", "seq": n, "line": t} for n, t in enumerate(["$A*41", "$A*00", None])]
+    lines = [
+        {"capture_id": "run", "seq": n, "line": t} for n, t in enumerate(["$A*41", "$A*00", None])
+    ]
     audit_lines(make.nmea_lines(lines), out_dir)
     damaged = spark.read.parquet(f"{out_dir}/damaged_lines").select("seq", "verdict")
     assert_same_rows(damaged, [(1, "bad_checksum"), (2, "empty")])

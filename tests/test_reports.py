@@ -17,7 +17,9 @@ from tests.support.rows import NEW_YEAR, capture, heartbeat, in_cell, packet, po
 
 
 def test_csv_report_is_exact(make, out_dir):
-    survey_report_csv.write_reports(make.packets(flight.PACKETS), make.devices(flight.DEVICES), out_dir)
+    survey_report_csv.write_reports(
+        make.packets(flight.PACKETS), make.devices(flight.DEVICES), out_dir
+    )
     assert [file.name for file in Path(out_dir, "reports").iterdir()] == ["run.csv"]
     assert Path(out_dir, "reports/run.csv").read_bytes() == flight.REPORT.encode()
 
@@ -29,11 +31,15 @@ def test_long_capture_continues_in_parts_and_a_rerun_replaces_them(make, out_dir
     hours = make.packets([packet(ts_sec=NEW_YEAR + 1800 * n, signal=-n) for n in range(1, 13)])
     listing = survey_report_csv.write_reports(hours, make.devices([]), out_dir, lines_per_part=4)
     assert listing.count() > 2
-    assert [line.split(",")[-1] for line in text().splitlines()[1:]] == [f"-{n}.0" for n in range(1, 13)]
+    assert [
+        line.split(",")[-1] for line in text().splitlines()[1:]
+    ] == [f"-{n}.0" for n in range(1, 13)]
     records = survey_report_csv.read_reports(listing).where("record_no > 0")
     assert_same_rows(records.select("record_no", "cells"), [(n, f"-{n}.0") for n in range(1, 13)])
 
-    survey_report_csv.write_reports(make.packets(flight.PACKETS), make.devices(flight.DEVICES), out_dir)
+    survey_report_csv.write_reports(
+        make.packets(flight.PACKETS), make.devices(flight.DEVICES), out_dir
+    )
     assert text() == flight.REPORT
 
 
@@ -92,14 +98,20 @@ def test_track_bridges_a_minute_but_no_more(make):
 def test_flight_report_stores_tagged_packets_and_skipped_messages(spark, make, out_dir):
     messages = [heartbeat(0), position(5000, lat=10**7), position(5000, lat=None), position(5001)]
     heard = [packet(ts_sec=4, lat=0.5), packet(ts_sec=5, lat=0.5), packet(ts_sec=900_000)]
-    flight_survey_report.report_flights(make.telemetry(messages), make.packets(heard), make.devices([]), out_dir)
+    flight_survey_report.report_flights(
+        make.telemetry(messages), make.packets(heard), make.devices([]), out_dir
+    )
     tagged = spark.read.parquet(f"{out_dir}/geotagged_packets").select("ts_sec", "latitude")
     assert_same_rows(tagged, [(4, None), (5, 1.0), (900_000, 10.0)])
     assert_same_rows(spark.read.parquet(f"{out_dir}/malformed").select("bad_field"), [("lat",)])
 
 
 def test_matrix_legend_names_the_columns(spark, make, out_dir):
-    heard = [in_cell("b", -1, 1, 1, ts_sec=5), in_cell("B", -2, 1, 2, ts_sec=5), in_cell("z", -3, 1, 1, ts_sec=4)]
+    heard = [
+        in_cell("b", -1, 1, 1, ts_sec=5),
+        in_cell("B", -2, 1, 2, ts_sec=5),
+        in_cell("z", -3, 1, 1, ts_sec=4),
+    ]
     matrix = site_signal_matrix(make.packets(heard), make.captures([capture()]), out_dir)
     assert_same_rows(matrix, [(1, 1, 1, 2, [-3, None, -1]), (1, 1, 2, 1, [None, -2, None])])
     legend = spark.read.parquet(f"{out_dir}/legend").select("column_no", "sourcemac", "first_ts")

@@ -15,9 +15,13 @@ from tests.support.rows import NEW_YEAR, capture, packet
 @pytest.fixture(scope="module")
 def crowd_dir(tmp_path_factory):
     """Far more short-lived addresses than the sketches can hold, and a few steady ones."""
-    packets = [packet(f"m{n}", capture_id="ab"[n % 2], ts_sec=NEW_YEAR - n % 3) for n in range(60_000)]
+    packets = [
+        packet(f"m{n}", capture_id="ab"[n % 2], ts_sec=NEW_YEAR - n % 3) for n in range(60_000)
+    ]
     packets += [packet(f"steady{n}", capture_id="a") for n in range(40, 200, 5) for _ in range(n)]
-    packets += [packet(None), packet("", capture_id="a", frequency=None), packet(capture_id="no site")]
+    packets += [
+        packet(None), packet("", capture_id="a", frequency=None), packet(capture_id="no site")
+    ]
     random.Random(14).shuffle(packets)
     captures = [capture("a", 1), capture("b", 2), capture("no site", None)]
     return write_tables(tmp_path_factory.mktemp("crowd"), packets=packets, captures=captures)
@@ -48,7 +52,9 @@ def test_heavy_senders_are_all_found_and_light_ones_left_out(spark, any_dir):
     heard = rows_of(any_dir, "SELECT band, sourcemac FROM valid_packets WHERE band IS NOT NULL")
     totals, counts = Counter(r["band"] for r in heard), Counter(tuple(r.values()) for r in heard)
     reported = heavy_transmitters_approx.run(spark, any_dir).collect()
-    assert {key for key, n in counts.items() if n >= 0.002 * totals[key[0]]} <= {r[:2] for r in reported}
+    assert {
+        key for key, n in counts.items() if n >= 0.002 * totals[key[0]]
+    } <= {r[:2] for r in reported}
     for band, mac, estimate, band_packets in reported:
         assert band_packets == totals[band]
         assert abs(estimate - counts[band, mac]) <= 0.001 * band_packets <= counts[band, mac]
@@ -56,7 +62,9 @@ def test_heavy_senders_are_all_found_and_light_ones_left_out(spark, any_dir):
 
 def assert_nearly_all_similar_pairs(found: list, data_dir: str) -> None:
     heard = rows_of(data_dir, "SELECT * FROM valid_packets WHERE sourcemac <> '00:00:00:00:00:00'")
-    sets = {name: set(grouped(rows, "sourcemac")) for name, rows in grouped(heard, "capture_id").items()}
+    sets = {
+        name: set(grouped(rows, "sourcemac")) for name, rows in grouped(heard, "capture_id").items()
+    }
     pairs = {
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in itertools.combinations(sorted(sets), 2)

@@ -64,7 +64,9 @@ def test_only_a_writers_own_replaced_folders_are_removed(spark, out_dir):
     with mock.patch.object(store_module, "_KEPT_COMMITS", 1):
         for _ in range(4):
             add(store, (1, "by this run"))
-    versions = [int(part.parent.name.split("-")[0]) for part in Path(out_dir).glob("events/*/part=0")]
+    versions = [
+        int(part.parent.name.split("-")[0]) for part in Path(out_dir).glob("events/*/part=0")
+    ]
     assert sorted(versions) == [1, 4, 5]
 
 

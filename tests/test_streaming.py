@@ -25,7 +25,15 @@ from skysweep.streaming import (
 from tests.support import flight
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped
-from tests.support.rows import access_point, arrow_table, capture, heartbeat, message, packet, position
+from tests.support.rows import (
+    access_point,
+    arrow_table,
+    capture,
+    heartbeat,
+    message,
+    packet,
+    position,
+)
 
 
 def crash_after_writing():
@@ -53,7 +61,9 @@ def play(spark, tmp_path, out_dir):
         for number, deliveries in enumerate(zip(*batches.values())):
             for table, rows in zip(batches, deliveries):
                 (tmp_path / table).mkdir(exist_ok=True)
-                pq.write_table(arrow_table(table, rows[::-1]), tmp_path / table / f"{number}.parquet")
+                pq.write_table(
+                    arrow_table(table, rows[::-1]), tmp_path / table / f"{number}.parquet"
+                )
             if number == 1:
                 with crash_after_writing(), pytest.raises(StreamingQueryException):
                     work_off()
@@ -66,7 +76,9 @@ def play(spark, tmp_path, out_dir):
 def test_bridge_keeps_gate_and_speed_across_restarts(spark, play, out_dir):
     sent = flight.MESSAGES
     ungated = [position(capture_id="no heartbeat")]
-    play(nmea_bridge_stream, {"telemetry": [sent[:3] + ungated, sent[2:6] * 2, sent[6:] + sent[:3]]})
+    play(
+        nmea_bridge_stream, {"telemetry": [sent[:3] + ungated, sent[2:6] * 2, sent[6:] + sent[:3]]}
+    )
     text = b"".join(file.read_bytes() for file in sorted(Path(out_dir, "text").iterdir()))
     assert text == flight.SENTENCES.encode("ascii")
     assert_same_rows(spark.read.parquet(f"{out_dir}/malformed").select("bad_field"), [("lat",)])
@@ -74,7 +86,9 @@ def test_bridge_keeps_gate_and_speed_across_restarts(spark, play, out_dir):
 
 def test_landing_accounts_for_every_message(spark, play, out_dir):
     first = [position(seq=1), heartbeat(seq=2), position(None, seq=3)]
-    second = [position(7, seq=70_000), message(None, seq=70_001), position(seq=70_002, vx=None, hdg=None)]
+    second = [
+        position(7, seq=70_000), message(None, seq=70_001), position(seq=70_002, vx=None, hdg=None)
+    ]
     accounts = play(telemetry_landing_stream, {"telemetry": [first, first + second * 2]})
     assert_same_rows(
         accounts.drop("capture_id"),
@@ -91,7 +105,9 @@ def test_landing_accounts_for_every_message(spark, play, out_dir):
 
 
 def test_fleet_status_agrees_with_the_batch_average(make, play):
-    long_flight = [heartbeat(seq=0)] + [position(n, seq=100 * n, vx=n * n % 900) for n in range(1, 1500)]
+    long_flight = [heartbeat(seq=0)] + [
+        position(n, seq=100 * n, vx=n * n % 900) for n in range(1, 1500)
+    ]
     older = [heartbeat(capture_id="older"), position(5, capture_id="older")]
     unlisted = [heartbeat(capture_id="unlisted"), position(capture_id="unlisted")]
     status = play(
@@ -100,7 +116,9 @@ def test_fleet_status_agrees_with_the_batch_average(make, play):
         captures=make.captures([capture(), capture("older"), capture("idle", rig_id=2)]),
     )
     knots = telemetry_fixes(make.telemetry(long_flight)).where("recv_ms = 1499").first().knots
-    assert status.select("rig_id", "capture_id", "knots", "fixes").collect() == [(1, "run", knots, 1500)]
+    assert status.select(
+        "rig_id", "capture_id", "knots", "fixes"
+    ).collect() == [(1, "run", knots, 1500)]
 
 
 def test_link_losses_carry_the_position_from_before_the_last_heartbeat(play):
@@ -121,16 +139,24 @@ def test_link_losses_carry_the_position_from_before_the_last_heartbeat(play):
 
 
 def test_late_packets_raise_stored_peaks(play):
-    first = [packet("AA", -70, ts_sec=1), packet("AA", None, ts_sec=9000, frequency=None), packet(None)]
+    first = [
+        packet("AA", -70, ts_sec=1), packet("AA", None, ts_sec=9000, frequency=None), packet(None)
+    ]
     second = [packet("AA", 0, ts_sec=1), packet("aa", -5, ts_sec=1)]
     assert_same_rows(
         play(peak_signal_stream, {"packets": [first, second]}).drop("capture_id"),
-        [(1, "AA", 2412000.0, 1, 0, 2), (1, "aa", 2412000.0, 1, -5, 1), (9000, "AA", None, None, None, 1)],
+        [
+            (1, "AA", 2412000.0, 1, 0, 2),
+            (1, "aa", 2412000.0, 1, -5, 1),
+            (9000, "AA", None, None, None, 1),
+        ],
     )
 
 
 def test_packets_get_fixes_that_arrive_before_or_after_them(play):
-    packets = [[packet(ts_sec=3600, seq=1), packet(ts_sec=3602, seq=2)], [], [packet(ts_sec=9000, seq=3)]]
+    packets = [
+        [packet(ts_sec=3600, seq=1), packet(ts_sec=3602, seq=2)], [], [packet(ts_sec=9000, seq=3)]
+    ]
     telemetry = [
         [position(3_602_000, seq=1), heartbeat(seq=2), position(3_598_000, seq=3)],
         [position(8_999_000, seq=4), position(3_599_999, seq=5)],
@@ -142,7 +168,9 @@ def test_packets_get_fixes_that_arrive_before_or_after_them(play):
 
 def test_an_earlier_sighting_replaces_the_alert(make, play):
     ignored = [packet("OWN"), packet("00:00:00:00:00:00"), packet("weak", -71), packet("x", 0)]
-    first = [packet("own", -70, ts_sec=9), packet("BB", ts_sec=9), packet("y", capture_id="unlisted")]
+    first = [
+        packet("own", -70, ts_sec=9), packet("BB", ts_sec=9), packet("y", capture_id="unlisted")
+    ]
     alerts = play(
         new_transmitter_stream,
         {"packets": [first + ignored, [packet("own", ts_sec=5), packet("BB", ts_sec=10)]]},
@@ -154,7 +182,9 @@ def test_an_earlier_sighting_replaces_the_alert(make, play):
 
 def test_a_late_packet_joins_two_sessions(play):
     first = [packet(signal=0, ts_sec=second) for second in (100, 131, 3560, 3590, 3650, 3650)]
-    sessions = play(contact_sessions_stream, {"packets": [first, [packet(ts_sec=3620)]]}, period_s=60)
+    sessions = play(
+        contact_sessions_stream, {"packets": [first, [packet(ts_sec=3620)]]}, period_s=60
+    )
     assert_same_rows(
         sessions.drop("capture_id", "sourcemac"),
         [(100, 100, 1, None), (131, 131, 1, None), (3560, 3650, 5, -50)],
@@ -168,7 +198,9 @@ def test_lateness_is_judged_by_each_captures_own_clock(spark, play, out_dir):
     counts = {3555: 1, 3570: 1, 3585: 2, 3600: 2, 3615: 1, 3630: 1}
     assert_same_rows(
         windows.drop("band", "channel"),
-        [("run", start, n, n) for start, n in counts.items()] + [("old", s, 1, 1) for s in (0, 15, 30, 45)],
+        [("run", start, n, n) for start, n in counts.items()] + [
+            ("old", s, 1, 1) for s in (0, 15, 30, 45)
+        ],
     )
     late = spark.read.parquet(f"{out_dir}/too_late").select("ts_sec", "delay_s")
     assert_same_rows(late, [(3599, 31)])

@@ -31,7 +31,9 @@ def edit_distance(a: str, b: str) -> int:
 def all_impostors(data_dir: str):
     lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
     registers = grouped(rows_of(data_dir, "SELECT * FROM access_points"), "site_id")
-    heard = rows_of(data_dir, "SELECT * FROM names JOIN captures USING (capture_id) WHERE ssid <> 'NaN'")
+    heard = rows_of(
+        data_dir, "SELECT * FROM names JOIN captures USING (capture_id) WHERE ssid <> 'NaN'"
+    )
     for (site_id, mac, ssid), sightings in grouped(heard, "site_id", "devmac", "ssid").items():
         entries = registers.get(site_id, [])
         distances = [
@@ -53,13 +55,18 @@ def test_impostors_among_many_alike_names(spark, tmp_path):
     chance = random.Random(8)
 
     def name() -> str:
-        return "".join(chance.choices("aAb É\U0001f4e1", [5, 2, 5, 1, 1, 1], k=chance.randrange(1, 11)))
+        return "".join(
+            chance.choices("aAb É\U0001f4e1", [5, 2, 5, 1, 1, 1], k=chance.randrange(1, 11))
+        )
 
     data_dir = write_tables(
         tmp_path,
         captures=[capture(f"c{n}", site_id=n) for n in range(30)],
         access_points=[access_point(f"m{n}", n % 30, ssid=name()) for n in range(60)],
-        devices=[device(f"M{n % 70}", document(ssid=name()), capture_id=f"c{n % 31}") for n in range(1500)],
+        devices=[
+            device(f"M{n % 70}", document(ssid=name()), capture_id=f"c{n % 31}")
+            for n in range(1500)
+        ],
     )
     assert_same_rows(impostor_networks.run(spark, data_dir), all_impostors(data_dir))
 
@@ -77,13 +84,16 @@ def dbscan(places: dict[str, tuple]):
             frontier = {other for name in frontier for other in near[name] & cores} - cluster.keys()
     for name, at in places.items():
         hotspot = min((cluster[core] for core in (near[name] | {name}) & cores), default=None)
-        yield name, *at, "core" if name in cores else "noise" if hotspot is None else "border", hotspot
+        role = "core" if name in cores else "noise" if hotspot is None else "border"
+        yield name, *at, role, hotspot
 
 
 def test_hotspots_in_the_given_tables(spark, awkward_dir):
     order = "signal DESC, ts_sec, capture_id, seq"
     heard = rows_of(awkward_dir, f"SELECT * FROM samples WHERE {KNOWN_SENDER} ORDER BY {order}")
-    places = {mac: (rows[0]["lat"], rows[0]["lon"]) for mac, rows in grouped(heard, "sourcemac").items()}
+    places = {
+        mac: (rows[0]["lat"], rows[0]["lon"]) for mac, rows in grouped(heard, "sourcemac").items()
+    }
     assert_same_rows(transmitter_hotspots.run(spark, awkward_dir), dbscan(places))
 
 
@@ -99,7 +109,9 @@ def test_hotspots_of_crowds_at_the_date_line_and_the_pole(spark, few_places):
             spots.append((3 * math.sin(turn) * METRE, (east + 3 * math.cos(turn)) * METRE))
     spots += [(chance.uniform(25, 150) * METRE, chance.uniform(0, 500) * METRE) for _ in range(50)]
     places = {f"{chance.random():.8f}": spot for spot in spots}
-    points = spark.createDataFrame([(n, *at) for n, at in places.items()], "name string, lat double, lon double")
+    points = spark.createDataFrame(
+        [(n, *at) for n, at in places.items()], "name string, lat double, lon double"
+    )
     clusters = density_clusters(points, 30, 3, few_places)
     assert_same_rows(clusters.select("name", "lat", "lon", "role", "cluster"), dbscan(places))
 
@@ -107,12 +119,16 @@ def test_hotspots_of_crowds_at_the_date_line_and_the_pole(spark, few_places):
 def assert_fits_are_local_optima(fits: list, data_dir: str) -> None:
     def fit_at(heard: list[dict], lat: float, lon: float) -> tuple[float, float]:
         powers = [
-            s["signal"] + 12.5 * math.log10(distance_m(s["lat"], s["lon"], lat, lon) ** 2 + s["alt"] ** 2 + 1)
+            s["signal"] + 12.5 * math.log10(
+                distance_m(s["lat"], s["lon"], lat, lon) ** 2 + s["alt"] ** 2 + 1
+            )
             for s in heard
         ]
         return fmean(powers), pstdev(powers)
 
-    used = rows_of(data_dir, f"SELECT * FROM site_samples WHERE {KNOWN_SENDER} AND abs(alt) <= 10000")
+    used = rows_of(
+        data_dir, f"SELECT * FROM site_samples WHERE {KNOWN_SENDER} AND abs(alt) <= 10000"
+    )
     groups = grouped(used, "site_id", "sourcemac")
     wide = [key for key, heard in groups.items() if len(grouped(heard, "cell_y", "cell_x")) >= 10]
     assert sorted((fit.site_id, fit.sourcemac) for fit in fits) == sorted(wide)
@@ -123,7 +139,9 @@ def assert_fits_are_local_optima(fits: list, data_dir: str) -> None:
         weights = [10 ** (s["signal"] / 10) for s in heard]
         north, east = 5 * METRE, 5 * METRE / math.cos(math.radians(fit.lat))
         rivals = [[fmean([s[name] for s in heard], weights) for name in ("lat", "lon")]]
-        rivals += [(fit.lat + y, fit.lon + x) for y, x in [(north, 0), (-north, 0), (0, east), (0, -east)]]
+        rivals += [
+            (fit.lat + y, fit.lon + x) for y, x in [(north, 0), (-north, 0), (0, east), (0, -east)]
+        ]
         assert all(fit.rmse <= fit_at(heard, *rival)[1] + 0.002 for rival in rivals)
 
 
