@@ -16,9 +16,12 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would give such a step too few of them.
     """
-    spark = rows.sparkSession
-    shuffle_width = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_width, spark.sparkContext.defaultParallelism), *keys)
+    context = rows.sparkSession.sparkContext
+    tasks = context.defaultParallelism
+    # On one machine, further tasks would only add the cost of starting them.
+    if not context.master.startswith("local"):
+        tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

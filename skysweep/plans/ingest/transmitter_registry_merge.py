@@ -13,7 +13,7 @@ from skysweep.model.packets import IS_VALID
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import read_tables
-from skysweep.workspace import materialize, side_by_side
+from skysweep.workspace import side_by_side
 
 REGISTRY = Table(
     "registry",
@@ -37,14 +37,13 @@ def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
         )
     )
     fresh = lookup(heard, store.read(MERGED), ["capture_id"], "anti")
-    fresh = materialize(attach_names(fresh, device_names(devices)))
-    entries = fresh.selectExpr(
+    entries = attach_names(fresh, device_names(devices)).selectExpr(
         "*", "1L AS captures", "last_ts AS named_at", "capture_id AS named_in"
     )
     with store.load():
         side_by_side(
             store.spark,
-            lambda: store.merge(REGISTRY, entries, _combine),
+            lambda: store.merge(REGISTRY, entries, _combine, store.touched(REGISTRY, packets)),
             lambda: store.append(MERGED, fresh.select("capture_id").distinct()),
         )
 

@@ -25,6 +25,8 @@ _LEVEL_DB = 3
 _EARSHOT_M = 500
 # The spread assumed of a place before any training window confirms it.
 _PRIOR_SPREAD_M = 100
+# Weights fall with this power of the variance, so that many vague votes do not drown a sharp one.
+_SHARPNESS = 3
 
 
 def fingerprint_positioning(packets: DataFrame, captures: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def radio_map(training: DataFrame) -> DataFrame:
         .agg(
             F.avg("true_lat").alias("lat"),
             F.avg("true_lon").alias("lon"),
-            F.expr(f"pow({variance}, -2)").alias("weight"),
+            F.expr(f"pow({variance}, -{_SHARPNESS})").alias("weight"),
         )
     )
 

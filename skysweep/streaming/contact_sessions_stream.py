@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import IS_VALID
+from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.runner import for_each_batch, merging
 
@@ -30,9 +31,7 @@ def start(
     max_gap_s: int = 30,
 ) -> StreamingQuery:
     def merge(store: Store, batch: DataFrame) -> None:
-        earliest_ends = batch.selectExpr(f"try_subtract(first_ts, {max_gap_s}) AS last_ts")
-        reach = store.touched(SESSIONS, earliest_ends)
-        periods = [p for p in store.partitions(SESSIONS) if reach and p >= reach[0]]
+        periods = _affected_periods(store, batch, max_gap_s)
         store.merge(SESSIONS, batch, lambda rows: join_sessions(rows, max_gap_s), periods)
 
     instants = packets.where(IS_VALID).selectExpr(
@@ -50,6 +49,17 @@ def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(SESSIONS)
 
 
+def _affected_periods(store: Store, batch: DataFrame, max_gap_s: int) -> list[int]:
+    """The periods of the new packets, and of their captures' sessions that end late enough."""
+    reach = batch.groupBy("capture_id").agg(
+        F.expr(f"floor(double(min(first_ts)) - {max_gap_s}) AS reach")
+    )
+    earliest = store.touched(SESSIONS, reach.selectExpr("min(reach) AS last_ts"))
+    later = [period for period in store.partitions(SESSIONS) if period >= earliest[0]]
+    in_reach = lookup(store.read(SESSIONS, later), reach, ["capture_id"]).where("last_ts >= reach")
+    return store.touched(SESSIONS, in_reach.select("last_ts").union(batch.select("last_ts")))
+
+
 def join_sessions(sessions: DataFrame, max_gap_s: int) -> DataFrame:
     """Join the sessions of a contact that overlap or lie at most ``max_gap_s`` apart.
 
