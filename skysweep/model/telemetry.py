@@ -89,8 +89,8 @@ def with_smoothed_speed(fixes: DataFrame, alpha: float = SPEED_ALPHA) -> DataFra
 def with_flights(fixes: DataFrame) -> DataFrame:
     """Divide distinct fixes into flights.
 
-    Adds ``flight_no``, the flight's first position as ``origin``, and the fix before as
-    ``before``, which is null at the start of a flight.
+    Adds ``fix_no`` and ``flight_no`` within the capture, the flight's first position as
+    ``origin``, and the fix before as ``before``, which is null at the start of a flight.
     """
     fix = F.struct("recv_ms", "lat", "lon")
     stepped = scan(fixes, ["capture_id"], ["seq"], before=previous(fix)).withColumn(
@@ -101,6 +101,7 @@ def with_flights(fixes: DataFrame) -> DataFrame:
         stepped,
         ["capture_id"],
         ["seq"],
+        fix_no=running_count(),
         flight_no=running_count(takes_off),
         origin=latest(F.when(takes_off, F.struct("lat", "lon"))),
     ).withColumn("flight_no", F.col("flight_no").cast("int"))

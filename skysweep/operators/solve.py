@@ -29,31 +29,41 @@ def solve_groups(
     """
     rows = materialize(rows)
     large = oversized(rows, keys, task_rows)
+    if large.isEmpty():
+        return in_tasks(rows, keys, schema, in_task)
+    solved = on_cluster(materialize(lookup(rows, large, keys, "semi")))
+    return in_tasks(lookup(rows, large, keys, "anti"), keys, schema, in_task).unionByName(solved)
+
+
+def in_tasks(
+    rows: DataFrame, keys: Sequence[str], schema: str, solve: Callable[[pa.Table], Iterable[tuple]]
+) -> DataFrame:
+    """The keys and solution rows of groups that are known to fit a task."""
     keyed_schema = f"{ddl(dict(rows.select(*keys).dtypes))}, {schema}"
 
     def solve_one(key: tuple, group: pa.Table) -> pa.Table:
-        solution = ((*(part.as_py() for part in key), *row) for row in in_task(group))
+        solution = ((*(part.as_py() for part in key), *row) for row in solve(group))
         return pa.Table.from_batches(from_rows(solution, keyed_schema))
 
-    def solve_small(small: DataFrame) -> DataFrame:
-        return spread(small, *keys).groupBy(*keys).applyInArrow(solve_one, keyed_schema)
+    return spread(rows, *keys).groupBy(*keys).applyInArrow(solve_one, keyed_schema)
 
-    if large.isEmpty():
-        return solve_small(rows)
-    solved = on_cluster(materialize(lookup(rows, large, keys, "semi")))
-    return solve_small(lookup(rows, large, keys, "anti")).unionByName(solved)
 
+def unrivalled(
+    claims: DataFrame, claimant: Sequence[str], thing: Sequence[str], before_rank: Sequence[
+        str
+    ] = ()
+) -> DataFrame:
+    """The claimants, with their ``rank``, whose rank wins every thing that they claim.
 
-def unrivalled(claims: DataFrame, claimant: Sequence[str], thing: Sequence[str]) -> DataFrame:
-    """The claimants, with their unique ``rank``, that rank lowest for every thing they claim.
-
-    No two of them claim the same thing, so they can all act at once as if one after the other.
+    A thing goes to the rank of its smallest claim, by ``before_rank`` and then by rank. Winners
+    of different ranks claim nothing in common, so all ranks can act at the same time.
     """
-    leaders = claims.groupBy(*thing).agg(F.min("rank").alias("lowest"))
+    winning = F.min_by("rank", F.struct(*before_rank, "rank"))
+    leaders = claims.groupBy(*thing).agg(winning.alias("winning"))
     return (
         lookup(claims, leaders, thing)
         .groupBy(*claimant, "rank")
-        .agg(F.expr("every(rank = lowest) AS leads"))
+        .agg(F.expr("every(rank = winning) AS leads"))
         .where("leads")
         .drop("leads")
     )

@@ -5,7 +5,7 @@ halves independently. So a flight that is too long for one task is halved that w
 aggregates until its stretches fit, and tasks finish those.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +19,6 @@ from skysweep.sources.tables import read_table
 from skysweep.workspace import materialize
 
 _MAP_METRES_PER_DEGREE = 111_195
-# A stretch is known by the kept fix that it starts from, or by the first one's stand-in.
-_STRETCH = (*FLIGHT, "from_seq")
-_FROM_TAKE_OFF = -(2**63)
 _KEPT = ("capture_id", "seq", "flight_no", "lat", "lon")
 
 
@@ -32,44 +29,64 @@ def track_simplification(
     points = materialize(
         fixes.selectExpr(
             *_KEPT,
+            "fix_no",
             f"{_MAP_METRES_PER_DEGREE} * lat AS y",
             f"{_MAP_METRES_PER_DEGREE} * lon * cos(radians(origin.lat)) AS x",
-        ).withColumn("from_seq", F.lit(_FROM_TAKE_OFF))
+        )
     )
-    fitting = []
-    while not (too_long := oversized(points, _STRETCH, max(task_rows, 2))).isEmpty():
-        fitting.append(lookup(points, too_long, _STRETCH, "anti"))
-        points = materialize(_halve(lookup(points, too_long, _STRETCH, "semi"), tolerance_m))
-    stretches = spread(reduce(DataFrame.unionByName, fitting, points), *_STRETCH)
-    kept = stretches.groupBy(*_STRETCH).applyInArrow(
-        lambda stretch: _simplify(stretch, tolerance_m), stretches.schema
-    )
-    # The fix at which a flight was halved belongs to both halves.
-    return kept.where(f"seq != from_seq OR from_seq = {_FROM_TAKE_OFF}").select(*_KEPT)
+    if oversized(points, FLIGHT, task_rows).isEmpty():
+        return _thin(points, FLIGHT, tolerance_m)
+    stretches = _fitting_stretches(points, tolerance_m, task_rows)
+    members = _members(points, stretches, task_rows).where("bent OR fix_no IN (a.fix_no, b.fix_no)")
+    members = members.selectExpr(*points.columns, "a.fix_no AS stretch")
+    # The fix at which a stretch was halved is kept by both halves.
+    return _thin(members, [*FLIGHT, "stretch"], tolerance_m).distinct()
+
+
+def _fitting_stretches(points: DataFrame, tolerance_m: float, task_rows: int) -> DataFrame:
+    """The stretches between kept fixes ``a`` and ``b`` that fit a task or are not ``bent``."""
+    point = F.struct("fix_no", "x", "y")
+    flights = points.groupBy(*FLIGHT).agg(F.min(point).alias("a"), F.max(point).alias("b"))
+    too_long = F.expr(f"bent AND b.fix_no - a.fix_no >= {task_rows}")
+    halves = f"""if(off > {tolerance_m},
+                    array(struct(a, cut AS b, true AS bent), struct(cut AS a, b, true AS bent)),
+                    array(struct(a, b, false AS bent)))"""
+    stretches = materialize(flights.withColumn("bent", F.lit(True)))
+    while not stretches.where(too_long).isEmpty():
+        halved = (
+            _with_offset(_members(points, stretches.where(too_long), task_rows))
+            .groupBy(*FLIGHT, "a.fix_no")
+            .agg(F.expr("max(struct(off, -fix_no, struct(fix_no, x, y) AS cut, a, b)) AS farthest"))
+            .select(*FLIGHT, "farthest.*")
+            .select(*FLIGHT, F.inline(F.expr(halves)))
+        )
+        stretches = materialize(stretches.where(~too_long).unionByName(halved))
+    return stretches
+
 
+def _members(points: DataFrame, stretches: DataFrame, chunk_rows: int) -> DataFrame:
+    """The points of each stretch, found by an equi-join on chunks of consecutive fixes."""
+    chunks = F.expr(f"explode(sequence(a.fix_no div {chunk_rows}, b.fix_no div {chunk_rows}))")
+    chunked = points.withColumn("chunk", F.expr(f"fix_no div {chunk_rows}"))
+    near = lookup(chunked, stretches.withColumn("chunk", chunks), [*FLIGHT, "chunk"])
+    return near.where("fix_no BETWEEN a.fix_no AND b.fix_no")
 
-def _halve(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Each stretch cut in two at its farthest point, or reduced to its ends if that is near."""
-    point = F.struct("seq", "x", "y")
-    ends = points.groupBy(*_STRETCH).agg(F.min(point).alias("a"), F.max(point).alias("b"))
+
+def _with_offset(members: DataFrame) -> DataFrame:
+    """Add ``off``, the distance from the line segment between the stretch's ends."""
     along = "try_divide((x - a.x) * dx + (y - a.y) * dy, dx * dx + dy * dy)"
-    measured = (
-        lookup(points, ends, _STRETCH)
-        .selectExpr("*", "b.x - a.x AS dx", "b.y - a.y AS dy")
+    return (
+        members.selectExpr("*", "b.x - a.x AS dx", "b.y - a.y AS dy")
         .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
         .selectExpr("*", "x - a.x - along * dx AS off_x", "y - a.y - along * dy AS off_y")
         .selectExpr("*", "sqrt(off_x * off_x + off_y * off_y) AS off")
     )
-    cuts = measured.groupBy(*_STRETCH).agg(
-        F.expr(f"if(max(off) > {tolerance_m}, min_by(seq, struct(-off, seq)), NULL) AS cut"),
-        F.array(F.min("seq"), F.max("seq")).alias("ends"),
-    )
-    halves = """CASE WHEN seq < cut THEN array(from_seq)
-                     WHEN seq = cut THEN array(from_seq, cut)
-                     WHEN seq > cut THEN array(cut)
-                     WHEN array_contains(ends, seq) THEN array(from_seq) END"""
-    halved = lookup(points, cuts, _STRETCH).withColumn("from_seq", F.explode(F.expr(halves)))
-    return halved.select(*points.columns)
+
+
+def _thin(points: DataFrame, stretch: Sequence[str], tolerance_m: float) -> DataFrame:
+    groups = spread(points, *stretch).groupBy(*stretch)
+    kept = groups.applyInArrow(lambda rows: _simplify(rows, tolerance_m), points.schema)
+    return kept.select(*_KEPT)
 
 
 def _simplify(stretch: pa.Table, tolerance_m: float) -> pa.Table:

@@ -5,16 +5,19 @@ the site's total conflict, so this ends. Pairs of access points are never formed
 a channel is the number of others on it, summed over its cells.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.radio import wifi_band
+from skysweep.model.packets import CELL
 from skysweep.model.sites import INTERFERENCE_DBM, SITE_CELL, SITE_MAC
 from skysweep.operators.groups import TASK_ROWS
 from skysweep.operators.joins import lookup
-from skysweep.operators.solve import solve_groups, unrivalled
+from skysweep.operators.solve import in_tasks, solve_groups, unrivalled
 from skysweep.plans.planning.footprints import covered_cells, numbered_cells
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
@@ -22,6 +25,7 @@ from skysweep.workspace import materialize
 # The 2.4 GHz channels that do not overlap.
 CHANNELS = (1, 6, 11)
 
+_DISTRICT_BITS = 8
 _PLAN = "sourcemac string, total_overlap long, channel int, conflict long"
 
 
@@ -30,14 +34,28 @@ def channel_plan(
 ) -> DataFrame:
     in_band = packets.where(wifi_band("frequency") == "2.4")
     covers = covered_cells(in_band, captures, access_points, INTERFERENCE_DBM)
-    return solve_groups(covers, ["site_id"], _PLAN, _plan_in_task, _plan_on_cluster, task_rows)
+    on_cluster = partial(_plan_on_cluster, task_rows=task_rows)
+    return solve_groups(covers, ["site_id"], _PLAN, _plan_in_task, on_cluster, task_rows)
 
 
 def _plan_in_task(covers: pa.Table) -> list[tuple]:
-    cells_of, site_cells = numbered_cells(covers)
+    cells_of, cell_nos = numbered_cells(covers)
+    return _settle(cells_of, np.zeros((cell_nos.max() + 1, len(CHANNELS)), int), {})
+
+
+def _retune_in_task(tuned: pa.Table) -> list[tuple]:
+    """Let some of a site's access points move while all the others keep their channels."""
+    cells_of, cell_nos = numbered_cells(tuned)
+    users = np.zeros((cell_nos.max() + 1, len(CHANNELS)), int)
+    users[cell_nos] = np.column_stack([tuned[f"on_{channel}"] for channel in CHANNELS])
+    choices = map(CHANNELS.index, tuned["channel"].to_numpy())
+    return _settle(cells_of, users, dict(zip(tuned["sourcemac"].to_numpy(), choices)))
+
+
+def _settle(cells_of: dict[str, np.ndarray], users: np.ndarray, chosen: dict) -> list[tuple]:
+    """Move one access point after the other. ``users`` counts those on each cell and channel."""
     widest_first = sorted(cells_of, key=lambda mac: (-len(cells_of[mac]), mac))
-    users = np.zeros((site_cells, len(CHANNELS)), int)
-    chosen, conflicts, settled = {}, {}, False
+    conflicts, settled = {}, False
     while not settled:
         settled = True
         for mac in widest_first:
@@ -53,42 +71,58 @@ def _plan_in_task(covers: pa.Table) -> list[tuple]:
     ]
 
 
-def _plan_on_cluster(covers: DataFrame) -> DataFrame:
-    """For sites too large for a task. Access points that share no cell move in the same pass."""
-    drawn = F.lit(list(CHANNELS))[F.pmod(F.hash("sourcemac"), F.lit(len(CHANNELS)))]
-    plan = covers.select(*SITE_MAC).distinct().withColumn("channel", drawn)
+def _plan_on_cluster(covers: DataFrame, task_rows: int) -> DataFrame:
+    """For sites too large for a task.
+
+    Access points form teams that each fit a task. Where teams share a cell only one of them may
+    move, preferably one that would gain there, so all teams can settle at the same time.
+    """
+    drawn = F.lit(list(CHANNELS))[F.pmod(F.hash("sourcemac"), len(CHANNELS))]
+    tuned = covers.withColumn("channel", drawn)
     while True:
-        rated = materialize(_rate(lookup(covers, plan, SITE_MAC)))
-        willing = rated.where("best.conflict < conflict").selectExpr(
-            *SITE_MAC, "struct(best.conflict - conflict, xxhash64(sourcemac), sourcemac) AS rank"
-        )
-        if willing.isEmpty():
-            return rated.drop("best")
-        movers = unrivalled(lookup(covers, willing, SITE_MAC), SITE_MAC, SITE_CELL)
-        plan = rated.join(movers, list(SITE_MAC), "left").selectExpr(
-            *SITE_MAC, "nvl2(rank, best.channel, channel) AS channel"
+        users = tuned.groupBy(*SITE_CELL).agg(
+            *(F.expr(f"count_if(channel = {c}) AS on_{c}") for c in CHANNELS)
         )
+        tuned = materialize(lookup(tuned, users, SITE_CELL))
+        rated = materialize(_rate(tuned))
+        if rated.where("would_gain").isEmpty():
+            return rated.select(*SITE_MAC, "total_overlap", "channel", "conflict")
+        claims = lookup(tuned, _teams(rated, task_rows), SITE_MAC)
+        movers = lookup(tuned, unrivalled(claims, SITE_MAC, SITE_CELL, ["content"]), SITE_MAC)
+        moves = in_tasks(movers, ["site_id", "rank"], _PLAN, _retune_in_task)
+        tuned = lookup(tuned, moves.selectExpr(*SITE_MAC, "channel AS new"), SITE_MAC, "left")
+        tuned = tuned.selectExpr(*covers.columns, "coalesce(new, channel) AS channel")
+
+
+def _teams(rated: DataFrame, task_rows: int) -> DataFrame:
+    """The members of the teams in which someone would gain, with their team's ``rank``.
+
+    A team is a district of the site, or a share of a crowded district.
+    """
+    district = ["site_id", "district"]
+    shares = rated.groupBy(*district).agg(F.ceil(F.sum("cells") / task_rows).alias("shares"))
+    rank = F.expr("xxhash64(district, pmod(xxhash64(sourcemac), shares))")
+    members = lookup(rated, shares, district).withColumn("rank", rank)
+    restless = members.where("would_gain").select("site_id", "rank").distinct()
+    active = lookup(members, restless, restless.columns, "semi")
+    return active.selectExpr(*SITE_MAC, "rank", "NOT would_gain AS content")
 
 
 def _rate(tuned: DataFrame) -> DataFrame:
-    """Each access point's conflict under a plan, and the ``best`` that it could do alone."""
-    users = tuned.groupBy(*SITE_CELL).agg(
-        *(F.expr(f"count_if(channel = {c}) AS on_{c}") for c in CHANNELS)
-    )
-    options = ", ".join(
-        f"struct(sum(on_{c} - int(channel = {c})) AS conflict, {c} AS channel)" for c in CHANNELS
-    )
+    """Each access point's conflict under the plan, and whether it would gain by moving alone."""
+    conflicts = [f"sum(on_{c} - int(channel = {c}))" for c in CHANNELS]
+    on_own = " ".join(f"WHEN {c} THEN {conflict}" for c, conflict in zip(CHANNELS, conflicts))
+    corner = ", ".join(f"shiftright(min({axis}), {_DISTRICT_BITS})" for axis in CELL)
     return (
-        lookup(tuned, users, SITE_CELL)
-        .groupBy(*SITE_MAC, "channel")
-        .agg(F.expr(f"array({options}) AS options"))
-        .selectExpr(
-            *SITE_MAC,
-            "aggregate(options, 0L, (total, o) -> total + o.conflict) AS total_overlap",
-            "channel",
-            "filter(options, o -> o.channel = channel)[0].conflict AS conflict",
-            "array_min(options) AS best",
+        tuned.groupBy(*SITE_MAC, "channel")
+        .agg(
+            F.expr(" + ".join(conflicts)).alias("total_overlap"),
+            F.expr(f"CASE channel {on_own} END").alias("conflict"),
+            F.least(*map(F.expr, conflicts)).alias("least_conflict"),
+            F.count("*").alias("cells"),
+            F.expr(f"xxhash64({corner})").alias("district"),
         )
+        .withColumn("would_gain", F.expr("least_conflict < conflict"))
     )
 
 

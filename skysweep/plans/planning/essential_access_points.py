@@ -33,8 +33,8 @@ def essential_access_points(
 
 def _pick_in_task(covers: pa.Table) -> list[tuple]:
     """Gains only fall, so an access point whose queued gain is still true is the best one."""
-    cells_of, site_cells = numbered_cells(covers)
-    unserved = np.ones(site_cells, bool)
+    cells_of, cell_nos = numbered_cells(covers)
+    unserved = np.ones(cell_nos.max() + 1, bool)
     queue = sorted((-len(cells), mac) for mac, cells in cells_of.items())
     picks = {}
     while queue:

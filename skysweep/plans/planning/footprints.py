@@ -19,9 +19,9 @@ def covered_cells(
     return lookup(strong, own, SITE_MAC, "semi").select(*SITE_MAC, *CELL)
 
 
-def numbered_cells(covers: pa.Table) -> tuple[dict[str, np.ndarray], int]:
-    """One site's rows as each radio's cell numbers, and how many different cells there are."""
+def numbered_cells(covers: pa.Table) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Number one site's cells from 0; gives each radio's numbers and each row's."""
     rows = covers.to_pandas()
     cell_nos = rows.groupby(list(CELL)).ngroup().to_numpy()
     cells_of = {mac: cell_nos[own] for mac, own in rows.groupby("sourcemac").indices.items()}
-    return cells_of, cell_nos.max() + 1
+    return cells_of, cell_nos

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysweep.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, distance_m
+from skysweep.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, cartesian
 from skysweep.functions.radio import milliwatts
 from skysweep.model.packets import CELL, MAX_HEIGHT_M, known_senders, samples
 from skysweep.model.sites import SITE_MAC, with_site
@@ -92,42 +92,25 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 def _fit_on_cluster(heard: DataFrame) -> DataFrame:
     """The same search for transmitters too large for a task: one aggregation per move."""
-
-    def best_of(candidates: DataFrame) -> DataFrame:
-        ground = distance_m("lat", "lon", "at.lat", "at.lon")
-        power = F.col("signal") + LOSS_FACTOR * F.log10(ground**2 + F.col("alt") ** 2 + 1)
-        return (
-            lookup(heard, candidates, SITE_MAC)
-            .withColumn("at", F.explode("places"))
-            .groupBy(*SITE_MAC, "at")
-            .agg(
-                F.count("*").alias("samples"),
-                F.avg(power).alias("power"),
-                F.stddev_pop(power).alias("rmse"),
-            )
-            .groupBy(*SITE_MAC)
-            .agg(F.min(F.struct("rmse", "at.lat", "at.lon", "power", "samples")).alias("fit"))
-        )
-
-    weight = milliwatts("signal")
-    centre = F.struct(
-        *((F.sum(weight * F.col(v)) / F.sum(weight)).alias(v) for v in ("lat", "lon"))
-    )
+    readings = heard.groupBy(*heard.columns).agg(F.count("*").alias("n"))
+    readings = materialize(readings.withColumns(cartesian("lat", "lon")))
+    weight = F.col("n") * milliwatts("signal")
+    centre = ((F.sum(weight * F.col(v)) / F.sum(weight)).alias(v) for v in ("lat", "lon"))
     strongest = F.max_by(F.struct("lat", "lon"), F.struct("signal", "lat", "lon"))
-    ring = F.array(
-        *(
-            F.expr(
-                f"""struct(fit.lat + {north / METRES_PER_DEGREE}D AS lat,
-                           fit.lon + {east / METRES_PER_DEGREE}D / cos(radians(fit.lat)) AS lon)"""
-            )
-            for north, east in _STEPS
+    starts = readings.groupBy(*SITE_MAC).agg(F.array(F.struct(*centre), strongest).alias("places"))
+    ring = (
+        F.struct(
+            F.expr(f"fit.lat + {north / METRES_PER_DEGREE}D AS lat"),
+            F.expr(f"fit.lon + {east / METRES_PER_DEGREE}D / cos(radians(fit.lat)) AS lon"),
         )
+        for north, east in _STEPS
     )
-    starts = heard.groupBy(*SITE_MAC).agg(F.array(centre, strongest).alias("places"))
-    moving, settled = materialize(best_of(starts)), []
+    around = F.array(*ring).alias("places")
+
+    moving, settled = materialize(_best_places(readings, starts)), []
     while not moving.isEmpty():
         tried = materialize(
-            best_of(moving.select(*SITE_MAC, ring.alias("places")))
+            _best_places(readings, moving.select(*SITE_MAC, around))
             .join(moving.withColumnRenamed("fit", "before"), list(SITE_MAC))
             .withColumn("better", F.expr(f"fit.rmse < before.rmse - {_LEAST_GAIN_DB}"))
         )
@@ -136,5 +119,32 @@ def _fit_on_cluster(heard: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled)
 
 
+def _best_places(readings: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each transmitter's ``fit`` at the best of its ``places``."""
+    places = (
+        candidates.select(*SITE_MAC, F.inline("places"))
+        .withColumns(cartesian("lat", "lon"))
+        .select(*SITE_MAC, F.struct("lat", "lon", "x", "y", "z").alias("at"))
+    )
+    chord_sq = " + ".join(f"({axis} - at.{axis}) * ({axis} - at.{axis})" for axis in "xyz")
+    ground = f"{2 * EARTH_RADIUS_M}D * asin(least(sqrt({chord_sq}) / {2 * EARTH_RADIUS_M}D, 1))"
+    return (
+        lookup(readings, places, SITE_MAC)
+        .withColumn("ground", F.expr(ground))
+        .withColumn(
+            "p", F.expr(f"signal + {LOSS_FACTOR}D * log10(ground * ground + alt * alt + 1)")
+        )
+        .groupBy(*SITE_MAC, "at.lat", "at.lon")
+        .agg(
+            F.sum("n").alias("samples"),
+            F.expr("sum(n * p) / sum(n)").alias("power"),
+            F.expr("sum(n * p * p) / sum(n)").alias("mean_square"),
+        )
+        .withColumn("rmse", F.expr("sqrt(greatest(mean_square - power * power, 0))"))
+        .groupBy(*SITE_MAC)
+        .agg(F.min(F.struct("rmse", "lat", "lon", "power", "samples")).alias("fit"))
+    )
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return transmitter_multilateration(*read_tables(spark, data_dir, "packets", "captures"))
