@@ -11,11 +11,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from skysweep import catalog
+from skysweep.filesystem import FileSystem
 from skysweep.model.packets import NoPacketsError
 from skysweep.schemas import TABLES, SchemaError
 from skysweep.session import build_session
 from skysweep.sinks.tables import write_table
-from skysweep.sources.tables import read_stream, read_table, table_path
+from skysweep.sources.tables import check_table, read_stream, read_table, table_path
 from skysweep.workspace import release_scratch
 
 _STREAMED_TABLES = ("packets", "telemetry")
@@ -47,22 +48,33 @@ def run_job(
 ) -> DataFrame:
     """Run a batch or streaming job to its end, and store its result as the table ``result``."""
     if hasattr(job, "start"):
-        inputs = {
-            table: read_stream(spark, table_path(source, table), table)
-            if table in _STREAMED_TABLES
-            else read_table(spark, source, table)
-            for table in inspect.signature(job.start).parameters
-            if table in TABLES
-        }
+        tables = [name for name in inspect.signature(job.start).parameters if name in TABLES]
+        inputs = {table: _stream_input(spark, source, table) for table in tables}
         job.start(**inputs, out_dir=out_dir, every=every).awaitTermination()
-        result = job.result(spark, out_dir)
-    elif "out_dir" in inspect.signature(job.run).parameters:
-        result = job.run(spark, source, out_dir)
-    else:
-        result = job.run(spark, source)
+        return write_table(job.result(spark, out_dir), out_dir, "result")
+
+    parameters = inspect.signature(job.run).parameters
+    if "data_dir" in parameters:
+        _warn_of_odd_schemas(spark, source)
+    result = job.run(spark, source, out_dir) if "out_dir" in parameters else job.run(spark, source)
     return write_table(result, out_dir, "result")
 
 
+def _stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    if table in _STREAMED_TABLES:
+        return read_stream(spark, table_path(data_dir, table), table)
+    return read_table(spark, data_dir, table)
+
+
+def _warn_of_odd_schemas(spark: SparkSession, data_dir: str) -> None:
+    files = FileSystem(spark, data_dir)
+    for table in (name for name in TABLES if files.exists(table_path(data_dir, name))):
+        try:
+            check_table(spark, data_dir, table)
+        except (AnalysisException, SchemaError) as error:
+            logging.warning("%s", error)
+
+
 def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skysweep", description="Wi-Fi survey and telemetry jobs")
     commands = parser.add_subparsers(dest="command", required=True)

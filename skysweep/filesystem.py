@@ -45,5 +45,5 @@ class FileSystem:
     def make_folder(self, folder: str) -> None:
         self._files.mkdirs(self._path(folder))
 
-    def remove(self, folder: str) -> None:
-        self._files.delete(self._path(folder), True)
+    def remove(self, path: str) -> None:
+        self._files.delete(self._path(path), True)

@@ -6,7 +6,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from skysweep.functions import ColumnOrName, as_column
 from skysweep.functions.clock import DAY_S, two_digits, utc_date
@@ -32,7 +31,6 @@ def fill_layout(layout: str) -> Column:
     return F.concat(*pieces)
 
 
-@F.arrow_udf(IntegerType())
 def _xor_of_bytes(texts: pa.Array) -> pa.Array:
     """One running XOR over the batch's whole buffer; Spark could only loop over characters."""
     texts = texts.cast(pa.large_binary())
@@ -44,7 +42,7 @@ def _xor_of_bytes(texts: pa.Array) -> pa.Array:
 
 def checksum(body: ColumnOrName) -> Column:
     """The XOR of an ASCII text's characters, as two upper-case hex digits."""
-    return F.lpad(F.hex(_xor_of_bytes(body)), 2, "0")
+    return F.lpad(F.hex(F.arrow_udf(_xor_of_bytes, "int")(body)), 2, "0")
 
 
 def framed(body: ColumnOrName) -> Column:

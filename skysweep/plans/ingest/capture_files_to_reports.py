@@ -1,11 +1,13 @@
 """A folder of capture database files turned into one CSV survey report each."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.plans.reports.capture_summary import capture_summary
 from skysweep.plans.reports.survey_report_csv import write_reports
-from skysweep.sinks.tables import quarantine
+from skysweep.sinks.tables import write_table
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
 from skysweep.workspace import materialize, side_by_side
 
@@ -15,6 +17,8 @@ _REASON = """
              'no names: ' || devices_problem)
 """
 
+_log = logging.getLogger(__name__)
+
 
 def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
     """Write ``reports/<capture>.csv`` and tell for each file what was read and written.
@@ -47,7 +51,7 @@ def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
         "if(valid_packets = 0, 'error', 'warning') AS severity",
         f"{_REASON} AS reason",
     )
-    quarantine(problems.where("reason IS NOT NULL"), out_dir, "problems")
+    _report(write_table(problems.where("reason IS NOT NULL"), out_dir, "problems"))
     return outcome.selectExpr(
         "capture_id",
         "if(valid_packets > 0, 'written', 'no_packets') AS status",
@@ -56,3 +60,10 @@ def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
         "report_rows",
         "report_columns",
     )
+
+
+def _report(problems: DataFrame) -> None:
+    example = F.min(F.concat_ws(": ", "path", "reason"))
+    for severity, files, first in problems.groupBy("severity").agg(F.count("*"), example).collect():
+        log = _log.error if severity == "error" else _log.warning
+        log("%d file(s) are listed in the table of problems, such as %s", files, first)

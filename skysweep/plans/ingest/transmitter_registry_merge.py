@@ -12,8 +12,9 @@ from skysweep.model.devices import attach_names, device_names
 from skysweep.model.packets import IS_VALID
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
+from skysweep.sinks.tables import write_table
 from skysweep.sources.tables import read_tables
-from skysweep.workspace import side_by_side
+from skysweep.workspace import scratch_folder, side_by_side
 
 REGISTRY = Table(
     "registry",
@@ -24,6 +25,29 @@ REGISTRY = Table(
 MERGED = Table("merged_captures", "capture_id string")
 
 
+def monthly_loads(
+    packets: DataFrame, devices: DataFrame, captures: DataFrame
+) -> list[tuple[DataFrame, DataFrame]]:
+    """The packets and devices of each month of uploads, oldest first, then of unlisted captures.
+
+    Both are sorted into a folder per month once, so that a load reads only its own rows.
+    """
+    months = captures.selectExpr("capture_id", "left(string(uploaded_at), 7) AS month")
+    folder = scratch_folder(packets.sparkSession, "months")
+
+    def by_month(rows: DataFrame, name: str) -> DataFrame:
+        dated = lookup(rows, months, ["capture_id"], "left").fillna({"month": "unlisted"})
+        return write_table(dated, folder, name, "month")
+
+    tables = side_by_side(
+        packets.sparkSession,
+        lambda: by_month(packets.select("capture_id", "ts_sec", "sourcemac", "signal"), "packets"),
+        lambda: by_month(devices, "devices"),
+    )
+    loads = sorted(tables[0].agg(F.collect_set("month")).first()[0])
+    return [tuple(rows.where(F.col("month") == month) for rows in tables) for month in loads]
+
+
 def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
     """Merge whole captures. Those that the registry already counts are passed over."""
     heard = (
@@ -70,7 +94,8 @@ def _combine(entries: DataFrame) -> DataFrame:
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Merge the packets and devices of a data folder as one load."""
+    """Merge the captures of a data folder, month by month."""
     store = Store(spark, out_dir)
-    merge_load(store, *read_tables(spark, data_dir, "packets", "devices"))
+    for load in monthly_loads(*read_tables(spark, data_dir, "packets", "devices", "captures")):
+        merge_load(store, *load)
     return stored_registry(store)

@@ -6,7 +6,7 @@ from skysweep.model.packets import require_packets
 from skysweep.model.report import REPORT_SCHEMA, survey_report
 from skysweep.schemas import conform
 from skysweep.sinks.store import Store, Table
-from skysweep.sources.tables import read_checked
+from skysweep.sources.tables import check_table, read_tables
 from skysweep.workspace import scratch_folder
 
 REPORT = Table("report", REPORT_SCHEMA, cohort_by=["capture_id"])
@@ -24,5 +24,7 @@ def store_report(packets: DataFrame, devices: DataFrame, out_dir: str) -> DataFr
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    packets, devices = (read_checked(spark, data_dir, table) for table in ("packets", "devices"))
+    for table in ("packets", "devices"):
+        check_table(spark, data_dir, table)
+    packets, devices = read_tables(spark, data_dir, "packets", "devices")
     return store_report(packets, devices, out_dir or scratch_folder(spark, "report"))

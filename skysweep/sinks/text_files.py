@@ -28,18 +28,26 @@ from skysweep.operators.groups import spread
 
 PIECES_PER_PART = 500_000
 
-_LONGEST_STEM = 180
+_LONGEST_NAME = 180
 _LISTING = "capture_id string, part long, path string, records long, bytes long"
 _RECORDS = "capture_id string, record_no long, text string"
 
 
 def file_stem(capture_id: str) -> str:
-    """A file name that is safe on any storage and differs between captures."""
-    stem = quote(capture_id, safe="")
-    if len(stem) <= _LONGEST_STEM:
-        return stem
-    digest = hashlib.sha256(capture_id.encode()).hexdigest()
-    return stem[: _LONGEST_STEM - len(digest)] + digest
+    """A relative path that is safe on any storage and differs between captures.
+
+    Slashes in an id make folders, so output is laid out like the archive that it came from.
+    """
+    *folders, name = capture_id.split("/")
+    escaped = [quote(folder, safe="").replace(".", "%2E") or "%" for folder in folders]
+    return "/".join(map(_shortened, [*escaped, quote(name, safe="")]))
+
+
+def _shortened(name: str) -> str:
+    if len(name) <= _LONGEST_NAME:
+        return name
+    digest = hashlib.sha256(name.encode()).hexdigest()
+    return name[: _LONGEST_NAME - len(digest)] + digest
 
 
 def write_text_files(
@@ -113,9 +121,9 @@ def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
     location = re.sub(r"\Afile:(//)?", "", location)
     if "://" not in location:
         return fs.LocalFileSystem(), location
-    folder, _, name = re.sub(r"\As3[an]:", "s3:", location).rpartition("/")
-    storage, folder = fs.FileSystem.from_uri(folder)
-    return storage, f"{folder}/{name}"
+    scheme, authority, path = re.fullmatch(r"(?s)(.+?)://([^/]*)(.*)", location).groups()
+    storage, root = fs.FileSystem.from_uri(f"{re.sub('s3[an]', 's3', scheme)}://{authority}")
+    return storage, root.rstrip("/") + path
 
 
 def _exists(location: str) -> bool:

@@ -16,8 +16,7 @@ def table_path(data_dir: str, table: str) -> str:
 
 def read_files(spark: SparkSession, path: str, table: str, form: str = "parquet") -> DataFrame:
     """Files in any of Spark's formats, read with the declared schema of ``table``."""
-    reader = spark.read.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
-    return reader.format(form).load(path)
+    return spark.read.schema(ddl(TABLES[table])).format(form).load(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,21 +29,19 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: str) -> list[DataFr
     return [read_table(spark, data_dir, table) for table in tables]
 
 
-def read_checked(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """A table whose stored schema was compared with the declared one before any work starts."""
-    reader = spark.read.option("recursiveFileLookup", True)
-    conform(reader.parquet(table_path(data_dir, table)), table)
-    return read_table(spark, data_dir, table)
+def check_table(spark: SparkSession, data_dir: str, table: str) -> None:
+    """Raise if a stored table lacks a column, which the declared schema would read as null."""
+    conform(spark.read.parquet(table_path(data_dir, table)), table)
 
 
 def read_stream(
     spark: SparkSession, folder: str, table: str, form: str = "parquet", **options: str
 ) -> DataFrame:
-    """The files that land anywhere under a folder, as a stream with the declared schema.
+    """The files that land in a folder, as a stream with the declared schema.
 
     ``options`` go to Spark's file source; ``maxBytesPerTrigger`` bounds a batch.
     """
-    reader = spark.readStream.schema(ddl(TABLES[table])).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(TABLES[table]))
     return reader.options(**options).format(form).load(folder)
 
 

@@ -106,6 +106,14 @@ class TestSignalPrediction:
         baseline = rms(row.baseline_dbm - row.actual_dbm for row in found)
         assert rms(row.predicted_dbm - row.actual_dbm for row in found) < 0.7 * baseline
 
+    def test_follows_a_known_field(self, make):
+        tables = make.packets(lawnmower_flight()), make.captures([build.capture()])
+        found = signal_prediction.signal_prediction(*tables).collect()
+        cells = itertools.product(range(1, 20), repeat=2)
+        assert len(found) == len(BEACONS) * sum((y + 2 * x) % 5 == 0 for y, x in cells)
+        baseline = rms(row.baseline_dbm - row.actual_dbm for row in found)
+        assert rms(row.predicted_dbm - row.actual_dbm for row in found) < 0.4 * baseline
+
     def test_never_sees_held_out_signals(self, make):
         def predictions(packets: list[dict]):
             found = signal_prediction.signal_prediction(
@@ -149,6 +157,14 @@ class TestFingerprints:
             distance_m(r.true_lat, r.true_lon, r.lat, r.lon) for r in tested
         ) < 0.6 * baseline
 
+    def test_follow_a_known_flight(self, make):
+        tables = make.packets(lawnmower_flight()), make.captures([build.capture()])
+        found = fingerprint_positioning.fingerprint_positioning(*tables).dropna().collect()
+        baseline = median(distance_m(r.true_lat, r.true_lon, 10 / 4000, 10 / 4000) for r in found)
+        assert median(
+            distance_m(r.true_lat, r.true_lon, r.lat, r.lon) for r in found
+        ) < 0.8 * baseline
+
     def test_place_windows_without_looking_at_their_position(self, make):
         def placed(packets: list[dict]):
             tables = make.packets(packets), make.captures([build.capture()])
@@ -188,6 +204,24 @@ class TestClassifier:
         )
         assert_same_rows(later, [(row.sourcemac, row.score) for row in found])
 
+    def test_learns_from_the_train_split_alone(self, make, out_dir):
+        """Steady senders are access points, but the labels of the test split say the opposite."""
+        packets, devices = build.useless_packets("m1"), []
+        for n in range(120):
+            mac, steady = f"m{n}", n % 2 == 0
+            for second in range(10 + n % 7):
+                khz = 2412000.0 + (0 if steady else 25_000 * (second % 3))
+                packets.append(build.packet(mac, ts_sec=second, frequency=khz))
+            kind = "Wi-Fi AP" if steady == bool(zlib.crc32(mac.encode()) % 5) else "Wi-Fi Client"
+            devices.append(
+                build.device(mac, build.document(device_type=kind) if n > 9 else b"{cut")
+            )
+        found = access_point_classifier.access_point_classifier(
+            make.packets(packets), make.devices(devices), out_dir
+        ).collect()
+        assert {row.split for row in found} == {"train", "test", "unlabelled"}
+        assert all((row.score > 0.5) == (int(row.sourcemac[1:]) % 2 == 0) for row in found)
+
     @pytest.mark.parametrize("kind, score", [("Wi-Fi AP", 1.0), ("Wi-Fi Client", 0.0), (7, 0.5)])
     def test_copes_with_one_class_or_none(self, make, out_dir, kind, score):
         packets = make.packets(

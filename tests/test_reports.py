@@ -44,10 +44,10 @@ def test_long_capture_continues_in_parts_and_a_rerun_replaces_them(make, out_dir
 
 
 def test_any_capture_id_makes_a_file_inside_the_folder(make, out_dir):
-    ids = ["../up", "a/b", "a%2Fb", "", "é " * 200, "é " * 201]
+    ids = ["../up", "a/b", "a%2Fb", "a//b", "/a/b", "a/b.csv/c", "", "é " * 200, "é " * 201]
     packets = make.packets([packet(capture_id=capture_id) for capture_id in ids])
     listing = survey_report_csv.write_reports(packets, make.devices([]), out_dir)
-    assert len(list(Path(out_dir, "reports").iterdir())) == len(ids)
+    assert sum(path.is_file() for path in Path(out_dir, "reports").rglob("*")) == len(ids)
     records = survey_report_csv.read_reports(listing).select("capture_id", "record_no")
     assert_same_rows(records, [(capture_id, n) for capture_id in ids for n in (0, 1)])
 

@@ -67,7 +67,8 @@ def test_only_a_writers_own_replaced_folders_are_removed(spark, out_dir):
     versions = [
         int(part.parent.name.split("-")[0]) for part in Path(out_dir).glob("events/*/part=0")
     ]
-    assert sorted(versions) == [1, 4, 5]
+    commits = [int(file.stem) for file in Path(out_dir, "_commits").glob("*.json")]
+    assert sorted(versions) == sorted(commits) == [1, 4, 5]
 
 
 def test_scratch_lies_in_the_shared_folder(spark):

@@ -97,6 +97,16 @@ def test_hotspots_in_the_given_tables(spark, awkward_dir):
     assert_same_rows(transmitter_hotspots.run(spark, awkward_dir), dbscan(places))
 
 
+def test_a_transmitter_stands_at_its_earliest_strongest_sample(make):
+    heard = [sample(mac, -50, 30, 30 + 10 * n * METRE) for n, mac in enumerate("DCBA")]
+    heard += [sample("A", -51, 6, 6), sample("A", -50, 6, 6, ts_sec=2**40), *useless_packets("A")]
+    heard += [sample("a", -60, 30, 30 + 62 * METRE), sample("far", -60, 6, 6)]
+    heard += [sample("00:00:00:00:00:00", -1, 30, 30)]
+    found = transmitter_hotspots.transmitter_hotspots(make.packets(heard * 2)).drop("lat", "lon")
+    cores = [(mac, "core", "A") for mac in "ABCD"]
+    assert_same_rows(found, [*cores, ("a", "border", "A"), ("far", "noise", None)])
+
+
 @pytest.mark.parametrize("few_places", [3, 16])
 def test_hotspots_of_crowds_at_the_date_line_and_the_pole(spark, few_places):
     chance = random.Random(9)
