@@ -2,13 +2,15 @@
 WITH tagged AS (
     SELECT p.capture_id, f.lat AS y, f.lon AS x,
            [{name: 'times_60', lat: p.lat * 60, lon: p.lon * 60},
-            {name: 'hundreds', lat: p.lat * 60, lon: 100 * trunc(p.lon) + 60 * (p.lon - trunc(p.lon))},
+            {name: 'hundreds', lat: p.lat * 60,
+             lon: 100 * trunc(p.lon) + 60 * (p.lon - trunc(p.lon))},
             {name: 'degrees', lat: p.lat, lon: p.lon}] AS decodings
     FROM clean_packets p
     LEFT JOIN usable_fixes f
            ON f.capture_id = p.capture_id AND recv_ms BETWEEN ts_sec * 1000 - 2000 AND ts_sec * 1000
     WHERE ts_sec IS NOT NULL AND abs(p.lat) + abs(p.lon) > 0
-    QUALIFY row_number() OVER (PARTITION BY p.capture_id, p.seq ORDER BY recv_ms DESC, f.seq DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY p.capture_id, p.seq
+                               ORDER BY recv_ms DESC, f.seq DESC) = 1
 ),
 readings AS (
     SELECT capture_id, y,
@@ -18,4 +20,5 @@ readings AS (
            ] AS fitting
     FROM tagged
 )
-SELECT capture_id, if(y IS NULL, 'no_fix', coalesce(fitting[1], 'mismatch')) AS reading FROM readings
+SELECT capture_id, if(y IS NULL, 'no_fix', coalesce(fitting[1], 'mismatch')) AS reading
+FROM readings

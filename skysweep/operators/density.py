@@ -44,37 +44,40 @@ def density_clusters(
     side = chord / math.sqrt(3) * (1 - 1e-6)
     places = _places(points, side, max(few_places, least_neighbours))
     near = materialize(_near_sparse_places(places, chord))
-
-    company = near.groupBy("a.lat", "a.lon").agg(F.sum("b.weight").alias("company"))
+    company = near.groupBy(*_PLACE).agg(F.sum("other.weight").alias("company"))
     cores = materialize(
         places.join(company, list(_PLACE), "left")
         .where(f"crowded OR company > {least_neighbours}")
         .select(*_PLACE, "name", "cube")
     )
-    near_core = lookup(near.selectExpr("*", "b.lat", "b.lon"), cores, _PLACE, "semi").selectExpr(
-        "a.lat", "a.lon", "a.cube AS own_cube", "b.cube AS cube"
-    )
-    links = lookup(near_core, cores, _PLACE, "semi").selectExpr("own_cube AS a", "cube AS b")
-    links = links.unionByName(_touching_crowds(places.where("crowded"), side, chord))
-    edges = links.where("a.id != b.id").distinct()
-    labels = connected_components(
-        edges.selectExpr("a.id AS src", "a.at AS src_at", "b.id AS dst", "b.at AS dst_at")
-    )
 
-    reached = cores.selectExpr(*_PLACE, "cube.id AS part", "name").unionByName(
-        near_core.selectExpr(*_PLACE, "cube.id AS part").distinct(), allowMissingColumns=True
+    other_cores = cores.selectExpr("lat AS other_lat", "lon AS other_lon")
+    near_core = lookup(near, other_cores, other_cores.columns, "semi")
+    links = (
+        lookup(near_core, cores, _PLACE, "semi")
+        .selectExpr("cube AS a", "other.cube AS b")
+        .unionByName(_touching_crowds(places.where("crowded"), side, chord))
+        .where("a.id != b.id")
+        .selectExpr("a.id AS src", "a.at AS src_at", "b.id AS dst", "b.at AS dst_at")
     )
-    reached = relabel(reached, labels, "part")
-    names = reached.groupBy("part").agg(F.min("name").alias("cluster"))
-    assigned = (
+    roles = _roles(cores, near_core, connected_components(links.distinct()))
+    return lookup(points, roles, _PLACE, "left").fillna({"role": "noise"})
+
+
+def _roles(cores: DataFrame, near_core: DataFrame, linked_cubes: DataFrame) -> DataFrame:
+    """The ``role`` and ``cluster`` of each place that is a core or lies near one."""
+    own = cores.selectExpr(*_PLACE, "cube.id AS part", "name AS core_name")
+    nearby = near_core.selectExpr(*_PLACE, "other.cube.id AS part").distinct()
+    reached = relabel(own.unionByName(nearby, allowMissingColumns=True), linked_cubes, "part")
+    names = reached.groupBy("part").agg(F.min("core_name").alias("cluster"))
+    return (
         lookup(reached, names, ["part"])
         .groupBy(*_PLACE)
         .agg(
-            F.expr("if(count(name) > 0, 'core', 'border')").alias("role"),
+            F.expr("if(count(core_name) > 0, 'core', 'border')").alias("role"),
             F.min("cluster").alias("cluster"),
         )
     )
-    return lookup(points, assigned, _PLACE, "left").fillna({"role": "noise"})
 
 
 def _places(points: DataFrame, side: float, few_places: int) -> DataFrame:
@@ -102,9 +105,16 @@ def _within(reach: float, gap: str) -> str:
 
 
 def _near_sparse_places(places: DataFrame, chord: float) -> DataFrame:
-    """Each place ``a`` of an uncrowded cube with every place ``b`` near it, itself included."""
+    """Each place of an uncrowded cube with every ``other`` place near it, itself included."""
     slim = places.drop("name")
-    return _meet(slim.where("NOT crowded"), slim, chord)
+    return _meet(slim.where("NOT crowded"), slim, chord).selectExpr(
+        "a.lat",
+        "a.lon",
+        "a.cube",
+        "b.lat AS other_lat",
+        "b.lon AS other_lon",
+        "struct(b.cube, b.weight) AS other",
+    )
 
 
 def _touching_crowds(places: DataFrame, side: float, chord: float) -> DataFrame:

@@ -20,7 +20,8 @@ inside AS (
                    AND (x2 - x1) * (lat - y1) = (y2 - y1) * (lon - x1))
 ),
 flown AS (
-    SELECT site_id, cell_y, cell_x, count(DISTINCT capture_id) AS visits FROM site_samples GROUP BY ALL
+    SELECT site_id, cell_y, cell_x, count(DISTINCT capture_id) AS visits
+    FROM site_samples GROUP BY ALL
 )
 SELECT site_id, count(cell_y) AS cells, count(visits) AS surveyed,
        count(*) FILTER (visits >= 2) AS resurveyed, surveyed / nullif(cells, 0) AS share

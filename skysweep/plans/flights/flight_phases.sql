@@ -11,5 +11,6 @@ marked AS (
 SELECT capture_id, min(seq) AS first_seq, max(seq) AS last_seq, phase,
        arg_min(recv_ms, seq) AS start_ms, arg_max(recv_ms, seq) AS end_ms,
        count(*) AS fixes, avg(speed) AS mean_speed
-FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY capture_id ORDER BY seq) AS run FROM marked)
+FROM (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY capture_id ORDER BY seq) AS run
+      FROM marked)
 GROUP BY capture_id, run, phase

@@ -10,7 +10,8 @@ WITH legs AS (
     )
 )
 SELECT capture_id, flight_no, rig_id, arg_min(recv_ms, seq) AS start_ms,
-       arg_max(recv_ms, seq) AS end_ms, count(*) AS fixes, coalesce(sum(metres[1]), 0) AS distance_m,
+       arg_max(recv_ms, seq) AS end_ms, count(*) AS fixes,
+       coalesce(sum(metres[1]), 0) AS distance_m,
        max(metres[2]) AS range_m, max(alt) AS max_alt, median(speed) AS median_speed
 FROM legs LEFT JOIN captures USING (capture_id)
 GROUP BY ALL

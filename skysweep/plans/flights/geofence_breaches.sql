@@ -3,7 +3,8 @@ WITH sited AS (
     FROM usable_fixes f JOIN captures USING (capture_id) JOIN sites USING (site_id)
 ),
 broken AS (
-    SELECT capture_id, site_id, seq, n, recv_ms, alt, 'ceiling' AS rule FROM sited WHERE alt > ceiling_m
+    SELECT capture_id, site_id, seq, n, recv_ms, alt, 'ceiling' AS rule
+    FROM sited WHERE alt > ceiling_m
     UNION ALL
     SELECT capture_id, site_id, seq, n, recv_ms, alt, 'boundary'
     FROM sited JOIN boundary_edges USING (site_id)

@@ -1,5 +1,6 @@
 SELECT capture_id, count(*) AS valid_packets,
-       (SELECT count(DISTINCT devmac) FROM devices d WHERE d.capture_id = l.capture_id) AS device_macs,
+       (SELECT count(DISTINCT devmac)
+        FROM devices d WHERE d.capture_id = l.capture_id) AS device_macs,
        count(DISTINCT ts_sec) AS report_rows,
        6 + count(DISTINCT label) AS report_columns
 FROM labelled l

@@ -26,26 +26,34 @@ _SHARD = "pmod(hash(sourcemac), shiftleft(1, halvings))"
 def similar_captures(
     packets: DataFrame, least_jaccard: float = 0.5, shard_macs: int = SHARD_MACS
 ) -> DataFrame:
-    heard = known_senders(packets.where(IS_VALID)).select("capture_id", "sourcemac").distinct()
-    heard = materialize(heard)
-    fingerprint = F.struct(*(F.expr(f"bit_xor(xxhash64({n}, sourcemac)) AS h{n}") for n in (0, 1)))
-    captures = materialize(
-        heard.groupBy("capture_id").agg(fingerprint.alias("set"), F.count("*").alias("size"))
-    )
+    """One row per pair of captures, with their exact ``shared`` count and Jaccard similarity."""
+    senders = known_senders(packets.where(IS_VALID)).select("capture_id", "sourcemac")
+    heard = materialize(senders.distinct())
+    captures = materialize(_sets_of_captures(heard))
     examples = captures.groupBy("set", "size").agg(F.min("capture_id").alias("capture_id"))
     members = lookup(heard, examples, ["capture_id"]).drop("capture_id")
 
-    counted = _count_shared(_candidates(members, least_jaccard), members, least_jaccard, shard_macs)
     similar = (
-        counted.selectExpr(
-            "set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard"
-        )
+        _count_shared(_candidates(members, least_jaccard), members, least_jaccard, shard_macs)
+        .selectExpr("set_a", "set_b", "shared", "shared / (size_a + size_b - shared) AS jaccard")
         .where(F.col("jaccard") >= least_jaccard)
-        .union(examples.selectExpr("set", "set", "size", "1D"))
     )
+    equal = examples.selectExpr("set AS set_a", "set AS set_b", "size AS shared", "1D AS jaccard")
+    return _pairs_of_captures(similar.unionByName(equal), captures)
+
+
+def _sets_of_captures(heard: DataFrame) -> DataFrame:
+    """Each capture's ``size`` and ``set``: a 128-bit hash of its addresses in any order."""
+    halves = (F.expr(f"bit_xor(xxhash64({n}, sourcemac)) AS half_{n}") for n in (0, 1))
+    return heard.groupBy("capture_id").agg(
+        F.struct(*halves).alias("set"), F.count("*").alias("size")
+    )
+
+
+def _pairs_of_captures(set_pairs: DataFrame, captures: DataFrame) -> DataFrame:
     a, b = (captures.selectExpr(f"set AS set_{side}", f"capture_id AS {side}") for side in "ab")
     return (
-        sliced_join(materialize(lookup(a, similar, ["set_a"])), b, ["set_b"])
+        sliced_join(materialize(lookup(a, set_pairs, ["set_a"])), b, ["set_b"])
         .where("set_a != set_b OR a < b")
         .selectExpr("least(a, b) AS capture_a", "greatest(a, b) AS capture_b", "shared", "jaccard")
     )

@@ -1,5 +1,6 @@
 WITH peaks AS (
-    SELECT capture_id, sourcemac, max(signal) AS peak FROM valid_packets WHERE signal < 0 GROUP BY ALL
+    SELECT capture_id, sourcemac, max(signal) AS peak
+    FROM valid_packets WHERE signal < 0 GROUP BY ALL
 ),
 pairs AS (
     SELECT capture_id, site_id,

@@ -1,6 +1,7 @@
 WITH per_capture AS (
     SELECT * FROM samples
-    QUALIFY row_number() OVER (PARTITION BY sourcemac, capture_id ORDER BY signal DESC, ts_sec, seq) = 1
+    QUALIFY row_number() OVER (PARTITION BY sourcemac, capture_id
+                               ORDER BY signal DESC, ts_sec, seq) = 1
 )
 SELECT sourcemac,
        (row_number() OVER (PARTITION BY sourcemac
