@@ -15,7 +15,6 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from operator import itemgetter
-from pathlib import Path
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,6 +22,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skysweep.filesystem import FileSystem
 from skysweep.operators.batches import from_rows, to_rows
 from skysweep.operators.groups import spread
 
@@ -62,7 +62,7 @@ def write_text_files(
     The result lists the files, and computing it writes them. A piece that ends in a line feed
     ends a record. Parts are cut between blocks only.
     """
-    folder = folder if ":/" in folder else str(Path(folder).absolute())
+    folder = FileSystem(pieces.sparkSession, folder).qualified(folder)
 
     def path_of(capture_id: str, part: int) -> str:
         return f"{folder}/{file_stem(capture_id)}{suffix}" + (f".{part:06d}" if part else "")
@@ -117,10 +117,9 @@ def _with_parts(pieces: DataFrame, pieces_per_part: int) -> DataFrame:
 
 
 def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path behind a plain path or a URI as Spark writes it."""
-    location = re.sub(r"\Afile:(//)?", "", location)
-    if "://" not in location:
-        return fs.LocalFileSystem(), location
+    """The file system and path behind a URI as Spark writes it."""
+    if location.startswith("file:"):
+        return fs.LocalFileSystem(), location.removeprefix("file:")
     scheme, authority, path = re.fullmatch(r"(?s)(.+?)://([^/]*)(.*)", location).groups()
     storage, root = fs.FileSystem.from_uri(f"{re.sub('s3[an]', 's3', scheme)}://{authority}")
     return storage, root.rstrip("/") + path

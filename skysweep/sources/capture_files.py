@@ -16,12 +16,14 @@ from dataclasses import dataclass
 from pathlib import Path
 from urllib.parse import unquote
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysweep.operators.batches import from_rows, to_rows
 from skysweep.operators.groups import spread
-from skysweep.schemas import DEVICE_FIELDS, PACKET_FIELDS, TABLES, ddl
+from skysweep.schemas import DEVICE_FIELDS, PACKET_FIELDS, ddl
 from skysweep.workspace import materialize
 
 ROWS_PER_RANGE = 250_000
@@ -51,6 +53,8 @@ def find_capture_files(spark: SparkSession, pattern: str) -> DataFrame:
     root = Path(*itertools.takewhile(lambda p: not glob.has_magic(p), Path(folder_pattern).parts))
 
     def list_folder(folder: str) -> Iterator[tuple]:
+        if not os.path.isdir(folder):
+            raise FileNotFoundError(f"{folder} is not mounted on this executor.")
         for path in filter(Path.is_file, Path(folder).glob(name_pattern)):
             yield unquote(path.relative_to(root).with_suffix("").as_posix()), str(path)
 
@@ -108,8 +112,11 @@ class CaptureArchive:
         sound = ranges.where(f"table = '{table}' AND problem IS NULL AND rows > 0").select(
             "capture_id", "path", "table", "first", "last", "first_seq"
         )
-        raw_schema = ddl(TABLES[table] | dict.fromkeys(texts, "binary"))
-        rows = _flat_map(spread(sound, "path", "first"), _read_range, raw_schema)
+        raw_schema = f"capture_id string, seq long, {_raw_fields(table)}"
+        rows = spread(sound, "path", "first").mapInArrow(
+            lambda batches: (out for row in to_rows(batches) for out in _read_range(*row)),
+            raw_schema,
+        )
         return rows.withColumns({t: F.make_valid_utf8(F.col(t).cast("string")) for t in texts})
 
 
@@ -161,11 +168,18 @@ def _check_range(
     yield capture_id, path, table, first, last, problem, rows
 
 
+def _raw_fields(table: str) -> str:
+    """Text leaves SQLite as bytes, since it need not be valid UTF-8."""
+    return ddl({name: kind.replace("string", "binary") for name, kind in _FIELDS[table].items()})
+
+
 def _read_range(
-    capture_id: str, path: str, table: str, first: int, last: int, first_seq: int
-) -> Iterator[tuple]:
+    capture_id: str, path: str, table: str, first: int, last: int, seq: int
+) -> Iterator[pa.RecordBatch]:
     values = ", ".join(_COERCIONS[kind].format(name) for name, kind in _FIELDS[table].items())
     query = f"SELECT {values} FROM {table} WHERE rowid BETWEEN ? AND ? ORDER BY rowid"
     with _connect(path) as database:
-        for seq, row in enumerate(database.execute(query, (first, last)), start=first_seq):
-            yield capture_id, seq, *row
+        for batch in from_rows(database.execute(query, (first, last)), _raw_fields(table)):
+            numbered = batch.add_column(0, "seq", pa.array(np.arange(seq, seq + len(batch))))
+            yield numbered.add_column(0, "capture_id", pa.repeat(capture_id, len(batch)))
+            seq += len(batch)
