@@ -20,6 +20,7 @@ from skysweep.sources.tables import check_table, read_stream, read_table, table_
 from skysweep.workspace import release_scratch
 
 _STREAMED_TABLES = ("packets", "telemetry")
+_BATCH_MB_PER_CORE = 64
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -33,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s: %(message)s")
     spark = build_session(options.cores)
     try:
-        result = run_job(spark, jobs[options.job], options.source, options.out, options.every)
+        result = write_table(_run(spark, jobs[options.job], options), options.out, "result")
         print(f"Wrote {result.count():,} rows to {options.out}/result")
     except (AnalysisException, FileNotFoundError, NoPacketsError, SchemaError) as error:
         print(f"ERROR: {str(error).splitlines()[0]}", file=sys.stderr)
@@ -43,27 +44,27 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def run_job(
-    spark: SparkSession, job: ModuleType, source: str, out_dir: str, every: str | None = None
-) -> DataFrame:
-    """Run a batch or streaming job to its end, and store its result as the table ``result``."""
+def _run(spark: SparkSession, job: ModuleType, options: argparse.Namespace) -> DataFrame:
+    """Run a batch or streaming job to its end."""
+    source, out_dir = options.source, options.out
     if hasattr(job, "start"):
         tables = [name for name in inspect.signature(job.start).parameters if name in TABLES]
-        inputs = {table: _stream_input(spark, source, table) for table in tables}
-        job.start(**inputs, out_dir=out_dir, every=every).awaitTermination()
-        return write_table(job.result(spark, out_dir), out_dir, "result")
+        inputs = {table: _stream_input(spark, table, options) for table in tables}
+        job.start(**inputs, out_dir=out_dir, every=options.every).awaitTermination()
+        return job.result(spark, out_dir)
 
     parameters = inspect.signature(job.run).parameters
     if "data_dir" in parameters:
         _warn_of_odd_schemas(spark, source)
-    result = job.run(spark, source, out_dir) if "out_dir" in parameters else job.run(spark, source)
-    return write_table(result, out_dir, "result")
+    return job.run(spark, source, out_dir) if "out_dir" in parameters else job.run(spark, source)
 
 
-def _stream_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    if table in _STREAMED_TABLES:
-        return read_stream(spark, table_path(data_dir, table), table)
-    return read_table(spark, data_dir, table)
+def _stream_input(spark: SparkSession, table: str, options: argparse.Namespace) -> DataFrame:
+    if table not in _STREAMED_TABLES:
+        return read_table(spark, options.source, table)
+    megabytes = options.batch_mb or _BATCH_MB_PER_CORE * spark.sparkContext.defaultParallelism
+    folder = table_path(options.source, table)
+    return read_stream(spark, folder, table, maxBytesPerTrigger=str(megabytes * 2**20))
 
 
 def _warn_of_odd_schemas(spark: SparkSession, data_dir: str) -> None:
@@ -85,4 +86,5 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("out", help="the job's own output folder")
     run.add_argument("--cores", type=int, help="run on this many local threads, not on a cluster")
     run.add_argument("--every", help="keep a stream running, with a batch every e.g. '10 seconds'")
+    run.add_argument("--batch-mb", type=int, help="the most input that a stream takes at once")
     return parser

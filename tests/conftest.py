@@ -9,10 +9,11 @@ from tests.support.rows import Tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone is far from UTC, so that any dependence on it shows."""
+    """A session that retries failed tasks, and whose time zone is far from UTC."""
     session = build_session(
         4,
         {
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "6g",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

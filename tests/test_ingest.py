@@ -16,12 +16,14 @@ from skysweep.plans.ingest import (
     transmitter_registry_merge,
 )
 from skysweep.schemas import DEVICE_FIELDS, PACKET_FIELDS
+from skysweep.sinks import text_files
 from skysweep.sinks.store import Store
+from skysweep.sources import capture_files
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
 from tests.support import flight
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import read_rows
-from tests.support.faults import Stopped, stop_before_commit
+from tests.support.faults import Stopped, fail_first_attempts, stop_before_commit
 from tests.support.rows import NEW_YEAR, device, document, packet
 
 
@@ -73,6 +75,15 @@ class TestCaptureFiles:
         assert Path(out_dir, "reports/run.csv").read_text() == flight.REPORT
         assert {file: file.read_bytes() for file in archive.iterdir()} == before
 
+    def test_retried_tasks_double_nothing(self, spark, archive, out_dir):
+        with (
+            fail_first_attempts(capture_files, "_read_range"),
+            fail_first_attempts(text_files, "_publish"),
+        ):
+            outcome = capture_files_to_reports.run(spark, f"{archive}/run.db", out_dir)
+        assert_same_rows(outcome, [("run", "written", 6, 2, 4, 10)])
+        assert [file.read_text() for file in Path(out_dir, "reports").iterdir()] == [flight.REPORT]
+
     def test_missing_input_creates_nothing(self, spark, tmp_path, out_dir):
         with pytest.raises(FileNotFoundError):
             capture_files_to_reports.run(spark, f"{tmp_path}/absent.db", out_dir)
