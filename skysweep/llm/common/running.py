@@ -1,6 +1,12 @@
-"""Running totals over groups of any size."""
+"""Running totals over groups of any size.
 
-from collections.abc import Sequence
+The rows need a column ``block`` that never falls along their order. A window runs inside each
+block, and only one row per block passes through the task that sees the whole group. Neither the
+group columns nor the block may be null.
+"""
+
+import operator
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,24 +19,38 @@ def in_sorted_blocks(rows: DataFrame, *order: str) -> DataFrame:
     return materialize(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def running_totals(
+def running_sum(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
 ) -> DataFrame:
-    """Add the sum of each amount over the rows of the group up to and including this one.
+    """Add the sum of each amount over the rows of the group up to and including this one."""
+    return _scan(rows, group, order, amounts, F.sum, operator.add)
+
 
-    ``rows`` has a column ``block`` that never falls along ``order``. A window runs inside each
-    block, and only one row per block passes through the task that sees the whole group. Neither
-    the group columns nor the block may be null.
-    """
+def running_xor(
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
+) -> DataFrame:
+    """Like ``running_sum``, with bitwise exclusive or in place of addition."""
+    return _scan(rows, group, order, amounts, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
+
+
+def _scan(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    amounts: dict[str, Column],
+    total: Callable[[str], Column],
+    combine: Callable[[Column, Column], Column],
+) -> DataFrame:
     keys = [*group, "block"]
     earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     rows = rows.withColumns(amounts)
-    per_block = rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in amounts))
-    carried = (F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(name) for name in amounts)
+    per_block = rows.groupBy(*keys).agg(*(total(name).alias(name) for name in amounts))
+    carried = (F.coalesce(total(name).over(earlier), F.lit(0)).alias(name) for name in amounts)
+    results = {name: combine(total(name).over(so_far), F.col("carried")[name]) for name in amounts}
     return (
         rows.join(per_block.select(*keys, F.struct(*carried).alias("carried")), keys)
-        .withColumns({name: F.sum(name).over(so_far) + F.col("carried")[name] for name in amounts})
+        .withColumns(results)
         .drop("carried")
     )
