@@ -1,7 +1,7 @@
 """Licence texts and notices inside documents, found by the Dice coefficient over word bigrams.
 
 A *passage* is a run of whole sentences or lines, anywhere in a text, whose first and last each
-share a bigram with some template. It is normalised to its ASCII letters and digits, in lower case
+touch a bigram of some template. It is normalised to its ASCII letters and digits, in lower case
 and one spelling. With ``n`` bigrams, repeats counted, it can reach the coefficient ``t`` only with
 templates of ``n * t / (2 - t)`` to ``n * (2 - t) / t`` bigrams, so only those are compared. The
 scan is one pass without a shuffle. Odd input:
@@ -147,7 +147,7 @@ class _Matcher:
         bigrams are ``known`` from any template."""
         ratio = self._threshold / (2 - self._threshold)
         sentence, known_before = owners(bounds), bounds_of(known)
-        seeds = np.unique(sentence[1:][known & (sentence[:-1] == sentence[1:])])
+        seeds = np.union1d(sentence[:-1][known], sentence[1:][known])
         reach = np.minimum(
             np.searchsorted(bounds[seeds + 1] - 1, bounds[seeds] + self._sizes[-1] / ratio, "right"),
             np.searchsorted(text_of[seeds], text_of[seeds], "right"),
