@@ -4,6 +4,9 @@ A window partitioned by capture would sort the docked rig's endless capture in a
 Here a key's rows are cut into consecutive blocks. Each block is reduced to one summary row, a
 window over those few rows works out what every block inherits from the others, and a window
 inside each block finishes the job. The result does not depend on where the cuts fall.
+
+Arrival numbers may be so sparse that every row is a block. Their summaries are therefore cut into
+regions and scanned in the same way.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +20,7 @@ from skysweep.functions.clock import HOUR_S
 from skysweep.operators.joins import keyed
 
 SEQ_BLOCK_BITS = 16
+REGION_BITS = 16
 
 
 def seq_block(seq: ColumnOrName = "seq") -> Column:
@@ -24,6 +28,11 @@ def seq_block(seq: ColumnOrName = "seq") -> Column:
     return F.shiftright(seq, SEQ_BLOCK_BITS)
 
 
+def region(block: ColumnOrName = "block") -> Column:
+    """Regions of at most 65,536 numbered blocks."""
+    return F.shiftright(block, REGION_BITS)
+
+
 def hour_block(ts_sec: ColumnOrName = "ts_sec") -> Column:
     """Blocks of one hour."""
     return F.floor(as_column(ts_sec) / HOUR_S)
@@ -58,74 +67,80 @@ class _Frames:
 
 @dataclass(frozen=True)
 class Running:
-    """One running value, in the three steps of a blockwise scan."""
+    """One running value, in the three steps of a blockwise scan.
+
+    ``summarize`` reduces a block, given the rows' order. ``inherit`` is the running value over the
+    summaries that a block takes from the others, and ``finish`` adds the block's own rows to that.
+    """
 
     summarize: Callable[[Column], Column]
-    inherit: Callable[[Column, _Frames], Column]
+    inherit: Callable[[str], "Running"]
     finish: Callable[[Column, _Frames], Column]
 
 
-def _nearest(value: ColumnOrName, pick: Callable, blocks: Callable, rows: Callable) -> Running:
+def _nearest(value: ColumnOrName, pick: Callable, inherit: Callable, rows: Callable) -> Running:
     value = as_column(value)
     return Running(
         lambda order: pick(value, F.when(value.isNotNull(), order)),
-        lambda summary, frames: F.last(summary, True).over(blocks(frames)),
+        inherit,
         lambda inherited, frames: F.coalesce(F.last(value, True).over(rows(frames)), inherited),
     )
 
 
 def latest(value: ColumnOrName) -> Running:
     """The last non-null value up to and including this row."""
-    return _nearest(value, F.max_by, _Frames.before, _Frames.through)
+    return _nearest(value, F.max_by, previous, _Frames.through)
 
 
 def previous(value: ColumnOrName) -> Running:
     """The last non-null value before this row."""
-    return _nearest(value, F.max_by, _Frames.before, _Frames.before)
+    return _nearest(value, F.max_by, previous, _Frames.before)
 
 
 def following(value: ColumnOrName) -> Running:
     """The first non-null value after this row."""
-    return _nearest(value, F.min_by, _Frames.after, _Frames.after)
+    return _nearest(value, F.min_by, following, _Frames.after)
 
 
 def earlier_max(value: ColumnOrName) -> Running:
     """The greatest value before this row."""
     return Running(
         lambda _: F.max(value),
-        lambda summary, frames: F.max(summary).over(frames.before()),
+        earlier_max,
         lambda inherited, frames: F.greatest(F.max(value).over(frames.before()), inherited),
     )
 
 
-def earlier_sum(value: ColumnOrName) -> Running:
-    """The sum of the values before this row; 0 in the first."""
+def _added(aggregate: Column, rows: Callable) -> Running:
+    def finish(inherited: Column, frames: _Frames) -> Column:
+        return F.coalesce(aggregate.over(rows(frames)), F.lit(0)) + F.coalesce(inherited, F.lit(0))
 
-    def summed(values: ColumnOrName, frames: _Frames) -> Column:
-        return F.coalesce(F.sum(values).over(frames.before()), F.lit(0))
+    return Running(lambda _: aggregate, earlier_sum, finish)
 
-    return Running(
-        lambda _: F.sum(value), summed, lambda inherited, frames: summed(value, frames) + inherited
-    )
+
+def earlier_sum(value: ColumnOrName) -> Running:
+    """The sum of the values before this row; 0 in the first."""
+    return _added(F.sum(value), _Frames.before)
 
 
 def running_count(condition: ColumnOrName | None = None) -> Running:
     """The number of rows so far, this one included, or of those that meet a condition."""
     counted = F.count("*") if condition is None else F.count(F.when(as_column(condition), 1))
+    return _added(counted, _Frames.through)
+
+
+def total(value: ColumnOrName) -> Running:
+    """The sum of all values of the key."""
     return Running(
-        lambda _: counted,
-        lambda summary, frames: F.coalesce(F.sum(summary).over(frames.before()), F.lit(0)),
-        lambda inherited, frames: counted.over(frames.through()) + inherited,
+        lambda _: F.sum(value),
+        total,
+        lambda inherited, frames: F.coalesce(inherited, F.sum(value).over(frames.whole())),
     )
 
 
 def total_count() -> Running:
     """The number of rows that the key has."""
-    return Running(
-        lambda _: F.count("*"),
-        lambda summary, frames: F.sum(summary).over(frames.whole()),
-        lambda inherited, _: inherited,
-    )
+    return total(F.lit(1))
 
 
 def scan(
@@ -136,20 +151,36 @@ def scan(
     ``rows`` needs a ``block`` column that never falls as ``order`` rises, and ``order`` must be
     unique within a key. Rows with a null key or block are left out.
     """
-    blocks = [*keys, "block"]
-    rows = keyed(rows, blocks)
+    rows = keyed(rows, [*keys, "block"])
+    if list(order) == ["seq"]:
+        return _scan(rows, keys, order, values, {"block": F.col("block"), "_region": region()})
+    return _scan(rows, keys, order, values, {"block": F.col("block")})
+
+
+def _scan(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: dict[str, Running],
+    levels: dict[str, Column],
+) -> DataFrame:
+    """``levels`` are the ever coarser cuts that remain; without any, one window does the rest."""
+    if not levels:
+        frames = _Frames(keys, order)
+        return rows.withColumns({name: v.finish(F.lit(None), frames) for name, v in values.items()})
+
+    (level, cut), *coarser = levels.items()
+    rows, blocks = rows if level in rows.columns else rows.withColumn(level, cut), [*keys, level]
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
-    across, within = _Frames(keys, ["block"]), _Frames(blocks, order)
-    carried = {name: f"_carried_{name}" for name in values}
+    carried, within = {name: f"_carried_{name}" for name in values}, _Frames(blocks, order)
 
     summaries = rows.groupBy(*blocks).agg(
         *(value.summarize(position).alias(carried[name]) for name, value in values.items())
     )
-    inherited = summaries.withColumns(
-        {carried[name]: v.inherit(F.col(carried[name]), across) for name, v in values.items()}
-    )
+    inheritance = {carried[name]: value.inherit(carried[name]) for name, value in values.items()}
+    inherited = _scan(summaries, keys, [level], inheritance, dict(coarser))
     return (
-        rows.join(inherited, blocks, "left")
+        rows.join(inherited.select(*blocks, *inheritance), blocks, "left")
         .withColumns({name: v.finish(F.col(carried[name]), within) for name, v in values.items()})
         .drop(*carried.values())
     )

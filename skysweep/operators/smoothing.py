@@ -7,6 +7,7 @@ by step, so that results round exactly as they do on the rig.
 
 import math
 import sys
+from collections.abc import Sequence
 from itertools import accumulate
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysweep.operators.joins import keyed
+from skysweep.operators.ordered import region
 
 _BLOCK = ("capture_id", "block")
 
@@ -47,13 +49,9 @@ def continue_average(rows: DataFrame, value: str, result: str, alpha: float) ->
 
 
 def _starting_values(rows: DataFrame, value: str, result: str, alpha: float) -> DataFrame:
-    decay = F.lit(1 - alpha)
-    # After this many rows a weight is too small for a double.
-    memory = math.ceil(math.log(sys.float_info.min) / math.log(1 - alpha))
+    """What each block inherits from the blocks of its region, and that from earlier regions."""
+    decay, in_region = F.lit(1 - alpha), ["capture_id", "region"]
     newest_first = Window.partitionBy(*_BLOCK).orderBy(F.desc("seq"))
-    blocks = Window.partitionBy("capture_id").orderBy("block")
-    remembered = Window.partitionBy("capture_id").orderBy("ends_at").rangeBetween(-memory, 0)
-
     shares = (
         rows.withColumn("age", F.row_number().over(newest_first) - 1)
         .groupBy(*_BLOCK)
@@ -61,12 +59,31 @@ def _starting_values(rows: DataFrame, value: str, result: str, alpha: float) ->
             F.count("*").alias("length"),
             F.sum(F.pow(decay, "age") * alpha * F.col(value)).alias("share"),
         )
-        .withColumn("ends_at", F.sum("length").over(blocks))
-        .withColumn("recent", F.collect_list(F.struct("ends_at", "share")).over(remembered))
     )
+    blocks = _chained(shares.withColumn("region", region()), in_region, "block", alpha)
+    totals = blocks.groupBy(*in_region).agg(
+        F.sum("length").alias("length"), F.max_by("at_end", "block").alias("share")
+    )
+    regions = _chained(totals, ["capture_id"], "region", alpha)
+    inherited = F.col("inherited") * F.pow(decay, F.col("ends_at") - F.col("length"))
+    both = blocks.join(regions.selectExpr(*in_region, "at_start AS inherited"), in_region, "left")
+    return both.select(*_BLOCK, (F.col("at_start") + inherited).alias(result))
+
+
+def _chained(shares: DataFrame, keys: Sequence[str], order: str, alpha: float) -> DataFrame:
+    """Add the average ``at_start`` and ``at_end`` of consecutive stretches, beginning from zero."""
+    # After this many rows a weight is too small for a double.
+    memory = math.ceil(math.log(sys.float_info.min) / math.log(1 - alpha))
+    in_order = Window.partitionBy(*keys).orderBy(order)
+    remembered = Window.partitionBy(*keys).orderBy("ends_at").rangeBetween(-memory, 0)
     at_end = F.aggregate(
         "recent",
         F.lit(0.0),
-        lambda total, b: total + b["share"] * F.pow(decay, F.col("ends_at") - b["ends_at"]),
+        lambda total, b: total + b["share"] * F.pow(1 - alpha, F.col("ends_at") - b["ends_at"]),
+    )
+    return (
+        shares.withColumn("ends_at", F.sum("length").over(in_order))
+        .withColumn("recent", F.collect_list(F.struct("ends_at", "share")).over(remembered))
+        .withColumn("at_end", at_end)
+        .withColumn("at_start", F.lag("at_end", 1, 0.0).over(in_order))
     )
-    return shares.select(*_BLOCK, F.lag(at_end, 1, 0.0).over(blocks).alias(result))

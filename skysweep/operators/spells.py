@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from skysweep.operators.ordered import region
+
 
 def spells(
     rows: DataFrame,
@@ -20,7 +22,7 @@ def spells(
     ``end_ms``, ``length`` and each measure: a column with the sum, minimum or maximum to take.
 
     Runs are first found inside each block. Only the two that touch a block's ends can continue
-    elsewhere, so only those are brought together per key.
+    elsewhere, so only those are brought together per region, and likewise then per key.
     """
 
     def merge(pieces: DataFrame, within: list[str], may_continue: Column) -> DataFrame:
@@ -48,11 +50,19 @@ def spells(
         "recv_ms AS end_ms",
         "1 AS length",
     )
-    run, last_run = F.col("run"), F.max("run").over(Window.partitionBy(*keys, "block"))
-    pieces = merge(singles, ["block"], F.lit(True)).withColumn(
-        "enclosed", F.when((run > 1) & (run < last_run), F.col("first_seq"))
+    opens_its_range = F.col("run") == 1
+    in_blocks = merge(singles, ["block"], F.lit(True))
+    in_blocks = in_blocks.withColumns({"enclosed": _enclosed(*keys, "block"), "region": region()})
+    in_regions = merge(in_blocks, ["region", "enclosed"], opens_its_range).withColumn(
+        "enclosed", F.coalesce("enclosed", _enclosed(*keys, "region", "enclosed"))
     )
-    return merge(pieces, ["enclosed"], run == 1).drop("enclosed", "run")
+    return merge(in_regions, ["enclosed"], opens_its_range).drop("enclosed", "run")
+
+
+def _enclosed(*within: str) -> Column:
+    """A value of its own for each run that is neither the first nor the last; else null."""
+    run, last_run = F.col("run"), F.max("run").over(Window.partitionBy(*within))
+    return F.when((run > 1) & (run < last_run), F.col("first_seq"))
 
 
 def _same_spell(ordered: WindowSpec, state: str, max_gap_ms: int | None) -> Column:

@@ -37,9 +37,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), (len(actual), len(expected))
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False
+) -> None:
     """The same column names, types and rows as the SQL gives."""
     actual, expected = result.toArrow(), query(data_dir, sql)
+    assert may_be_empty or len(expected), "The data gives this query no rows to compare."
     assert _layout(actual) == _layout(expected), (_layout(actual), _layout(expected))
     assert_same_rows(as_tuples(actual), as_tuples(expected))
 

@@ -55,6 +55,11 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
 
 
+def stored_rows(folder: str | Path) -> int:
+    """All rows of all Parquet files under a folder, whether current or not."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def write_tables(folder: Path, **tables: list[dict]) -> str:
     """A data folder with the given rows; the other tables are empty."""
     folder.mkdir(parents=True, exist_ok=True)

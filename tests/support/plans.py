@@ -1,9 +1,11 @@
 """Looking at how Spark runs a query."""
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest import mock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @contextmanager
@@ -26,3 +28,32 @@ def executed_plan(rows: DataFrame) -> str:
     """The plan as adaptive execution finally ran it."""
     rows.collect()
     return planned(rows).split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Everything that is written or fetched within the block."""
+    seen, frame = [], type(spark.range(0))
+
+    def recording(owner: type, action: str):
+        original = getattr(owner, action)
+
+        def record(target, *arguments):
+            seen.append(target._df if owner is DataFrameWriter else target)
+            return original(target, *arguments)
+
+        return mock.patch.object(owner, action, record)
+
+    with recording(DataFrameWriter, "parquet"), recording(frame, "collect"):
+        with recording(frame, "toArrow"):
+            yield seen
+
+
+@contextmanager
+def equi_joins_only(spark: SparkSession) -> Iterator[None]:
+    """With broadcasting by size turned off, any broadcast left would be a forced one."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with recorded_plans(spark) as seen:
+            yield
+        plans = "".join(map(planned, seen))
+    assert plans and not re.findall("CartesianProduct|Broadcast|BatchEvalPython", plans)

@@ -3,6 +3,8 @@
 import itertools
 import json
 from datetime import datetime
+from functools import reduce
+from operator import xor
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -98,6 +100,15 @@ def position(recv_ms: int | None = NEW_YEAR * 1000, **columns) -> dict:
     return message(POSITION, recv_ms, **(usual | {"vx": 0, "vy": 0} | columns))
 
 
+def logged_fix(second: int, lat: float, lon: float, alt: float | None = None, **columns) -> list[dict]:
+    """The sentences of a fix in the first minute of the year; without ``alt``, only the RMC."""
+    place = f"{abs(lat):.5f},{'NS'[lat < 0]},{abs(lon):.5f},{'EW'[lon < 0]}"
+    bodies = [f"GPGGA,0000{second:02},{place},1,08,0.9,{alt},M,0.0,M,,"] * (alt is not None)
+    bodies.append(f"GPRMC,0000{second:02},A,{place},0.0,90.0,010124,,,A")
+    lines = (f"${body}*{reduce(xor, body.encode()):02X}" for body in bodies)
+    return [{"capture_id": "run", "seq": next(_serial), "line": line} | columns for line in lines]
+
+
 def capture(capture_id: str = "run", site_id: int | None = 1, rig_id: int | None = 1) -> dict:
     day = datetime(2024, 1, 1)
     known = {"capture_id": capture_id, "site_id": site_id, "rig_id": rig_id}

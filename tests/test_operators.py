@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 import statistics
 
 import pytest
@@ -12,24 +13,40 @@ from skysweep.operators.polygons import cells_inside, containing_sites, with_ins
 from skysweep.operators.smoothing import moving_average
 from skysweep.operators.spells import spells
 from tests.support.compare import assert_same_rows
-from tests.support.plans import executed_plan, settings
+from tests.support.plans import executed_plan, planned, settings
 from tests.support.rows import site
 
 
-@pytest.mark.parametrize("block_rows", [1, 7, 1000])
-def test_scan_does_not_depend_on_the_blocks(spark, block_rows):
+def block_of(row: int, block_rows: int) -> int:
+    """Block numbers so far apart that a region holds only three or four."""
+    return row // block_rows * 20_000
+
+
+def test_sparse_arrival_numbers_leave_one_task_only_the_regions(spark):
+    rows = spark.range(20_000).selectExpr("'run' || id div 99999 AS capture_id", "id << 20 AS seq")
+    rows = rows.withColumn("block", ordered.seq_block())
+    counted = ordered.scan(rows, ["capture_id"], ["seq"], number=ordered.running_count())
+    assert counted.where("number - 1 != seq >> 20").isEmpty()
+    whole_capture = re.findall(r"windowspecdefinition\(capture_id#\d+, (\w+)#\w+ ASC", planned(counted))
+    assert whole_capture == ["_region"]
+
+
+@pytest.mark.parametrize("block_rows, order", [(1, "n"), (7, "n"), (1000, "n"), (2, "seq")])
+def test_scan_does_not_depend_on_the_blocks(spark, block_rows, order):
     chance = random.Random(1)
     series = {
         key: [chance.choice([None, None, chance.randrange(50)]) for _ in range(60)] for key in "ab"
     }
     series["silent"] = [None] * 5
     rows = [
-        (key, n, n // block_rows, v) for key, values in series.items() for n, v in enumerate(values)
+        (key, n, block_of(n, block_rows), v)
+        for key, values in series.items()
+        for n, v in enumerate(values)
     ]
     scanned = ordered.scan(
-        spark.createDataFrame(rows, "key string, n long, block long, v long"),
+        spark.createDataFrame(rows, f"key string, {order} long, block long, v long"),
         ["key"],
-        ["n"],
+        [order],
         latest=ordered.latest("v"),
         previous=ordered.previous("v"),
         following=ordered.following("v"),
@@ -55,7 +72,7 @@ def test_scan_does_not_depend_on_the_blocks(spark, block_rows):
 def test_moving_average_equals_the_plain_recurrence(spark, block_rows, alpha):
     chance = random.Random(2)
     values = [chance.choice([0.0, chance.uniform(0, 20)]) for _ in range(500)]
-    rows = [("run", n // block_rows, n, value) for n, value in enumerate(values)]
+    rows = [("run", block_of(n, block_rows), n, value) for n, value in enumerate(values)]
     frame = spark.createDataFrame(rows, "capture_id string, block long, seq long, v double")
     averages = itertools.accumulate(values, lambda e, v: alpha * v + (1 - alpha) * e, initial=0)
     found = moving_average(frame, "v", "average", alpha).select("seq", "average")
@@ -67,7 +84,7 @@ def test_spells_are_joined_across_blocks(spark, block_rows):
     chance = random.Random(3)
     states = [state for _ in range(40) for state in chance.choice("ab") * chance.randrange(1, 9)]
     clock = list(itertools.accumulate(chance.choices([10, -5, 101], [20, 1, 1], k=len(states))))
-    rows = [("run", n // block_rows, n, clock[n], state, n % 7) for n, state in enumerate(states)]
+    rows = [("run", block_of(n, block_rows), n, clock[n], state, n % 7) for n, state in enumerate(states)]
     frame = spark.createDataFrame(
         rows, "id string, block long, seq long, recv_ms long, s string, v long"
     )
