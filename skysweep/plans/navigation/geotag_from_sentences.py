@@ -1,13 +1,12 @@
 """Packets placed by the logged position sentences, for rigs that keep no telemetry."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skysweep.model.geotags import FIX_VALUES, MAX_FIX_AGE_MS, recent_fixes
 from skysweep.model.packets import IS_VALID
 from skysweep.model.report import SECOND
 from skysweep.operators.joins import lookup
-from skysweep.plans.navigation.nmea_log_to_fixes import nmea_log_to_fixes
+from skysweep.plans.navigation.nmea_log_to_fixes import usable_sentence_fixes
 from skysweep.sources.tables import read_tables
 
 
@@ -16,11 +15,12 @@ def geotag_from_sentences(
 ) -> DataFrame:
     """One row per valid packet of the captures that have a sentence log.
 
-    It takes the latest sound sentence, whose line is ``fix_seq``, unless that is too old.
+    It takes the latest sound sentence with a usable position, whose line is ``fix_seq``, unless
+    that is too old.
     """
     logged = lines.select("capture_id").distinct()
     heard = lookup(packets.where(IS_VALID), logged, ["capture_id"], "semi")
-    fixes = nmea_log_to_fixes(lines).withColumn("recv_ms", F.col("ts_sec") * 1000)
+    fixes = usable_sentence_fixes(lines)
     return lookup(heard, recent_fixes(fixes, max_age_ms), SECOND, "left").selectExpr(
         "capture_id", "seq", "fix.seq AS fix_seq", *(f"fix.{value}" for value in FIX_VALUES)
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skysweep.functions.clock import unix_seconds
 from skysweep.functions.nmea import line_verdict, sentence_body
+from skysweep.model.telemetry import usable
 from skysweep.operators.ordered import previous, scan, seq_block
 from skysweep.sources.tables import read_table
 
@@ -36,8 +37,9 @@ def nmea_log_to_fixes(lines: DataFrame) -> DataFrame:
             "capture_id",
             "seq",
             "ts_sec",
-            "if(rmc[4] = 'S', 0 - double(rmc[3]), double(rmc[3])) AS lat",
-            "if(rmc[6] = 'W', 0 - double(rmc[5]), double(rmc[5])) AS lon",
+            # A filter on these may be moved in front of the one that proves the line sound.
+            "0 + if(get(rmc, 4) = 'S', -1, 1) * try_cast(get(rmc, 3) AS double) AS lat",
+            "0 + if(get(rmc, 6) = 'W', -1, 1) * try_cast(get(rmc, 5) AS double) AS lon",
             f"if({same_fix}, double(gga[9]), NULL) AS alt",
             "double(rmc[7]) AS knots",
             "double(rmc[8]) AS heading",
@@ -45,6 +47,11 @@ def nmea_log_to_fixes(lines: DataFrame) -> DataFrame:
     )
 
 
+def usable_sentence_fixes(lines: DataFrame) -> DataFrame:
+    """The fixes that have a satellite lock, timed by ``recv_ms`` like those from telemetry."""
+    return usable(nmea_log_to_fixes(lines)).withColumn("recv_ms", F.col("ts_sec") * 1000)
+
+
 def _is_sound(line: str, layout: str) -> Column:
     return F.col(line).rlike(layout) & (line_verdict(line) == "ok")
 

@@ -18,10 +18,13 @@ from skysweep.operators.joins import lookup, sliced_join
 from skysweep.sources.tables import read_table
 from skysweep.workspace import materialize
 
+# What two uploads of one received frame have in common.
+FRAME = ("ts_sec", "sourcemac", "frequency", "signal")
+
 
 def duplicate_captures(packets: DataFrame, percent: int = 90) -> DataFrame:
     """One row per capture with frames; ``duplicate_of`` is null for an original."""
-    frame = F.struct("ts_sec", "sourcemac", "frequency", "signal").alias("frame")
+    frame = F.struct(*FRAME).alias("frame")
     frames = materialize(valid_packets(packets).select("capture_id", frame).distinct())
     sizes = frames.groupBy("capture_id").agg(F.count("*").alias("frames"))
 

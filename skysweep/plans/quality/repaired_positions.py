@@ -2,7 +2,8 @@
 
 Multiplying by 60 puts captures from beyond 100 degrees of longitude, and those stored in plain
 degrees, in the wrong place. Each capture is instead decoded in the way that agrees with its
-telemetry most often, which also repairs the packets heard while the link was down.
+telemetry or its sentence log most often, which also repairs the packets heard while the link was
+down.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,23 +11,39 @@ from pyspark.sql import functions as F
 
 from skysweep.functions.geo import is_usable
 from skysweep.model.packets import valid_packets
+from skysweep.model.telemetry import delivered_fixes, usable
 from skysweep.operators.joins import lookup
-from skysweep.plans.quality.stored_position_audit import decodings, stored_position_audit
+from skysweep.plans.navigation.nmea_log_to_fixes import usable_sentence_fixes
+from skysweep.plans.quality.stored_position_audit import count_readings, decodings
 from skysweep.sources.tables import read_tables
 
 
-def repaired_positions(packets: DataFrame, telemetry: DataFrame) -> DataFrame:
-    """A capture that telemetry has not ``confirmed`` is read in the commonest way.
+def repaired_positions(packets: DataFrame, telemetry: DataFrame, lines: DataFrame) -> DataFrame:
+    """A capture that no fix has ``confirmed`` is read in the commonest way.
 
     A position that is not usable once decoded becomes null.
     """
-    ways = decodings()
-    verdicts = (
-        stored_position_audit(packets, telemetry)
-        .where(F.col("reading").isin(*ways))
+    placed = with_true_place(valid_packets(packets), confirmed_readings(packets, telemetry, lines))
+    return placed.select("capture_id", "seq", "reading", "confirmed", "place.*")
+
+
+def confirmed_readings(packets: DataFrame, telemetry: DataFrame, lines: DataFrame) -> DataFrame:
+    """The ``reading`` of each capture that its fixes, of either kind, bear out most often."""
+    logged = lookup(packets, lines.select("capture_id").distinct(), ["capture_id"], "semi")
+    return (
+        count_readings(packets, usable(delivered_fixes(telemetry)))
+        .unionByName(count_readings(logged, usable_sentence_fixes(lines)))
+        .where(F.col("reading").isin(*decodings()))
+        .groupBy("capture_id", "reading")
+        .agg(F.sum("packets").alias("packets"))
         .groupBy("capture_id")
         .agg(F.max_by("reading", F.struct("packets", "reading")).alias("reading"))
     )
+
+
+def with_true_place(packets: DataFrame, readings: DataFrame) -> DataFrame:
+    """Add each packet's ``reading``, whether that is ``confirmed``, and its decoded ``place``."""
+    ways = decodings()
     decoded = F.coalesce(
         *(
             F.when(F.col("reading") == name, F.struct(lat.alias("lat"), lon.alias("lon")))
@@ -34,14 +51,13 @@ def repaired_positions(packets: DataFrame, telemetry: DataFrame) -> DataFrame:
         )
     )
     return (
-        lookup(valid_packets(packets), verdicts, ["capture_id"], "left")
+        lookup(packets, readings, ["capture_id"], "left")
         .withColumn("confirmed", F.isnotnull("reading"))
         .fillna({"reading": next(iter(ways))})
         .withColumn("place", decoded)
         .withColumn("place", F.when(is_usable("place.lat", "place.lon"), F.col("place")))
-        .select("capture_id", "seq", "reading", "confirmed", "place.*")
     )
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return repaired_positions(*read_tables(spark, data_dir, "packets", "telemetry"))
+    return repaired_positions(*read_tables(spark, data_dir, "packets", "telemetry", "nmea_lines"))

@@ -16,11 +16,22 @@ from skysweep.model.telemetry import delivered_fixes, usable
 from skysweep.operators.joins import lookup
 from skysweep.sources.tables import read_tables
 
+TOLERANCE_M = 50
+
 
 def stored_position_audit(
-    packets: DataFrame, telemetry: DataFrame, tolerance_m: float = 50
+    packets: DataFrame, telemetry: DataFrame, tolerance_m: float = TOLERANCE_M
 ) -> DataFrame:
     """Per capture, the number and ``share`` of packets that each ``reading`` explains."""
+    counts = count_readings(packets, usable(delivered_fixes(telemetry)), tolerance_m)
+    checked = F.sum("packets").over(Window.partitionBy("capture_id"))
+    return counts.withColumn("share", F.col("packets") / checked)
+
+
+def count_readings(
+    packets: DataFrame, fixes: DataFrame, tolerance_m: float = TOLERANCE_M
+) -> DataFrame:
+    """Per capture, how many ``packets`` each ``reading`` is the first to put near their fix."""
     positions = (
         without_nans(packets.select(*SECOND, "lat", "lon"))
         .dropna()
@@ -28,13 +39,10 @@ def stored_position_audit(
         .groupBy(*SECOND, "lat", "lon")
         .count()
     )
-    fixes = recent_fixes(usable(delivered_fixes(telemetry)))
-    checked = F.sum("packets").over(Window.partitionBy("capture_id"))
     return (
-        lookup(positions, fixes, SECOND, "left")
+        lookup(positions, recent_fixes(fixes), SECOND, "left")
         .groupBy("capture_id", _reading(tolerance_m).alias("reading"))
         .agg(F.sum("count").alias("packets"))
-        .withColumn("share", F.col("packets") / checked)
     )
 
 

@@ -27,9 +27,12 @@ _TERMS = (
     "usable_fixes",
     "smoothed_fixes",
     "flight_fixes",
-    "position_readings",
     "judged_lines",
     "sentence_fixes",
+    "usable_sentence_fixes",
+    "position_readings",
+    "true_places",
+    "capture_originals",
     "boundary_edges",
 )
 
