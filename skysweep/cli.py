@@ -32,10 +32,12 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
 
     logging.basicConfig(format="%(levelname)s: %(message)s")
-    spark = build_session(options.cores)
+    spark, job = build_session(options.cores), jobs[options.job]
     try:
-        result = write_table(_run(spark, jobs[options.job], options), options.out, "result")
+        result = write_table(_run(spark, job, options), options.out, "result")
         print(f"Wrote {result.count():,} rows to {options.out}/result")
+        if hasattr(job, "verify"):
+            job.verify(result)
     except (AnalysisException, FileNotFoundError, NoPacketsError, SchemaError) as error:
         print(f"ERROR: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1

@@ -106,10 +106,10 @@ def detection_order(first_heard: DataFrame, owner: str, series: str) -> DataFram
 
 
 def report_legend(packets: DataFrame, devices: DataFrame) -> DataFrame:
-    """The signal columns of each capture's wide report, with their series and ``label``."""
+    """The signal columns of each capture's wide report, with series, ``label`` and ``packets``."""
     series = with_series(packets).groupBy("capture_id", *SERIES)
-    labelled = with_label(series.agg(F.min("ts_sec").alias("first_ts")), device_names(devices))
-    return detection_order(labelled, "capture_id", "label")
+    heard = series.agg(F.min("ts_sec").alias("first_ts"), F.count("*").alias("packets"))
+    return detection_order(with_label(heard, device_names(devices)), "capture_id", "label")
 
 
 def wide_report(report: DataFrame, most_labels: int = 2000) -> DataFrame:

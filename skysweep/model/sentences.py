@@ -7,9 +7,11 @@ from skysweep.functions import nmea
 from skysweep.functions.clock import utc_time
 from skysweep.functions.decimals import fixed_decimals
 from skysweep.operators.ordered import seq_block
-from skysweep.sinks.text_files import write_text_files
+from skysweep.sinks.text_files import TextFiles
 
 LINE_END = "\r\n"
+# About the bytes of a fix's two sentences.
+_FIX_BYTES = 140
 
 
 def to_sentences(fixes: DataFrame, standard: bool = False) -> DataFrame:
@@ -44,9 +46,14 @@ def to_sentences(fixes: DataFrame, standard: bool = False) -> DataFrame:
     )
 
 
-def write_sentence_files(sentences: DataFrame, folder: str, suffix: str = ".nmea") -> DataFrame:
-    """The listing of one text file per capture, in arrival order; computing it writes them."""
-    lines = sentences.withColumns(
-        {"block": seq_block(), "text": F.concat("sentence", F.lit(LINE_END))}
-    )
-    return write_text_files(lines, ["seq", "pos"], folder, suffix)
+def write_sentence_files(
+    sentences: DataFrame, files: TextFiles, messages: DataFrame | None = None
+) -> DataFrame:
+    """Write one text file per capture, in arrival order, and return their listing.
+
+    The work is divided by counting fixes, or the ``messages`` behind them if those are at hand.
+    """
+    counted = sentences.where("pos = 0") if messages is None else messages
+    sizes = counted.withColumns({"block": seq_block(), "bytes": F.lit(_FIX_BYTES)})
+    lines = sentences.withColumn("block", seq_block())
+    return files.write(lines, ["seq", "pos"], F.concat("sentence", F.lit(LINE_END)), sizes)

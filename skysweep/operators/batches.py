@@ -14,6 +14,7 @@ _ARROW_TYPES = {
     "long": pa.int64(),
     "bigint": pa.int64(),
     "double": pa.float64(),
+    "boolean": pa.bool_(),
 }
 
 

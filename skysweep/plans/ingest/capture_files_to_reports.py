@@ -5,8 +5,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysweep.plans.reports.capture_summary import capture_summary
-from skysweep.plans.reports.survey_report_csv import write_reports
+from skysweep.model.packets import NoPacketsError
+from skysweep.plans.reports.capture_summary import summarize
+from skysweep.plans.reports.survey_report_csv import WideReports
 from skysweep.sinks.tables import write_table
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
 from skysweep.workspace import materialize, side_by_side
@@ -30,14 +31,16 @@ def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
     packets, devices = side_by_side(
         spark, lambda: materialize(archive.packets()), lambda: materialize(archive.devices())
     )
+    reports = WideReports.of(packets, devices)
+    summaries = summarize(reports.legend, reports.track, devices).where("valid_packets > 0")
     written = (
-        write_reports(packets, devices, out_dir)
+        reports.write(out_dir)
         .groupBy("capture_id")
         .agg((F.sum("records") - 1).alias("written_rows"))
     )
     outcome = materialize(
         archive.files()
-        .join(capture_summary(packets, devices), "capture_id", "left")
+        .join(summaries, "capture_id", "left")
         .join(written, "capture_id", "left")
         .fillna({"valid_packets": 0})
     )
@@ -62,6 +65,12 @@ def run(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
     )
 
 
+def verify(outcome: DataFrame) -> None:
+    """Raise if a run made no report at all, so that a script that called it can tell."""
+    if outcome.where("status = 'written'").isEmpty():
+        raise NoPacketsError("No file gave a report; see the table of problems.")
+
+
 def _report(problems: DataFrame) -> None:
     example = F.min(F.concat_ws(": ", "path", "reason"))
     for severity, files, first in problems.groupBy("severity").agg(F.count("*"), example).collect():

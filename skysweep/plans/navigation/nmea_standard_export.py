@@ -6,6 +6,7 @@ from skysweep.model.sentences import to_sentences, write_sentence_files
 from skysweep.model.telemetry import usable
 from skysweep.plans.navigation.telemetry_fixes import telemetry_fixes
 from skysweep.sinks.tables import write_table
+from skysweep.sinks.text_files import TextFiles
 from skysweep.sources.tables import read_table
 from skysweep.workspace import scratch_folder
 
@@ -17,7 +18,7 @@ def export_standard(telemetry: DataFrame, out_dir: str) -> DataFrame:
     """
     fixes = usable(telemetry_fixes(telemetry))
     sentences = write_table(to_sentences(fixes, standard=True), out_dir, "sentences")
-    write_table(write_sentence_files(sentences, f"{out_dir}/text"), out_dir, "files")
+    write_sentence_files(sentences, TextFiles(out_dir, "text", ".nmea"))
     return sentences
 
 

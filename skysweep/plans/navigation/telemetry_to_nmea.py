@@ -6,21 +6,25 @@ from skysweep.model.sentences import to_sentences, write_sentence_files
 from skysweep.plans.navigation.telemetry_fixes import telemetry_fixes
 from skysweep.plans.quality.malformed_messages import malformed_messages
 from skysweep.sinks.tables import quarantine, write_table
-from skysweep.sources.tables import read_files, table_path
+from skysweep.sinks.text_files import TextFiles
+from skysweep.sources.tables import read_files, stamp_arrival, table_path
 from skysweep.workspace import scratch_folder, side_by_side
 
 
 def convert_log(
     spark: SparkSession, telemetry_path: str, out_dir: str, form: str = "parquet"
 ) -> DataFrame:
-    """Write ``text/<capture>.nmea`` and the ``malformed`` messages, and return the sentences."""
-    telemetry = read_files(spark, telemetry_path, "telemetry", form)
+    """Write ``text/<capture>.nmea`` and the ``malformed`` messages, and return the sentences.
+
+    A message that was logged without its time of arrival is given the present one.
+    """
+    telemetry = stamp_arrival(read_files(spark, telemetry_path, "telemetry", form))
     sentences, _ = side_by_side(
         spark,
         lambda: write_table(to_sentences(telemetry_fixes(telemetry)), out_dir, "sentences"),
         lambda: quarantine(malformed_messages(telemetry), out_dir, "malformed"),
     )
-    write_table(write_sentence_files(sentences, f"{out_dir}/text"), out_dir, "files")
+    write_sentence_files(sentences, TextFiles(out_dir, "text", ".nmea"))
     return sentences
 
 

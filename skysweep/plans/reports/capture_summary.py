@@ -9,24 +9,33 @@ from skysweep.sources.tables import read_tables
 
 
 def capture_summary(packets: DataFrame, devices: DataFrame) -> DataFrame:
-    """One row per capture that has valid packets."""
-    lengths = (
-        packets.where(IS_VALID)
-        .groupBy(*SECOND)
-        .count()
-        .groupBy("capture_id")
-        .agg(F.sum("count").alias("valid_packets"), F.count("*").alias("report_rows"))
-    )
-    series = with_series(packets).select("capture_id", *SERIES).distinct()
-    widths = series.groupBy("capture_id").agg(
-        (F.count("*") + len(LEADING_HEADINGS)).alias("report_columns")
-    )
-    macs = devices.groupBy("capture_id").agg(F.count_distinct("devmac").alias("device_macs"))
+    """One row per capture with packets or device records.
+
+    One without a valid packet has no report, so its ``report_rows`` and ``report_columns`` are null.
+    """
+    series = with_series(packets).groupBy("capture_id", *SERIES).agg(F.count("*").alias("packets"))
+    invalid = packets.where(f"NOT ({IS_VALID})").select("capture_id")
+    seconds = packets.where(IS_VALID).select(*SECOND).distinct()
+    return summarize(series.unionByName(invalid, allowMissingColumns=True), seconds, devices)
+
+
+def summarize(series: DataFrame, seconds: DataFrame, devices: DataFrame) -> DataFrame:
+    """The summary from a row per series, with its ``packets``, and a row per reported second.
+
+    A row of ``series`` whose ``packets`` are null only makes its capture known.
+    """
+    macs = devices.select("capture_id", "devmac").distinct()
     return (
-        lengths.join(widths, "capture_id")
-        .join(macs, "capture_id", "left")
-        .fillna({"device_macs": 0})
-        .select("capture_id", "valid_packets", "device_macs", "report_rows", "report_columns")
+        series.select("capture_id", "packets")
+        .unionByName(seconds.select(*SECOND), allowMissingColumns=True)
+        .unionByName(macs, allowMissingColumns=True)
+        .groupBy("capture_id")
+        .agg(
+            F.expr("coalesce(sum(packets), 0) AS valid_packets"),
+            F.expr("count(devmac) AS device_macs"),
+            F.expr("nullif(count(ts_sec), 0) AS report_rows"),
+            F.expr(f"nullif(count(packets), 0) + {len(LEADING_HEADINGS)} AS report_columns"),
+        )
     )
 
 

@@ -1,10 +1,12 @@
 """Each capture's wide report as CSV: a line per second, a column per transmitter and frequency.
 
 Every capture has columns of its own, so there is no pivot. Columns are numbered per capture, and
-a line is rendered from the few cells that it fills.
+a line travels as the few cells that it fills; its commas are only made as it is written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.csv_text import quoted
@@ -13,29 +15,58 @@ from skysweep.functions.sparse import collect_cells, dense_text
 from skysweep.model import report
 from skysweep.model.packets import require_packets
 from skysweep.operators.joins import lookup
-from skysweep.operators.ordered import hour_block
-from skysweep.sinks.tables import write_table
-from skysweep.sinks.text_files import PIECES_PER_PART, read_records, write_text_files
+from skysweep.sinks.text_files import TextFiles, read_records
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize, scratch_folder, side_by_side
 
 _HEADER_BLOCK = -(2**63)
+# Blocks of about four minutes stay small even where a line is a hundred thousand columns wide.
+_BLOCK_BITS = 8
+# About the bytes of a line beyond its commas.
+_LINE_BYTES = 150
 
 
-def write_reports(
-    packets: DataFrame, devices: DataFrame, out_dir: str, lines_per_part: int = PIECES_PER_PART
-) -> DataFrame:
-    """Write ``reports/<capture>.csv``, and return the listing of the files that this run wrote."""
-    readings = report.track_per_second(report.position_readings(packets))
-    legend, track = side_by_side(
-        packets.sparkSession,
-        lambda: materialize(report.report_legend(packets, devices)),
-        lambda: materialize(report.forward_fill(readings)),
-    )
-    peaks = report.peak_signal(report.with_series(packets))
-    pieces = materialize(_header_pieces(legend).unionByName(_lines(peaks, legend, track)))
-    files = write_text_files(pieces, ["place"], f"{out_dir}/reports", ".csv", lines_per_part)
-    return write_table(files, out_dir, "files")
+@dataclass(frozen=True)
+class WideReports:
+    """The reports of some packets: their ``legend`` gives the columns and their ``track`` the lines."""
+
+    packets: DataFrame
+    legend: DataFrame
+    track: DataFrame
+
+    @classmethod
+    def of(
+        cls, packets: DataFrame, devices: DataFrame, positions: DataFrame | None = None
+    ) -> "WideReports":
+        """``positions`` has a row per second with valid packets; by default, the stored ones."""
+        if positions is None:
+            positions = report.track_per_second(report.position_readings(packets))
+        legend, track = side_by_side(
+            packets.sparkSession,
+            lambda: materialize(report.report_legend(packets, devices)),
+            lambda: materialize(report.forward_fill(positions)),
+        )
+        return cls(packets, legend, track)
+
+    def write(self, out_dir: str) -> DataFrame:
+        """Write ``reports/<capture>.csv`` in place of all older ones, and return their listing."""
+        peaks = report.peak_signal(report.with_series(self.packets))
+        header, lines = _header_pieces(self.legend), _lines(peaks, self.legend, self.track)
+        widths = self.legend.where("column_no = 1").select("capture_id", "columns")
+        sizes = header.select("capture_id", "block", F.octet_length("lead").alias("bytes")).union(
+            lookup(self.track, widths, ["capture_id"]).select(
+                "capture_id", _block(), F.col("columns") + _LINE_BYTES
+            )
+        )
+        rest = F.concat(dense_text("cells", "columns"), F.lit("\n"))
+        pieces = header.unionByName(lines, allowMissingColumns=True)
+        files = TextFiles(out_dir, "reports", ".csv")
+        return files.write(pieces, ["place"], F.concat_ws("", "lead", rest), sizes)
+
+
+def write_reports(packets: DataFrame, devices: DataFrame, out_dir: str) -> DataFrame:
+    """Write ``reports/<capture>.csv`` from the stored positions, and return the listing."""
+    return WideReports.of(packets, devices).write(out_dir)
 
 
 def read_reports(listing: DataFrame) -> DataFrame:
@@ -65,7 +96,7 @@ def _header_pieces(legend: DataFrame) -> DataFrame:
         F.when(place == F.col("columns"), "\n").otherwise(""),
     )
     return legend.select(
-        "capture_id", F.lit(_HEADER_BLOCK).alias("block"), place.alias("place"), text.alias("text")
+        "capture_id", F.lit(_HEADER_BLOCK).alias("block"), place.alias("place"), text.alias("lead")
     )
 
 
@@ -84,12 +115,18 @@ def _lines(peaks: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
     leading = F.array_join(F.array(*values), ",", null_replacement="")
     return cells.join(report.with_date_and_time(track), list(report.SECOND), "left").select(
         "capture_id",
-        hour_block().alias("block"),
+        _block(),
         F.col("ts_sec").alias("place"),
-        F.concat(leading, dense_text("cells", "columns"), F.lit("\n")).alias("text"),
+        leading.alias("lead"),
+        "cells",
+        "columns",
     )
 
 
+def _block() -> Column:
+    return F.shiftright("ts_sec", _BLOCK_BITS).alias("block")
+
+
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     packets, devices = read_tables(spark, data_dir, "packets", "devices")
     require_packets(packets)

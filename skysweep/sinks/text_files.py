@@ -1,44 +1,142 @@
-"""One named text file per capture, written by the executors.
+"""One named text file per capture or site, of any length, written by the executors.
 
-Spark's own writers cannot name a file, and commit a folder per capture one after the other. Here
-each task writes its files under draft names and renames them when complete, so a retried task
-only replaces a file with the same bytes.
-
-A capture that is too long for one task continues in numbered parts: ``run.csv``,
-``run.csv.000001`` and so on, which joined in name order are the whole file.
+Spark's own writers cannot name a file, and commit a folder per capture one after the other. Here a
+file is rendered in parts of bounded size, side by side. Where there are several, a last task joins
+them by copying bytes. Everything is written under a draft name and renamed when complete, so a
+retried task only replaces a file with the same bytes.
 """
 
 import hashlib
-import io
 import itertools
 import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from datetime import UTC, datetime
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skysweep.filesystem import FileSystem
+from skysweep.functions import ColumnOrName, as_column
 from skysweep.operators.batches import from_rows, to_rows
 from skysweep.operators.groups import spread
+from skysweep.operators.ordered import earlier_sum, region, scan, total
+from skysweep.sinks.tables import write_table
 
-PIECES_PER_PART = 500_000
+PART_BYTES = 2**25
 
 _LONGEST_NAME = 180
-_LISTING = "capture_id string, part long, path string, records long, bytes long"
-_RECORDS = "capture_id string, record_no long, text string"
+_COPY_BYTES = 2**23
+_PART = "part long, path string, records long, bytes long"
+
+
+@dataclass(frozen=True)
+class TextFiles:
+    """The files ``<out_dir>/<folder>/<owner><suffix>``, and the table that lists their parts.
+
+    Unless the job is ``adding`` to the folder, an older one is first moved under ``_replaced``. So
+    none of its files can pass for current, and none is lost.
+    """
 
+    out_dir: str
+    folder: str
+    suffix: str
+    listing: str = "files"
+    owner: str = "capture_id"
+    adding: bool = False
+
+    def write(
+        self,
+        pieces: DataFrame,
+        order: Sequence[str],
+        text: ColumnOrName = "text",
+        sizes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join the ``text`` of each owner's pieces, by ``block`` and ``order``; returns the listing.
+
+        A piece that ends in a line feed ends a record, and so must the last of a block. ``text``
+        is computed after the last sort. To keep it from being computed earlier too, pass ``sizes``:
+        rows of owner, ``block`` and ``bytes`` that add up to about the size of each block.
+        """
+        files = FileSystem(pieces.sparkSession, self.out_dir)
+        folder = files.qualified(f"{self.out_dir}/{self.folder}")
+        workshop = files.qualified(f"{self.out_dir}/_parts-{uuid.uuid4().hex}")
+        if sizes is None:
+            sizes = pieces.withColumn("bytes", F.octet_length(text))
+        schema = f"{self.owner} string, {_PART}, whole boolean"
+        written = (
+            spread(pieces.join(self._parts(sizes), [self.owner, "block"]), self.owner, "part")
+            .sortWithinPartitions(self.owner, "block", *order)
+            .select(self.owner, "part", "whole", as_column(text).alias("text"))
+            .mapInArrow(
+                lambda rows: from_rows(_write_parts(rows, folder, self.suffix, workshop), schema),
+                schema,
+            )
+        )
+
+        if not self.adding and files.exists(folder):
+            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+            files.make_folder(f"{self.out_dir}/_replaced")
+            files.move(folder, f"{self.out_dir}/_replaced/{self.folder}-{stamp}")
+        seen = Observation()
+        written = written.observe(seen, F.count_if(~F.col("whole")).alias("loose_parts"))
+        try:
+            listing = write_table(written, self.out_dir, self.listing)
+            if seen.get.get("loose_parts"):
+                _join_parts(listing.where("NOT whole"), workshop)
+        finally:
+            files.remove(workshop)
+        return listing
+
+    def _parts(self, sizes: DataFrame) -> DataFrame:
+        """Each block's ``part``, and whether that is the ``whole`` of its file."""
+        blocks = sizes.groupBy(self.owner, F.col("block").alias("own")).agg(
+            F.sum("bytes").alias("bytes")
+        )
+        sums = {"start": earlier_sum("bytes"), "length": total("bytes")}
+        return scan(blocks.withColumn("block", region("own")), [self.owner], ["own"], **sums).select(
+            self.owner,
+            F.col("own").alias("block"),
+            F.floor(F.col("start") / PART_BYTES).alias("part"),
+            (F.col("length") < PART_BYTES).alias("whole"),
+        )
+
+
+def read_records(listing: DataFrame, csv_quotes: bool = True) -> DataFrame:
+    """The records of listed files, numbered from 0 in each, without their line feed.
+
+    With ``csv_quotes``, a line break between double quotes belongs to its record. The parts of a
+    file are read side by side.
+    """
+    owner = listing.columns[0]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, path, size, offset, first_no in to_rows(batches):
+            storage, inner_path = _open_storage(path)
+            with storage.open_input_file(inner_path) as file:
+                records = _split_records(file.read_at(size, offset), csv_quotes)
+            columns = [pa.repeat(name, len(records)), first_no + np.arange(len(records)), records]
+            yield pa.record_batch(columns, [owner, "record_no", "text"])
+
+    parts = Window.partitionBy(owner).orderBy("part")
+    starts = (F.sum(name).over(parts) - F.col(name) for name in ("bytes", "records"))
+    ranges = spread(listing.select(owner, "path", "bytes", *starts, "part"), "path", "part")
+    return ranges.drop("part").mapInArrow(read, f"{owner} string, record_no long, text string")
 
-def file_stem(capture_id: str) -> str:
-    """A relative path that is safe on any storage and differs between captures.
+
+def file_stem(owner: str) -> str:
+    """A relative path that is safe on any storage and differs between owners.
 
     Slashes in an id make folders, so output is laid out like the archive that it came from.
     """
-    *folders, name = capture_id.split("/")
+    *folders, name = owner.split("/")
     escaped = [quote(folder, safe="").replace(".", "%2E") or "%" for folder in folders]
     return "/".join(map(_shortened, [*escaped, quote(name, safe="")]))
 
@@ -50,70 +148,52 @@ def _shortened(name: str) -> str:
     return name[: _LONGEST_NAME - len(digest)] + digest
 
 
-def write_text_files(
-    pieces: DataFrame,
-    order: Sequence[str],
-    folder: str,
-    suffix: str,
-    pieces_per_part: int = PIECES_PER_PART,
-) -> DataFrame:
-    """Join each capture's ``text`` pieces, by ``block`` and ``order``, into a UTF-8 file.
+def _part_path(workshop: str, path: str, part: int) -> str:
+    return f"{workshop}/{hashlib.sha256(path.encode()).hexdigest()}.{part}"
 
-    The result lists the files, and computing it writes them. A piece that ends in a line feed
-    ends a record. Parts are cut between blocks only.
-    """
-    folder = FileSystem(pieces.sparkSession, folder).qualified(folder)
-
-    def path_of(capture_id: str, part: int) -> str:
-        return f"{folder}/{file_stem(capture_id)}{suffix}" + (f".{part:06d}" if part else "")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        files = itertools.groupby(to_rows(batches), itemgetter(0, 1, 2))
-        for (capture_id, part, last_part), rows in files:
-            path = path_of(capture_id, part)
-            yield capture_id, part, path, *_publish(path, map(itemgetter(3), rows))
-            if part == last_part:
-                # An older, longer version must not show through after the new end.
-                beyond = (path_of(capture_id, later) for later in itertools.count(part + 1))
-                for older in itertools.takewhile(_exists, beyond):
-                    _publish(older, [])
-
-    return (
-        spread(_with_parts(pieces, pieces_per_part), "capture_id", "part")
-        .sortWithinPartitions("capture_id", "block", *order)
-        .select("capture_id", "part", "last_part", "text")
-        .mapInArrow(lambda batches: from_rows(write(batches), _LISTING), _LISTING)
-    )
-
-
-def read_records(listing: DataFrame) -> DataFrame:
-    """The records of listed files, numbered from 0 in each capture, without their line feed.
-
-    A line break between double quotes belongs to its record, as in CSV.
-    """
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for capture_id, path, first_no in to_rows(batches):
-            for record_no, text in enumerate(_records(path), start=first_no):
-                yield capture_id, record_no, text
+def _write_parts(
+    batches: Iterator[pa.RecordBatch], folder: str, suffix: str, workshop: str
+) -> Iterator[tuple]:
+    def as_buffers(runs: Iterable[pa.Array]) -> Iterator[pa.Buffer]:
+        nonlocal records
+        for texts in runs:
+            records += pc.ends_with(texts, "\n").true_count
+            _, offsets, data = texts.buffers()
+            bounds = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+            yield data[bounds[0] : bounds[-1]]
+
+    for (owner, part, whole), runs in itertools.groupby(_runs(batches), itemgetter(0)):
+        path, records = f"{folder}/{file_stem(owner)}{suffix}", 0
+        target = path if whole else _part_path(workshop, path, part)
+        size = _publish(target, as_buffers(map(itemgetter(1), runs)))
+        yield owner, part, path, records, size, whole
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, pa.Array]]:
+    """The texts of each batch, cut where the part changes, each with its owner, part and whole."""
+    for batch in filter(len, batches):
+        *keys, texts = batch.columns
+        texts = texts.cast(pa.large_string())
+        changes = pc.or_(*(pc.not_equal(key[1:], key[:-1]) for key in keys[:2]))
+        for start, stop in itertools.pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield tuple(key[start].as_py() for key in keys), texts[start:stop]
+
 
-    parts = Window.partitionBy("capture_id").orderBy("part")
-    first_no = F.sum("records").over(parts) - F.col("records")
-    files = listing.select("capture_id", "path", first_no.alias("first_no"))
-    return spread(files, "path").mapInArrow(lambda b: from_rows(read(b), _RECORDS), _RECORDS)
+def _join_parts(parts: DataFrame, workshop: str) -> None:
+    def contents(path: str, numbers: Iterable[int]) -> Iterator[bytes]:
+        for part in numbers:
+            storage, inner_path = _open_storage(_part_path(workshop, path, part))
+            with storage.open_input_stream(inner_path, compression=None) as file:
+                while chunk := file.read(_COPY_BYTES):
+                    yield chunk
 
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sizes = ((_publish(path, contents(path, numbers)),) for path, numbers in to_rows(batches))
+        return from_rows(sizes, "bytes long")
 
-def _with_parts(pieces: DataFrame, pieces_per_part: int) -> DataFrame:
-    capture = Window.partitionBy("capture_id")
-    earlier_pieces = F.sum("count").over(capture.orderBy("block")) - F.col("count")
-    parts = (
-        pieces.groupBy("capture_id", "block")
-        .count()
-        .withColumn("stretch", F.floor(earlier_pieces / pieces_per_part))
-        .withColumn("part", F.dense_rank().over(capture.orderBy("stretch")) - 1)
-        .select("capture_id", "block", "part", F.max("part").over(capture).alias("last_part"))
-    )
-    return pieces.join(parts, ["capture_id", "block"], "left")
+    files = parts.groupBy("path").agg(F.sort_array(F.collect_list("part")).alias("parts"))
+    spread(files, "path").mapInArrow(join, "bytes long").write.format("noop").mode("append").save()
 
 
 def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
@@ -125,36 +205,25 @@ def _open_storage(location: str) -> tuple[fs.FileSystem, str]:
     return storage, root.rstrip("/") + path
 
 
-def _exists(location: str) -> bool:
-    storage, path = _open_storage(location)
-    return storage.get_file_info(path).is_file
-
-
-def _publish(location: str, pieces: Iterable[str]) -> tuple[int, int]:
-    """Write a file; returns its number of records and its size as the storage confirms it."""
+def _publish(location: str, chunks: Iterable[bytes | pa.Buffer]) -> int:
+    """Write a file; returns its size as the storage confirms it."""
     storage, path = _open_storage(location)
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     storage.create_dir(folder)
-    records = size = 0
-    with storage.open_output_stream(draft, compression=None, buffer_size=1 << 16) as file:
-        for piece in pieces:
-            size += file.write(piece.encode())
-            records += piece.endswith("\n")
+    with storage.open_output_stream(draft, compression=None) as file:
+        size = sum(map(file.write, chunks))
     storage.move(draft, path)
     if storage.get_file_info(path).size != size:
         raise OSError(f"{location} does not hold the {size} bytes just written.")
-    return records, size
+    return size
 
 
-def _records(location: str) -> Iterator[str]:
-    storage, path = _open_storage(location)
-    stream = storage.open_input_stream(path, compression=None)
-    with io.TextIOWrapper(stream, encoding="utf-8", newline="\n") as lines:
-        record, quotes = [], 0
-        for line in lines:
-            record.append(line)
-            quotes += line.count('"')
-            if quotes % 2 == 0:
-                yield "".join(record).removesuffix("\n")
-                record.clear()
+def _split_records(data: bytes, csv_quotes: bool) -> pa.Array:
+    letters = np.frombuffer(data, np.uint8)
+    ends = np.flatnonzero(letters == ord("\n")) + 1
+    if csv_quotes:
+        ends = ends[np.searchsorted(np.flatnonzero(letters == ord('"')), ends) % 2 == 0]
+    buffers = [None, pa.py_buffer(np.insert(ends, 0, 0)), pa.py_buffer(data)]
+    lines = pa.Array.from_buffers(pa.large_binary(), len(ends), buffers)
+    return pc.binary_slice(lines, 0, -1).cast(pa.string())

@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.model.sentences import to_sentences, write_sentence_files
 from skysweep.model.telemetry import malformed
 from skysweep.sinks.tables import quarantine, write_table
+from skysweep.sinks.text_files import TextFiles
 from skysweep.streaming.fixes import SpeedProgress, new_messages, smoothed_fixes, track_telemetry
-from skysweep.streaming.runner import batch_part, for_each_batch, read_appended
+from skysweep.streaming.runner import batch_part, cached, for_each_batch, read_appended
 from skysweep.workspace import side_by_side
 
 
@@ -15,15 +16,16 @@ def start(telemetry: DataFrame, out_dir: str, every: str | None = None) -> Strea
     """Each batch adds ``text/<capture>.<batch>.nmea``; in name order these are a capture's text."""
 
     def bridge(messages: DataFrame, batch_id: int) -> None:
-        rendered = to_sentences(smoothed_fixes(messages))
         skipped = malformed(messages.where("past_gate").select(*telemetry.columns))
-        sentences, _ = side_by_side(
-            messages.sparkSession,
-            lambda: write_table(rendered, out_dir, batch_part("sentences", batch_id)),
-            lambda: quarantine(skipped, out_dir, batch_part("malformed", batch_id)),
-        )
-        files = write_sentence_files(sentences, f"{out_dir}/text", f".{batch_id:09d}.nmea")
-        write_table(files, out_dir, batch_part("files", batch_id))
+        suffix, listing = f".{batch_id:09d}.nmea", batch_part("files", batch_id)
+        files = TextFiles(out_dir, "text", suffix, listing, adding=True)
+        with cached(to_sentences(smoothed_fixes(messages))) as sentences:
+            side_by_side(
+                messages.sparkSession,
+                lambda: write_table(sentences, out_dir, batch_part("sentences", batch_id)),
+                lambda: write_sentence_files(sentences, files, messages),
+                lambda: quarantine(skipped, out_dir, batch_part("malformed", batch_id)),
+            )
 
     stream = track_telemetry(telemetry, SpeedProgress)
     return for_each_batch(stream, out_dir, every, bridge, prepare=new_messages)

@@ -1,18 +1,21 @@
 import json
 import random
+from datetime import UTC, datetime
 from fractions import Fraction
 from functools import reduce
 from operator import xor
 from pathlib import Path
 
+from skysweep.plans.navigation.geotag_from_sentences import geotag_from_sentences
 from skysweep.plans.navigation.geotag_interpolated import geotag_interpolated
 from skysweep.plans.navigation.geotag_packets import geotag_packets
 from skysweep.plans.navigation.nmea_log_to_fixes import nmea_log_to_fixes
 from skysweep.plans.navigation.nmea_standard_export import export_standard
 from skysweep.plans.navigation.telemetry_to_nmea import convert_log
+from skysweep.sinks import text_files
 from tests.support import flight
 from tests.support.compare import assert_same_rows
-from tests.support.rows import NEW_YEAR, heartbeat, packet, position
+from tests.support.rows import NEW_YEAR, heartbeat, logged_fix, packet, position
 
 
 def test_sentence_file_is_exact_and_replaced_on_a_rerun(spark, tmp_path, out_dir):
@@ -24,6 +27,36 @@ def test_sentence_file_is_exact_and_replaced_on_a_rerun(spark, tmp_path, out_dir
     assert_same_rows(spark.read.parquet(f"{out_dir}/malformed").select("bad_field"), [("lat",)])
 
 
+def test_a_long_log_ends_as_one_file_and_no_stale_one_stays(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(text_files, "PART_BYTES", 200)
+    log, gone = tmp_path / "log.json", [heartbeat(capture_id="y"), position(capture_id="y")]
+    spaced = [message | {"seq": n << 31} for n, message in enumerate(flight.MESSAGES)]
+    for messages in (gone, spaced + gone[:1]):
+        log.write_text("\n".join(map(json.dumps, messages)))
+        convert_log(spark, str(log), out_dir, form="json")
+    assert spark.read.parquet(f"{out_dir}/files").count() > 1
+    files = {file.name: file.read_bytes() for file in Path(out_dir, "text").iterdir()}
+    assert files == {"run.nmea": flight.SENTENCES.encode("ascii")}
+
+
+def test_a_log_without_arrival_times_is_stamped_as_it_is_read(spark, tmp_path, out_dir):
+    log, started = tmp_path / "log.json", datetime.now(UTC)
+    log.write_text("\n".join(map(json.dumps, [heartbeat(None), position(None)])))
+    convert_log(spark, str(log), out_dir, form="json")
+    date = Path(out_dir, "text/run.nmea").read_text().split(",")[-4]
+    assert date in (f"{started:%d%m%y}", f"{datetime.now(UTC):%d%m%y}")
+
+
+def test_sentences_without_a_lock_place_no_packet(make):
+    lines = [*logged_fix(1, 9, 9), *logged_fix(1, 10, -20, 5.0), *logged_fix(2, 0, 0)]
+    heard = [packet(ts_sec=NEW_YEAR + second, seq=second) for second in (0, 2, 3, 4)]
+    packets = make.packets([*heard, packet(capture_id="no log")])
+    assert_same_rows(
+        geotag_from_sentences(packets, make.nmea_lines(lines)).select("seq", "lat", "lon", "alt"),
+        [(0, None, None, None), (2, 10.0, -20.0, 5.0), (3, 10.0, -20.0, 5.0), (4, None, None, None)],
+    )
+
+
 def test_standard_sentences_read_back_exactly(make, out_dir):
     chance = random.Random(5)
     places = [(900_000_000, -1_800_000_000), (-1, 0), (0, 1), (9_999_999, -1_224_194_000)]
