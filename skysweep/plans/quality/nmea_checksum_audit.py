@@ -11,14 +11,20 @@ from skysweep.workspace import scratch_folder
 
 def audit_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     """Write the ``damaged_lines`` and return the counts per verdict and sentence type."""
+    set_damaged_lines_aside(lines, out_dir)
     judged = lines.withColumn("verdict", line_verdict("line"))
-    quarantine(judged.where("verdict != 'ok'"), out_dir, "damaged_lines")
     kind = F.when(F.col("verdict") == "ok", F.substring_index(sentence_body("line"), ",", 1))
     return judged.groupBy("capture_id", "verdict", kind.alias("sentence_type")).agg(
         F.count("*").alias("lines"), F.min("seq").alias("first_seq")
     )
 
 
+def set_damaged_lines_aside(lines: DataFrame, out_dir: str) -> None:
+    """Write the lines with a broken frame or checksum, and their ``verdict``, as ``damaged_lines``."""
+    damaged = lines.withColumn("verdict", line_verdict("line")).where("verdict != 'ok'")
+    quarantine(damaged, out_dir, "damaged_lines")
+
+
 def run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     lines = read_table(spark, data_dir, "nmea_lines")
     return audit_lines(lines, out_dir or scratch_folder(spark, "line-audit"))

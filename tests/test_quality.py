@@ -1,13 +1,14 @@
 import random
 
 from skysweep.plans.quality import duplicate_captures
+from skysweep.plans.quality.clean_packet_archive import clean_packets
 from skysweep.plans.quality.nmea_checksum_audit import audit_lines
 from skysweep.plans.quality.repaired_positions import repaired_positions
 from skysweep.plans.quality.stored_position_audit import stored_position_audit
 from skysweep.specs import plain_sql
 from tests.support.compare import assert_matches_sql, assert_same_rows
 from tests.support.datasets import write_tables
-from tests.support.rows import heartbeat, packet, position
+from tests.support.rows import heartbeat, logged_fix, packet, position
 
 
 def frames(capture_id: str, seconds) -> list[dict]:
@@ -59,10 +60,12 @@ def test_a_capture_is_repaired_also_where_it_has_no_fix(make):
     messages = [heartbeat(), position(lat=300_000_000, lon=-1_230_000_000)]
     stored = {"lat": 0.5, "lon": -1 - 23 / 60}
     heard = [packet(**stored), packet(ts_sec=1, **stored), packet(capture_id="alone", **stored)]
-    repaired = repaired_positions(make.packets([*heard, packet()]), make.telemetry(messages))
+    heard += [packet(), packet(capture_id="logged", **stored)]
+    lines = make.nmea_lines(logged_fix(0, 30, -123, capture_id="logged"))
+    repaired = repaired_positions(make.packets(heard), make.telemetry(messages), lines)
     assert_same_rows(
         repaired.select("confirmed", "lat", "lon"),
-        [(True, 30.0, -123.0), (True, 30.0, -123.0), (False, 30.0, -83.0), (True, None, None)],
+        [(True, 30.0, -123.0)] * 3 + [(False, 30.0, -83.0), (True, None, None)],
     )
 
 
@@ -74,3 +77,26 @@ def test_damaged_lines_are_quarantined(spark, make, out_dir):
     audit_lines(make.nmea_lines(lines), out_dir)
     damaged = spark.read.parquet(f"{out_dir}/damaged_lines").select("seq", "verdict")
     assert_same_rows(damaged, [(1, "bad_checksum"), (2, "empty")])
+
+
+def test_every_packet_is_either_cleaned_or_set_aside_as_stored(spark, make, out_dir):
+    raw = {"ts_sec": 1, "frequency": 2400.0, "lat": 0.0, "lon": 0.0, "alt": 3.0}
+    rows = [packet("aé ", 0, seq=1, **raw), packet("aé ", 0, seq=2, **raw), packet("Aé ", 0, seq=3, **raw)]
+    rows += [packet(None, seq=4, ts_sec=None), packet(None, seq=5)]
+    rows += [packet("B", -1, seq=6, ts_sec=2, frequency=0.0, lat=0.5, lon=0.0, alt=3.0)]
+    rows += frames("original", range(20)) + frames("copy", [*range(9), 99])
+    tables = make.packets(rows), make.telemetry([]), make.nmea_lines([])
+    cleaned = clean_packets(*tables, out_dir)
+    assert_same_rows(
+        cleaned.where("capture_id = 'run' AND outcome = 'kept'").drop("capture_id", "outcome"),
+        [
+            (1, 1, "Aé ", 2400000.0, None, None, None, None, None),
+            (3, 1, "Aé ", 2400000.0, None, None, None, None, None),
+            (6, 2, "B", None, -1, 30.0, 0.0, 3.0, None),
+        ],
+    )
+    assert cleaned.count() == len(rows)
+    assert_same_rows(
+        spark.read.parquet(f"{out_dir}/rejected").select("outcome", "sourcemac"),
+        [("repeat", "aé "), ("no_time", None), ("no_mac", None), *[("copy", "AA")] * 9],
+    )
