@@ -49,9 +49,10 @@ def in_tasks(
 
 
 def unrivalled(
-    claims: DataFrame, claimant: Sequence[str], thing: Sequence[str], before_rank: Sequence[
-        str
-    ] = ()
+    claims: DataFrame,
+    claimant: Sequence[str],
+    thing: Sequence[str],
+    before_rank: Sequence[str] = (),
 ) -> DataFrame:
     """The claimants, with their ``rank``, whose rank wins every thing that they claim.
 

@@ -1,11 +1,12 @@
 """Each flight's track thinned to the few points that a map needs (Douglas and Peucker, 1973).
 
 The method keeps the point farthest from the line between a stretch's ends and then treats the two
-halves independently. So a flight that is too long for one task is halved that way with joins and
-aggregates until its stretches fit, and tasks finish those.
+halves independently. So a flight that is too long for one task is cut that way until its
+stretches fit, and tasks finish those. The farthest point lies on the convex hull, so the cutting
+needs only the outline of each chunk of fixes, and goes on until a cut falls inside such a chunk.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,19 @@ from pyspark.sql import functions as F
 from skysweep.model.telemetry import FLIGHT, delivered_fixes, once_each, usable, with_flights
 from skysweep.operators.groups import TASK_ROWS, oversized, spread
 from skysweep.operators.joins import lookup
+from skysweep.operators.solve import in_tasks
 from skysweep.sources.tables import read_table
 from skysweep.workspace import materialize
 
 _MAP_METRES_PER_DEGREE = 111_195
 _KEPT = ("capture_id", "seq", "flight_no", "lat", "lon")
+_STRETCH = (*FLIGHT, "stretch")
+_SPANS = "a_no long, a_x double, a_y double, b_no long, b_x double, b_y double, bent boolean"
+# How many consecutive fixes share a key when points are joined to their stretches.
+_JOINED_FIXES = 1024
+# The directions in which an outline's corners are sought, and how far within them a point is inside.
+_TURNS = np.exp(-2j * np.pi * np.arange(32) / 32)
+_INSIDE_M = 1e-6
 
 
 def track_simplification(
@@ -37,10 +46,9 @@ def track_simplification(
     if oversized(points, FLIGHT, task_rows).isEmpty():
         return _thin(points, FLIGHT, tolerance_m)
     stretches = _fitting_stretches(points, tolerance_m, task_rows)
-    members = _members(points, stretches, task_rows).where("bent OR fix_no IN (a.fix_no, b.fix_no)")
-    members = members.selectExpr(*points.columns, "a.fix_no AS stretch")
+    members = _members(points, stretches).where("bent OR fix_no IN (a.fix_no, b.fix_no)")
     # The fix at which a stretch was halved is kept by both halves.
-    return _thin(members, [*FLIGHT, "stretch"], tolerance_m).distinct()
+    return _thin(members.select(*points.columns, "stretch"), _STRETCH, tolerance_m).distinct()
 
 
 def _fitting_stretches(points: DataFrame, tolerance_m: float, task_rows: int) -> DataFrame:
@@ -48,39 +56,95 @@ def _fitting_stretches(points: DataFrame, tolerance_m: float, task_rows: int) ->
     point = F.struct("fix_no", "x", "y")
     flights = points.groupBy(*FLIGHT).agg(F.min(point).alias("a"), F.max(point).alias("b"))
     too_long = F.expr(f"bent AND b.fix_no - a.fix_no >= {task_rows}")
-    halves = f"""if(off > {tolerance_m},
-                    array(struct(a, cut AS b, true AS bent), struct(cut AS a, b, true AS bent)),
-                    array(struct(a, b, false AS bent)))"""
+    ends = (f"struct({end}_no AS fix_no, {end}_x AS x, {end}_y AS y) AS {end}" for end in "ab")
+    columns = [*FLIGHT, *ends, "bent"]
     stretches = materialize(flights.withColumn("bent", F.lit(True)))
     while not stretches.where(too_long).isEmpty():
-        halved = (
-            _with_offset(_members(points, stretches.where(too_long), task_rows))
-            .groupBy(*FLIGHT, "a.fix_no")
-            .agg(F.expr("max(struct(off, -fix_no, struct(fix_no, x, y) AS cut, a, b)) AS farthest"))
-            .select(*FLIGHT, "farthest.*")
-            .select(*FLIGHT, F.inline(F.expr(halves)))
+        members = _members(points, stretches.where(too_long)).selectExpr(
+            *_STRETCH, f"fix_no div {task_rows} AS chunk", "fix_no", "x", "y", "a", "b"
         )
-        stretches = materialize(stretches.where(~too_long).unionByName(halved))
+        schema = members.drop("a", "b").schema.toNullable().add("outlined", "boolean")
+        chunks = spread(members, *_STRETCH, "chunk").groupBy(*_STRETCH, "chunk")
+        contenders = chunks.applyInArrow(lambda chunk: _contenders(chunk, task_rows), schema)
+        spans = in_tasks(contenders, _STRETCH, _SPANS, lambda c: _cut(c, tolerance_m, task_rows))
+        stretches = materialize(stretches.where(~too_long).unionByName(spans.selectExpr(*columns)))
     return stretches
 
 
-def _members(points: DataFrame, stretches: DataFrame, chunk_rows: int) -> DataFrame:
-    """The points of each stretch, found by an equi-join on chunks of consecutive fixes."""
-    chunks = F.expr(f"explode(sequence(a.fix_no div {chunk_rows}, b.fix_no div {chunk_rows}))")
-    chunked = points.withColumn("chunk", F.expr(f"fix_no div {chunk_rows}"))
-    near = lookup(chunked, stretches.withColumn("chunk", chunks), [*FLIGHT, "chunk"])
-    return near.where("fix_no BETWEEN a.fix_no AND b.fix_no")
-
-
-def _with_offset(members: DataFrame) -> DataFrame:
-    """Add ``off``, the distance from the line segment between the stretch's ends."""
-    along = "try_divide((x - a.x) * dx + (y - a.y) * dy, dx * dx + dy * dy)"
-    return (
-        members.selectExpr("*", "b.x - a.x AS dx", "b.y - a.y AS dy")
-        .selectExpr("*", f"least(greatest({along}, 0), 1) AS along")
-        .selectExpr("*", "x - a.x - along * dx AS off_x", "y - a.y - along * dy AS off_y")
-        .selectExpr("*", "sqrt(off_x * off_x + off_y * off_y) AS off")
-    )
+def _members(points: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The points of each ``stretch``, found by an equi-join on runs of consecutive fixes."""
+    runs = F.expr(f"explode(sequence(a.fix_no div {_JOINED_FIXES}, b.fix_no div {_JOINED_FIXES}))")
+    keyed = points.withColumn("run", F.expr(f"fix_no div {_JOINED_FIXES}"))
+    near = lookup(keyed, stretches.withColumn("run", runs), [*FLIGHT, "run"])
+    return near.where("fix_no BETWEEN a.fix_no AND b.fix_no").withColumn("stretch", F.col("a.fix_no"))
+
+
+class _Track:
+    """Points in the order flown."""
+
+    def __init__(self, points: pa.Table):
+        self.places = points["x"].to_numpy() + 1j * points["y"].to_numpy()
+        order = np.argsort(self.places, kind="stable")
+        again = self.places[order[1:]] == self.places[order[:-1]]
+        self._last_visit = np.full(len(order), -1)
+        self._last_visit[order[1:][again]] = order[:-1][again]
+
+    def farthest(self, start: int, stop: int, a: complex, b: complex) -> tuple[int, float]:
+        """The first of these points that is farthest from the segment, and its distance."""
+        # A place that is visited again cannot win, so repeated laps cost no more than one.
+        rows = start + np.flatnonzero(self._last_visit[start:stop] < start)
+        arms, dx, dy = self.places[rows] - a, (b - a).real, (b - a).imag
+        along = ((arms.real * dx + arms.imag * dy) / (dx * dx + dy * dy)).clip(0, 1) if a != b else 0
+        off = np.sqrt((arms.real - along * dx) ** 2 + (arms.imag - along * dy) ** 2)
+        return rows[off.argmax()], off.max()
+
+    def outline(self) -> np.ndarray:
+        """The first visits of all places on the convex hull, and of some near it."""
+        rows = np.flatnonzero(self._last_visit < 0)
+        places = self.places[rows] - self.places[0]
+        corners = places[[(places * turn).real.argmax() for turn in _TURNS]]
+        edges = np.roll(corners, -1) - corners
+        inside = np.full(len(rows), edges.any())
+        for corner, edge in zip(corners[edges != 0], edges[edges != 0]):
+            inside &= ((places - corner) * edge.conjugate()).imag > _INSIDE_M * abs(edge)
+        return rows[~inside]
+
+
+def _contenders(chunk: pa.Table, task_rows: int) -> pa.Table:
+    """The points of a chunk that cutting its stretch needs: all at either end, else the outline.
+
+    A chunk whose outline exceeds its share of a task is not ``outlined``, and gives only its point
+    for the first cut.
+    """
+    a, b = (chunk[end][0].as_py() for end in "ab")
+    first, last = (end["fix_no"] // task_rows for end in (a, b))
+    chunk, outlined = chunk.drop_columns(["a", "b"]).sort_by("fix_no"), True
+    if first < chunk["chunk"][0].as_py() < last:
+        track = _Track(chunk)
+        rows = track.outline()
+        if len(rows) * (last - first) > task_rows:
+            ends = (complex(end["x"], end["y"]) for end in (a, b))
+            rows, outlined = [track.farthest(0, len(chunk), *ends)[0]], False
+        chunk = chunk.take(rows)
+    return chunk.append_column("outlined", pa.repeat(outlined, len(chunk)))
+
+
+def _cut(contenders: pa.Table, tolerance_m: float, task_rows: int) -> Iterator[tuple]:
+    """Cut a stretch for as long as its contenders are sure to hold each farthest point."""
+    contenders = contenders.sort_by("fix_no")
+    fix_no, chunk, x, y = (contenders[name].to_numpy() for name in ("fix_no", "chunk", "x", "y"))
+    at_either_end = np.isin(chunk, chunk[[0, -1]]) & contenders["outlined"].to_numpy().all()
+    track, whole = _Track(contenders), (0, len(contenders) - 1)
+    open_spans = [whole]
+    while open_spans:
+        a, b = span = open_spans.pop()
+        off = np.inf
+        if fix_no[b] - fix_no[a] >= task_rows and (span == whole or at_either_end[[a, b]].all()):
+            cut, off = track.farthest(a, b, *track.places[[a, b]])
+            if off > tolerance_m:
+                open_spans += [(a, cut), (cut, b)]
+                continue
+        yield fix_no[a], x[a], y[a], fix_no[b], x[b], y[b], off > tolerance_m
 
 
 def _thin(points: DataFrame, stretch: Sequence[str], tolerance_m: float) -> DataFrame:
@@ -91,21 +155,17 @@ def _thin(points: DataFrame, stretch: Sequence[str], tolerance_m: float) -> Data
 
 def _simplify(stretch: pa.Table, tolerance_m: float) -> pa.Table:
     stretch = stretch.sort_by("seq")
-    x, y = stretch["x"].to_numpy(), stretch["y"].to_numpy()
-    keep = np.zeros(len(x), bool)
+    track, keep = _Track(stretch), np.zeros(len(stretch), bool)
     keep[[0, -1]] = True
-    open_spans = [(0, len(x) - 1)]
+    open_spans = [(0, len(stretch) - 1)]
     while open_spans:
         a, b = open_spans.pop()
         if b - a < 2:
             continue
-        dx, dy, px, py = x[b] - x[a], y[b] - y[a], x[a:b] - x[a], y[a:b] - y[a]
-        along = ((px * dx + py * dy) / (dx * dx + dy * dy)).clip(0, 1) if dx or dy else 0
-        off = np.sqrt((px - along * dx) ** 2 + (py - along * dy) ** 2)
-        farthest = off.argmax()
-        if off[farthest] > tolerance_m:
-            keep[a + farthest] = True
-            open_spans += [(a, a + farthest), (a + farthest, b)]
+        cut, off = track.farthest(a, b, *track.places[[a, b]])
+        if off > tolerance_m:
+            keep[cut] = True
+            open_spans += [(a, cut), (cut, b)]
     return stretch.filter(keep)
 
 

@@ -1,35 +1,25 @@
 """How many dB each rig's receiver reads high or low, from spots that several rigs measured.
 
 Each reading is modelled as its spot's level plus its rig's offset, with a ridge on the offsets.
-Given the offsets a level is just a mean, which leaves one linear system with a row per rig. For a
-small fleet, tasks add up its matrix and it is solved directly. For a large one, conjugate
-gradients solve it with joins and aggregates, and the matrix is never formed.
+Given the offsets a level is just a mean, which leaves one linear system with a row per rig.
+Conjugate gradients solve it with joins and aggregates, and the matrix is never formed.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.model.packets import CELL, known_senders, samples
 from skysweep.model.sites import with_capture
-from skysweep.operators.batches import to_rows
 from skysweep.operators.joins import lookup
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
 
-DIRECT_RIGS = 1000
-
 _SPOT = ("sourcemac", "frequency", *CELL)
 # The system's eigenvalues are at least 1, so no offset errs by more than the residual's norm.
 _TOLERANCE_DB = 0.01
 
 
-def rig_calibration(
-    packets: DataFrame, captures: DataFrame, direct_rigs: int = DIRECT_RIGS
-) -> DataFrame:
+def rig_calibration(packets: DataFrame, captures: DataFrame) -> DataFrame:
     per_capture = (
         known_senders(samples(packets))
         .where("frequency IS NOT NULL")
@@ -45,10 +35,7 @@ def rig_calibration(
     rigs = shared.groupBy("rig_id").agg(
         F.count("*").alias("spots"), F.sum("excess").alias("excess")
     )
-    fleet = rigs.take(direct_rigs + 1)
-    if len(fleet) <= direct_rigs:
-        return _solve_directly(shared, sorted(fleet))
-    return _solve_iteratively(shared.drop("excess"), rigs)
+    return _solve(shared.drop("excess"), rigs)
 
 
 def _above_spot_mean(readings: DataFrame, value: str) -> DataFrame:
@@ -59,38 +46,7 @@ def _above_spot_mean(readings: DataFrame, value: str) -> DataFrame:
     )
 
 
-def _solve_directly(shared: DataFrame, fleet: list) -> DataFrame:
-    rig_ids = np.array([rig.rig_id for rig in fleet], np.int64)
-
-    def couplings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matrix = np.zeros((len(rig_ids), len(rig_ids)))
-        for company, spots in to_rows(batches):
-            at = rig_ids.searchsorted(company)
-            matrix[np.ix_(at, at)] += spots / len(at)
-        i, j = matrix.nonzero()
-        yield pa.record_batch({"i": i, "j": j, "weight": matrix[i, j]})
-
-    entries = (
-        shared.groupBy(*_SPOT)
-        .agg(F.sort_array(F.collect_list("rig_id")).alias("company"))
-        .groupBy("company")
-        .count()
-        .mapInArrow(couplings, "i long, j long, weight double")
-        .groupBy("i", "j")
-        .agg(F.sum("weight"))
-        .toArrow()
-    )
-    i, j, weight = (column.to_numpy() for column in entries.columns)
-    system = np.diag([rig.spots + 1.0 for rig in fleet])
-    system[i, j] -= weight
-    offsets = np.linalg.solve(system, [rig.excess for rig in fleet]).tolist()
-    return shared.sparkSession.createDataFrame(
-        [(rig.rig_id, rig.spots, offset) for rig, offset in zip(fleet, offsets)],
-        "rig_id long, spots long, offset_db double",
-    )
-
-
-def _solve_iteratively(shared: DataFrame, rigs: DataFrame) -> DataFrame:
+def _solve(shared: DataFrame, rigs: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by each rig's number of spots."""
     state = rigs.selectExpr("rig_id", "spots", "0D AS offset_db", "excess AS residual", "0D AS way")
     previous_fit = 1.0
@@ -98,7 +54,7 @@ def _solve_iteratively(shared: DataFrame, rigs: DataFrame) -> DataFrame:
         error, fit = state.selectExpr(
             "sqrt(sum(residual * residual))", "sum(residual * residual / (spots + 1))"
         ).first()
-        if error <= _TOLERANCE_DB:
+        if error is None or error <= _TOLERANCE_DB:
             return state.select("rig_id", "spots", "offset_db")
         state = state.withColumn(
             "way", F.expr("residual / (spots + 1)") + F.col("way") * (fit / previous_fit)

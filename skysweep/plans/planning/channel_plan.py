@@ -3,9 +3,10 @@
 Access points keep moving to their least crowded channel until none gains by it. Every move lowers
 the site's total conflict, so this ends. Pairs of access points are never formed: one's conflict on
 a channel is the number of others on it, summed over its cells.
-"""
 
-from functools import partial
+Moves are made by teams that each fit a task; all but vast sites are one team. Where teams share a
+cell only one of them may move, preferably one that would gain there, so all settle side by side.
+"""
 
 import numpy as np
 import pyarrow as pa
@@ -15,116 +16,102 @@ from pyspark.sql import functions as F
 from skysweep.functions.radio import wifi_band
 from skysweep.model.packets import CELL
 from skysweep.model.sites import INTERFERENCE_DBM, SITE_CELL, SITE_MAC
-from skysweep.operators.groups import TASK_ROWS
+from skysweep.operators.components import grid_id
 from skysweep.operators.joins import lookup
-from skysweep.operators.solve import in_tasks, solve_groups, unrivalled
-from skysweep.plans.planning.footprints import covered_cells, numbered_cells
+from skysweep.operators.ordered import earlier_sum, scan
+from skysweep.operators.solve import in_tasks, unrivalled
+from skysweep.plans.planning.footprints import covered_cells
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
 
 # The 2.4 GHz channels that do not overlap.
 CHANNELS = (1, 6, 11)
+# About how many cells the members of a team cover between them, at 20 bytes each in a task.
+TEAM_CELLS = 3_000_000
 
-_DISTRICT_BITS = 8
-_PLAN = "sourcemac string, total_overlap long, channel int, conflict long"
+_TEAM = ("site_id", "rank")
+_USERS = [f"on_{channel}" for channel in CHANNELS]
 
 
 def channel_plan(
-    packets: DataFrame, captures: DataFrame, access_points: DataFrame, task_rows: int = TASK_ROWS
+    packets: DataFrame, captures: DataFrame, access_points: DataFrame, team_cells: int = TEAM_CELLS
 ) -> DataFrame:
     in_band = packets.where(wifi_band("frequency") == "2.4")
-    covers = covered_cells(in_band, captures, access_points, INTERFERENCE_DBM)
-    on_cluster = partial(_plan_on_cluster, task_rows=task_rows)
-    return solve_groups(covers, ["site_id"], _PLAN, _plan_in_task, on_cluster, task_rows)
-
-
-def _plan_in_task(covers: pa.Table) -> list[tuple]:
-    cells_of, cell_nos = numbered_cells(covers)
-    return _settle(cells_of, np.zeros((cell_nos.max() + 1, len(CHANNELS)), int), {})
-
-
-def _retune_in_task(tuned: pa.Table) -> list[tuple]:
-    """Let some of a site's access points move while all the others keep their channels."""
-    cells_of, cell_nos = numbered_cells(tuned)
-    users = np.zeros((cell_nos.max() + 1, len(CHANNELS)), int)
-    users[cell_nos] = np.column_stack([tuned[f"on_{channel}"] for channel in CHANNELS])
-    choices = map(CHANNELS.index, tuned["channel"].to_numpy())
-    return _settle(cells_of, users, dict(zip(tuned["sourcemac"].to_numpy(), choices)))
-
-
-def _settle(cells_of: dict[str, np.ndarray], users: np.ndarray, chosen: dict) -> list[tuple]:
-    """Move one access point after the other. ``users`` counts those on each cell and channel."""
-    widest_first = sorted(cells_of, key=lambda mac: (-len(cells_of[mac]), mac))
-    conflicts, settled = {}, False
-    while not settled:
-        settled = True
-        for mac in widest_first:
-            if mac in chosen:
-                users[cells_of[mac], chosen[mac]] -= 1
-            conflicts[mac] = users[cells_of[mac]].sum(axis=0)
-            if mac not in chosen or conflicts[mac].min() < conflicts[mac][chosen[mac]]:
-                chosen[mac], settled = conflicts[mac].argmin(), False
-            users[cells_of[mac], chosen[mac]] += 1
-    return [
-        (mac, conflicts[mac].sum(), CHANNELS[choice], conflicts[mac][choice])
-        for mac, choice in chosen.items()
-    ]
-
-
-def _plan_on_cluster(covers: DataFrame, task_rows: int) -> DataFrame:
-    """For sites too large for a task.
-
-    Access points form teams that each fit a task. Where teams share a cell only one of them may
-    move, preferably one that would gain there, so all teams can settle at the same time.
-    """
+    covers = materialize(covered_cells(in_band, captures, access_points, INTERFERENCE_DBM))
     drawn = F.lit(list(CHANNELS))[F.pmod(F.hash("sourcemac"), len(CHANNELS))]
-    tuned = covers.withColumn("channel", drawn)
+    tuned = lookup(covers, _teams(covers, team_cells), SITE_MAC).withColumn("channel", drawn)
     while True:
         users = tuned.groupBy(*SITE_CELL).agg(
-            *(F.expr(f"count_if(channel = {c}) AS on_{c}") for c in CHANNELS)
+            *(F.expr(f"int(count_if(channel = {c})) AS on_{c}") for c in CHANNELS)
         )
         tuned = materialize(lookup(tuned, users, SITE_CELL))
         rated = materialize(_rate(tuned))
         if rated.where("would_gain").isEmpty():
             return rated.select(*SITE_MAC, "total_overlap", "channel", "conflict")
-        claims = lookup(tuned, _teams(rated, task_rows), SITE_MAC)
-        movers = lookup(tuned, unrivalled(claims, SITE_MAC, SITE_CELL, ["content"]), SITE_MAC)
-        moves = in_tasks(movers, ["site_id", "rank"], _PLAN, _retune_in_task)
-        tuned = lookup(tuned, moves.selectExpr(*SITE_MAC, "channel AS new"), SITE_MAC, "left")
-        tuned = tuned.selectExpr(*covers.columns, "coalesce(new, channel) AS channel")
+        tuned = lookup(tuned, materialize(_moves(tuned, rated)), SITE_MAC, "left")
+        tuned = tuned.selectExpr(*covers.columns, "rank", "coalesce(new, channel) AS channel")
 
 
-def _teams(rated: DataFrame, task_rows: int) -> DataFrame:
-    """The members of the teams in which someone would gain, with their team's ``rank``.
-
-    A team is a district of the site, or a share of a crowded district.
-    """
-    district = ["site_id", "district"]
-    shares = rated.groupBy(*district).agg(F.ceil(F.sum("cells") / task_rows).alias("shares"))
-    rank = F.expr("xxhash64(district, pmod(xxhash64(sourcemac), shares))")
-    members = lookup(rated, shares, district).withColumn("rank", rank)
-    restless = members.where("would_gain").select("site_id", "rank").distinct()
-    active = lookup(members, restless, restless.columns, "semi")
-    return active.selectExpr(*SITE_MAC, "rank", "NOT would_gain AS content")
+def _teams(covers: DataFrame, team_cells: int) -> DataFrame:
+    """Each access point's team as its ``rank``. Teams are strips of a site, from south to north."""
+    sizes = covers.groupBy(*SITE_MAC).agg(
+        F.count("*").alias("cells"), F.floor(F.avg("cell_y")).alias("block")
+    )
+    lined_up = scan(sizes, ["site_id"], ["block", "sourcemac"], before=earlier_sum("cells"))
+    return lined_up.selectExpr(*SITE_MAC, f"before div {team_cells} AS rank")
 
 
 def _rate(tuned: DataFrame) -> DataFrame:
     """Each access point's conflict under the plan, and whether it would gain by moving alone."""
     conflicts = [f"sum(on_{c} - int(channel = {c}))" for c in CHANNELS]
     on_own = " ".join(f"WHEN {c} THEN {conflict}" for c, conflict in zip(CHANNELS, conflicts))
-    corner = ", ".join(f"shiftright(min({axis}), {_DISTRICT_BITS})" for axis in CELL)
     return (
-        tuned.groupBy(*SITE_MAC, "channel")
+        tuned.groupBy(*SITE_MAC, "rank", "channel")
         .agg(
             F.expr(" + ".join(conflicts)).alias("total_overlap"),
             F.expr(f"CASE channel {on_own} END").alias("conflict"),
             F.least(*map(F.expr, conflicts)).alias("least_conflict"),
-            F.count("*").alias("cells"),
-            F.expr(f"xxhash64({corner})").alias("district"),
         )
         .withColumn("would_gain", F.expr("least_conflict < conflict"))
     )
 
 
+def _moves(tuned: DataFrame, rated: DataFrame) -> DataFrame:
+    """The ``new`` channels of those who may move, in the teams in which someone would gain."""
+    restless = lookup(rated, rated.where("would_gain").select(*_TEAM).distinct(), _TEAM, "semi")
+    claims = lookup(tuned, restless.selectExpr(*SITE_MAC, "NOT would_gain AS content"), SITE_MAC)
+    free = unrivalled(claims, SITE_MAC, SITE_CELL, ["content"])
+    movers = (
+        lookup(tuned, free.select(*SITE_MAC), SITE_MAC, "semi")
+        .groupBy(*_TEAM, "sourcemac", "channel")
+        .agg(F.collect_list(F.struct(grid_id(*CELL), *_USERS)).alias("cells"))
+    )
+    return in_tasks(movers, _TEAM, "sourcemac string, new int", _settle).drop("rank")
+
+
+def _settle(team: pa.Table) -> list[tuple]:
+    """Move one member after the other, widest first, while everyone else keeps their channel."""
+    macs, footprints = team["sourcemac"].to_pylist(), team["cells"].combine_chunks()
+    cell_ids, *on_channel = footprints.flatten().flatten()
+    _, first, cell_nos = np.unique(cell_ids, return_index=True, return_inverse=True)
+    users = np.column_stack(on_channel)[first]
+    cells_of = np.split(cell_nos, np.cumsum(footprints.value_lengths())[:-1])
+    chosen = [CHANNELS.index(channel) for channel in team["channel"].to_pylist()]
+
+    widest_first = sorted(range(len(macs)), key=lambda n: (-len(cells_of[n]), macs[n]))
+    settled = False
+    while not settled:
+        settled = True
+        for member in widest_first:
+            cells, own = cells_of[member], chosen[member]
+            conflicts = users[cells].sum(axis=0)
+            conflicts[own] -= len(cells)
+            if conflicts[best := conflicts.argmin()] < conflicts[own]:
+                users[cells, own] -= 1
+                users[cells, best] += 1
+                chosen[member], settled = best, False
+    return [(mac, CHANNELS[choice]) for mac, choice in zip(macs, chosen)]
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     return channel_plan(*read_tables(spark, data_dir, "packets", "captures", "access_points"))

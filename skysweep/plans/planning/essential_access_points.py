@@ -5,7 +5,7 @@ served, ties to the smaller address.
 """
 
 import heapq
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.model.sites import SERVICE_DBM, SITE_CELL, SITE_MAC
-from skysweep.operators.groups import TASK_ROWS
+from skysweep.operators.groups import TASK_ROWS, oversized
 from skysweep.operators.joins import lookup
 from skysweep.operators.ordered import running_count, scan
-from skysweep.operators.solve import solve_groups, unrivalled
+from skysweep.operators.solve import in_tasks, solve_groups, unrivalled
 from skysweep.plans.planning.footprints import covered_cells, numbered_cells
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize
@@ -28,7 +28,8 @@ def essential_access_points(
     packets: DataFrame, captures: DataFrame, access_points: DataFrame, task_rows: int = TASK_ROWS
 ) -> DataFrame:
     covers = covered_cells(packets, captures, access_points, SERVICE_DBM)
-    return solve_groups(covers, ["site_id"], _RANKING, _pick_in_task, _pick_on_cluster, task_rows)
+    on_cluster = partial(_pick_on_cluster, task_rows=task_rows)
+    return solve_groups(covers, ["site_id"], _RANKING, _pick_in_task, on_cluster, task_rows)
 
 
 def _pick_in_task(covers: pa.Table) -> list[tuple]:
@@ -48,15 +49,16 @@ def _pick_in_task(covers: pa.Table) -> list[tuple]:
     return [(mac, len(cells), *picks.get(mac, (None, 0))) for mac, cells in cells_of.items()]
 
 
-def _pick_on_cluster(covers: DataFrame) -> DataFrame:
+def _pick_on_cluster(covers: DataFrame, task_rows: int) -> DataFrame:
     """For sites too large for a task.
 
     An access point that beats all with which it shares an unserved cell would be picked before
-    any of them, with exactly its present gain. All such are taken in one pass, and sorting by
-    gain afterwards restores the order of the picks.
+    any of them, with exactly its present gain. All such are taken in one pass. The first picks
+    serve most cells, and as soon as the rest fit a task, it finishes the site. Sorting by gain
+    afterwards restores the order of the picks.
     """
     unserved, passes = covers, []
-    while not unserved.isEmpty():
+    while not oversized(unserved, ["site_id"], task_rows).isEmpty():
         ranks = unserved.groupBy(*SITE_MAC).agg(
             F.expr("struct(-count(*) AS loss, sourcemac) AS rank")
         )
@@ -64,6 +66,8 @@ def _pick_on_cluster(covers: DataFrame) -> DataFrame:
         passes.append(picked.select(*SITE_MAC, "rank.loss"))
         served = lookup(unserved, picked, SITE_MAC, "semi").select(*SITE_CELL)
         unserved = materialize(lookup(unserved, served, SITE_CELL, "anti"))
+    rest = in_tasks(unserved, ["site_id"], _RANKING, _pick_in_task).where("added > 0")
+    passes.append(materialize(rest.selectExpr(*SITE_MAC, "-added AS loss")))
     picks = reduce(DataFrame.unionByName, passes).withColumn(
         "block", F.expr("struct(loss, left(sourcemac, 2))")
     )

@@ -2,16 +2,19 @@
 
 The model is ``signal = power - 12.5 * log10(ground² + height² + 1)``. For a given position the
 best power is a mean and the error a standard deviation, so only the position has to be searched
-for. A compass search does that: try a ring of steps of several lengths, take the best, and stop
-when none helps. It needs no derivatives, and position glitches cannot make it diverge.
+for. Each move tries damped Gauss-Newton steps, which cross any distance in a few moves, and a ring
+of short steps in the compass directions. It takes the best, and the search stops when none helps,
+so position glitches cannot make it diverge.
 """
 
+import math
+from collections.abc import Callable
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.functions.geo import EARTH_RADIUS_M, METRES_PER_DEGREE, cartesian
@@ -27,12 +30,18 @@ from skysweep.workspace import materialize
 LOSS_FACTOR = 12.5
 
 _LEAST_GAIN_DB = 0.001
-# Metres north and east of the steps that the search tries.
-_STEPS = [
+# The loss per metre along an axis is this times that coordinate over the squared range.
+_SLOPE = 2 * LOSS_FACTOR / math.log(10)
+# Shares of the curvature that damp a Gauss-Newton step. The floor keeps any to a few hundred metres.
+_DAMPINGS = (0.0, 0.2, 2.0)
+_LEAST_DAMPING = 1e-4
+# Metres north and east of the compass steps.
+_RING = [
     (north * length, east * length)
     for length in (1.25, 5.0, 20.0)
     for north, east in ((1, 0), (-1, 0), (0, 1), (0, -1))
 ]
+_COVARIANCES = ("nn", "ne", "ee", "pn", "pe")
 _FIT = "samples long, lat double, lon double, power double, rmse double"
 
 
@@ -58,6 +67,21 @@ def transmitter_multilateration(
     return solve_groups(rows, SITE_MAC, _FIT, _fit_in_task, _fit_on_cluster, task_rows)
 
 
+def _steps(covariance: Callable[[str, str], float | Column]) -> list[tuple]:
+    """The metres north and east to try.
+
+    ``covariance`` is over the samples, of the power ``p`` that each implies and of its slopes ``n``
+    and ``e`` as the transmitter moves north or east.
+    """
+    nn, ne, ee, pn, pe = (covariance(*pair) for pair in _COVARIANCES)
+    steps = []
+    for damping in _DAMPINGS:
+        ridge = damping * (nn + ee) + _LEAST_DAMPING
+        scale = (nn + ridge) * (ee + ridge) - ne * ne
+        steps.append(((ne * pe - (ee + ridge) * pn) / scale, (ne * pn - (nn + ridge) * pe) / scale))
+    return steps + _RING
+
+
 def _fit_in_task(heard: pa.Table) -> list[tuple]:
     lat, lon, alt, signal = (heard[name].to_numpy() for name in ("lat", "lon", "alt", "signal"))
     strongest = np.lexsort((lon, lat, signal))[-1]
@@ -75,10 +99,18 @@ def _fit_in_task(heard: pa.Table) -> list[tuple]:
         at = rmse.argmin()
         return _Fit(lats[at], lons[at], power[at].mean(), rmse[at])
 
+    def covariances_at(fit: _Fit) -> Callable[[str, str], float]:
+        north = (fit.lat - lat) * METRES_PER_DEGREE
+        east = (fit.lon - lon) * METRES_PER_DEGREE * np.cos(np.radians(fit.lat))
+        range_sq = north**2 + east**2 + height_sq
+        values = {"n": _SLOPE * north / range_sq, "e": _SLOPE * east / range_sq}
+        values["p"] = signal + LOSS_FACTOR * np.log10(range_sq)
+        return lambda a, b: (values[a] - values[a].mean()) @ values[b] / len(heard)
+
     weights = 10 ** ((signal - signal[strongest]) / 10)
     fit = best_of(*(np.array([np.average(v, weights=weights), v[strongest]]) for v in (lat, lon)))
-    north, east = np.array(_STEPS).T / METRES_PER_DEGREE
     while True:
+        north, east = np.array(_steps(covariances_at(fit))).T / METRES_PER_DEGREE
         moved = best_of(fit.lat + north, fit.lon + east / np.cos(np.radians(fit.lat)))
         if not moved.rmse < fit.rmse - _LEAST_GAIN_DB:
             return [(len(heard), *fit)]
@@ -92,20 +124,22 @@ def _unit_vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
 
 def _fit_on_cluster(heard: DataFrame) -> DataFrame:
     """The same search for transmitters too large for a task: one aggregation per move."""
-    readings = heard.groupBy(*heard.columns).agg(F.count("*").alias("n"))
+    readings = heard.groupBy(*heard.columns).agg(F.count("*").alias("times"))
     readings = materialize(readings.withColumns(cartesian("lat", "lon")))
-    weight = F.col("n") * milliwatts("signal")
+    weight = F.col("times") * milliwatts("signal")
     centre = ((F.sum(weight * F.col(v)) / F.sum(weight)).alias(v) for v in ("lat", "lon"))
     strongest = F.max_by(F.struct("lat", "lon"), F.struct("signal", "lat", "lon"))
-    starts = readings.groupBy(*SITE_MAC).agg(F.array(F.struct(*centre), strongest).alias("places"))
-    ring = (
+    first_places = F.array_distinct(F.array(F.struct(*centre), strongest))
+    starts = readings.groupBy(*SITE_MAC).agg(first_places.alias("places"))
+    fit = F.col("fit")
+    moves = (
         F.struct(
-            F.expr(f"fit.lat + {north / METRES_PER_DEGREE}D AS lat"),
-            F.expr(f"fit.lon + {east / METRES_PER_DEGREE}D / cos(radians(fit.lat)) AS lon"),
+            (fit["lat"] + north / METRES_PER_DEGREE).alias("lat"),
+            (fit["lon"] + east / METRES_PER_DEGREE / F.cos(F.radians(fit["lat"]))).alias("lon"),
         )
-        for north, east in _STEPS
+        for north, east in _steps(lambda a, b: fit[a + b])
     )
-    around = F.array(*ring).alias("places")
+    around = F.array_distinct(F.array(*moves)).alias("places")
 
     moving, settled = materialize(_best_places(readings, starts)), []
     while not moving.isEmpty():
@@ -116,7 +150,7 @@ def _fit_on_cluster(heard: DataFrame) -> DataFrame:
         )
         settled.append(tried.where("NOT better").select(*SITE_MAC, "before.*"))
         moving = tried.where("better").select(*SITE_MAC, "fit")
-    return reduce(DataFrame.unionByName, settled)
+    return reduce(DataFrame.unionByName, settled).drop(*_COVARIANCES)
 
 
 def _best_places(readings: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -128,21 +162,29 @@ def _best_places(readings: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     chord_sq = " + ".join(f"({axis} - at.{axis}) * ({axis} - at.{axis})" for axis in "xyz")
     ground = f"{2 * EARTH_RADIUS_M}D * asin(least(sqrt({chord_sq}) / {2 * EARTH_RADIUS_M}D, 1))"
+    slope = f"{_SLOPE * METRES_PER_DEGREE}D / range_sq"
+
+    def mean(value: str) -> str:
+        return f"(sum(times * {value}) / sum(times))"
+
+    covariances = (
+        F.expr(f"{mean(f'{a} * {b}')} - {mean(a)} * {mean(b)} AS {a}{b}")
+        for a, b in (*_COVARIANCES, "pp")
+    )
     return (
         lookup(readings, places, SITE_MAC)
-        .withColumn("ground", F.expr(ground))
-        .withColumn(
-            "p", F.expr(f"signal + {LOSS_FACTOR}D * log10(ground * ground + alt * alt + 1)")
+        .withColumn("range_sq", F.expr(f"pow({ground}, 2) + alt * alt + 1"))
+        .selectExpr(
+            "*",
+            f"signal + {LOSS_FACTOR}D * log10(range_sq) AS p",
+            f"{slope} * (at.lat - lat) AS n",
+            f"{slope} * (at.lon - lon) * cos(radians(at.lat)) AS e",
         )
         .groupBy(*SITE_MAC, "at.lat", "at.lon")
-        .agg(
-            F.sum("n").alias("samples"),
-            F.expr("sum(n * p) / sum(n)").alias("power"),
-            F.expr("sum(n * p * p) / sum(n)").alias("mean_square"),
-        )
-        .withColumn("rmse", F.expr("sqrt(greatest(mean_square - power * power, 0))"))
+        .agg(F.sum("times").alias("samples"), F.expr(mean("p")).alias("power"), *covariances)
+        .withColumn("rmse", F.expr("sqrt(greatest(pp, 0))"))
         .groupBy(*SITE_MAC)
-        .agg(F.min(F.struct("rmse", "lat", "lon", "power", "samples")).alias("fit"))
+        .agg(F.min(F.struct("rmse", "lat", "lon", "power", "samples", *_COVARIANCES)).alias("fit"))
     )
 
 

@@ -13,6 +13,7 @@ from skysweep.sources.tables import read_table
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.naive import distance_m, grouped, rows_of
+from tests.support.plans import equi_joins_only, recorded_plans
 from tests.support.rows import heartbeat, position
 
 UNITS_PER_METRE = 1e7 / 111_195
@@ -59,7 +60,18 @@ def test_simplification_does_not_depend_on_where_it_runs(spark, tmp_path, task_r
         messages += [position(start_ms, lat=10**8 + round(y), lon=round(x)) for y, x in track]
     messages += [position(lat=0, lon=0), position(hdg=None), *messages[::7]]
     data_dir = write_tables(tmp_path, telemetry=messages)
-    kept = track_simplification(read_table(spark, data_dir, "telemetry"), task_rows=task_rows)
+    with equi_joins_only(spark):
+        kept = track_simplification(read_table(spark, data_dir, "telemetry"), task_rows=task_rows)
+        assert_same_rows(kept, kept_fixes(data_dir))
+
+
+def test_repeated_laps_need_a_pass_per_chunk_and_not_per_lap(spark, tmp_path):
+    lap = [(0, 0), (31, 4000), (-57, 9000), (2500, 8800), (5100, 9300), (4700, 300), (2400, 45)]
+    messages = [heartbeat(), *(position(lat=10**8 + y, lon=x) for y, x in lap * 150)]
+    data_dir = write_tables(tmp_path, telemetry=messages)
+    with recorded_plans(spark) as written:
+        kept = track_simplification(read_table(spark, data_dir, "telemetry"), task_rows=300)
+    assert len(written) <= 8
     assert_same_rows(kept, kept_fixes(data_dir))
 
 

@@ -9,6 +9,7 @@ from skysweep.sources.tables import read_tables
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.naive import grouped, rows_of
+from tests.support.plans import equi_joins_only
 from tests.support.rows import access_point, capture, in_cell, useless_packets
 
 
@@ -57,7 +58,8 @@ def covered(data_dir: str, condition: str) -> dict[int, dict[str, set]]:
 def test_no_access_point_gains_by_leaving_the_plan(spark, case):
     data_dir, task_rows = case
     tables = read_tables(spark, data_dir, "packets", "captures", "access_points")
-    plan = channel_plan(*tables, task_rows).collect()
+    with equi_joins_only(spark):
+        plan = channel_plan(*tables, task_rows).collect()
     channel = {(row.site_id, row.sourcemac): row.channel for row in plan}
     expected = []
     for site_id, cells in covered(data_dir, "band = '2.4' AND signal >= -75").items():
@@ -84,4 +86,5 @@ def test_picks_are_those_of_plain_greedy_cover(spark, case):
             )
             served |= cells[mac]
     tables = read_tables(spark, data_dir, "packets", "captures", "access_points")
-    assert_same_rows(essential_access_points(*tables, task_rows), expected)
+    with equi_joins_only(spark):
+        assert_same_rows(essential_access_points(*tables, task_rows), expected)

@@ -13,6 +13,7 @@ from skysweep.sources.tables import read_tables
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.naive import distance_m, grouped, rows_of
+from tests.support.plans import equi_joins_only
 from tests.support.rows import access_point, capture, device, document, sample, useless_packets
 
 METRE = 1 / 111_195
@@ -171,6 +172,7 @@ def test_multilateration_finds_transmitters_beside_the_flown_area(spark, tmp_pat
         packets.append(sample(mac, round(signal), lat, lon, alt=30.0))
     data_dir = write_tables(tmp_path, packets=packets, captures=[capture()])
     tables = read_tables(spark, data_dir, "packets", "captures")
-    fits = transmitter_multilateration(*tables, task_rows=task_rows).collect()
+    with equi_joins_only(spark):
+        fits = transmitter_multilateration(*tables, task_rows=task_rows).collect()
     assert_fits_are_local_optima(fits, data_dir)
     assert all(distance_m(fit.lat, fit.lon, *truth[fit.sourcemac]) < 4 for fit in fits)
