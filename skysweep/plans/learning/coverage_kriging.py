@@ -1,9 +1,10 @@
 """Each site's coverage with its uncertainty, to choose where to fly next.
 
-A cell's coverage is the mean signal of its strongest transmitter. From nearby measured cells each
+A cell's coverage is the mean signal of its strongest transmitter. From pairs of measured cells each
 site learns a variogram: how fast coverage stops being alike with distance. Simple kriging then
-predicts every cell inside the boundary from the measured cells around it, and says how sure it is.
-A site with few measurements, or none, leans on what the whole fleet has measured.
+predicts every cell inside the boundary from the measured cells around it and a few landmarks
+farther off, and says how sure it is. A site with few measurements, or none, leans on what the
+whole fleet has measured.
 """
 
 from collections.abc import Iterator
@@ -24,11 +25,19 @@ from skysweep.sinks.tables import write_table
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize, scratch_folder
 
+# Within this many cells every measured one is used. Beyond, lags are taken at growing steps in four
+# directions, and one landmark stands for each patch of these sizes.
 _REACH = 3
+_LONG_LAGS = [
+    [step * dy, step * dx]
+    for step in (4, 6, 8, 11, 16, 23, 32, 45, 64, 90, 128, 181, 256)
+    for dy, dx in ((0, 1), (1, 0), (1, 1), (1, -1))
+]
+_PATCH_CELLS = [7, 21, 63]
 _CELL_M = METRES_PER_DEGREE / CELLS_PER_DEGREE
-_LAG_STEP_M = 10
+_LAGS_PER_DOUBLING = 8
 # The shapes of exponential variogram that are tried; the sill then follows by least squares.
-_RANGES_M = [20.0, 40.0, 80.0, 160.0]
+_RANGES_M = [20 * 2 ** (step / 3) for step in range(28)]
 _NOISE_SHARES = [0.05, 0.15, 0.3, 0.5, 0.8]
 # How many pairs of cells the fleet's average counts for at each lag of a site.
 _FLEET_PAIRS = 5
@@ -43,7 +52,7 @@ _MAP = (
 def coverage_kriging(
     packets: DataFrame, captures: DataFrame, sites: DataFrame, out_dir: str, waypoints: int = 10
 ) -> DataFrame:
-    """Write the ``variograms``, the ``map`` and, as ``waypoints``, the least certain cells."""
+    """Write the ``variograms``, the ``map`` and, as ``waypoints``, uncertain cells well apart."""
     measured = materialize(
         cell_signals(known_senders(packets), captures)
         .groupBy(*SITE_CELL)
@@ -55,26 +64,82 @@ def coverage_kriging(
         F.collect_list(F.struct("dy", "dx", "dbm")).alias("neighbours"),
         F.expr("max(dbm) FILTER (WHERE dy = 0 AND dx = 0)").alias("measured_dbm"),
     )
-    cells = lookup(cells_inside(sites), models, ["site_id"])
-    cells = spread(cells.join(neighbourhoods, list(SITE_CELL), "left"), *SITE_CELL)
-    mapped = write_table(cells.mapInArrow(_krige, _MAP), out_dir, "map")
-
-    least_certain = Window.partitionBy("site_id").orderBy(F.desc("uncertainty_db"), *CELL)
-    ranked = mapped.withColumn("priority", F.row_number().over(least_certain))
-    write_table(ranked.where(F.col("priority") <= waypoints), out_dir, "waypoints")
+    cells = lookup(_with_landmarks(cells_inside(sites), measured), models, ["site_id"])
+    cells = cells.join(neighbourhoods, list(SITE_CELL), "left").withColumn(
+        "neighbours", F.array_union(F.coalesce("neighbours", "landmarks"), "landmarks")
+    )
+    kriged = spread(cells.drop("landmarks"), *SITE_CELL).mapInArrow(_krige, _MAP)
+    mapped = write_table(kriged, out_dir, "map")
+    write_table(_waypoints(mapped, models, waypoints), out_dir, "waypoints")
     return mapped
 
 
+def _with_landmarks(cells: DataFrame, measured: DataFrame) -> DataFrame:
+    """Give each cell one measured cell from each patch around it, at every size of patch."""
+    patch = ("site_id", "size", *CELL)
+
+    def in_patches(rows: DataFrame) -> DataFrame:
+        sized = rows.withColumn("size", F.explode(F.lit(_PATCH_CELLS)))
+        patches = {axis: F.floor(F.col(axis) / F.col("size")) for axis in CELL}
+        return sized.withColumns({"y": F.col("cell_y"), "x": F.col("cell_x")} | patches)
+
+    landmark = F.min_by(F.struct("y", "x", "dbm"), F.xxhash64("y", "x")).alias("landmark")
+    chosen = in_patches(measured).groupBy(*patch).agg(landmark)
+    in_sight = in_surrounding_cells(chosen, ["site_id", "size"], 1).groupBy(*patch)
+    in_sight = in_sight.agg(F.collect_list("landmark").alias("seen"))
+    offsets = F.expr("transform(seen, at -> struct(y - at.y AS dy, x - at.x AS dx, at.dbm AS dbm))")
+    return (
+        lookup(in_patches(cells), in_sight, patch, "left")
+        .groupBy("site_id", F.col("y").alias("cell_y"), F.col("x").alias("cell_x"))
+        .agg(F.flatten(F.collect_list(offsets)).alias("landmarks"))
+    )
+
+
+def _waypoints(mapped: DataFrame, models: DataFrame, count: int) -> DataFrame:
+    """Each site's least certain cells by ``priority``, none within the spacing of a better one.
+
+    The spacing is the variogram's range, within which one visit tells about the other, or less on
+    a site that would otherwise have no room for ``count`` of them.
+    """
+    spacing = f"greatest(2, floor(least(range_m / {_CELL_M}D, sqrt(count / {count}) / 2)))"
+    spacings = mapped.groupBy("site_id").count().join(models, "site_id")
+    patch = (F.floor(F.col(axis) / F.col("spacing")) for axis in CELL)
+    doubtful_first = F.struct((-F.col("uncertainty_db")).alias("order"), *CELL, "uncertainty_db")
+    # A waypoint rules out the best cells of at most nine patches.
+    contenders = (
+        lookup(mapped, spacings.selectExpr("site_id", f"{spacing} AS spacing"), ["site_id"])
+        .groupBy("site_id", "spacing", *patch)
+        .agg(F.min(doubtful_first).alias("cell"))
+        .withColumn("rank", F.row_number().over(Window.partitionBy("site_id").orderBy("cell")))
+        .where(F.col("rank") <= 9 * count)
+        .groupBy("site_id", "spacing")
+        .agg(F.sort_array(F.collect_list("cell")).alias("cells"))
+    )
+    apart = """aggregate(cells, slice(cells, 1, 1), (taken, c) -> if(
+        exists(taken, t -> greatest(abs(t.cell_y - c.cell_y), abs(t.cell_x - c.cell_x)) < spacing),
+        taken, concat(taken, array(c))))"""
+    return contenders.selectExpr("site_id", f"posexplode(slice({apart}, 1, {count}))").selectExpr(
+        "site_id", "col.cell_y", "col.cell_x", "col.uncertainty_db", "pos + 1 AS priority"
+    )
+
+
 def _variograms(measured: DataFrame, around: DataFrame, sites: DataFrame) -> DataFrame:
     """Each site's ``mean_dbm``, total variance ``sill``, ``range_m`` and ``noise_share``."""
     metres = f"{_CELL_M}D * hypot(dy, dx * cos(radians(cell_y / {CELLS_PER_DEGREE})))"
+    lag = f"pow(2, rint(log2(greatest({metres}, 1)) * {_LAGS_PER_DOUBLING}) / {_LAGS_PER_DOUBLING})"
+    far = (
+        measured.withColumn("lag", F.explode(F.lit(_LONG_LAGS)))
+        .selectExpr("*", "lag[0] AS dy", "lag[1] AS dx")
+        .selectExpr("site_id", "cell_y + dy AS cell_y", "cell_x + dx AS cell_x", "dbm", "dy", "dx")
+    )
     lags = materialize(
         around.where("dy > 0 OR dy = 0 AND dx > 0")
+        .unionByName(far)
         .join(measured.withColumnRenamed("dbm", "other"), list(SITE_CELL))
-        .groupBy("site_id", F.expr(f"rint({metres} / {_LAG_STEP_M}) * {_LAG_STEP_M} AS lag_m"))
+        .groupBy("site_id", F.expr(lag).alias("lag_m"))
         .agg(F.count("*").alias("pairs"), F.expr("avg(pow(dbm - other, 2)) / 2").alias("gamma"))
     )
-    # One row per lag step within reach: a dozen at most.
+    # One row per lag step between a metre and the longest: about a hundred at most.
     fleet_lags = lags.groupBy("lag_m").agg(F.expr("sum(pairs * gamma) / sum(pairs)")).collect()
     fleet_mean = measured.agg(F.avg("dbm")).first()[0]
     prior = (

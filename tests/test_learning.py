@@ -14,7 +14,7 @@ from skysweep.plans.learning import (
     signal_prediction,
 )
 from skysweep.plans.learning.flight_anomaly_scores import flight_anomaly_scores
-from skysweep.plans.learning.rig_calibration import DIRECT_RIGS, rig_calibration
+from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.sources.tables import read_table, read_tables
 from tests.support import rows as build
 from tests.support.compare import assert_same_rows
@@ -50,9 +50,8 @@ class TestCalibration:
             data_dir,
             f"""SELECT sourcemac, frequency, cell_y, cell_x, rig_id, avg(signal) AS dbm
                 FROM samples JOIN captures USING (capture_id)
-                WHERE {
-                    KNOWN_SENDER
-                } AND frequency IS NOT NULL AND rig_id IS NOT NULL GROUP BY ALL""",
+                WHERE {KNOWN_SENDER} AND frequency IS NOT NULL AND rig_id IS NOT NULL
+                GROUP BY ALL""",
         )
         spots = grouped(readings, "sourcemac", "frequency", "cell_y", "cell_x").values()
         spots = [spot for spot in spots if len(spot) > 1]
@@ -73,8 +72,7 @@ class TestCalibration:
         found = rig_calibration(*read_tables(spark, awkward_dir, "packets", "captures"))
         self.assert_offsets_minimize(found.collect(), awkward_dir)
 
-    @pytest.mark.parametrize("direct_rigs", [DIRECT_RIGS, 2])
-    def test_a_chain_of_rigs(self, spark, tmp_path, direct_rigs):
+    def test_a_chain_of_rigs(self, spark, tmp_path):
         chance = random.Random(17)
         packets = build.useless_packets("AA", "c0") + [
             build.in_cell("AA", -9, 1, 1, capture_id="no rig")
@@ -86,7 +84,7 @@ class TestCalibration:
         data_dir = write_tables(
             tmp_path, packets=packets, captures=[*captures, build.capture("no rig", 1, None)]
         )
-        found = rig_calibration(*read_tables(spark, data_dir, "packets", "captures"), direct_rigs)
+        found = rig_calibration(*read_tables(spark, data_dir, "packets", "captures"))
         self.assert_offsets_minimize(found.collect(), data_dir)
 
 
@@ -258,7 +256,26 @@ def test_kriging_predicts_unflown_cells_and_doubts_the_remote_ones(spark, make,
     doubts = [fmean(c.uncertainty_db for c in group) for group in (measured, between, remote)]
     assert doubts == sorted(doubts)
     waypoints = spark.read.parquet(f"{out_dir}/waypoints").where("site_id = 1").collect()
-    assert len(waypoints) == 10 and all(cell.cell_x >= 17 for cell in waypoints)
+    assert sorted(cell.priority for cell in waypoints) == list(range(1, 11))
+    assert all(cell.cell_x >= (17 if cell.priority <= 5 else 14) for cell in waypoints)
+    for a, b in itertools.combinations(waypoints, 2):
+        assert max(abs(a.cell_y - b.cell_y), abs(a.cell_x - b.cell_x)) >= 3
+
+
+def test_kriging_recovers_a_planted_range(spark, make, out_dir):
+    side, steps = 160, np.minimum(np.arange(512), 512 - np.arange(512))
+    covariance = 36 * np.exp(-27.8 * np.hypot(steps[:, None], steps) / 300)
+    noise = np.random.default_rng(19).normal(size=covariance.shape)
+    field = np.fft.ifft2(np.sqrt(np.abs(np.fft.fft2(covariance))) * np.fft.fft2(noise)).real
+    cells = itertools.product(range(1, side), repeat=2)
+    coverage_kriging.coverage_kriging(
+        make.packets([build.in_cell("AA", round(field[cell] - 60), *cell) for cell in cells]),
+        make.captures([build.capture()]),
+        make.sites([build.site(1, None)]),
+        out_dir,
+    )
+    model = spark.read.parquet(f"{out_dir}/variograms").first()
+    assert (model.range_m, model.sill) == pytest.approx((300, 36), rel=0.35)
 
 
 def test_faulty_captures_rank_first_with_their_symptom(make):
