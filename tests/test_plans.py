@@ -2,10 +2,9 @@
 
 import inspect
 import re
-from unittest import mock
+from pathlib import Path
 
 import pytest
-from pyspark.sql.readwriter import DataFrameWriter
 
 from skysweep import catalog
 from skysweep.model.packets import NoPacketsError
@@ -15,7 +14,7 @@ from skysweep.plans.reports import receiver_track
 from skysweep.plans.spectrum import signal_fades
 from skysweep.sources.tables import read_tables
 from tests.support.datasets import write_tables
-from tests.support.plans import executed_plan, planned, settings
+from tests.support.plans import equi_joins_only, executed_plan, planned, settings
 from tests.support.rows import NEW_YEAR, heartbeat, packet, position
 
 TABLE_JOBS = {
@@ -23,7 +22,13 @@ TABLE_JOBS = {
     for name, job in catalog.batch_jobs().items()
     if "data_dir" in inspect.signature(job.run).parameters
 }
-NEED_PACKETS = ("survey_report_long", "survey_report_csv", "flight_survey_report")
+WITHOUT_SQL = [n for n, job in TABLE_JOBS.items() if not Path(job.__file__).with_suffix(".sql").exists()]
+NEED_PACKETS = (
+    "survey_report_long",
+    "survey_report_csv",
+    "flight_survey_report",
+    "sentence_survey_report",
+)
 CLOCK_JOBS = (
     "survey_report_csv",
     "receiver_track",
@@ -61,24 +66,20 @@ def wild_clock_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)
-def test_empty_tables_give_no_rows_by_equi_joins_alone(spark, empty_dir, out_dir, name):
-    """With broadcasting by size turned off, any broadcast left would be a forced one."""
-    plans, write = [], DataFrameWriter.parquet
-
-    def record(writer, path):
-        plans.append(planned(writer._df))
-        write(writer, path)
-
+def test_empty_tables_give_no_rows(spark, empty_dir, out_dir, name):
     if name in NEED_PACKETS:
         with pytest.raises(NoPacketsError):
             run(TABLE_JOBS[name], spark, empty_dir, out_dir)
-        return
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        with mock.patch.object(DataFrameWriter, "parquet", record):
-            result = run(TABLE_JOBS[name], spark, empty_dir, out_dir)
-        plans.append(planned(result))
-    assert result.collect() == []
-    assert not re.findall("CartesianProduct|Broadcast|BatchEvalPython", "".join(plans))
+    else:
+        with equi_joins_only(spark):
+            assert run(TABLE_JOBS[name], spark, empty_dir, out_dir).collect() == []
+
+
+@pytest.mark.parametrize("name", WITHOUT_SQL)
+def test_given_tables_need_equi_joins_alone(spark, tiny_dir, out_dir, name):
+    """The other jobs are held to the same while they are compared with their SQL."""
+    with equi_joins_only(spark):
+        run(TABLE_JOBS[name], spark, tiny_dir, out_dir).collect()
 
 
 def test_filters_and_columns_reach_the_scan(spark, tiny_dir):
