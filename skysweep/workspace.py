@@ -1,6 +1,7 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import atexit
+import functools
 import shutil
 import tempfile
 import uuid
@@ -23,10 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    return _own_temporary_folder()
+
+
+@functools.cache
+def _own_temporary_folder() -> str:
     temporary = tempfile.mkdtemp(prefix="skysweep-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-    context.setCheckpointDir(temporary)
-    return context.getCheckpointDir()
+    return f"file:{temporary}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
