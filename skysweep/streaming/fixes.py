@@ -1,7 +1,8 @@
 """The heartbeat gate and the smoothed speed of a telemetry stream."""
 
-import math
+import sys
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,8 +15,8 @@ from skysweep.operators.smoothing import continue_average, next_average
 from skysweep.sources.tables import stamp_arrival
 from skysweep.streaming.resume import BLOCK, Progress, block_order, resumed, with_resume_points
 
-# A speed this many fixes back weighs less than 2^-106, far below the precision of a double.
-_REMEMBERED_FIXES = math.ceil(-106 / math.log2(1 - SPEED_ALPHA))
+# No speed made of 64-bit components, and so no average of speeds, is greater.
+_TOP_SPEED = 2.0**64
 
 
 @dataclass
@@ -51,7 +52,19 @@ class SpeedProgress(Progress):
 
     @staticmethod
     def decisive(heartbeat: np.ndarray, speed: np.ndarray) -> list[int]:
-        return [*GateProgress.decisive(heartbeat), *np.flatnonzero(speed >= 0)[-_REMEMBERED_FIXES:]]
+        """The first heartbeat, and a tail of fixes that provably gives the same average as all.
+
+        A step of the average never puts a smaller value above a larger one. So a tail that leads
+        to the same double from rest and from the top speed leads to it from anything between.
+        """
+        fixes, step = np.flatnonzero(speed >= 0), partial(next_average, alpha=SPEED_ALPHA)
+        length = 1
+        while length < len(fixes):
+            tail = speed[fixes[-length:]].tolist()
+            if reduce(step, tail, _TOP_SPEED) - reduce(step, tail, 0.0) < sys.float_info.min:
+                break
+            length *= 2
+        return [*GateProgress.decisive(heartbeat), *fixes[-length:]]
 
     def advance(self, seq: int, heartbeat: bool, speed: float) -> None:
         if self.gate_open and speed >= 0:
