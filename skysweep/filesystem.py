@@ -17,6 +17,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._files.exists(self._path(path))
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._files.getContentSummary(self._path(path)).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it does not exist."""
         entries = self._files.listStatus(self._path(folder)) if self.exists(folder) else []

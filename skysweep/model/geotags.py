@@ -21,18 +21,16 @@ def _fix() -> Column:
 
 def recent_fixes(fixes: DataFrame, max_age_ms: int = MAX_FIX_AGE_MS) -> DataFrame:
     """The latest ``fix`` at the start of each second that has one at most ``max_age_ms`` old."""
-    return latest_fix_per_second(
+    return (
         fixes.withColumn("first", F.expr("ceil(recv_ms / 1000)"))
         .withColumn("last", F.expr(f"floor((recv_ms + {max_age_ms}D) / 1000)"))
         .where("first <= last")
         .withColumn("ts_sec", F.explode(F.sequence("first", "last")))
+        .groupBy(*SECOND)
+        .agg(F.max(_fix()).alias("fix"))
     )
 
 
-def latest_fix_per_second(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy(*SECOND).agg(F.max(_fix()).alias("fix"))
-
-
 def surrounding_fixes(packets: DataFrame, fixes: DataFrame, offset_ms: int = 0) -> DataFrame:
     """The fixes around the moment ``offset_ms`` into each second that has packets, however far.
 

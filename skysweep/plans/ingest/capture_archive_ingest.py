@@ -19,7 +19,7 @@ PACKETS = Table("packets", ddl(TABLES["packets"]))
 DEVICES = Table("devices", ddl(TABLES["devices"]))
 INGESTED = Table("ingested_files", "capture_id string, path string, devices_problem string")
 UNREADABLE = Table(
-    "unreadable_files", "capture_id string, path string, reason string", bucket_by=["capture_id"]
+    "unreadable_files", "capture_id string, path string, reason string", key=["capture_id"]
 )
 
 _log = logging.getLogger(__name__)
@@ -44,7 +44,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> Store:
             lambda: store.append(INGESTED, verdicts.where("reason IS NULL")),
             lambda: store.replace(UNREADABLE, unreadable, new_files.select("capture_id")),
         )
-    if set_aside:
+    if not set_aside.isEmpty():
         _log.warning("Some files could not be read; see %s in %s", UNREADABLE.name, out_dir)
     return store
 

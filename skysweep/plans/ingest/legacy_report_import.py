@@ -22,12 +22,12 @@ SIGNALS = Table(
     "file_name string, record_no long, column_no int, ts_sec long, latitude double, "
     "longitude double, altitude double, heading double, ssid string, mac string, channel int, "
     "mhz double, signal double",
-    cohort_by=["file_name"],
+    key=["file_name"],
 )
 REJECTED = Table(
     "rejected",
     "file_name string, record_no long, reason string, record string",
-    cohort_by=["file_name"],
+    key=["file_name"],
 )
 
 _LEADING = len(LEADING_HEADINGS)

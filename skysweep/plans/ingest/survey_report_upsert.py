@@ -6,15 +6,17 @@ each device's name, with the arrival numbers that they came with. These and the
 taking a maximum. The order of loads therefore does not matter, a repeated load changes nothing,
 and earlier packets are never read again.
 
-The report is redone by the day, so a capture that never ends is not redone whole with each load.
+The report is redone by capture and day. A small table of each day's senders and closing position
+tells which other days a load changes, and no rows of the remaining days are read or written.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysweep.functions.clock import DAY_S
 from skysweep.model import report
-from skysweep.model.devices import name_records, newest_names
+from skysweep.model.devices import attach_names, name_records, newest_names
+from skysweep.model.report import POSITION
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import read_tables
@@ -22,84 +24,113 @@ from skysweep.workspace import materialize, side_by_side
 
 _DAY = ("capture_id", "day")
 
+
+def _with_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("day", F.floor(F.col("ts_sec") / DAY_S))
+
+
+def _last_of_day(days: DataFrame) -> DataFrame:
+    return days.groupBy(*_DAY, "sourcemac").agg(*(F.max(name).alias(name) for name in POSITION))
+
+
 REPORT = Table(
-    "report",
-    f"{report.REPORT_SCHEMA}, day long, sourcemac string, channel int, mhz double, ssid string",
-    cohort_by=_DAY,
+    "report", f"{report.REPORT_SCHEMA}, day long, sourcemac string, channel int, mhz double", _DAY
 )
 READINGS = Table(
     "readings",
     "capture_id string, day long, ts_sec long"
-    + "".join(f", {name} double, {name}_seq long" for name in report.POSITION),
-    cohort_by=_DAY,
+    + "".join(f", {name} double, {name}_seq long" for name in POSITION),
+    key=_DAY,
+    combine=lambda readings: _with_day(report.track_per_second(readings)),
 )
 NAMES = Table(
-    "names", "capture_id string, devmac string, ssid string, seq long", cohort_by=["capture_id"]
+    "names",
+    "capture_id string, devmac string, ssid string, seq long",
+    key=["capture_id"],
+    combine=newest_names,
+)
+# A row for each sender of a day, and one without a sender for the day's last readings.
+DAYS = Table(
+    "days",
+    "capture_id string, day long, sourcemac string"
+    + "".join(f", {name} struct<ts_sec: long, seq: long, value: double>" for name in POSITION),
+    key=["capture_id"],
+    combine=_last_of_day,
 )
 
 
 def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
     """Bring the report up to date with one load; captures that are not in it stay as they are."""
-    readings = _with_day(report.position_readings(packets))
-
-    def merge_readings() -> None:
-        store.merge(READINGS, readings, lambda rows: _with_day(report.track_per_second(rows)))
-
-    def merge_names() -> list[int]:
-        return store.merge(
-            NAMES, name_records(devices), newest_names, store.touched(NAMES, devices)
-        )
-
+    spark, series = store.spark, report.with_series(packets)
     with store.load():
-        _, renamed = side_by_side(store.spark, merge_readings, merge_names)
-        stale = materialize(_stale_days(store, readings, store.read(NAMES, renamed)))
-        partitions = store.touched(REPORT, stale)
+        captures = packets.select("capture_id").union(devices.select("capture_id"))
+        old_names, old_days, new_readings = side_by_side(
+            spark,
+            lambda: store.fetch(NAMES, captures),
+            lambda: store.fetch(DAYS, captures),
+            lambda: store.append(READINGS, report.position_readings(packets)),
+        )
+        new_names, new_days = side_by_side(
+            spark,
+            lambda: store.append(NAMES, name_records(devices)),
+            lambda: store.append(DAYS, _day_rows(series, new_readings)),
+        )
+        names = newest_names(old_names.union(new_names))
+        stale = materialize(_stale_days(old_days, new_days, _renamed(old_names, names)))
+        shown, readings = side_by_side(
+            spark, lambda: store.fetch(REPORT, stale), lambda: store.fetch(READINGS, stale)
+        )
 
         columns = (*report.SECOND, *report.SERIES, "signal")
-        old = lookup(store.read(REPORT, partitions), stale, _DAY, "semi").select(*columns)
-        peaks = report.peak_signal(old.union(report.with_series(packets).select(*columns)))
-        names = _of_captures(store.read(NAMES), stale)
-        rows = report.join_track(report.with_label(peaks, names), _track(store, stale))
-        store.replace(REPORT, _with_day(rows), stale, partitions)
+        peaks = report.peak_signal(shown.select(*columns).union(series.select(*columns)))
+        rows = report.join_track(report.with_label(peaks, names), _track(readings, stale))
+        store.replace(REPORT, _with_day(rows), stale)
 
 
 def stored_report(store: Store) -> DataFrame:
     return store.read(REPORT).select(*report.REPORT_COLUMNS)
 
 
-def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.floor(F.col("ts_sec") / DAY_S))
-
-
-def _of_captures(rows: DataFrame, days: DataFrame) -> DataFrame:
-    return lookup(rows, days.select("capture_id").distinct(), ["capture_id"], "semi")
+def _day_rows(series: DataFrame, readings: DataFrame) -> DataFrame:
+    timed = (
+        f"nvl2({name}, struct(ts_sec, {name}_seq AS seq, {name} AS value), NULL) AS {name}"
+        for name in POSITION
+    )
+    senders = _with_day(series).select(*_DAY, "sourcemac").distinct()
+    return senders.unionByName(readings.selectExpr(*_DAY, *timed), allowMissingColumns=True)
 
 
-def _stale_days(store: Store, new_readings: DataFrame, names: DataFrame) -> DataFrame:
-    """The days from a capture's first new packet on, and those that show an outdated name."""
-    since = new_readings.groupBy("capture_id").agg(F.min("day").alias("since"))
-    days = store.read(READINGS).select(*_DAY).distinct()
-    moved = days.join(since, "capture_id").where("day >= since")
-    shown = _of_captures(store.read(REPORT), names).select(*_DAY, "sourcemac", "ssid").distinct()
+def _renamed(old_names: DataFrame, names: DataFrame) -> DataFrame:
     current = names.selectExpr("capture_id", "devmac AS sourcemac", "ssid AS name")
-    mislabelled = lookup(shown, current, ["capture_id", "sourcemac"]).where("ssid != name")
-    return moved.select(*_DAY).union(mislabelled.select(*_DAY)).distinct()
+    changed = attach_names(current, old_names).where("name != ssid")
+    return changed.selectExpr("capture_id", "sourcemac", "true AS renamed")
 
 
-def _track(store: Store, stale: DataFrame) -> DataFrame:
-    """The filled track of the stale days.
+def _stale_days(old_days: DataFrame, new_days: DataFrame, renamed: DataFrame) -> DataFrame:
+    """The days to redo, each with the position values that it opens with.
 
-    Any other day of their captures only hands on its last values, so it is folded into one second.
+    These are the days with new packets or a renamed sender, and those that open with a new reading.
     """
-    readings = _of_captures(store.read(READINGS), stale)
-    marked = lookup(readings, stale.withColumn("redone", F.lit(True)), _DAY, "left")
-    folded = marked.selectExpr(
-        "capture_id",
-        f"if(redone, ts_sec, try_multiply(day, {DAY_S})) AS ts_sec",
-        *report.POSITION,
-        *(f"if(redone, {p}_seq, nvl2({p}, ts_sec, NULL)) AS {p}_seq" for p in report.POSITION),
+    days = old_days.withColumn("old", F.lit(True)).union(new_days.withColumn("old", F.lit(False)))
+    closings = (F.max(F.col(name).withField("old", F.col("old"))).alias(name) for name in POSITION)
+    earlier = Window.partitionBy("capture_id").orderBy("day")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        lookup(days, renamed, ["capture_id", "sourcemac"], "left")
+        .groupBy(*_DAY)
+        .agg(F.expr("any(NOT old OR renamed) AS touched"), *closings)
+        .withColumns({name: F.max(name).over(earlier) for name in POSITION})
+        .where(" OR ".join(["touched", *(f"NOT {name}.old" for name in POSITION)]))
+        .selectExpr(*_DAY, *(f"{name}.value AS {name}" for name in POSITION))
+    )
+
+
+def _track(readings: DataFrame, stale: DataFrame) -> DataFrame:
+    """The filled track of the stale days. What a day opens with is a reading before all others."""
+    openings = stale.withColumn("ts_sec", F.try_multiply("day", F.lit(DAY_S))).withColumns(
+        {f"{name}_seq": F.when(F.isnotnull(name), -(2**63)) for name in POSITION}
     )
-    return report.forward_fill(report.track_per_second(folded))
+    return report.forward_fill(report.track_per_second(readings.unionByName(openings)))
 
 
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:

@@ -16,11 +16,29 @@ from skysweep.sinks.tables import write_table
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import scratch_folder, side_by_side
 
+
+def _combine(entries: DataFrame) -> DataFrame:
+    """A transmitter keeps the name from the capture that heard it last among those that name it."""
+    naming = F.struct(F.col("ssid") != MISSING, "named_at", "named_in", "ssid")
+    return (
+        entries.groupBy("sourcemac")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("packets").alias("packets"),
+            F.sum("captures").alias("captures"),
+            F.max("peak").alias("peak"),
+            F.max(naming).alias("naming"),
+        )
+        .select("*", "naming.*")
+    )
+
+
 REGISTRY = Table(
     "registry",
     "sourcemac string, ssid string, first_ts long, last_ts long, packets long, captures long, "
     "peak long, named_at long, named_in string",
-    bucket_by=["sourcemac"],
+    combine=_combine,
 )
 MERGED = Table("merged_captures", "capture_id string")
 
@@ -67,7 +85,7 @@ def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
     with store.load():
         side_by_side(
             store.spark,
-            lambda: store.merge(REGISTRY, entries, _combine, store.touched(REGISTRY, packets)),
+            lambda: store.append(REGISTRY, entries),
             lambda: store.append(MERGED, fresh.select("capture_id").distinct()),
         )
 
@@ -76,23 +94,6 @@ def stored_registry(store: Store) -> DataFrame:
     return store.read(REGISTRY).drop("named_at", "named_in")
 
 
-def _combine(entries: DataFrame) -> DataFrame:
-    """A transmitter keeps the name from the capture that heard it last among those that name it."""
-    naming = F.struct(F.col("ssid") != MISSING, "named_at", "named_in", "ssid")
-    return (
-        entries.groupBy("sourcemac")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("packets").alias("packets"),
-            F.sum("captures").alias("captures"),
-            F.max("peak").alias("peak"),
-            F.max(naming).alias("naming"),
-        )
-        .select("*", "naming.*")
-    )
-
-
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge the captures of a data folder, month by month."""
     store = Store(spark, out_dir)

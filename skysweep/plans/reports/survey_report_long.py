@@ -9,7 +9,7 @@ from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import check_table, read_tables
 from skysweep.workspace import scratch_folder
 
-REPORT = Table("report", REPORT_SCHEMA, cohort_by=["capture_id"])
+REPORT = Table("report", REPORT_SCHEMA, key=["capture_id"])
 
 
 def store_report(packets: DataFrame, devices: DataFrame, out_dir: str) -> DataFrame:

@@ -11,22 +11,19 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import valid_packets, with_channel
 from skysweep.sinks.store import Store, Table
 from skysweep.sinks.tables import quarantine
 from skysweep.streaming.resume import BLOCK, Progress, block_order, resumed, with_resume_points
-from skysweep.streaming.runner import batch_part, cached, for_each_batch, merging
+from skysweep.streaming.runner import appending, batch_part, for_each_batch
 
 _WINDOW = ("capture_id", "window_start", "band", "channel")
-_WINDOW_SCHEMA = "capture_id string, window_start long, band string, channel int"
 
-# Distinct counts cannot be added to, so the senders of each window are kept beside its totals.
-SENDERS = Table(
-    "senders", f"{_WINDOW_SCHEMA}, sourcemac string, packets long", period_by="window_start"
-)
+# Distinct counts cannot be added to, so a window is stored with a row for each of its senders.
 WINDOWS = Table(
-    "windows", f"{_WINDOW_SCHEMA}, packets long, transmitters long", period_by="window_start"
+    "windows",
+    "capture_id string, window_start long, band string, channel int, sourcemac string, packets long",
+    combine=lambda rows: rows.groupBy(*_WINDOW, "sourcemac").agg(F.sum("packets").alias("packets")),
 )
 
 
@@ -52,20 +49,19 @@ def start(
     packets: DataFrame,
     out_dir: str,
     every: str | None = None,
-    period_s: int = HOUR_S,
     slide_s: int = 15,
     slides_per_window: int = 4,
     max_delay_s: int = 30,
 ) -> StreamingQuery:
     """Keeps the table of windows, and adds each batch's late packets to ``too_late``."""
-    merge = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
+    merge = appending(Store(packets.sparkSession, out_dir), WINDOWS)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         too_late = F.col("delay_s") > max_delay_s
         quarantine(batch.where(too_late).drop("block"), out_dir, batch_part("too_late", batch_id))
-        with cached(_per_slide(batch.where(~too_late), slide_s)) as slides:
-            starts = (F.try_subtract("slide", F.lit(n * slide_s)) for n in range(slides_per_window))
-            merge(slides.withColumn("window_start", F.explode(F.array(*starts))), batch_id)
+        slides = _per_slide(batch.where(~too_late), slide_s)
+        starts = (F.try_subtract("slide", F.lit(n * slide_s)) for n in range(slides_per_window))
+        merge(slides.withColumn("window_start", F.explode(F.array(*starts))), batch_id)
 
     in_band = with_channel(valid_packets(packets)).where("band IS NOT NULL")
     used = in_band.select("capture_id", "seq", "ts_sec", "sourcemac", "band", "channel", "signal")
@@ -74,7 +70,8 @@ def start(
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return Store(spark, out_dir).read(WINDOWS)
+    windows = Store(spark, out_dir).read(WINDOWS).groupBy(*_WINDOW)
+    return windows.agg(F.sum("packets").alias("packets"), F.count("*").alias("transmitters"))
 
 
 def _with_delay(batch: DataFrame) -> DataFrame:
@@ -89,17 +86,3 @@ def _per_slide(packets: DataFrame, slide_s: int) -> DataFrame:
     slide = F.expr(f"try_subtract(ts_sec, pmod(ts_sec, {slide_s})) AS slide")
     senders = packets.groupBy(*BLOCK, slide, "band", "channel", "sourcemac")
     return senders.agg(F.count("*").alias("packets"))
-
-
-def _merge(store: Store, senders: DataFrame) -> None:
-    periods = store.merge(SENDERS, senders, _add_up)
-    totals = (
-        store.read(SENDERS, periods)
-        .groupBy(*_WINDOW)
-        .agg(F.sum("packets").alias("packets"), F.count("*").alias("transmitters"))
-    )
-    store.rewrite(WINDOWS, totals, periods)
-
-
-def _add_up(senders: DataFrame) -> DataFrame:
-    return senders.groupBy(*_WINDOW, "sourcemac").agg(F.sum("packets").alias("packets"))

@@ -1,39 +1,33 @@
 """The spells during which each transmitter stays in range of a rig.
 
-A packet is a session of one second. Each batch merges its packets with the stored sessions that
-they could still reach, so a late packet can extend a session or join two.
+A packet is a session of one second. Each batch adds the sessions of its own packets, and the table
+joins them with the earlier ones by the same rule, so a late packet can extend a session or join two.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import IS_VALID
-from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import for_each_batch, merging
+from skysweep.streaming.runner import appending, for_each_batch
 
-SESSIONS = Table(
-    "sessions",
-    "capture_id string, sourcemac string, first_ts long, last_ts long, packets long, peak long",
-    period_by="last_ts",
-)
+MAX_GAP_S = 30
 
 _CONTACT = ("capture_id", "sourcemac")
 
 
+def sessions_table(max_gap_s: int = MAX_GAP_S) -> Table:
+    return Table(
+        "sessions",
+        "capture_id string, sourcemac string, first_ts long, last_ts long, packets long, peak long",
+        combine=lambda sessions: join_sessions(sessions, max_gap_s),
+    )
+
+
 def start(
-    packets: DataFrame,
-    out_dir: str,
-    every: str | None = None,
-    period_s: int = HOUR_S,
-    max_gap_s: int = 30,
+    packets: DataFrame, out_dir: str, every: str | None = None, max_gap_s: int = MAX_GAP_S
 ) -> StreamingQuery:
-    def merge(store: Store, batch: DataFrame) -> None:
-        periods = _affected_periods(store, batch, max_gap_s)
-        store.merge(SESSIONS, batch, lambda rows: join_sessions(rows, max_gap_s), periods)
-
     instants = packets.where(IS_VALID).selectExpr(
         *_CONTACT,
         "ts_sec AS first_ts",
@@ -41,23 +35,13 @@ def start(
         "1L AS packets",
         "if(signal < 0, signal, NULL) AS peak",
     )
-    process = merging(Store(packets.sparkSession, out_dir, period_s), merge)
+    process = appending(Store(packets.sparkSession, out_dir), sessions_table(max_gap_s))
     return for_each_batch(instants, out_dir, every, process)
 
 
-def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return Store(spark, out_dir).read(SESSIONS)
-
-
-def _affected_periods(store: Store, batch: DataFrame, max_gap_s: int) -> list[int]:
-    """The periods of the new packets, and of their captures' sessions that end late enough."""
-    reach = batch.groupBy("capture_id").agg(
-        F.expr(f"floor(double(min(first_ts)) - {max_gap_s}) AS reach")
-    )
-    earliest = store.touched(SESSIONS, reach.selectExpr("min(reach) AS last_ts"))
-    later = [period for period in store.partitions(SESSIONS) if period >= earliest[0]]
-    in_reach = lookup(store.read(SESSIONS, later), reach, ["capture_id"]).where("last_ts >= reach")
-    return store.touched(SESSIONS, in_reach.select("last_ts").union(batch.select("last_ts")))
+def result(spark: SparkSession, out_dir: str, max_gap_s: int = MAX_GAP_S) -> DataFrame:
+    """The sessions by the gap that the stream was started with, or by any longer one."""
+    return Store(spark, out_dir).read(sessions_table(max_gap_s))
 
 
 def join_sessions(sessions: DataFrame, max_gap_s: int) -> DataFrame:

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.model.sites import with_capture
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.fixes import SpeedProgress, new_messages, smoothed_fixes, track_telemetry
-from skysweep.streaming.runner import for_each_batch, merging
+from skysweep.streaming.runner import appending, for_each_batch
 
 STATUS = Table(
     "status",
     "rig_id long, capture_id string, seq long, recv_ms long, lat double, lon double, alt double, "
     "heading double, knots double, fixes long",
-    bucket_by=["rig_id"],
+    combine=lambda fixes: _latest(fixes, "rig_id"),
 )
 
 
@@ -22,13 +22,10 @@ def start(
 ) -> StreamingQuery:
     def newest_fixes(batch: DataFrame) -> DataFrame:
         fixes = smoothed_fixes(new_messages(batch)).withColumn("fixes", F.lit(1))
-        return _latest(fixes, "capture_id")
-
-    def merge(store: Store, fixes: DataFrame) -> None:
-        store.merge(STATUS, with_capture(fixes, captures, "rig_id"), lambda f: _latest(f, "rig_id"))
+        return with_capture(_latest(fixes, "capture_id"), captures, "rig_id")
 
     stream = track_telemetry(telemetry, SpeedProgress)
-    process = merging(Store(telemetry.sparkSession, out_dir), merge)
+    process = appending(Store(telemetry.sparkSession, out_dir), STATUS)
     return for_each_batch(stream, out_dir, every, process, prepare=newest_fixes)
 
 

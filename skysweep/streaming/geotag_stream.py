@@ -1,62 +1,76 @@
 """The live packet and telemetry streams joined, so that each packet carries the latest fix.
 
 Rigs upload weeks late and set their clocks back, so no watermark could tell when a packet's fix
-is final. Packets are stored at once with the best fix known, and tagged again whenever a batch
-brings packets or fixes for their period.
+is final. Packets are stored at once with the best fix known, and again only if a later batch
+brings a better one. A batch reads back just the minutes of the captures that it holds.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skysweep.functions.clock import HOUR_S
-from skysweep.model.geotags import FIX_VALUES, latest_fix_per_second, recent_fixes
+from skysweep.model.geotags import FIX_VALUES, recent_fixes
 from skysweep.model.packets import valid_packets
-from skysweep.model.report import SECOND
 from skysweep.model.telemetry import converted
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.fixes import GateProgress, new_messages, track_telemetry
-from skysweep.streaming.runner import cached, for_each_batch, merging
+from skysweep.streaming.runner import for_each_batch, merging
+from skysweep.workspace import side_by_side
+
+_MINUTE = ("minute", "capture_id")
+_SECOND = (*_MINUTE, "ts_sec")
+_PACKET = (*_SECOND, "seq", "sourcemac", "frequency", "signal")
+_FIX_AT_SECOND = (
+    "minute long, capture_id string, ts_sec long, "
+    "fix struct<recv_ms: long, seq: long, lat: double, lon: double, alt: double, heading: double>"
+)
 
-_PLACE = "lat double, lon double, alt double, heading double"
 FIXES = Table(
-    "fixes", f"capture_id string, ts_sec long, recv_ms long, seq long, {_PLACE}", period_by="ts_sec"
+    "fixes",
+    _FIX_AT_SECOND,
+    key=_MINUTE,
+    combine=lambda rows: rows.groupBy(*_SECOND).agg(F.max("fix").alias("fix")),
 )
 TAGGED = Table(
     "tagged",
-    "capture_id string, seq long, ts_sec long, sourcemac string, frequency double, signal long, "
-    f"fix_seq long, {_PLACE}",
-    period_by="ts_sec",
+    f"{_FIX_AT_SECOND}, seq long, sourcemac string, frequency double, signal long",
+    key=_MINUTE,
+    combine=lambda rows: rows.groupBy(*_PACKET).agg(F.max("fix").alias("fix")),
 )
 
-_PACKET = (*SECOND, "seq", "sourcemac", "frequency", "signal")
-
 
 def start(
-    packets: DataFrame,
-    telemetry: DataFrame,
-    out_dir: str,
-    every: str | None = None,
-    period_s: int = HOUR_S,
+    packets: DataFrame, telemetry: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    heard = valid_packets(packets).select(*_PACKET)
+    heard = _with_minute(valid_packets(packets)).select(*_PACKET)
     both = heard.unionByName(track_telemetry(telemetry, GateProgress), allowMissingColumns=True)
-    process = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
+    process = merging(Store(packets.sparkSession, out_dir), _merge_batch)
     return for_each_batch(both, out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
-    return Store(spark, out_dir).read(TAGGED).select("capture_id", "seq", "fix_seq", *FIX_VALUES)
+    values = (f"fix.{value}" for value in FIX_VALUES)
+    tagged = Store(spark, out_dir).read(TAGGED)
+    return tagged.selectExpr("capture_id", "seq", "fix.seq AS fix_seq", *values)
 
 
-def _merge(store: Store, batch: DataFrame) -> None:
-    arrived = batch.where("ts_sec IS NOT NULL").select(*_PACKET)
+def _merge_batch(store: Store, batch: DataFrame) -> None:
     fixes = converted(new_messages(batch.where("ts_sec IS NULL")).where("past_gate"))
-    with cached(recent_fixes(fixes).select(*SECOND, "fix.*")) as offered:
-        periods = store.touched(TAGGED, arrived.select("ts_sec").union(offered.select("ts_sec")))
-        with_fixes = store.merge(
-            FIXES, offered, lambda f: latest_fix_per_second(f).select(*SECOND, "fix.*"), periods
-        )
-    tags = store.read(FIXES, with_fixes).selectExpr(*SECOND, "seq AS fix_seq", *FIX_VALUES)
-    heard = store.read(TAGGED, periods).select(*_PACKET).union(arrived)
-    store.rewrite(TAGGED, lookup(heard, tags, SECOND, "left"), periods)
+    merge_arrivals(store, batch.where("ts_sec IS NOT NULL"), fixes)
+
+
+def merge_arrivals(store: Store, packets: DataFrame, fixes: DataFrame) -> None:
+    """Store new valid packets and fixes, and retag the stored packets that these fixes improve."""
+    arrived = _with_minute(packets).select(*_PACKET)
+    offered = store.append(FIXES, _with_minute(recent_fixes(fixes)))
+    known, stored = side_by_side(
+        store.spark, lambda: store.fetch(FIXES, arrived), lambda: store.fetch(TAGGED, offered)
+    )
+    challenged = lookup(stored.withColumnRenamed("fix", "former"), offered, _SECOND)
+    improved = challenged.where("former IS NULL OR fix > former").drop("former")
+    store.append(TAGGED, lookup(arrived, known, _SECOND, "left").unionByName(improved))
+
+
+def _with_minute(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("minute", F.expr("ts_sec div 60"))

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from skysweep.model.packets import known_senders, measured_packets
 from skysweep.model.sites import with_registered, with_site
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import for_each_batch, merging
+from skysweep.streaming.runner import appending, for_each_batch
 
 ALERTS = Table(
     "alerts",
     "site_id long, sourcemac string, ts_sec long, capture_id string, seq long, frequency double, "
     "signal long",
-    bucket_by=["site_id", "sourcemac"],
+    combine=lambda sightings: _earliest(sightings, "site_id"),
 )
 
 _SIGHTING = ("ts_sec", "capture_id", "seq", "frequency", "signal")
@@ -33,12 +33,9 @@ def start(
         sightings = with_site(_earliest(batch, "capture_id"), captures)
         return with_registered(sightings, access_points).where("NOT registered")
 
-    def merge(store: Store, sightings: DataFrame) -> None:
-        store.merge(ALERTS, sightings, lambda rows: _earliest(rows, "site_id"))
-
     strong = known_senders(measured_packets(packets)).where(F.col("signal") >= least_dbm)
     stream = strong.select("sourcemac", *_SIGHTING)
-    process = merging(Store(packets.sparkSession, out_dir), merge)
+    process = appending(Store(packets.sparkSession, out_dir), ALERTS)
     return for_each_batch(stream, out_dir, every, process, prepare=strangers)
 
 

@@ -1,44 +1,38 @@
 """The per-second peak signal of every transmitter, kept current while packets stream in.
 
 No packet is ever too late, so no second is ever final, and a streaming aggregation would keep
-every second in its state for good. The stored table serves as that state instead: a batch
-rewrites only the periods that its packets fall into.
+every second in its state for good. The stored table serves as that state instead: a batch adds
+the peaks and counts of its own packets, and the table combines them with the earlier ones.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skysweep.functions.clock import HOUR_S
 from skysweep.model.packets import valid_packets, with_channel
 from skysweep.sinks.store import Store, Table
-from skysweep.streaming.runner import for_each_batch, merging
+from skysweep.streaming.runner import appending, for_each_batch
+
+
+def _combine(peaks: DataFrame) -> DataFrame:
+    return peaks.groupBy("capture_id", "ts_sec", "sourcemac", "frequency", "channel").agg(
+        F.max("peak").alias("peak"), F.sum("packets").alias("packets")
+    )
+
 
 PEAKS = Table(
     "peaks",
     "capture_id string, ts_sec long, sourcemac string, frequency double, channel int, peak long, "
     "packets long",
-    period_by="ts_sec",
+    combine=_combine,
 )
 
 
-def start(
-    packets: DataFrame, out_dir: str, every: str | None = None, period_s: int = HOUR_S
-) -> StreamingQuery:
+def start(packets: DataFrame, out_dir: str, every: str | None = None) -> StreamingQuery:
     heard = with_channel(valid_packets(packets)).selectExpr("*", "signal AS peak", "1L AS packets")
-    process = merging(Store(packets.sparkSession, out_dir, period_s), _merge)
+    process = appending(Store(packets.sparkSession, out_dir), PEAKS)
     return for_each_batch(heard.select(*PEAKS.columns), out_dir, every, process)
 
 
 def result(spark: SparkSession, out_dir: str) -> DataFrame:
     return Store(spark, out_dir).read(PEAKS)
-
-
-def _merge(store: Store, batch: DataFrame) -> None:
-    store.merge(PEAKS, batch, _combine)
-
-
-def _combine(peaks: DataFrame) -> DataFrame:
-    return peaks.groupBy("capture_id", "ts_sec", "sourcemac", "frequency", "channel").agg(
-        F.max("peak").alias("peak"), F.sum("packets").alias("packets")
-    )

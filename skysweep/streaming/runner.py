@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.filesystem import FileSystem
-from skysweep.sinks.store import Store
+from skysweep.sinks.store import Store, Table
 
 
 def for_each_batch(
@@ -48,6 +48,11 @@ def merging(
     return process
 
 
+def appending(store: Store, table: Table) -> Callable[[DataFrame, int], None]:
+    """The ``process`` step that adds each batch's partial results to a table exactly once."""
+    return merging(store, lambda _, batch: store.append(table, batch))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows that a batch uses twice, and free them with the batch."""

@@ -1,12 +1,16 @@
 import csv
 import io
+import itertools
+import re
 import sqlite3
 from contextlib import closing
 from datetime import UTC, datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from skysweep import cli
 from skysweep.model.report import LEADING_HEADINGS, survey_report
 from skysweep.plans.ingest import (
     capture_archive_ingest,
@@ -22,8 +26,9 @@ from skysweep.sources import capture_files
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
 from tests.support import flight
 from tests.support.compare import assert_same_rows
-from tests.support.datasets import read_rows
+from tests.support.datasets import read_rows, stored_rows
 from tests.support.faults import Stopped, fail_first_attempts, stop_before_commit
+from tests.support.plans import recorded_plans
 from tests.support.rows import NEW_YEAR, device, document, packet
 
 
@@ -84,6 +89,19 @@ class TestCaptureFiles:
         assert_same_rows(outcome, [("run", "written", 6, 2, 4, 10)])
         assert [file.read_text() for file in Path(out_dir, "reports").iterdir()] == [flight.REPORT]
 
+    def test_a_rerun_gives_whole_files_and_no_stale_one(self, spark, archive, out_dir, monkeypatch):
+        monkeypatch.setattr(text_files, "PART_BYTES", 100)
+        capture_files_to_reports.run(spark, f"{archive}/[nr]*.db", out_dir)
+        with closing(sqlite3.connect(archive / "nameless.db")) as database, database:
+            database.execute("UPDATE packets SET sourcemac = NULL")
+        capture_files_to_reports.run(spark, f"{archive}/[nr]*.db", out_dir)
+        assert spark.read.parquet(f"{out_dir}/files").count() > 1
+        assert [file.read_text() for file in Path(out_dir, "reports").iterdir()] == [flight.REPORT]
+
+    def test_the_command_fails_unless_some_file_gives_a_report(self, spark, archive, out_dir):
+        for files, code in (("[est]*.db", 1), ("[rs]*.db", 0)):
+            assert cli.main(["run", "capture_files_to_reports", f"{archive}/{files}", out_dir]) == code
+
     def test_missing_input_creates_nothing(self, spark, tmp_path, out_dir):
         with pytest.raises(FileNotFoundError):
             capture_files_to_reports.run(spark, f"{tmp_path}/absent.db", out_dir)
@@ -154,6 +172,26 @@ def test_stored_report_is_right_after_every_load(spark, make, out_dir):
         assert_same_rows(survey_report_upsert.stored_report(Store(spark, out_dir)), expected)
 
 
+def test_a_late_packet_costs_the_same_however_long_the_history(spark, make, tmp_path):
+    def cost(captures: int, days: int) -> tuple[int, int]:
+        store = Store(spark, str(tmp_path / f"{captures}-{days}"))
+        history = [
+            packet(capture_id=f"c{n}", ts_sec=86_400 * day + second, lat=0.1)
+            for n, day, second in itertools.product(range(captures), range(days), range(10))
+        ]
+        for load in (history[:10], history[10:]):
+            survey_report_upsert.merge_load(store, make.packets(load), make.devices([]))
+        before, late = stored_rows(store.path), packet("BB", capture_id="c0", ts_sec=5, lat=0.2)
+        with recorded_plans(spark) as seen:
+            survey_report_upsert.merge_load(store, make.packets([late]), make.devices([]))
+        files = {file.removeprefix("file://") for rows in seen for file in rows.inputFiles()}
+        bulky = [file for file in files if re.search("/(report|readings)/.*/rows/", file)]
+        return sum(pq.read_metadata(f).num_rows for f in bulky), stored_rows(store.path) - before
+
+    read, written = cost(captures=2, days=2)
+    assert (read, written) == cost(captures=40, days=20) and 0 < read < 50
+
+
 def test_registry_counts_no_capture_twice(spark, make, out_dir):
     heard = {"a": (10, -70, "Old"), "b": (20, 0, "New"), "c": (30, -60, ""), "d": (20, None, "Tie")}
 

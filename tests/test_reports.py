@@ -5,15 +5,32 @@ from pyspark.sql import functions as F
 
 from skysweep.model.packets import NoPacketsError
 from skysweep.model.report import survey_report, wide_report
-from skysweep.plans.reports import flight_survey_report, survey_report_csv, survey_report_long
+from skysweep.plans.reports import (
+    flight_survey_report,
+    sentence_survey_report,
+    survey_report_csv,
+    survey_report_long,
+)
 from skysweep.plans.reports.capture_summary import capture_summary
 from skysweep.plans.reports.receiver_track import receiver_track
 from skysweep.plans.reports.site_signal_matrix import site_signal_matrix
 from skysweep.schemas import SchemaError
+from skysweep.sinks import text_files
 from tests.support import flight
 from tests.support.compare import assert_same_rows
-from tests.support.datasets import write_tables
-from tests.support.rows import NEW_YEAR, capture, heartbeat, in_cell, packet, position
+from tests.support.datasets import stored_rows, write_tables
+from tests.support.faults import fail_first_attempts
+from tests.support.plans import planned, recorded_plans
+from tests.support.rows import (
+    NEW_YEAR,
+    capture,
+    device,
+    heartbeat,
+    in_cell,
+    logged_fix,
+    packet,
+    position,
+)
 
 
 def test_csv_report_is_exact(make, out_dir):
@@ -24,23 +41,34 @@ def test_csv_report_is_exact(make, out_dir):
     assert Path(out_dir, "reports/run.csv").read_bytes() == flight.REPORT.encode()
 
 
-def test_long_capture_continues_in_parts_and_a_rerun_replaces_them(make, out_dir):
-    def text() -> str:
-        return "".join(file.read_text() for file in sorted(Path(out_dir, "reports").iterdir()))
-
+def test_a_long_capture_is_rendered_in_parts_and_ends_as_one_file(make, out_dir, monkeypatch):
+    monkeypatch.setattr(text_files, "PART_BYTES", 500)
     hours = make.packets([packet(ts_sec=NEW_YEAR + 1800 * n, signal=-n) for n in range(1, 13)])
-    listing = survey_report_csv.write_reports(hours, make.devices([]), out_dir, lines_per_part=4)
+    with fail_first_attempts(text_files, "_publish"):
+        listing = survey_report_csv.write_reports(hours, make.devices([]), out_dir)
     assert listing.count() > 2
-    assert [
-        line.split(",")[-1] for line in text().splitlines()[1:]
-    ] == [f"-{n}.0" for n in range(1, 13)]
-    records = survey_report_csv.read_reports(listing).where("record_no > 0")
-    assert_same_rows(records.select("record_no", "cells"), [(n, f"-{n}.0") for n in range(1, 13)])
+    assert sorted(path.name for path in Path(out_dir).iterdir()) == ["files", "reports"]
+    [file] = Path(out_dir, "reports").iterdir()
+    cells = ["NaN [AA]  @ CH1 (2412.0MHz)", *(f"-{n}.0" for n in range(1, 13))]
+    assert [line.split(",")[-1] for line in file.read_text().splitlines()] == cells
+    records = survey_report_csv.read_reports(listing)
+    assert_same_rows(records.select("record_no", "cells"), enumerate(cells))
+
+
+def test_a_rerun_leaves_no_report_of_a_capture_that_now_gives_none(make, out_dir):
+    for rows in ([packet(), packet(capture_id="y")], [*flight.PACKETS, packet(None, capture_id="y")]):
+        survey_report_csv.write_reports(make.packets(rows), make.devices(flight.DEVICES), out_dir)
+    current = {file.name: file.read_text() for file in Path(out_dir, "reports").iterdir()}
+    assert current == {"run.csv": flight.REPORT}
+    assert {file.name for file in Path(out_dir).glob("_replaced/*/*")} == {"run.csv", "y.csv"}
 
-    survey_report_csv.write_reports(
-        make.packets(flight.PACKETS), make.devices(flight.DEVICES), out_dir
-    )
-    assert text() == flight.REPORT
+
+def test_commas_are_made_only_after_the_last_shuffle(spark, make, out_dir):
+    with recorded_plans(spark) as seen:
+        survey_report_csv.write_reports(make.packets(flight.PACKETS), make.devices([]), out_dir)
+    after_shuffles, _, before = planned(seen[-1]).partition("Exchange")
+    assert "repeat(,," in after_shuffles
+    assert "repeat(,," not in before + "".join(map(planned, seen[:-1]))
 
 
 def test_any_capture_id_makes_a_file_inside_the_folder(make, out_dir):
@@ -60,9 +88,30 @@ def test_wide_report_has_the_columns_of_the_csv(make):
         wide_report(report, most_labels=3)
 
 
-def test_capture_summary(make):
-    summary = capture_summary(make.packets(flight.PACKETS), make.devices(flight.DEVICES))
-    assert_same_rows(summary, [("run", 6, 2, 4, 10)])
+def test_capture_summary_lists_failed_captures_too(make):
+    packets = make.packets([*flight.PACKETS, packet(None, capture_id="failed")])
+    devices = make.devices([*flight.DEVICES, device("AA", None, capture_id="deaf")])
+    assert_same_rows(
+        capture_summary(packets, devices),
+        [("run", 6, 2, 4, 10), ("failed", 0, 0, None, None), ("deaf", 0, 1, None, None)],
+    )
+
+
+def test_sentence_report_carries_over_only_what_a_packet_took(spark, make, out_dir):
+    lines = [*logged_fix(1, 10, 20, 5.0), *logged_fix(4, 11, 21, 6.0), *logged_fix(8, 12, -120)]
+    # The last line is deliberately garbled, made up for the test.
+    lines += [*logged_fix(9, 0, 0, 7.0), *logged_fix(9, 1, 1, line="$GPRMC,noise")]
+    heard = [packet(ts_sec=NEW_YEAR + second, lat=0.5, alt=99.0) for second in (0, 3, 7, 9)]
+    sentence_survey_report.report_from_sentences(
+        make.nmea_lines(lines), make.packets(heard), make.devices([]), out_dir
+    )
+    assert Path(out_dir, "reports/run.csv").read_text().splitlines()[1:] == [
+        "2024-01-01,00:00:00,,,,,-50.0",
+        "2024-01-01,00:00:03,10.0,20.0,5.0,90.0,-50.0",
+        "2024-01-01,00:00:07,10.0,20.0,5.0,90.0,-50.0",
+        "2024-01-01,00:00:09,12.0,-120.0,5.0,90.0,-50.0",
+    ]
+    assert spark.read.parquet(f"{out_dir}/damaged_lines").count() == 1
 
 
 def test_rerun_replaces_only_its_own_captures(make, out_dir):
@@ -72,7 +121,10 @@ def test_rerun_replaces_only_its_own_captures(make, out_dir):
 
     store([packet("AA", -1, capture_id=name) for name in ("kept", "redone", "emptied")])
     again = [packet("BB", -2, capture_id="redone"), packet(None, capture_id="emptied")]
+    before = stored_rows(out_dir)
     assert_same_rows(store(again), [("kept", -1), ("redone", -2)])
+    # One report row, its file's note, and a note for each replaced capture.
+    assert stored_rows(out_dir) - before == 4
 
 
 @pytest.mark.parametrize("job", [survey_report_long, survey_report_csv, flight_survey_report])

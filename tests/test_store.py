@@ -1,44 +1,56 @@
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skysweep import workspace
+from skysweep.filesystem import FileSystem
 from skysweep.sinks import store as store_module
 from skysweep.sinks.store import Store, Table
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped, stop_before_commit
 
-EVENTS = Table("events", "ts_sec long, note string", period_by="ts_sec")
+EVENTS = Table("events", "ts_sec long, note string")
+NOTES = Table("notes", "key string, version int", key=["key"])
+COUNTS = Table(
+    "counts", "key string, n long", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+)
 
 
 def add(store: Store, *rows: tuple, batch_id: int | None = None) -> None:
     with store.load(batch_id):
-        store.merge(EVENTS, store.spark.createDataFrame(list(rows), EVENTS.schema), lambda r: r)
+        store.append(EVENTS, store.spark.createDataFrame(list(rows), EVENTS.schema))
 
 
-def test_a_load_rewrites_only_the_partitions_that_it_touches(spark, out_dir):
-    add(Store(spark, out_dir, period_s=10), (5, "a"), (15, "b"), (-(2**63), "c"), (2**63 - 1, "d"))
-    reopened = Store(spark, out_dir)
-    before = set(reopened.read(EVENTS).inputFiles())
-    add(reopened, (19, "e"))
-    assert len(before - set(reopened.read(EVENTS).inputFiles())) == 1
-    assert_same_rows(reopened.read(EVENTS).select("note"), "abcde")
+def test_tables_stay_right_while_their_layers_are_merged(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_LAYERS", 3)
+    store, notes, counts = Store(spark, out_dir), {}, Counter()
 
+    def keys(names: str | list[str]) -> DataFrame:
+        return spark.createDataFrame(pa.table({"key": pa.array(list(names), pa.string())}))
 
-def test_new_keys_leave_earlier_cohorts_alone(spark, out_dir):
-    table, store = Table("notes", "key string, load int", cohort_by=["key"]), Store(spark, out_dir)
-
-    def files_after(load: int, keys: str) -> set[str]:
-        rows = spark.createDataFrame([(key, load) for key in keys], table.schema)
+    bulk = [f"{n**9:x}" for n in range(2, 3000)]
+    loads = [([*bulk, *"abcd"], ""), ("ab", "c"), ("b", "d"), ("", ""), ("d", "a"), ("e", "")]
+    for version, (written, emptied) in enumerate(loads):
         with store.load():
-            store.replace(table, rows, rows.select("key"))
-        return set(store.read(table).inputFiles())
-
-    first, second, third = files_after(1, "abcdef"), files_after(2, "uvwxyz"), files_after(3, "a")
-    assert first < second and len(second - third) == 1
-    loads = dict.fromkeys("bcdef", 1) | dict.fromkeys("uvwxyz", 2) | {"a": 3}
-    assert_same_rows(store.read(table), loads.items())
+            rows = keys(written).withColumns({"version": F.lit(version), "n": F.lit(1)})
+            store.replace(NOTES, rows, keys([*written, *emptied]))
+            store.append(COUNTS, rows)
+        notes = {key: at for key, at in notes.items() if key not in list(emptied)}
+        notes |= dict.fromkeys(written, version)
+        counts.update(written)
+
+    for table, expected in ((NOTES, notes), (COUNTS, counts)):
+        assert_same_rows(Store(spark, out_dir).read(table), expected.items())
+        wanted = [(key, value) for key, value in expected.items() if key in list("abcd")]
+        assert_same_rows(store.fetch(table, keys("abcdd")), wanted)
+        assert store.fetch(table, keys("")).isEmpty()
+        layers = {Path(file).parents[1].name for file in store.read(table).inputFiles()}
+        assert len(layers) <= 3 and min(layers).startswith("000000000001")
 
 
 def test_a_failed_load_leaves_no_trace(spark, out_dir):
@@ -58,17 +70,18 @@ def test_a_second_writer_is_refused(spark, out_dir):
         add(second, (1, "second"))
 
 
-def test_only_a_writers_own_replaced_folders_are_removed(spark, out_dir):
+def test_only_a_writers_own_replaced_layers_are_removed(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(store_module, "MERGED_LAYERS", 2)
+    monkeypatch.setattr(store_module, "_KEPT_COMMITS", 1)
+    monkeypatch.setattr(FileSystem, "size", lambda *_: 1)
     add(Store(spark, out_dir), (1, "by an earlier run"))
     store = Store(spark, out_dir)
-    with mock.patch.object(store_module, "_KEPT_COMMITS", 1):
-        for _ in range(4):
-            add(store, (1, "by this run"))
-    versions = [
-        int(part.parent.name.split("-")[0]) for part in Path(out_dir).glob("events/*/part=0")
-    ]
-    commits = [int(file.stem) for file in Path(out_dir, "_commits").glob("*.json")]
-    assert sorted(versions) == sorted(commits) == [1, 4, 5]
+    for _ in range(4):
+        add(store, (1, "by this run"))
+    versions = {int(layer.name.split("-")[0]) for layer in Path(out_dir, "events").iterdir()}
+    commits = {int(file.stem) for file in Path(out_dir, "_commits").glob("*.json")}
+    assert versions == commits == {1, 4, 5}
+    assert store.read(EVENTS).count() == 5
 
 
 def test_scratch_lies_in_the_shared_folder(spark):

@@ -8,7 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from skysweep.model.sentences import to_sentences
+from skysweep.model.telemetry import converted
 from skysweep.plans.navigation.telemetry_fixes import telemetry_fixes
+from skysweep.sinks.store import Store
 from skysweep.sources.tables import read_stream
 from skysweep.streaming import (
     channel_load_stream,
@@ -24,6 +27,7 @@ from skysweep.streaming import (
 )
 from tests.support import flight
 from tests.support.compare import assert_same_rows
+from tests.support.datasets import stored_rows
 from tests.support.faults import Stopped
 from tests.support.rows import (
     access_point,
@@ -84,6 +88,41 @@ def test_bridge_keeps_gate_and_speed_across_restarts(spark, play, out_dir):
     assert_same_rows(spark.read.parquet(f"{out_dir}/malformed").select("bad_field"), [("lat",)])
 
 
+def test_bridge_equals_the_batch_conversion_over_long_blocks(make, play):
+    speeds = [n * n % 900 for n in range(7000)] + [2**40] + [0] * 5500 + [300] * 500
+    sent = [heartbeat(seq=0)] + [position(n, seq=11 * n + 1, vx=vx) for n, vx in enumerate(speeds)]
+    streamed = play(nmea_bridge_stream, {"telemetry": [sent[:7010], sent[3000:]]})
+    converted = to_sentences(telemetry_fixes(make.telemetry(sent)))
+    assert sorted(streamed.collect()) == sorted(converted.collect())
+
+
+@pytest.mark.parametrize(
+    "job", [peak_signal_stream, contact_sessions_stream, channel_load_stream, new_transmitter_stream]
+)
+def test_a_batch_writes_no_more_because_others_came_before(spark, make, tmp_path, out_dir, job):
+    folder, batches = tmp_path / "packets", 20 if job is peak_signal_stream else 4
+    folder.mkdir()
+    for n in range(batches):
+        rows = [packet(f"{n}:{rig}", capture_id=f"c{rig}", ts_sec=n) for rig in range(3)]
+        pq.write_table(arrow_table("packets", rows), folder / f"{n:02}.parquet")
+    tables = {"packets": read_stream(spark, str(folder), "packets", maxFilesPerTrigger="1")}
+    if job is new_transmitter_stream:
+        tables["captures"] = make.captures([capture(f"c{rig}") for rig in range(3)])
+        tables["access_points"] = make.access_points([])
+    job.start(**tables, out_dir=out_dir).awaitTermination()
+    assert stored_rows(out_dir) == batches * 3 * (4 if job is channel_load_stream else 1)
+
+
+def test_geotagging_writes_again_only_the_packets_that_a_fix_improves(spark, make, out_dir):
+    store, totals = Store(spark, out_dir), []
+    for second in range(0, 40, 10):
+        fixes = converted(make.telemetry([position((second - 10) * 1000)]))
+        with store.load():
+            geotag_stream.merge_arrivals(store, make.packets([packet(ts_sec=second)]), fixes)
+        totals.append(sum(map(stored_rows, Path(out_dir).glob("tagged/*/rows"))))
+    assert totals == [1, 3, 5, 7]
+
+
 def test_landing_accounts_for_every_message(spark, play, out_dir):
     first = [position(seq=1), heartbeat(seq=2), position(None, seq=3)]
     second = [
@@ -182,9 +221,7 @@ def test_an_earlier_sighting_replaces_the_alert(make, play):
 
 def test_a_late_packet_joins_two_sessions(play):
     first = [packet(signal=0, ts_sec=second) for second in (100, 131, 3560, 3590, 3650, 3650)]
-    sessions = play(
-        contact_sessions_stream, {"packets": [first, [packet(ts_sec=3620)]]}, period_s=60
-    )
+    sessions = play(contact_sessions_stream, {"packets": [first, [packet(ts_sec=3620)]]})
     assert_same_rows(
         sessions.drop("capture_id", "sourcemac"),
         [(100, 100, 1, None), (131, 131, 1, None), (3560, 3650, 5, -50)],
