@@ -81,7 +81,8 @@ def blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """``id``, ``size`` and ``block``, such that any two similar sets have a block in common.
 
     A prefix shingle's block is the smallest id that holds it. Near copies thus meet in a few
-    blocks, not once for every shingle that they share.
+    blocks, not once for every shingle that they share. ``rarer`` counts the set's shingles
+    before its first of the block.
     """
     postings = sets.select("id", F.explode("shingles").alias("shingle"))
     shared = (
@@ -94,36 +95,47 @@ def blocks(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return (
         runs.withColumn("not_rarer", F.sum("count").over(commoner_first))
         .join(sets.select("id", "size"), "id")
-        .where(F.col("size") - F.col("not_rarer") < prefix_length(threshold))
-        .select("id", "size", "block")
-        .distinct()
+        .withColumn("rarer", F.col("size") - F.col("not_rarer"))
+        .where(F.col("rarer") < prefix_length(threshold))
+        .groupBy("id", "size", "block")
+        .agg(F.min("rarer").alias("rarer"))
     )
 
 
 def tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """``id``, ``block``, ``tile`` and ``side``: the members of blocks dealt out to bounded trees.
+    """The members of blocks dealt out to bounded trees, each with its ``tile`` and ``side``.
 
     Small blocks share a tile. A large one is cut into slices, and each pair of slices is a tile
     with the sides -1 and 1. Two members of a block meet in exactly one tile: on opposite sides, or
-    both on side 0.
+    both on side 0. Members with the same ``pivot`` need not meet, so a block's largest such crowd
+    gets slices of its own, which are paired only with those of the rest.
     """
-    members = materialize(members)
+    crowd = F.expr("max(struct(if(count > 1, weight, 0) AS weight, `pivot`)) AS crowd")
     weights = materialize(
-        members.groupBy("block")
+        members.groupBy("block", "pivot")
         .agg(F.sum(F.col("size") + _POINT_WEIGHT).alias("weight"), F.count("*").alias("count"))
-        .where("count > 1")
+        .groupBy("block")
+        .agg(F.sum("weight").alias("weight"), F.count("*").alias("pivots"), crowd)
+        .where("pivots > 1")
     )
     shared_tiles = 1 + (weights.agg(F.sum("weight")).first()[0] or 0) // tile_shingles
 
-    slices = F.least(F.ceil(F.col("weight") / tile_shingles), "count")
-    own, other = F.pmod(F.xxhash64("id"), slices), F.col("other")
-    tile = F.when(slices == 1, F.pmod(F.xxhash64("block"), F.lit(shared_tiles))).otherwise(
+    small = F.col("weight") <= tile_shingles
+    crowd_slices = F.when(small, 0).otherwise(F.ceil(F.col("crowd.weight") / tile_shingles))
+    rest_slices = F.ceil((F.col("weight") - F.col("crowd.weight")) / tile_shingles)
+    settled = (crowd_slices > 0) & (F.col("pivot") == F.col("crowd.pivot"))
+    draw, other = F.xxhash64("id"), F.col("other")
+    own = F.when(settled, rest_slices + F.pmod(draw, crowd_slices))
+    own = own.otherwise(F.pmod(draw, rest_slices))
+    partners = rest_slices + F.when(settled, 0).otherwise(crowd_slices)
+    tile = F.when(small, F.pmod(F.xxhash64("block"), F.lit(shared_tiles))).otherwise(
         F.xxhash64("block", F.least(own, other), F.greatest(own, other))
     )
+    side = F.sign(own - other).cast("int")
     return (
         lookup(members, weights, ["block"])
-        .withColumn("other", F.explode(F.sequence(F.lit(0), slices - 1)))
-        .select("id", "block", tile.alias("tile"), F.sign(own - other).cast("int").alias("side"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .select("id", "pivot", "block", tile.alias("tile"), side.alias("side"))
     )
 
 

@@ -9,24 +9,30 @@ import pyarrow as pa
 from skysweep.llm.common.arrays import bounds_of, flat, list_sums, ranges, run_bounds
 from skysweep.llm.jaccard import rtree
 
-# The coordinates of a point: two keys, the size of its set, and then the count of each group.
-_BLOCK, _SIDE, _SIZE, _COUNTS = 0, 1, 2, slice(3, None)
+# The coordinates of a point: three keys, the size of its set, and then the count of each group.
+_BLOCK, _SIDE, _PIVOT, _SIZE, _COUNTS = 0, 1, 2, 3, slice(4, None)
 
 
 def candidate_pairs(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The pairs of rows whose count vectors allow the threshold, in portions.
 
     Two sets share at most the smaller of their counts in each group. Summed over the high corners
-    of two boxes, those minima bound the overlap of all sets inside them (Zhang et al., 2017).
+    of two boxes, those minima bound the overlap of all sets inside them (Zhang et al., 2017). Rows
+    of different blocks, or with the same pivot, are never a pair.
     """
     block = np.unique(np.asarray(tile["block"]), return_inverse=True)[1]
+    _, pivot, sharing = np.unique(tile["pivot"], return_inverse=True, return_counts=True)
+    # Rows that are alone with their pivot all get 0, so that the tree sorts them by their counts.
+    pivot = np.where(sharing[pivot] > 1, pivot + 1, 0)
     counts = flat(tile["counts"])[0].reshape(len(tile), -1)
-    leading = np.column_stack([block, tile["side"], counts.sum(axis=1)]).astype(np.int32)
+    leading = np.column_stack([block, tile["side"], pivot, counts.sum(axis=1)]).astype(np.int32)
 
     def may_match(boxes: rtree.Boxes, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low, high = boxes
         kept = (low[a, _BLOCK] <= high[b, _BLOCK]) & (low[b, _BLOCK] <= high[a, _BLOCK])
         kept &= (low[a, _SIDE] + low[b, _SIDE] <= 0) & (high[a, _SIDE] + high[b, _SIDE] >= 0)
+        first = np.minimum(low[a, _PIVOT], low[b, _PIVOT])
+        kept &= (first == 0) | (first < np.maximum(high[a, _PIVOT], high[b, _PIVOT]))
         a, b = a[kept], b[kept]
         overlap = np.minimum(high[a, _COUNTS], high[b, _COUNTS]).sum(axis=1)
         overlap = np.minimum(overlap, np.minimum(high[a, _SIZE], high[b, _SIZE]))
@@ -34,7 +40,7 @@ def candidate_pairs(tile: pa.Table, threshold: Fraction) -> Iterator[tuple[np.nd
         kept[kept] = _reaches(overlap, sizes - overlap, threshold)
         return kept
 
-    return rtree.self_join(np.hstack([leading, counts]), may_match, keys=2)
+    return rtree.self_join(np.hstack([leading, counts]), may_match, keys=_SIZE)
 
 
 def with_candidates(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -44,7 +50,7 @@ def with_candidates(tile: pa.Table, threshold: Fraction) -> pa.Table:
         wanted[left] = wanted[right] = True
         if wanted.all():
             break
-    return tile.select(["id", "block", "tile", "side"]).filter(wanted)
+    return tile.select(["id", "pivot", "block", "tile", "side"]).filter(wanted)
 
 
 def pairs(tile: pa.Table, threshold: Fraction) -> pa.Table:

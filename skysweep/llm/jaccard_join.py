@@ -1,10 +1,14 @@
-"""Documents linked by the Jaccard similarity of their word n-grams, found with count-vector R-trees.
+"""Documents linked by the Jaccard similarity of their word n-grams, through count-vector R-trees.
 
 Shingles are hashed into groups, and a set becomes the point of its group counts. R-trees over the
 points bound overlaps by summed coordinate minima; only the sets of surviving pairs are fetched and
 compared. The join is exact up to collisions of 64-bit shingle hashes. Equal sets take part once,
 and ``jaccard.partitioning`` spreads the points over many trees of bounded size.
 
+A crowd of near copies is not compared within itself. Sets that link with the crowd's pivot are
+connected through it. Jaccard distance is a metric, so those within half the allowed distance of the
+pivot also all link with each other, and their links are counted without being formed.
+
 Words are the runs between ASCII white space, with A-Z lower-cased. Odd input:
 
 - A null or blank text has an empty set and links with nothing. A text of fewer words than a shingle
@@ -17,13 +21,14 @@ Words are the runs between ASCII white space, with A-Z lower-cased. Odd input:
 
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from skysweep.llm.common.columns import column
 from skysweep.llm.common.frames import one_row_per_id, with_keys, without_keys
-from skysweep.llm.jaccard import partitioning, tile_join
+from skysweep.llm.jaccard import crowds, partitioning, tile_join
 from skysweep.llm.jaccard.components import connected_components
 from skysweep.llm.jaccard.sets import count_vectors, fingerprints
 from skysweep.llm.tables import read_corpus
@@ -32,6 +37,14 @@ from skysweep.operators.joins import lookup
 from skysweep.workspace import materialize
 
 
+class _Index(NamedTuple):
+    """Documents with their class of equal sets, classes with their pivot, and pairs to check."""
+
+    documents: DataFrame
+    pivots: DataFrame
+    tiles: GroupedData
+
+
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles are at least ``threshold`` alike.
@@ -54,8 +67,21 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Per document: its id, ``n_shingles``, ``component_id`` (the smallest id that links
         reach, itself included) and ``n_links`` (the other documents that it is similar to)."""
-        members, tiles = self._index(self._unique(docs))
-        return self._components(members, tiles).withColumnRenamed("id", self.id_col)
+        index = self._index(self._unique(docs), closeness=(1 + self._fraction()) / 2)
+        forests = self._forests(index)
+        found = (
+            forests.select("id", "linked")
+            .union(_links_in_crowds(index))
+            .unionByName(_connected(index, forests), allowMissingColumns=True)
+            .groupBy(F.col("id").alias("representative"))
+            .agg(F.sum("linked").alias("linked"), F.min("component_id").alias("component_id"))
+        )
+        return lookup(index.documents, found, ["representative"], "left").select(
+            F.col("id").alias(self.id_col),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component_id", "representative").alias("component_id"),
+            (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        )
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All similar pairs, without expanding copies.
@@ -63,18 +89,19 @@ class JaccardJoin:
         The first table has ``id_a`` < ``id_b`` and ``similarity`` for pairs of representatives. The
         second has each document's id and ``representative``, the smallest id with the same set.
         """
-        members, tiles = self._index(self._unique(docs))
-        threshold = self._fraction()
-        pairs = tiles.applyInArrow(
+        index, threshold = self._index(self._unique(docs), closeness=Fraction(1)), self._fraction()
+        pairs = index.tiles.applyInArrow(
             lambda tile: tile_join.pairs(tile, threshold), "id_a long, id_b long, similarity double"
         )
-        return pairs, members.select(F.col("id").alias(self.id_col), "representative")
+        return pairs, index.documents.select(F.col("id").alias(self.id_col), "representative")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows, unchanged, of only the first document of each component."""
         docs = self._unique(docs)
-        later = self._components(*self._index(docs)).where("id != component_id")
-        return without_keys(docs, column(self.id_col), later.select("id"))
+        index = self._index(docs, closeness=self._fraction())
+        copies = index.documents.where("id != representative").select("id")
+        near_copies = _connected(index, self._forests(index)).select("id")
+        return without_keys(docs, column(self.id_col), copies.union(near_copies))
 
     def _fraction(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
@@ -82,16 +109,16 @@ class JaccardJoin:
     def _unique(self, docs: DataFrame) -> DataFrame:
         return one_row_per_id(docs, self.id_col, self.text_col)
 
-    def _index(self, docs: DataFrame) -> tuple[DataFrame, GroupedData]:
-        """Each document with its class of equal sets, and the tiles whose pairs need checking."""
+    def _index(self, docs: DataFrame, closeness: Fraction) -> _Index:
+        """Sets that are at least ``closeness`` alike one pivot are not paired with each other."""
         threshold = self._fraction()
         texts = docs.select(
             column(self.id_col).cast("long").alias("id"),
             column(self.text_col).cast("string").alias("text"),
         ).where("id IS NOT NULL")
         prints = materialize(fingerprints(texts, self.width))
-        members = materialize(_with_classes(prints))
-        classes = members.where("id = representative AND size > 0")
+        documents = materialize(_with_classes(prints))
+        classes = documents.where("id = representative AND size > 0")
 
         all_shingles = prints.agg(F.sum("size")).first()[0] or 0
         private = partitioning.private_shingles(texts, self.width, threshold, all_shingles)
@@ -101,31 +128,36 @@ class JaccardJoin:
         texts = with_keys(texts, F.col("id"), may_link.select("id"))
         sets = materialize(count_vectors(texts, self.width, self.groups))
 
-        places = partitioning.tiles(partitioning.blocks(sets, threshold), self.tile_shingles)
+        members = materialize(partitioning.blocks(sets, threshold))
+        pivots = materialize(crowds.pivots(members, sets, closeness))
+        members = lookup(members, pivots, ["id"], "left").withColumn("pivot", F.nvl("pivot", "id"))
+        places = partitioning.tiles(members, self.tile_shingles)
         wanted = _by_tile(places.join(sets.select("id", "counts"), "id")).applyInArrow(
             lambda tile: tile_join.with_candidates(tile, threshold),
-            "id long, block long, tile long, side int",
+            "id long, pivot long, block long, tile long, side int",
         )
-        return members, _by_tile(_with_sets(wanted, sets, classes))
+        return _Index(documents, pivots, _by_tile(_with_sets(wanted, sets, classes)))
 
-    def _components(self, members: DataFrame, tiles: GroupedData) -> DataFrame:
-        threshold = self._fraction()
-        forests = materialize(
-            tiles.applyInArrow(
-                lambda tile: tile_join.summary(tile, threshold), "id long, parent long, linked long"
-            )
-        )
-        components = connected_components(forests.where("parent < id").select("id", "parent"))
-        linked = forests.groupBy("id").agg(F.sum("linked").alias("linked"))
-        found = linked.join(components, "id", "left").withColumnRenamed("id", "representative")
-        return lookup(members, found, ["representative"], "left").select(
-            "id",
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "representative").alias("component_id"),
-            (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+    def _forests(self, index: _Index) -> DataFrame:
+        threshold, schema = self._fraction(), "id long, parent long, linked long"
+        return materialize(
+            index.tiles.applyInArrow(lambda tile: tile_join.summary(tile, threshold), schema)
         )
 
 
+def _connected(index: _Index, forests: DataFrame) -> DataFrame:
+    """``id`` and ``component_id`` of the representatives that are connected with a smaller one."""
+    spokes = index.pivots.selectExpr("greatest(id, pivot) AS id", "least(id, pivot) AS parent")
+    return connected_components(forests.select("id", "parent").union(spokes).where("parent < id"))
+
+
+def _links_in_crowds(index: _Index) -> DataFrame:
+    """``id`` and the documents that it is ``linked`` with by having the same pivot."""
+    members = index.pivots.join(index.documents.select("id", "copies"), "id")
+    totals = members.groupBy("pivot").agg(F.sum("copies").alias("total"))
+    return lookup(members, totals, ["pivot"]).selectExpr("id", "total - copies AS linked")
+
+
 def _with_classes(prints: DataFrame) -> DataFrame:
     """``id``, ``size``, and the ``representative`` and number of ``copies`` of its set."""
     repeated = (
@@ -144,11 +176,11 @@ def _with_sets(places: DataFrame, sets: DataFrame, classes: DataFrame) -> DataFr
     earlier = "filter(array_distinct(places.block), other -> other < block) AS earlier_blocks"
     return (
         places.groupBy("id")
-        .agg(F.collect_list(F.struct("block", "tile", "side")).alias("places"))
+        .agg(F.collect_list(F.struct("pivot", "block", "tile", "side")).alias("places"))
         .join(classes.select("id", "copies"), "id")
         .join(sets, "id")
         .selectExpr("*", "inline(places)")
-        .selectExpr("id", "block", "tile", "side", "copies", "counts", "shingles", earlier)
+        .selectExpr("id", "pivot", "block", "tile", "side", "copies", "counts", "shingles", earlier)
     )
 
 

@@ -1,13 +1,14 @@
 import itertools
 import random
 from fractions import Fraction
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from skysweep.llm import jaccard_join
-from skysweep.llm.jaccard import rtree
+from skysweep.llm.jaccard import rtree, tile_join
 from skysweep.llm.jaccard.components import connected_components
 from skysweep.llm.jaccard.tile_join import candidate_pairs
 from skysweep.llm.jaccard_join import JaccardJoin
@@ -77,13 +78,33 @@ def test_links_between_representatives(spark, texts):
     assert_same_rows(pairs, between)
 
 
+def test_the_first_of_each_component_stays(spark, texts):
+    component = plain_components(texts, plain_links(texts, 3, "0.9")[1])
+    kept = JaccardJoin(3, 0.9, tile_shingles=2000).deduplicate(table(spark, texts.items()))
+    assert_same_rows(kept.select("doc_id"), zip(set(component.values())))
+
+
+def test_a_tight_crowd_is_counted_without_forming_its_pairs(spark):
+    crowd = [(n, f"{prose('crowd', 80)} copy{n}") for n in range(3000)]
+
+    def no_pairs(*_):
+        raise AssertionError("Members of the crowd were compared.")
+
+    no_pairs.__module__ = tile_join.__name__
+    with mock.patch.object(tile_join, "candidate_pairs", no_pairs):
+        found = JaccardJoin(tile_shingles=20_000).components(table(spark, crowd))
+    assert_same_rows(found, [(n, 77, 0, 2999) for n in range(3000)])
+
+
 def test_the_tree_returns_exactly_the_pairs_that_the_bound_allows():
     chance = np.random.default_rng(10)
     counts, block = chance.poisson(3, (300, 6)) + 1, chance.integers(3, size=300)
-    tile = pa.table({"block": block, "side": np.zeros(300, int), "counts": counts.tolist()})
+    pivot, side = np.arange(300).clip(60, 250), np.zeros(300, int)
+    tile = pa.table({"block": block, "side": side, "pivot": pivot, "counts": counts.tolist()})
     found = [sorted(pair) for part in candidate_pairs(tile, Fraction(4, 5)) for pair in zip(*part)]
     overlap, union = (f(counts[:, None], counts).sum(axis=2) for f in (np.minimum, np.maximum))
-    allowed = np.triu((5 * overlap >= 4 * union) & (block[:, None] == block), 1)
+    may_pair = (block[:, None] == block) & (pivot[:, None] != pivot)
+    allowed = np.triu(may_pair & (5 * overlap >= 4 * union), 1)
     assert found and sorted(found) == np.argwhere(allowed).tolist()
 
 
