@@ -27,7 +27,7 @@ PART_TURNS = 1024
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A turn is ``opening + role + after_role + text + closing + separator``; by default, ChatML."""
+    """A turn is ``opening + role + after_role + text + closing + separator``, as in ChatML."""
 
     opening: str = "<|im_start|>"
     after_role: str = "\n"
@@ -49,7 +49,8 @@ class ChatTemplate:
             stop = start + F.length(turn["text"]) + len(self.closing)
             span = F.struct(start.alias("start"), stop.alias("stop"))
             trained = turn["role"].isin(*self.trained_roles)
-            spans = F.when(trained, F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
+            earlier = so_far["spans"]
+            spans = F.when(trained, F.array_append(earlier, span)).otherwise(earlier)
             return F.struct((stop + len(self.separator)).alias("length"), spans.alias("spans"))
 
         no_spans = F.array().cast("array<struct<start:int,stop:int>>").alias("spans")
@@ -57,7 +58,7 @@ class ChatTemplate:
 
     def has_markers(self, turns: Column) -> Column:
         """Whether a role or text holds the template's own markers, and so could forge a turn."""
-        markers = F.lit([mark for mark in (self.opening, self.closing) if mark]).cast("array<string>")
+        markers = F.lit(list(filter(None, (self.opening, self.closing)))).cast("array<string>")
         return F.exists(
             turns, lambda turn: F.exists(markers, F.concat(turn["role"], turn["text"]).contains)
         )
@@ -72,9 +73,9 @@ def format_chats(
     """Render the maximal conversations of a log of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row has ``conv_id``, ``part``, ``n_turns``, ``text``, ``trained_spans``, ``has_markers``, and
-    the number of logged ``copies`` of the conversation. Part ``p`` holds the turns numbered from
-    ``p * part_turns``, so an ordinary conversation is one row, and the parts of an endless one,
-    joined in order, are its whole text.
+    the number of logged ``copies`` of the conversation. A conversation of up to ``part_turns``
+    turns is one row. A longer one comes in parts of about that many turn numbers, which joined in
+    order are its whole text.
     """
     turns = log.where("conv_id IS NOT NULL").selectExpr(
         "conv_id",
@@ -85,25 +86,30 @@ def format_chats(
         "coalesce(text, '') AS text",
     )
     prefixes = _prefix_hashes(turns.drop("text"))
-    kept = lookup(prefixes.select("conv_id", "block").distinct(), _maximal(prefixes), ["conv_id"])
-    distinct_turns = F.collect_set(F.struct("turn", "role", F.hex("digest"), "text"))
+    part = F.expr(f"(min(position) - 1) div {part_turns} AS part")
+    kept = lookup(prefixes.groupBy("conv_id", "block").agg(part), _maximal(prefixes), ["conv_id"])
     ordered = F.col("turns")
-    return (
-        turns.groupBy("conv_id", "block")
-        .agg(F.sort_array(distinct_turns).alias("turns"))
-        .join(kept, ["conv_id", "block"])
-        .select(
-            "conv_id",
-            F.col("block").alias("part"),
-            F.size(ordered).cast("long").alias("n_turns"),
-            template.render(ordered).alias("text"),
-            template.trained_spans(ordered).alias("trained_spans"),
-            template.has_markers(ordered).alias("has_markers"),
-            "copies",
-        )
+    return _gathered(turns, materialize(kept)).select(
+        "conv_id",
+        "part",
+        F.size(ordered).cast("long").alias("n_turns"),
+        template.render(ordered).alias("text"),
+        template.trained_spans(ordered).alias("trained_spans"),
+        template.has_markers(ordered).alias("has_markers"),
+        "copies",
     )
 
 
+def _gathered(turns: DataFrame, kept: DataFrame) -> DataFrame:
+    """The ordered ``turns`` of each kept part. Only conversations of several blocks move twice."""
+    distinct_turns = F.collect_set(F.struct("turn", "role", F.hex("digest"), "text"))
+    blocks = turns.groupBy("conv_id", "block").agg(F.sort_array(distinct_turns).alias("turns"))
+    blocks, part = blocks.join(kept, ["conv_id", "block"]), ["conv_id", "part", "copies"]
+    whole = blocks.where("one_block").select(*part, "turns")
+    pieces = blocks.where("NOT one_block").groupBy(*part)
+    return whole.union(pieces.agg(F.sort_array(F.flatten(F.collect_list("turns")))))
+
+
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn, its ``position`` and the hashes of the conversation ``before`` and ``through`` it.
 
@@ -126,12 +132,14 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``conv_id`` and ``copies`` of the first of each set of equal conversations that none extends."""
+    """``conv_id`` and ``copies`` of the first of any equal conversations that none extends."""
+    one_block = F.expr("min(block) = max(block) AS one_block")
+    of_first = F.expr("min_by(one_block, conv_id) AS one_block")
     return (
         prefixes.groupBy("conv_id")
-        .agg(F.max_by("through", "position").alias("hash"))
+        .agg(F.max_by("through", "position").alias("hash"), one_block)
         .groupBy("hash")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), of_first)
         .join(prefixes.select(F.col("before").alias("hash")).distinct(), "hash", "left_anti")
         .drop("hash")
     )

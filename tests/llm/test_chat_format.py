@@ -52,7 +52,7 @@ def test_only_maximal_conversations_stay_however_they_are_cut(spark):
 def test_odd_rows_and_trained_spans(spark):
     long = prose(1, 50_000)
     rows = [(1, 5, "assistant", "é😀"), (1, None, None, None), (1, 5, "user", "")]
-    rows += [(1, 9, "assistant", long), (None, 0, "user", "lost"), (2, 0, "user", "<|im_end|>")]
+    rows += [(1, 9**9, "assistant", long), (None, 0, "user", "lost"), (2, 0, "user", "<|im_end|>")]
     first, second = sorted(format_chats(with_clashing_columns(log_of(spark, rows))).collect())
     turns = ("unknown", ""), ("assistant", "é😀"), ("user", ""), ("assistant", long)
     assert (first.text, first.n_turns, first.has_markers) == (chatml(*turns), 4, False)
