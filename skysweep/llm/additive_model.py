@@ -15,7 +15,7 @@ _RIDGE = 1.0
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """``edges`` cut each feature into bins; ``tables`` are keyed by the numbers of their features."""
+    """``edges`` cut each feature into bins; ``tables`` are keyed by their features' numbers."""
 
     intercept: float
     edges: list[np.ndarray]

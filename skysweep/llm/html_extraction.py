@@ -52,11 +52,12 @@ class HtmlExtractor:
     html_col: str = "html"
 
     def extract(self, pages: DataFrame) -> DataFrame:
-        """Each page's id and URL, its ``text``, and the ``container`` path that gave it, or null."""
+        """Each page's id and URL, its ``text``, and the ``container`` path that gave it."""
         outlines = self._outlines(pages)
         ranked = F.sort_array(F.collect_list(F.struct("support", "votes", "path")), asc=False)
         winners = self._winners(outlines).groupBy("host").agg(ranked["path"].alias("winners"))
-        present = F.filter("winners", lambda path: F.array_contains("containers.path", F.crc32(path)))
+        own_paths = F.col("containers.path")
+        present = F.filter("winners", lambda path: F.array_contains(own_paths, F.crc32(path)))
         chosen = F.coalesce(F.get(present, 0), "best_path")
         return lookup(outlines, materialize(winners), ["host"], "left").select(
             F.col("id").alias(self.id_col),

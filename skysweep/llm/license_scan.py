@@ -107,12 +107,13 @@ class _Matcher:
         self._labels = [(templates[i].license, templates[i].terms) for i in by_size]
 
     def find(self, texts: pa.Array) -> pa.Array:
-        """Each text's matches. Of passages that overlap, the one with the greatest surplus of shared
+        """Each text's matches. Of overlapping passages, that with the greatest surplus of shared
         over differing bigrams stays, so a full licence wins over a notice in its first line."""
         data, text_bounds = utf8(texts)
         letters = np.frombuffer(data, np.uint8)
         cuts = np.union1d(text_bounds, _sentence_ends(letters))
-        sentences = pa.LargeStringArray.from_buffers(len(cuts) - 1, *map(pa.py_buffer, (cuts, data)))
+        buffers = pa.py_buffer(cuts), pa.py_buffer(data)
+        sentences = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers)
         text_of = np.searchsorted(text_bounds, cuts[:-1], "right") - 1
         continuations = np.flatnonzero(letters >> 6 == 2)
 
@@ -146,10 +147,11 @@ class _Matcher:
         """Ranges of sentences that are short enough for the largest template, and in which enough
         bigrams are ``known`` from any template."""
         ratio = self._threshold / (2 - self._threshold)
+        longest = self._sizes[-1] / ratio
         sentence, known_before = owners(bounds), bounds_of(known)
         seeds = np.union1d(sentence[:-1][known], sentence[1:][known])
         reach = np.minimum(
-            np.searchsorted(bounds[seeds + 1] - 1, bounds[seeds] + self._sizes[-1] / ratio, "right"),
+            np.searchsorted(bounds[seeds + 1] - 1, bounds[seeds] + longest, "right"),
             np.searchsorted(text_of[seeds], text_of[seeds], "right"),
         )
         ends = np.maximum(reach - np.arange(len(seeds)), 0)

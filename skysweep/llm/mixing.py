@@ -17,7 +17,6 @@ Spark measures the table of sources as small enough to broadcast. Odd input:
 - An empty table gives an empty result. ``mix`` returns all columns, whatever their names.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -57,7 +56,7 @@ class Mixer:
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
         if not weights or min(weights) < 0 or self.budget < 0 or self.max_copies < 1:
-            raise ValueError("Give weights and a budget of at least 0, and allow at least one copy.")
+            raise ValueError("Give weights and a budget of at least 0, and allow a copy or more.")
 
     def mix(self, docs: DataFrame) -> DataFrame:
         """Each row, unchanged, as often as the mix takes it."""
@@ -81,7 +80,8 @@ class Mixer:
             F.size(words_of(text)).cast("long").alias("size"),
             ((bits + 0.5) / 2**52).alias("draw"),
         )
-        lots = materialize(sized.groupBy("source", "size", "draw").agg(F.sum("size").alias("words")))
+        repeats = sized.groupBy("source", "size", "draw")
+        lots = materialize(repeats.agg(F.sum("size").alias("words")))
         by_size = materialize(lots.groupBy("source", "size").agg(F.sum("words").alias("words")))
         tilts = self._balance(by_size, self._targets(by_size))
         plan = materialize(tilts.join(self._cutoffs(lots, tilts), "source", "left"))
@@ -193,6 +193,6 @@ def _priority() -> Column:
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the default mix takes of each document, beside its source's size and target."""
+    """The words that the default mix takes of each document, with its source's size and target."""
     copies = Mixer().copies(read_corpus(spark, data_dir, "documents"))
     return copies.selectExpr("doc_id", "size", "source_size", "target", "size * copies AS taken")

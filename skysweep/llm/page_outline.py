@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html import unescape
 
-# Every branch succeeds once begun, if need be at the end of the page, so no markup can make the scan
+# Every branch succeeds once begun, if need be at the end of the page, so no markup makes the scan
 # fail or take quadratic time. The standard library's parser promises neither.
 _TOKEN = re.compile(
     r"""(?P<text> [^<]+ | <(?![a-z/!?]) )
@@ -48,10 +48,11 @@ _CLUTTER_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _CLUTTER_WORDS = _names(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent "
-    "cookie cookies copyright disqus foot footer gdpr header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar widget"
+    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus foot footer "
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination "
+    "paywall popup promo rail recommended related replies reply respond share sharing side sidebar "
+    "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 # Words by which a name describes a page, as in "has-sidebar", rather than the element itself.
 _STATE_WORDS = _names("category closed enabled has no open tag with without")

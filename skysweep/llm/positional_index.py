@@ -91,7 +91,7 @@ class PositionalIndex:
             self.rows.join(F.broadcast(terms), "term")
             .select("segment", "code", "gaps")
             .groupBy("segment")
-            .cogroup(self.documents().select(F.col("segment").alias("own"), "offset").groupBy("own"))
+            .cogroup(self.documents().selectExpr("segment AS own", "`offset`").groupBy("own"))
             .applyInArrow(
                 lambda postings, documents: _search_segment(postings, documents, windows, slop),
                 "segment long, offset long, query long, start long, stop long",

@@ -90,14 +90,12 @@ class Cascade:
         for rule in self.rules:
             steps += [F.when(rule.rejects(known), 1).otherwise(0), _clock()]
         trace = F.col("trace")
+        spent = (F.sum(trace[2 * i + 2] - trace[2 * i]) for i in range(count))
         outcomes = (
             sample.select(text.alias("text"), F.explode(F.array(words_of(text))).alias("words"))
             .select(F.array(*steps).alias("trace"))
             .groupBy(F.array(*(trace[2 * i + 1] for i in range(count))).alias("verdicts"))
-            .agg(
-                F.count("*").alias("docs"),
-                F.array(*(F.sum(trace[2 * i + 2] - trace[2 * i]) for i in range(count))).alias("ns"),
-            )
+            .agg(F.count("*").alias("docs"), F.array(*spent).alias("ns"))
             .collect()
         )
         sampled = max(sum(row.docs for row in outcomes), 1)

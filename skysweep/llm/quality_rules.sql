@@ -12,7 +12,8 @@ windows AS (
     SELECT doc_id, place, string_agg(word, ' ') OVER (
         PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
     FROM numbered QUALIFY place + 7 <= n_words),
-repeated AS (SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
+repeated AS (
+    SELECT doc_id, place FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
 covered AS (SELECT DISTINCT doc_id, unnest(range(place, place + 8)) FROM repeated),
 measured AS (
     SELECT doc_id, len(words) AS n_words,

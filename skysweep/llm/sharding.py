@@ -49,7 +49,7 @@ def jump_hash(key: Column, shards: int) -> Column:
 
 
 def _next_random(key: Column) -> Column:
-    """``key * _MULTIPLIER + 1`` modulo 2^64, in halves because ANSI arithmetic raises on overflow."""
+    """``key * _MULTIPLIER + 1`` modulo 2^64, in halves as ANSI arithmetic raises on overflow."""
     upper, lower = (_MULTIPLIER >> 32) + 1, (_MULTIPLIER & _LOW_HALF) - 2**32
     high, low = F.shiftright(key, 32), key.bitwiseAND(_LOW_HALF)
     bottom = low * lower + 1
@@ -80,7 +80,7 @@ class Sharder:
         return counted.select("row.*", "shard", (F.col("rank") - 1).alias("slot"))
 
     def write(self, docs: DataFrame, path: str) -> None:
-        """Write a folder per shard under the new ``path``; its files in name order are its slots."""
+        """Write a folder per shard under the new ``path``; files and rows follow the slots."""
         ordered = self.assign(docs).repartitionByRange("shard", "slot")
         ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 

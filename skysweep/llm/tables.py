@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skysweep.filesystem import FileSystem
 from skysweep.sources.tables import table_path
 
 SCHEMAS = {
@@ -12,7 +13,14 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# The sizes at which a lone file is a single split, yet holds enough text to keep all cores busy.
+_ONE_LONG_TASK = range(2**22, 2**27)
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder, with the columns in ``SCHEMAS`` and any others that it has."""
-    return spark.read.parquet(table_path(data_dir, table))
+    path = table_path(data_dir, table)
+    rows = spark.read.parquet(path)
+    if len(rows.inputFiles()) == 1 and FileSystem(spark, path).size(path) in _ONE_LONG_TASK:
+        return rows.repartition(spark.sparkContext.defaultParallelism, rows[0])
+    return rows

@@ -7,8 +7,8 @@ second the longest rule path under each of those. Rules are a table of any size,
 host and address is swept only once. Odd input:
 
 - A null URL, or one without ``://``, has an empty host and path, and no rule fits it.
-- A rule needs a host and the verdict ``allow`` or ``block``, or it is ignored. A null path fits all.
-- Of rules of equal length the one with the longer host wins, and of equal rules the one that blocks.
+- A rule without a host or the verdict ``allow`` or ``block`` is ignored. A null path fits all.
+- Of rules of equal length the one with the longer host wins, and of equal rules the blocking one.
 - Every row is judged on its own, whether it is repeated or has no id. Long URLs are matched whole.
 - No pages give an empty result, and no rules the default verdict for all.
 - ``keep`` returns all columns, whatever their names.

@@ -90,7 +90,9 @@ def test_rows_are_dropped_by_their_own_text(spark):
     support.assert_clashing_columns_kept(rows)
 
 
-@pytest.mark.parametrize("docs, items", [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "")], [])])
+@pytest.mark.parametrize(
+    "docs, items", [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "")], [])]
+)
 def test_nothing_to_search_or_to_search_for(spark, docs, items):
     method = Decontamination()
     report = method.report(method.index(table(spark, docs)), table(spark, items, ITEMS))

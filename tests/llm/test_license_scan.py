@@ -62,7 +62,8 @@ def test_variants_near_misses_and_odd_rows(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(1, "word")]])
 def test_next_to_no_text(spark, rows):
-    assert_same_rows(LicenseScan().scan(table(spark, rows)), [(1, None, None, None, [])] * len(rows))
+    scanned = LicenseScan().scan(table(spark, rows))
+    assert_same_rows(scanned, [(1, None, None, None, [])] * len(rows))
 
 
 def test_a_template_needs_a_bigram(spark):

@@ -34,7 +34,7 @@ def assert_targets_met(rows: list, source_of: dict, taken) -> dict:
     sizes = {source: sum(row.size for row in own) for source, own in by_source.items()}
     for source, target in plain_targets(sizes).items():
         own = by_source[source]
-        assert all(r.source_size == sizes[source] and r.target == pytest.approx(target) for r in own)
+        assert all((r.source_size, r.target) == pytest.approx((sizes[source], target)) for r in own)
         assert abs(sum(map(taken, own)) - target) <= max(row.size for row in own) / 2
         assert all(taken(row) in (0, row.size, 2 * row.size) for row in own)
     return by_source

@@ -69,6 +69,7 @@ def test_held_out_labels_are_predicted_without_being_seen(spark, data_dir, tmp_p
     assert np.mean([row.predicted == truth[row.doc_id] for row in tested]) > 0.95
 
     shutil.copy(f"{data_dir}/documents.parquet", tmp_path)
-    flipped = F.col("quality").bitwiseXOR(labels.doc_id.isin([r.doc_id for r in tested]).cast("int"))
+    is_tested = labels.doc_id.isin([row.doc_id for row in tested])
+    flipped = F.col("quality").bitwiseXOR(is_tested.cast("int"))
     labels.withColumn("quality", flipped).write.parquet(f"{tmp_path}/labels.parquet")
     assert_same_rows(quality_classifier.run(spark, str(tmp_path)), rows)

@@ -79,7 +79,8 @@ def test_a_rejected_document_never_reaches_later_rules(spark):
 
 def test_keeping_is_one_pass_in_the_jvm_that_leaves_rows_as_they_are(spark):
     good = prose(1, 30)
-    docs = support.with_clashing_columns(table(spark, [(1, good), (1, good), (None, good), (2, "")]))
+    rows = [(1, good), (1, good), (None, good), (2, "")]
+    docs = support.with_clashing_columns(table(spark, rows))
     kept = Cascade().tuned(docs).keep(docs)
     assert not re.search("Exchange|Python|Arrow", planned(kept))
     assert_same_rows(kept.select("doc_id"), [(1,), (1,), (None,)])
@@ -93,5 +94,6 @@ def test_no_documents(spark):
 
 def test_given_corpus(spark, data_dir):
     support.assert_runs_as_its_sql(spark, quality_rules, data_dir)
-    judged = quality_rules.run(spark, data_dir).join(read_corpus(spark, data_dir, "labels"), "doc_id")
+    labels = read_corpus(spark, data_dir, "labels")
+    judged = quality_rules.run(spark, data_dir).join(labels, "doc_id")
     assert judged.where("NOT base_failed AND kept != (quality = 1)").count() == 0
