@@ -29,7 +29,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop each row with a twentieth or more of its words in benchmark passages, by its text alone."""
+    """Drop each row whose own text has a twentieth or more of its words in benchmark passages."""
     return Decontamination().decontaminate(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
