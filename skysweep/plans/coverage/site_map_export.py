@@ -41,7 +41,8 @@ def export_site_maps(
     transmitters = transmitter_locations(packets, captures).dropna().selectExpr(
         "site_id", "'transmitter' AS layer", "sourcemac AS name", "peak AS dbm", "lon", "lat"
     )
-    vertices = tracks.unionByName(transmitters.withColumn("seq", F.lit(0)), allowMissingColumns=True)
+    points = transmitters.withColumn("seq", F.lit(0))
+    vertices = tracks.unionByName(points, allowMissingColumns=True)
     vertices = vertices.unionByName(_squares(best_server_map(packets, captures, access_points)))
     lines = materialize(_lines(materialize(vertices)))
     return TextFiles(out_dir, "maps", ".geojson", owner="site_id").write(lines, ["line_no"])

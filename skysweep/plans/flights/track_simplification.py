@@ -26,7 +26,7 @@ _STRETCH = (*FLIGHT, "stretch")
 _SPANS = "a_no long, a_x double, a_y double, b_no long, b_x double, b_y double, bent boolean"
 # How many consecutive fixes share a key when points are joined to their stretches.
 _JOINED_FIXES = 1024
-# The directions in which an outline's corners are sought, and how far within them a point is inside.
+# The directions in which an outline's corners are sought, and the margin for lying inside them.
 _TURNS = np.exp(-2j * np.pi * np.arange(32) / 32)
 _INSIDE_M = 1e-6
 
@@ -76,7 +76,8 @@ def _members(points: DataFrame, stretches: DataFrame) -> DataFrame:
     runs = F.expr(f"explode(sequence(a.fix_no div {_JOINED_FIXES}, b.fix_no div {_JOINED_FIXES}))")
     keyed = points.withColumn("run", F.expr(f"fix_no div {_JOINED_FIXES}"))
     near = lookup(keyed, stretches.withColumn("run", runs), [*FLIGHT, "run"])
-    return near.where("fix_no BETWEEN a.fix_no AND b.fix_no").withColumn("stretch", F.col("a.fix_no"))
+    members = near.where("fix_no BETWEEN a.fix_no AND b.fix_no")
+    return members.withColumn("stretch", F.col("a.fix_no"))
 
 
 class _Track:
@@ -94,7 +95,7 @@ class _Track:
         # A place that is visited again cannot win, so repeated laps cost no more than one.
         rows = start + np.flatnonzero(self._last_visit[start:stop] < start)
         arms, dx, dy = self.places[rows] - a, (b - a).real, (b - a).imag
-        along = ((arms.real * dx + arms.imag * dy) / (dx * dx + dy * dy)).clip(0, 1) if a != b else 0
+        along = ((arms.real * dx + arms.imag * dy) / (dx * dx + dy * dy or 1)).clip(0, 1)
         off = np.sqrt((arms.real - along * dx) ** 2 + (arms.imag - along * dy) ** 2)
         return rows[off.argmax()], off.max()
 

@@ -1,4 +1,4 @@
-"""The packets in uniform addresses, units and degrees, without invalid, repeated or re-uploaded rows.
+"""Packets in uniform addresses, units and degrees, less the invalid, repeated and re-uploaded ones.
 
 Rows are judged on their stored values, before any cleaning, so rows that only cleaning makes equal
 all stay. The rows to set aside are found as small tables of exceptions, and joined back.
@@ -64,7 +64,8 @@ def clean_packets(
         lambda: quarantine(rejected, out_dir, "rejected"),
     )
     outcomes = spark.read.parquet(f"{out_dir}/rejected").drop(*PACKET_FIELDS)
-    return outcomes.unionByName(clean.withColumn("outcome", F.lit("kept")), allowMissingColumns=True)
+    clean = clean.withColumn("outcome", F.lit("kept"))
+    return outcomes.unionByName(clean, allowMissingColumns=True)
 
 
 def _copied_frames(packets: DataFrame) -> DataFrame:
@@ -74,16 +75,16 @@ def _copied_frames(packets: DataFrame) -> DataFrame:
         F.col("capture_id").alias("duplicate_of"), F.struct(*FRAME).alias("frame")
     )
     own = frames.withColumnRenamed("duplicate_of", "capture_id")
-    wanted = lookup(own, materialize(originals.select("capture_id", "duplicate_of")), ["capture_id"])
+    wanted = lookup(own, materialize(originals.drop("frames", "shared")), ["capture_id"])
     found = lookup(wanted.distinct(), frames, ["duplicate_of", "frame"], "semi")
     return found.select("capture_id", "frame", F.lit(True).alias("in_original"))
 
 
 def _clean_values() -> dict[str, Column]:
-    frequency, has_lock = F.col("frequency"), F.expr("NOT (lat <=> 0 AND lon <=> 0)")
+    stored, has_lock = F.col("frequency"), F.expr("NOT (lat <=> 0 AND lon <=> 0)")
     return {
         "sourcemac": F.translate("sourcemac", string.ascii_lowercase, string.ascii_uppercase),
-        "frequency": F.when(frequency.between(*_MHZ), frequency * 1000).when(frequency > 0, frequency),
+        "frequency": F.when(stored.between(*_MHZ), stored * 1000).when(stored > 0, stored),
         "signal": F.expr("if(signal < 0, signal, NULL)"),
         "lat": F.col("place.lat"),
         "lon": F.col("place.lon"),

@@ -24,4 +24,5 @@ cleaned AS (
     FROM judged j JOIN true_places t USING (capture_id, seq)
     WHERE outcome = 'kept'
 )
-SELECT * FROM (SELECT capture_id, seq, outcome FROM judged) LEFT JOIN cleaned USING (capture_id, seq)
+SELECT *
+FROM (SELECT capture_id, seq, outcome FROM judged) LEFT JOIN cleaned USING (capture_id, seq)

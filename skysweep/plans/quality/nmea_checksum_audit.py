@@ -20,7 +20,7 @@ def audit_lines(lines: DataFrame, out_dir: str) -> DataFrame:
 
 
 def set_damaged_lines_aside(lines: DataFrame, out_dir: str) -> None:
-    """Write the lines with a broken frame or checksum, and their ``verdict``, as ``damaged_lines``."""
+    """Write the ``damaged_lines``, whose frame or checksum is broken, with their ``verdict``."""
     damaged = lines.withColumn("verdict", line_verdict("line")).where("verdict != 'ok'")
     quarantine(damaged, out_dir, "damaged_lines")
 

@@ -11,7 +11,7 @@ from skysweep.sources.tables import read_tables
 def capture_summary(packets: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per capture with packets or device records.
 
-    One without a valid packet has no report, so its ``report_rows`` and ``report_columns`` are null.
+    Without a valid packet there is no report, so ``report_rows`` and ``report_columns`` are null.
     """
     series = with_series(packets).groupBy("capture_id", *SERIES).agg(F.count("*").alias("packets"))
     invalid = packets.where(f"NOT ({IS_VALID})").select("capture_id")

@@ -20,7 +20,7 @@ from skysweep.workspace import scratch_folder, side_by_side
 def report_from_sentences(
     lines: DataFrame, packets: DataFrame, devices: DataFrame, out_dir: str
 ) -> DataFrame:
-    """Write ``reports/<capture>.csv``, ``damaged_lines`` and the long ``report``, which it returns."""
+    """Write ``reports/<capture>.csv`` and ``damaged_lines``; write and return the ``report``."""
     require_packets(packets)
     seconds = valid_packets(packets).select(*report.SECOND).distinct()
     placed = seconds.join(recent_fixes(usable_sentence_fixes(lines)), list(report.SECOND), "left")

@@ -28,7 +28,7 @@ _LINE_BYTES = 150
 
 @dataclass(frozen=True)
 class WideReports:
-    """The reports of some packets: their ``legend`` gives the columns and their ``track`` the lines."""
+    """The reports of some packets: the ``legend`` gives the columns and the ``track`` the lines."""
 
     packets: DataFrame
     legend: DataFrame

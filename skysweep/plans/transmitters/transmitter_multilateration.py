@@ -32,7 +32,7 @@ LOSS_FACTOR = 12.5
 _LEAST_GAIN_DB = 0.001
 # The loss per metre along an axis is this times that coordinate over the squared range.
 _SLOPE = 2 * LOSS_FACTOR / math.log(10)
-# Shares of the curvature that damp a Gauss-Newton step. The floor keeps any to a few hundred metres.
+# Shares of the curvature that damp a Gauss-Newton step; the floor limits it to hundreds of metres.
 _DAMPINGS = (0.0, 0.2, 2.0)
 _LEAST_DAMPING = 1e-4
 # Metres north and east of the compass steps.

@@ -59,7 +59,7 @@ class TextFiles:
         text: ColumnOrName = "text",
         sizes: DataFrame | None = None,
     ) -> DataFrame:
-        """Join the ``text`` of each owner's pieces, by ``block`` and ``order``; returns the listing.
+        """Join the ``text`` of each owner's pieces by ``block`` and ``order``; returns the listing.
 
         A piece that ends in a line feed ends a record, and so must the last of a block. ``text``
         is computed after the last sort. To keep it from being computed earlier too, pass ``sizes``:
@@ -101,7 +101,8 @@ class TextFiles:
             F.sum("bytes").alias("bytes")
         )
         sums = {"start": earlier_sum("bytes"), "length": total("bytes")}
-        return scan(blocks.withColumn("block", region("own")), [self.owner], ["own"], **sums).select(
+        placed = scan(blocks.withColumn("block", region("own")), [self.owner], ["own"], **sums)
+        return placed.select(
             self.owner,
             F.col("own").alias("block"),
             F.floor(F.col("start") / PART_BYTES).alias("part"),

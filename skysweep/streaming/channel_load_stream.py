@@ -22,7 +22,8 @@ _WINDOW = ("capture_id", "window_start", "band", "channel")
 # Distinct counts cannot be added to, so a window is stored with a row for each of its senders.
 WINDOWS = Table(
     "windows",
-    "capture_id string, window_start long, band string, channel int, sourcemac string, packets long",
+    "capture_id string, window_start long, band string, channel int, sourcemac string, "
+    "packets long",
     combine=lambda rows: rows.groupBy(*_WINDOW, "sourcemac").agg(F.sum("packets").alias("packets")),
 )
 

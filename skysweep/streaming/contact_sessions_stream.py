@@ -1,7 +1,7 @@
 """The spells during which each transmitter stays in range of a rig.
 
 A packet is a session of one second. Each batch adds the sessions of its own packets, and the table
-joins them with the earlier ones by the same rule, so a late packet can extend a session or join two.
+joins them with earlier ones by the same rule, so a late packet can extend a session or join two.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -100,7 +100,9 @@ def position(recv_ms: int | None = NEW_YEAR * 1000, **columns) -> dict:
     return message(POSITION, recv_ms, **(usual | {"vx": 0, "vy": 0} | columns))
 
 
-def logged_fix(second: int, lat: float, lon: float, alt: float | None = None, **columns) -> list[dict]:
+def logged_fix(
+    second: int, lat: float, lon: float, alt: float | None = None, **columns
+) -> list[dict]:
     """The sentences of a fix in the first minute of the year; without ``alt``, only the RMC."""
     place = f"{abs(lat):.5f},{'NS'[lat < 0]},{abs(lon):.5f},{'EW'[lon < 0]}"
     bodies = [f"GPGGA,0000{second:02},{place},1,08,0.9,{alt},M,0.0,M,,"] * (alt is not None)

@@ -100,7 +100,8 @@ class TestCaptureFiles:
 
     def test_the_command_fails_unless_some_file_gives_a_report(self, spark, archive, out_dir):
         for files, code in (("[est]*.db", 1), ("[rs]*.db", 0)):
-            assert cli.main(["run", "capture_files_to_reports", f"{archive}/{files}", out_dir]) == code
+            command = ["run", "capture_files_to_reports", f"{archive}/{files}", out_dir]
+            assert cli.main(command) == code
 
     def test_missing_input_creates_nothing(self, spark, tmp_path, out_dir):
         with pytest.raises(FileNotFoundError):

@@ -53,7 +53,7 @@ def test_sentences_without_a_lock_place_no_packet(make):
     packets = make.packets([*heard, packet(capture_id="no log")])
     assert_same_rows(
         geotag_from_sentences(packets, make.nmea_lines(lines)).select("seq", "lat", "lon", "alt"),
-        [(0, None, None, None), (2, 10.0, -20.0, 5.0), (3, 10.0, -20.0, 5.0), (4, None, None, None)],
+        [(0, *[None] * 3), (2, 10.0, -20.0, 5.0), (3, 10.0, -20.0, 5.0), (4, *[None] * 3)],
     )
 
 

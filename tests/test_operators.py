@@ -27,7 +27,8 @@ def test_sparse_arrival_numbers_leave_one_task_only_the_regions(spark):
     rows = rows.withColumn("block", ordered.seq_block())
     counted = ordered.scan(rows, ["capture_id"], ["seq"], number=ordered.running_count())
     assert counted.where("number - 1 != seq >> 20").isEmpty()
-    whole_capture = re.findall(r"windowspecdefinition\(capture_id#\d+, (\w+)#\w+ ASC", planned(counted))
+    window_per_capture = r"windowspecdefinition\(capture_id#\d+, (\w+)#\w+ ASC"
+    whole_capture = re.findall(window_per_capture, planned(counted))
     assert whole_capture == ["_region"]
 
 
@@ -84,7 +85,7 @@ def test_spells_are_joined_across_blocks(spark, block_rows):
     chance = random.Random(3)
     states = [state for _ in range(40) for state in chance.choice("ab") * chance.randrange(1, 9)]
     clock = list(itertools.accumulate(chance.choices([10, -5, 101], [20, 1, 1], k=len(states))))
-    rows = [("run", block_of(n, block_rows), n, clock[n], state, n % 7) for n, state in enumerate(states)]
+    rows = [("run", block_of(n, block_rows), n, clock[n], s, n % 7) for n, s in enumerate(states)]
     frame = spark.createDataFrame(
         rows, "id string, block long, seq long, recv_ms long, s string, v long"
     )

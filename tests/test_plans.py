@@ -22,7 +22,9 @@ TABLE_JOBS = {
     for name, job in catalog.batch_jobs().items()
     if "data_dir" in inspect.signature(job.run).parameters
 }
-WITHOUT_SQL = [n for n, job in TABLE_JOBS.items() if not Path(job.__file__).with_suffix(".sql").exists()]
+WITHOUT_SQL = [
+    name for name, job in TABLE_JOBS.items() if not Path(job.__file__).with_suffix(".sql").exists()
+]
 NEED_PACKETS = (
     "survey_report_long",
     "survey_report_csv",

@@ -81,7 +81,7 @@ def test_damaged_lines_are_quarantined(spark, make, out_dir):
 
 def test_every_packet_is_either_cleaned_or_set_aside_as_stored(spark, make, out_dir):
     raw = {"ts_sec": 1, "frequency": 2400.0, "lat": 0.0, "lon": 0.0, "alt": 3.0}
-    rows = [packet("aé ", 0, seq=1, **raw), packet("aé ", 0, seq=2, **raw), packet("Aé ", 0, seq=3, **raw)]
+    rows = [packet(mac, 0, seq=seq, **raw) for seq, mac in enumerate(["aé ", "aé ", "Aé "], 1)]
     rows += [packet(None, seq=4, ts_sec=None), packet(None, seq=5)]
     rows += [packet("B", -1, seq=6, ts_sec=2, frequency=0.0, lat=0.5, lon=0.0, alt=3.0)]
     rows += frames("original", range(20)) + frames("copy", [*range(9), 99])

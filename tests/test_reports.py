@@ -56,7 +56,8 @@ def test_a_long_capture_is_rendered_in_parts_and_ends_as_one_file(make, out_dir,
 
 
 def test_a_rerun_leaves_no_report_of_a_capture_that_now_gives_none(make, out_dir):
-    for rows in ([packet(), packet(capture_id="y")], [*flight.PACKETS, packet(None, capture_id="y")]):
+    runs = [packet(), packet(capture_id="y")], [*flight.PACKETS, packet(None, capture_id="y")]
+    for rows in runs:
         survey_report_csv.write_reports(make.packets(rows), make.devices(flight.DEVICES), out_dir)
     current = {file.name: file.read_text() for file in Path(out_dir, "reports").iterdir()}
     assert current == {"run.csv": flight.REPORT}

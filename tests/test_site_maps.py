@@ -42,7 +42,7 @@ def test_each_kind_of_feature(spark, tmp_path, out_dir):
         (7, "track", "run/1", 2, "LineString", 1e-7, 10.0, None),
         (7, "track", "run/2", 1, "Point", 20.0, 10.0, None),
         (7, "transmitter", mac, 1, "Point", -15.0, 30.0, -40),
-        *((7, "coverage", "120000/-60000", n + 1, "Polygon", *at, None) for n, at in enumerate(ring)),
+        *((7, "coverage", "120000/-60000", n, "Polygon", *p, None) for n, p in enumerate(ring, 1)),
     ]
     assert_same_rows(site_map_export.run(spark, data_dir, out_dir), expected)
     assert_same_rows(positions_in_files(out_dir), expected)

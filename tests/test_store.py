@@ -17,7 +17,10 @@ from tests.support.faults import Stopped, stop_before_commit
 EVENTS = Table("events", "ts_sec long, note string")
 NOTES = Table("notes", "key string, version int", key=["key"])
 COUNTS = Table(
-    "counts", "key string, n long", ["key"], lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n"))
+    "counts",
+    "key string, n long",
+    key=["key"],
+    combine=lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")),
 )
 
 

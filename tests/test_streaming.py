@@ -97,7 +97,8 @@ def test_bridge_equals_the_batch_conversion_over_long_blocks(make, play):
 
 
 @pytest.mark.parametrize(
-    "job", [peak_signal_stream, contact_sessions_stream, channel_load_stream, new_transmitter_stream]
+    "job",
+    [peak_signal_stream, contact_sessions_stream, channel_load_stream, new_transmitter_stream],
 )
 def test_a_batch_writes_no_more_because_others_came_before(spark, make, tmp_path, out_dir, job):
     folder, batches = tmp_path / "packets", 20 if job is peak_signal_stream else 4

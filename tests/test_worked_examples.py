@@ -62,7 +62,7 @@ class TestCoverage:
     def test_grid_takes_an_even_median_and_a_mean_of_milliwatts(self, run):
         heard = [in_cell("AA", signal, -1, 2, ts_sec=5) for signal in (-10, -30, -30)]
         heard += [in_cell("AA", -20, -1, 2, capture_id="again", ts_sec=9)]
-        heard += [in_cell("aa", -5, -1, 2, ts_sec=1), in_cell("AA", -1, -1, 2, capture_id="unlisted")]
+        heard += [in_cell("aa", -5, -1, 2, ts_sec=1), in_cell("AA", -1, -1, 2, capture_id="stray")]
         assert_same_rows(
             run("coverage_grid", packets=heard, captures=[capture(), capture("again")]),
             [
@@ -134,7 +134,7 @@ class TestSpectrum:
         heard.append(in_cell("aa", -30, 1, 1, frequency=2432000.0))
         assert_same_rows(
             run("cochannel_pairs", packets=heard).drop("site_id"),
-            [("AA", 2412000.0, "BB", 2427000.0, 2, -60), ("BB", 2427000.0, "aa", 2432000.0, 1, -75)],
+            [("AA", 2412e3, "BB", 2427e3, 2, -60), ("BB", 2427e3, "aa", 2432e3, 1, -75)],
         )
 
     def test_quantiles_are_of_peaks_within_a_utc_month(self, run):
@@ -188,7 +188,8 @@ class TestFlights:
     def test_the_lower_of_two_equal_sites_matches_whatever_the_pilot_entered(self, run):
         messages = [heartbeat(), position(), position(lat=105_000_000), position(lat=1)]
         messages += [heartbeat(capture_id="lost"), position(capture_id="lost", lat=1)]
-        sites = [site(3, SQUARE), site(2, SQUARE[::-1]), site(1, SQUARE[:2]), site(0, [*SQUARE, None])]
+        rings = [[*SQUARE, None], SQUARE[:2], SQUARE[::-1], SQUARE]
+        sites = [site(site_id, ring) for site_id, ring in enumerate(rings)]
         matches = run("capture_site_match", telemetry=messages, sites=sites)
         assert_same_rows(matches, [("run", 3, 2, 2, 1), ("lost", 1, None, 0, None)])
 
@@ -234,7 +235,7 @@ class TestQuality:
 class TestTransmitters:
     def test_the_audit_compares_the_newest_entry_with_the_last_capture(self, run):
         heard = [packet("AA", capture_id="a", ts_sec=9), packet("aa", capture_id="a", ts_sec=10)]
-        heard += [packet("AA", capture_id="b", ts_sec=9, frequency=f) for f in (5.0, 4.0, None, None)]
+        heard += [packet(capture_id="b", ts_sec=9, frequency=f) for f in (5.0, 4.0, None, None)]
         register = [access_point("AA", asset_id=1), access_point("BB", asset_id=3, ssid="Spare")]
         register += [access_point("aa", asset_id=2, ssid="lab", frequency=4.0), access_point(None)]
         audit = run(
@@ -277,12 +278,17 @@ class TestTransmitters:
         first, fourth = datetime(2024, 1, 1), datetime(2024, 1, 4)
         assert_same_rows(
             history.drop("devmac"),
-            [(1, "Lab", first, fourth, 2), (2, "lab", fourth, fourth, 1), (3, "Lab", fourth, None, 1)],
+            [
+                (1, "Lab", first, fourth, 2),
+                (2, "lab", fourth, fourth, 1),
+                (3, "Lab", fourth, None, 1),
+            ],
         )
 
     def test_ten_decibels_are_a_change_and_nine_are_not(self, run):
-        peaks = {"up": (-60, -50), "same": (-60, -51), "down": (-50, -60), "x": (-1, 0), "X": (0, -1)}
-        heard = [packet(m, s, capture_id=c) for m, both in peaks.items() for c, s in zip("ac", both)]
+        peaks = {"up": (-60, -50), "same": (-60, -51), "down": (-50, -60)}
+        peaks |= {"x": (-1, 0), "X": (0, -1)}
+        heard = [packet(m, s, capture_id=c) for m in peaks for c, s in zip("ac", peaks[m])]
         changes = run(
             "resurvey_changes",
             packets=[*heard, packet("up", 0, capture_id="b")],
