@@ -65,23 +65,26 @@ class JaccardJoin:
             raise ValueError("The threshold must lie in (0, 1], and all sizes must be positive.")
 
     def components(self, docs: DataFrame) -> DataFrame:
-        """Per document: its id, ``n_shingles``, ``component_id`` (the smallest id that links
-        reach, itself included) and ``n_links`` (the other documents that it is similar to)."""
+        """Per document: its id, ``n_shingles`` and ``component_id``, the smallest id that links
+        reach, itself included."""
+        index = self._index(self._unique(docs), closeness=self._fraction())
+        return self._per_document(index, _connected(index, self._forests(index)))
+
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """The components, with ``n_links``: how many other documents each one is similar to.
+
+        To count them, the members of a loose crowd have to be compared with each other.
+        """
         index = self._index(self._unique(docs), closeness=(1 + self._fraction()) / 2)
         forests = self._forests(index)
         found = (
             forests.select("id", "linked")
             .union(_links_in_crowds(index))
             .unionByName(_connected(index, forests), allowMissingColumns=True)
-            .groupBy(F.col("id").alias("representative"))
+            .groupBy("id")
             .agg(F.sum("linked").alias("linked"), F.min("component_id").alias("component_id"))
         )
-        return lookup(index.documents, found, ["representative"], "left").select(
-            F.col("id").alias(self.id_col),
-            F.col("size").alias("n_shingles"),
-            F.coalesce("component_id", "representative").alias("component_id"),
-            (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        )
+        return self._per_document(index, found, "coalesce(linked, 0) + copies - 1 AS n_links")
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All similar pairs, without expanding copies.
@@ -138,6 +141,16 @@ class JaccardJoin:
         )
         return _Index(documents, pivots, _by_tile(_with_sets(wanted, sets, classes)))
 
+    def _per_document(self, index: _Index, found: DataFrame, *more: str) -> DataFrame:
+        """Hand what was ``found`` for representatives on to all of their copies."""
+        found = found.withColumnRenamed("id", "representative")
+        return lookup(index.documents, found, ["representative"], "left").select(
+            F.col("id").alias(self.id_col),
+            F.col("size").alias("n_shingles"),
+            F.coalesce("component_id", "representative").alias("component_id"),
+            *map(F.expr, more),
+        )
+
     def _forests(self, index: _Index) -> DataFrame:
         threshold, schema = self._fraction(), "id long, parent long, linked long"
         return materialize(

@@ -25,6 +25,5 @@ reach AS (
     UNION
     SELECT doc_id, other FROM reach JOIN links ON one = reached)
 SELECT doc_id, size AS n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE one = doc_id) AS n_links
+       (SELECT min(reached) FROM reach WHERE reach.doc_id = sizes.doc_id) AS component_id
 FROM sizes

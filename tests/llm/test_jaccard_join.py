@@ -64,7 +64,7 @@ def test_components_agree_with_comparing_all_pairs(spark, texts, join):
     sets, links = plain_links(texts, join.width, str(join.threshold))
     component = plain_components(texts, links)
     assert_same_rows(
-        join.components(table(spark, texts.items())),
+        join.link_counts(table(spark, texts.items())),
         [(n, len(sets[n]), component[n], sum(n in link for link in links)) for n in texts],
     )
 
@@ -92,7 +92,7 @@ def test_a_tight_crowd_is_counted_without_forming_its_pairs(spark):
 
     no_pairs.__module__ = tile_join.__name__
     with mock.patch.object(tile_join, "candidate_pairs", no_pairs):
-        found = JaccardJoin(tile_shingles=20_000).components(table(spark, crowd))
+        found = JaccardJoin(tile_shingles=20_000).link_counts(table(spark, crowd))
     assert_same_rows(found, [(n, 77, 0, 2999) for n in range(3000)])
 
 
