@@ -6,7 +6,6 @@ by step, so that results round exactly as they do on the rig.
 """
 
 import math
-import sys
 from collections.abc import Sequence
 from itertools import accumulate
 
@@ -18,6 +17,8 @@ from skysweep.operators.joins import keyed
 from skysweep.operators.ordered import region
 
 _BLOCK = ("capture_id", "block")
+# Over this many epochs, a weight falls below the smallest double.
+_EPOCHS = 3
 
 
 def next_average(average: float, value: float, alpha: float) -> float:
@@ -71,19 +72,24 @@ def _starting_values(rows: DataFrame, value: str, result: str, alpha: float) ->
 
 
 def _chained(shares: DataFrame, keys: Sequence[str], order: str, alpha: float) -> DataFrame:
-    """Add the average ``at_start`` and ``at_end`` of consecutive stretches, beginning from zero."""
-    # After this many rows a weight is too small for a double.
-    memory = math.ceil(math.log(sys.float_info.min) / math.log(1 - alpha))
+    """Add the average ``at_start`` and ``at_end`` of consecutive stretches, beginning from zero.
+
+    With its decay undone, each share enters a plain running sum. So that this cannot overflow, the
+    sum begins anew in every epoch, and an epoch hands its total on until that has decayed to zero.
+    """
+    decay = 1 - alpha
+    epoch_rows = math.ceil(math.log(math.ulp(0)) / math.log(decay) / _EPOCHS)
     in_order = Window.partitionBy(*keys).orderBy(order)
-    remembered = Window.partitionBy(*keys).orderBy("ends_at").rangeBetween(-memory, 0)
-    at_end = F.aggregate(
-        "recent",
-        F.lit(0.0),
-        lambda total, b: total + b["share"] * F.pow(1 - alpha, F.col("ends_at") - b["ends_at"]),
-    )
+    by_epoch = Window.partitionBy(*keys).orderBy("epoch")
+    fading = F.pow(decay, F.col("ends_at") % epoch_rows)
+    total = F.sum("unfaded").over(Window.partitionBy(*keys, "epoch").orderBy(order))
+    for back in range(1, _EPOCHS + 1):
+        handed_on = F.sum("unfaded").over(by_epoch.rangeBetween(-back, -back))
+        total += F.coalesce(handed_on, F.lit(0.0)) * decay ** (back * epoch_rows)
     return (
         shares.withColumn("ends_at", F.sum("length").over(in_order))
-        .withColumn("recent", F.collect_list(F.struct("ends_at", "share")).over(remembered))
-        .withColumn("at_end", at_end)
+        .withColumn("epoch", F.expr(f"ends_at div {epoch_rows}"))
+        .withColumn("unfaded", F.col("share") / fading)
+        .withColumn("at_end", total * fading)
         .withColumn("at_start", F.lag("at_end", 1, 0.0).over(in_order))
     )
