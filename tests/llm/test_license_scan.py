@@ -74,5 +74,5 @@ def test_a_template_needs_a_bigram(spark):
 def test_given_corpus(spark, data_dir):
     docs = read_corpus(spark, data_dir, "documents")
     scanned = license_scan.run(spark, data_dir).join(docs, "doc_id")
-    assert scanned.where("text RLIKE 'Licens|rights reserved' != (license IS NOT NULL)").isEmpty()
+    assert scanned.where("(text RLIKE 'Licens|rights reserved') != (license IS NOT NULL)").isEmpty()
     assert scanned.select("license").dropna().distinct().count() == 5
