@@ -26,10 +26,13 @@ _EARSHOT_M = 500
 # The spread assumed of a place before any training window confirms it.
 _PRIOR_SPREAD_M = 100
 # Weights fall with this power of the variance, so that many vague votes do not drown a sharp one.
-_SHARPNESS = 3
+# ``validation_error`` tells which power suits a fleet.
+SHARPNESS = 6
 
 
-def fingerprint_positioning(packets: DataFrame, captures: DataFrame) -> DataFrame:
+def fingerprint_positioning(
+    packets: DataFrame, captures: DataFrame, sharpness: float = SHARPNESS
+) -> DataFrame:
     """A position for every window that has no true one, and for the held-out ones that do."""
     heard = in_degrees(measured_packets(packets)).withColumn(
         "window_start", F.try_subtract("ts_sec", F.pmod("ts_sec", WINDOW_S))
@@ -47,7 +50,7 @@ def fingerprint_positioning(packets: DataFrame, captures: DataFrame) -> DataFram
 
     unplaced = prints.where("NOT trains").select(*_WINDOW, *SITE_MAC, "level")
     votes = (
-        lookup(unplaced, radio_map(prints.where("trains")), [*SITE_MAC, "level"])
+        lookup(unplaced, radio_map(prints.where("trains"), sharpness), [*SITE_MAC, "level"])
         .groupBy(*_WINDOW)
         .agg(*(F.expr(f"sum(weight * {c}) / sum(weight) AS {c}") for c in ("lat", "lon")))
     )
@@ -66,7 +69,19 @@ def fingerprint_positioning(packets: DataFrame, captures: DataFrame) -> DataFram
     )
 
 
-def radio_map(training: DataFrame) -> DataFrame:
+def validation_error(packets: DataFrame, captures: DataFrame, sharpness: float) -> float | None:
+    """The median error in metres on a quarter of the training windows, learned from the others.
+
+    The held-out windows play no part, so settings can be chosen by this and still be tested there.
+    """
+    training = packets.where(F.pmod("ts_sec", HELD_OUT_EVERY_S) >= WINDOW_S)
+    shifted = training.withColumn("ts_sec", F.try_subtract("ts_sec", F.lit(2 * WINDOW_S)))
+    placed = fingerprint_positioning(shifted, captures, sharpness)
+    error = distance_m("true_lat", "true_lon", "lat", "lon")
+    return placed.agg(F.percentile_approx(error, 0.5)).first()[0]
+
+
+def radio_map(training: DataFrame, sharpness: float = SHARPNESS) -> DataFrame:
     """The mean place of each site, transmitter and ``level``, and the ``weight`` of its vote."""
     off_usual = distance_m("true_lat", "true_lon", "usual_lat", "usual_lon")
     scatter = f"""(var_pop(true_lat) + var_pop(true_lon) * pow(cos(radians(avg(true_lat))), 2))
@@ -80,7 +95,7 @@ def radio_map(training: DataFrame) -> DataFrame:
         .agg(
             F.avg("true_lat").alias("lat"),
             F.avg("true_lon").alias("lon"),
-            F.expr(f"pow({variance}, -{_SHARPNESS})").alias("weight"),
+            F.expr(f"pow({variance}, -{sharpness})").alias("weight"),
         )
     )
 

@@ -163,6 +163,15 @@ class TestFingerprints:
             distance_m(r.true_lat, r.true_lon, r.lat, r.lon) for r in found
         ) < 0.8 * baseline
 
+    def test_are_validated_without_the_held_out_windows(self, make):
+        flight, captures = lawnmower_flight(), make.captures([build.capture()])
+        moved = [p | {"lat": 0.9} if (p["ts_sec"] or 0) % 25 < 5 else p for p in flight]
+        errors = [
+            fingerprint_positioning.validation_error(make.packets(rows), captures, sharpness=2)
+            for rows in (flight, moved)
+        ]
+        assert 0 < errors[0] == pytest.approx(errors[1])
+
     def test_place_windows_without_looking_at_their_position(self, make):
         def placed(packets: list[dict]):
             tables = make.packets(packets), make.captures([build.capture()])
