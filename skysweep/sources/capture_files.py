@@ -53,16 +53,39 @@ def find_capture_files(spark: SparkSession, pattern: str) -> DataFrame:
     root = Path(*itertools.takewhile(lambda p: not glob.has_magic(p), Path(folder_pattern).parts))
 
     def list_folder(folder: str) -> Iterator[tuple]:
-        if not os.path.isdir(folder):
-            raise FileNotFoundError(f"{folder} is not mounted on this executor.")
-        for path in filter(Path.is_file, Path(folder).glob(name_pattern)):
+        for path in filter(Path.is_file, Path(_mounted(folder)).glob(name_pattern)):
             yield unquote(path.relative_to(root).with_suffix("").as_posix()), str(path)
 
-    found = sorted(set(glob.iglob(folder_pattern + os.sep, recursive=True)))
-    folders = spark.createDataFrame([(folder,) for folder in found], "folder string")
+    folders = _matching_folders(spark, root, Path(folder_pattern).relative_to(root).parts)
     return _flat_map(folders, list_folder, "capture_id string, path string")
 
 
+def _matching_folders(spark: SparkSession, root: Path, steps: tuple[str, ...]) -> DataFrame:
+    """Walk down from ``root`` one level a pass, with each level's folders dealt over the tasks."""
+
+    def descend(folder: str, matched: int) -> Iterator[tuple]:
+        if matched == len(steps):
+            yield folder, matched
+            return
+        any_depth = steps[matched] == "**"
+        if any_depth:
+            yield folder, matched + 1
+        for name in glob.iglob(steps[matched] + os.sep, root_dir=_mounted(folder)):
+            yield os.path.join(folder, name), matched if any_depth else matched + 1
+
+    folders = spark.sql("SELECT :root AS folder, 0 AS matched", {"root": str(root)})
+    while steps and not folders.where(F.col("matched") < len(steps)).isEmpty():
+        deeper = _flat_map(folders, descend, "folder string, matched int").distinct()
+        folders = spread(materialize(deeper), "folder")
+    return folders.select("folder")
+
+
+def _mounted(folder: str) -> str:
+    if not os.path.isdir(folder):
+        raise FileNotFoundError(f"{folder} is not mounted on this executor.")
+    return folder
+
+
 @dataclass(frozen=True)
 class CaptureArchive:
     """A set of capture files, checked and cut into ranges."""
