@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysweep.functions import ColumnOrName
+from skysweep.session import on_one_machine
 
 # The most rows of one group that a task may hold in memory.
 TASK_ROWS = 200_000
@@ -16,10 +17,9 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
     Adaptive execution sizes tasks by bytes and would give such a step too few of them.
     """
-    context = rows.sparkSession.sparkContext
-    tasks = context.defaultParallelism
+    tasks = rows.sparkSession.sparkContext.defaultParallelism
     # On one machine, further tasks would only add the cost of starting them.
-    if not context.master.startswith("local"):
+    if not on_one_machine(rows.sparkSession):
         tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return rows.repartition(tasks, *keys)
 

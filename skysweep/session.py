@@ -23,6 +23,11 @@ _LOCAL = {
 }
 
 
+def on_one_machine(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process, unlike those of a ``local-cluster``."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session on ``cores`` local threads, or on the cluster that spark-submit names."""
     builder = SparkSession.builder.appName("skysweep").config(map=_DEFAULTS)
