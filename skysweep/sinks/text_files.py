@@ -71,8 +71,9 @@ class TextFiles:
         if sizes is None:
             sizes = pieces.withColumn("bytes", F.octet_length(text))
         schema = f"{self.owner} string, {_PART}, whole boolean"
+        in_parts = pieces.join(self._parts(sizes), [self.owner, "block"], "left")
         written = (
-            spread(pieces.join(self._parts(sizes), [self.owner, "block"]), self.owner, "part")
+            spread(in_parts, self.owner, "part")
             .sortWithinPartitions(self.owner, "block", *order)
             .select(self.owner, "part", "whole", as_column(text).alias("text"))
             .mapInArrow(
