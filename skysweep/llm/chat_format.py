@@ -3,7 +3,8 @@
 A service that logs the whole history with every request stores each conversation once per turn.
 A rolling 128-bit hash over roles and texts names every prefix of every conversation. An anti-join
 then keeps the conversations whose whole hash is no proper prefix of any other, and only those are
-rendered. Hashes make all the decisions; texts are shuffled once, for rendering. Odd input:
+rendered. Hashes make all the decisions. Texts are shuffled once, for rendering, and once more only
+in conversations that are too long for one row. Odd input:
 
 - A null text is empty, and a null role is ``unknown``. Long texts are kept whole.
 - Turn numbers only give the order: they may have gaps, and a null one comes first. Different turns
@@ -17,7 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysweep.llm.common.running import running_sum, running_xor
+from skysweep.llm.common.frames import with_keys, without_keys
+from skysweep.llm.common.running import in_sorted_blocks, running_sum, running_xor
 from skysweep.llm.tables import read_corpus
 from skysweep.operators.joins import lookup
 from skysweep.workspace import materialize
@@ -74,22 +76,24 @@ def format_chats(
 
     A row has ``conv_id``, ``part``, ``n_turns``, ``text``, ``trained_spans``, ``has_markers``, and
     the number of logged ``copies`` of the conversation. A conversation of up to ``part_turns``
-    turns is one row. A longer one comes in parts of about that many turn numbers, which joined in
-    order are its whole text.
+    turns is one row. A longer one is cut after every ``part_turns`` turns, however they are
+    numbered, and its parts joined in order are its whole text.
     """
+    if part_turns < 1:
+        raise ValueError("A part must hold at least one turn.")
     turns = log.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id",
-        f"greatest(bigint(turn), 0) div {part_turns} AS block",
-        "turn",
-        "coalesce(role, 'unknown') AS role",
-        "unhex(md5(coalesce(text, ''))) AS digest",
-        "coalesce(text, '') AS text",
+        "conv_id", "turn", "coalesce(role, 'unknown') AS role", "coalesce(text, '') AS text"
+    )
+    digest = F.unhex(F.md5("text")).alias("digest")
+    turns = turns.withColumn("place", F.struct("turn", "role", digest))
+    prefixes = _prefix_hashes(turns.select("conv_id", "place"))
+    parts = (
+        _with_parts(turns, prefixes, part_turns)
+        .groupBy("conv_id", "part")
+        .agg(_in_order(F.collect_set(F.struct("turn", "role", "text"))).alias("turns"))
     )
-    prefixes = _prefix_hashes(turns.drop("text"))
-    part = F.expr(f"(min(position) - 1) div {part_turns} AS part")
-    kept = lookup(prefixes.groupBy("conv_id", "block").agg(part), _maximal(prefixes), ["conv_id"])
     ordered = F.col("turns")
-    return _gathered(turns, materialize(kept)).select(
+    return parts.join(_kept_parts(prefixes, part_turns), ["conv_id", "part"]).select(
         "conv_id",
         "part",
         F.size(ordered).cast("long").alias("n_turns"),
@@ -100,30 +104,21 @@ def format_chats(
     )
 
 
-def _gathered(turns: DataFrame, kept: DataFrame) -> DataFrame:
-    """The ordered ``turns`` of each kept part. Only conversations of several blocks move twice."""
-    distinct_turns = F.collect_set(F.struct("turn", "role", F.hex("digest"), "text"))
-    blocks = turns.groupBy("conv_id", "block").agg(F.sort_array(distinct_turns).alias("turns"))
-    blocks, part = blocks.join(kept, ["conv_id", "block"]), ["conv_id", "part", "copies"]
-    whole = blocks.where("one_block").select(*part, "turns")
-    pieces = blocks.where("NOT one_block").groupBy(*part)
-    return whole.union(pieces.agg(F.sort_array(F.flatten(F.collect_list("turns")))))
-
-
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
     """Per turn, its ``position`` and the hashes of the conversation ``before`` and ``through`` it.
 
     A turn is hashed with its position, and a prefix is the exclusive or of its turns. That depends
     on their order, and can still be rolled through the blocks of a conversation side by side.
     """
-    group, order = ["conv_id"], ["turn", "role", "digest"]
-    numbered = running_sum(materialize(turns.distinct()), group, order, position=F.lit(1))
-    halves = {half: F.xxhash64(F.lit(half), "position", "role", "digest") for half in ("hi", "lo")}
+    blocked = in_sorted_blocks(turns.distinct(), "conv_id", "place")
+    numbered = materialize(running_sum(blocked, ["conv_id"], ["place"], position=F.lit(1)))
+    content = "position", "place.role", "place.digest"
+    halves = {half: F.xxhash64(F.lit(half), *content) for half in ("hi", "lo")}
     before = (F.col(half).bitwiseXOR(own).alias(half) for half, own in halves.items())
     return materialize(
-        running_xor(materialize(numbered), group, ["position"], **halves).select(
+        running_xor(numbered, ["conv_id"], ["position"], **halves).select(
             "conv_id",
-            "block",
+            "place",
             "position",
             F.struct(*before).alias("before"),
             F.struct(*halves).alias("through"),
@@ -131,20 +126,39 @@ def _prefix_hashes(turns: DataFrame) -> DataFrame:
     )
 
 
-def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``conv_id`` and ``copies`` of the first of any equal conversations that none extends."""
-    one_block = F.expr("min(block) = max(block) AS one_block")
-    of_first = F.expr("min_by(one_block, conv_id) AS one_block")
-    return (
+def _kept_parts(prefixes: DataFrame, part_turns: int) -> DataFrame:
+    """The parts, with ``copies``, of the first of any equal conversations that none extends."""
+    return materialize(
         prefixes.groupBy("conv_id")
-        .agg(F.max_by("through", "position").alias("hash"), one_block)
+        .agg(F.max_by("through", "position").alias("hash"), F.max("position").alias("turns"))
         .groupBy("hash")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), of_first)
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"), F.max("turns"))
+        .toDF("hash", "conv_id", "copies", "turns")
         .join(prefixes.select(F.col("before").alias("hash")).distinct(), "hash", "left_anti")
-        .drop("hash")
+        .selectExpr("conv_id", f"explode(sequence(0, (turns - 1) div {part_turns})) part", "copies")
     )
 
 
+def _with_parts(turns: DataFrame, prefixes: DataFrame, part_turns: int) -> DataFrame:
+    """Add each turn's ``part``. Only those of long conversations have to look theirs up."""
+    conv_id = F.col("conv_id")
+    long = prefixes.where(F.col("position") == part_turns + 1).select(conv_id)
+    later = prefixes.where(F.col("position") > part_turns).selectExpr(
+        "conv_id", "place", f"(position - 1) div {part_turns} AS part"
+    )
+    cut = lookup(with_keys(turns, conv_id, long), later, ["conv_id", "place"], "left")
+    whole = without_keys(turns, conv_id, long)
+    return whole.unionByName(cut, allowMissingColumns=True).fillna({"part": 0})
+
+
+def _in_order(turns: Column) -> Column:
+    def sortable(turn: Column) -> Column:
+        role, text = turn["role"].alias("role"), turn["text"].alias("text")
+        return F.struct(turn["turn"], role, F.md5(text), text)
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All maximal conversations in ChatML, with the spans of the assistant's turns."""
     return format_chats(read_corpus(spark, data_dir, "conversations"))

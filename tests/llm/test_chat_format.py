@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from skysweep.llm import chat_format
 from skysweep.llm.chat_format import format_chats
 from skysweep.llm.tables import SCHEMAS, read_corpus
@@ -49,6 +51,21 @@ def test_only_maximal_conversations_stay_however_they_are_cut(spark):
     assert joined(format_chats(log_of(spark, rows), part_turns=4).collect()) == expected
 
 
+def test_parts_are_bounded_however_turns_are_numbered(spark):
+    numberings = {1: lambda n: None, 2: lambda n: 7, 3: lambda n: n << 40, 4: lambda n: -n}
+    rows = [(i, turn(n), "user", f"{i} {n}") for i, turn in numberings.items() for n in range(25)]
+    log = log_of(spark, rows * 2)
+    parts = format_chats(log, part_turns=10).collect()
+    sizes = [(i, part, size) for i in numberings for part, size in enumerate([10, 10, 5])]
+    assert sorted(part[:3] for part in parts) == sizes
+    assert joined(parts) == joined(format_chats(log).collect())
+
+
+def test_a_part_needs_a_turn(spark):
+    with pytest.raises(ValueError):
+        format_chats(log_of(spark, []), part_turns=0)
+
+
 def test_odd_rows_and_trained_spans(spark):
     long = prose(1, 50_000)
     rows = [(1, 5, "assistant", "é😀"), (1, None, None, None), (1, 5, "user", "")]
