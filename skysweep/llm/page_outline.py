@@ -17,6 +17,7 @@ _TOKEN = re.compile(
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -26,10 +27,12 @@ def _names(listed: str) -> frozenset[str]:
 # Tags by their part in the structure of a page.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _CONTAINERS = _names("article body center div form html main section td")
-_BLOCKS = _CONTAINERS | _names(
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_BLOCKS = _CONTAINERS | _HEADINGS | _names(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
-    "h1 h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table th tr ul"
+    "header hgroup hr legend li menu nav ol p pre summary table th tr ul"
 )
+_FORMATTING = _names("b big code em font i s small strike strong tt u")
 _IMPLIED_ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -41,8 +44,8 @@ _IMPLIED_ENDS = {
 
 # Tags, ARIA roles, and words of class names and ids that mark what is not the article.
 _CLUTTER_TAGS = _names(
-    "aside audio button canvas dialog footer header iframe menu nav noscript object script select "
-    "style svg template textarea title video"
+    "aside audio button canvas dialog footer iframe menu nav noframes noscript object script "
+    "select style svg template textarea title video"
 )
 _CLUTTER_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
@@ -55,8 +58,9 @@ _CLUTTER_WORDS = _names(
     "signup social sponsor sponsored subscribe toolbar topbar widget"
 )
 # Words by which a name describes a page, as in "has-sidebar", rather than the element itself.
-_STATE_WORDS = _names("category closed enabled has no open tag with without")
-_CONTENT_WORDS = _names("article content entry main post story")
+_STATE_WORDS = _names("category closed enabled free has no open tag with without")
+_ARTICLE_WORDS = _names("article entry post story")
+_CONTENT_WORDS = _ARTICLE_WORDS | _names("content main")
 
 # The share of its text that a container passes on to one that holds other things besides.
 _DECAY = 0.6
@@ -71,6 +75,7 @@ class _Element:
     first_block: int
     first_container: int
     hidden: bool = False
+    headings_only: bool = False
     suspect: bool = False
     named_content: bool = False
     has_headline: bool = False
@@ -87,7 +92,8 @@ def outline(html: str) -> dict:
 
     A container is a range of blocks with the CRC-32 of its path: the tags and classes that lead to
     it, without digits. Scores grow with the text held directly, and with a headline or a telling
-    name. Blocks that are marked as clutter, and lists of links, are left out from the start.
+    name. Blocks that are marked as clutter, and lists of links, are left out from the start. Of an
+    article's own header only the headings stay, and of the site's header nothing.
     """
     parser = _OutlineParser()
     parser.read(html)
@@ -144,7 +150,10 @@ class _OutlineParser:
         if tag not in _VOID:
             pairs = _ATTRIBUTE.findall(attributes)
             self._open(tag, {name.lower(): value.strip("\"'") for name, value in pairs})
-            if attributes.endswith("/"):
+            # The slash at the end of an unquoted value belongs to the value.
+            self_closing = attributes.endswith("/") and not (pairs and pairs[-1][1].endswith("/"))
+            # Bold type and its like often end inside a later block, which must then stay open.
+            if self_closing or (tag in _FORMATTING and not self._stack[-1].hidden):
                 self._close_innermost()
 
     def _end_tag(self, tag: str) -> None:
@@ -155,7 +164,7 @@ class _OutlineParser:
             self._end_block()
 
     def _text(self, text: str) -> None:
-        if self._stack[-1].hidden:
+        if self._stack[-1].hidden or self._stack[-1].headings_only:
             return
         # Eight digits are already no character, and thousands would be refused as a number.
         text = unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
@@ -165,19 +174,27 @@ class _OutlineParser:
             self._open_blocks[-1].links += 1
 
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
-        parent = self._open_blocks[-1]
-        step, clutter, content = _describe(tag, attrs.get("class", ""), attrs.get("id", ""))
+        outer, parent = self._stack[-1], self._open_blocks[-1]
+        step, words = _describe(tag, attrs.get("class", ""), attrs.get("id", ""))
+        marks = words & _CLUTTER_WORDS
+        article_header = marks == {"header"} and bool(
+            self._open_tags["article"] or words & _ARTICLE_WORDS or tag in _HEADINGS - {"h1"}
+        )
+        clutter = bool(marks) and not article_header and tag not in ("html", "body", "main")
+
         path = zlib.crc32(step.encode(), parent.path)
         element = _Element(tag, step, parent, path, len(self.blocks), len(self.containers))
-        element.suspect, element.named_content = clutter or tag == "form", content
+        element.suspect = clutter or tag == "form"
+        element.named_content = bool(words & _CONTENT_WORDS) and not article_header
         element.has_headline, element.has_main = tag == "h1", "main" in (tag, attrs.get("role"))
+        element.headings_only = (outer.headings_only or article_header) and tag not in _HEADINGS
         element.hidden = (
-            self._stack[-1].hidden
+            outer.hidden
             or tag in _CLUTTER_TAGS
             or (clutter and tag not in _CONTAINERS)
             or attrs.get("role") in _CLUTTER_ROLES
             or "hidden" in attrs
-            or "display:none" in attrs.get("style", "").replace(" ", "")
+            or bool(_INVISIBLE.search(attrs.get("style", "")))
         )
         self._stack.append(element)
         self._open_tags[tag] += 1
@@ -231,18 +248,19 @@ def _is_clutter(element: _Element) -> bool:
     return is_menu and element.tag in ("div", "ol", "section", "table", "td", "ul")
 
 
-def _describe(tag: str, classes: str, element_id: str) -> tuple[str, bool, bool]:
-    """An element's step in a path, and whether its names suggest clutter or content."""
+def _describe(tag: str, classes: str, element_id: str) -> tuple[str, set[str]]:
+    """An element's step in a path, and the words by which its tag and names tell what it is."""
+    # The id of a heading is usually made from its wording, as in "side-effects".
+    element_id = "" if tag in _HEADINGS else element_id
     if not classes and not element_id:
-        return f"/{tag}", False, tag in _CONTENT_WORDS
+        return f"/{tag}", {tag}
     names = [
         {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
         for name in (*classes.split(), element_id)
     ]
     words = {word for name in names if not name & _STATE_WORDS for word in name}
     general = sorted({re.sub(r"\d+", "", name) for name in (classes or element_id).split()})
-    clutter = tag not in ("html", "body", "main") and bool(words & _CLUTTER_WORDS)
-    return "/" + ".".join([tag, *general]), clutter, bool({tag, *words} & _CONTENT_WORDS)
+    return "/" + ".".join([tag, *general]), {tag, *words}
 
 
 def _spelled_path(element: _Element | None) -> str:

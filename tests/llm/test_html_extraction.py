@@ -30,6 +30,16 @@ LAYOUTS = {
     f"<div class=part1>{STORY}</div><div class=promo>Buy</div><div class=part2>End</div>": (
         f"{STORY} End"
     ),
+    f"""<header><h1>Site</h1></header><article><header><h1>The <em>title</em></h1><p>By Us</header>
+    <p>{STORY}<footer>Tags</footer></article>""": f"The title {STORY}",
+    f"""<div class=site-header><h1>Site</h1></div><div class=post><div class=post-header>
+    <h1>Title</h1>Monday</div><div class='body ad-free'><h2 class=section-header>One</h2>{STORY}
+    <h2 id=side-effects>Two</h2><p style='VISIBILITY: hidden'>no</div></div>""": (
+        f"Title One {STORY} Two"
+    ),
+    f"<b>Welcome<div class=ad>Buy</b> now</div><article>{STORY}</article>": STORY,
+    f"<font size=2><article>{STORY}</font> end</article>": f"{STORY} end",
+    f"<article>{STORY} <a class=share href=/share/>Share</a></article>": STORY,
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>": STORY,
     "<P title='a>b'>un<B>bro</b>ken\n\t&lt;i&gt; &amp;amp; &#x1F600;<BR>1 < 2<ul><li>a<li>b</ul>": (
         "unbroken <i> &amp; 😀 1 < 2 a b"
