@@ -5,7 +5,8 @@ the least relative entropy from taking every document once. That is ``exp(tilt *
 the most copies allowed, where a source's tilt minimises the convex dual. So long documents move
 first, in either direction, and as few documents as possible are disturbed. Newton steps find all
 tilts at once, each from one aggregate. Pareto sampling (Rosén, 1997) then rounds rates to copies,
-which leaves every source within half a document of its target.
+which leaves every source within half a document of its target. Where that is still too far, ever
+shorter documents are rounded the other way to close the gap.
 
 A document's size is its number of words. Texts are scanned twice, and are not shuffled as long as
 Spark measures the table of sources as small enough to broadcast. Odd input:
@@ -34,6 +35,8 @@ from skysweep.workspace import materialize
 _TOLERANCE = 1e-4
 # A tilt that takes even a document of one word to the most copies or, negated, to none.
 _FULL_TILT = 1000.0
+# A sweep rounds up or down the documents of at most some size, as far as a cutoff in their queue.
+_SWEEPS = "array<struct<up: boolean, longest: double, cutoff: double>>"
 
 
 @dataclass(frozen=True)
@@ -42,12 +45,14 @@ class Mixer:
 
     ``weights`` maps sources to weights, 0 if left out. A sequence is instead dealt out in turn to
     the sources in order of code points, null last. What a source cannot supply goes to the others
-    by their weights.
+    by their weights. Rounding stops within the share ``tolerance`` of a source's target, or when
+    the source has no document that is short enough to come closer.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
     budget: float = 1.5
     max_copies: int = 2
+    tolerance: float = 0.005
     seed: int = 0
     id_col: str = "doc_id"
     text_col: str = "text"
@@ -84,11 +89,8 @@ class Mixer:
         lots = materialize(repeats.agg(F.sum("size").alias("words")))
         by_size = materialize(lots.groupBy("source", "size").agg(F.sum("words").alias("words")))
         tilts = self._balance(by_size, self._targets(by_size))
-        plan = materialize(tilts.join(self._cutoffs(lots, tilts), "source", "left"))
-        rounded_up = F.when(_priority() <= F.col("cutoff"), 1).otherwise(0)
-        return self._rated(sized, plan).withColumn(
-            "copies", (F.floor("rate") + rounded_up).cast("int")
-        )
+        copies = (F.floor("rate") + _rounded_up().cast("int")).cast("int")
+        return self._rated(sized, self._round(lots, by_size, tilts)).withColumn("copies", copies)
 
     def _rated(self, rows: DataFrame, tilts: DataFrame) -> DataFrame:
         tilted = F.least(F.exp(F.col("tilt") * F.col("size")), F.lit(float(self.max_copies)))
@@ -164,20 +166,50 @@ class Mixer:
             if not state.where("NOT balanced").count():
                 return state.select(*fixed, "tilt")
 
-    def _cutoffs(self, lots: DataFrame, tilts: DataFrame) -> DataFrame:
-        """Per source, the priority up to which rounding rates up comes closest to the target."""
-        rated = self._rated(lots, tilts)
-        lacking = rated.groupBy("source").agg(
-            (F.max("target") - F.sum(F.floor("rate") * F.col("words"))).alias("lacking")
+    def _round(self, lots: DataFrame, by_size: DataFrame, tilts: DataFrame) -> DataFrame:
+        """Each source's tilt, with the ``sweeps`` that round its rates.
+
+        The first sweep is the Pareto sample. Each further one turns only documents that are no
+        longer than the gap, so it halves the gap at least or runs out of such documents.
+        """
+        lacking, cutoff = F.col("lacking"), F.col("cutoff")
+        state = materialize(
+            self._rated(by_size, tilts)
+            .groupBy(*tilts.columns)
+            .agg((F.col("target") - F.sum(F.floor("rate") * F.col("words"))).alias("lacking"))
+            .withColumns({"sweeps": F.array().cast(_SWEEPS), "longest": F.lit(float("inf"))})
+        )
+
+        swept = F.array_append("sweeps", F.struct((lacking > 0).alias("up"), "longest", cutoff))
+        left = lacking - F.sign(lacking) * F.coalesce("turned", F.lit(0))
+        gap = F.abs(left)
+        closing = (gap > self.tolerance * F.col("target")) & (gap < F.col("longest"))
+        outcome = {
+            "sweeps": F.nvl2(cutoff, swept, "sweeps"),
+            "lacking": left,
+            "longest": F.when(closing, gap),
+        }
+        while not (unfinished := state.where("longest IS NOT NULL")).isEmpty():
+            turned = self._sweep(lots, unfinished)
+            state = state.join(turned, "source", "left").withColumns(outcome)
+            state = materialize(state.drop("cutoff", "turned"))
+        return state.select(*tilts.columns, "sweeps")
+
+    def _sweep(self, lots: DataFrame, sources: DataFrame) -> DataFrame:
+        """Per source, the ``cutoff`` at which the words ``turned`` come closest to its gap."""
+        up = F.col("lacking") > 0
+        queue = (
+            self._rated(lots, sources)
+            .where((F.col("size") <= F.col("longest")) & (_rounded_up() != up))
+            .select("source", _place(up).alias("place"), "words", "lacking")
+            .dropna()
         )
-        queue = rated.select("source", _priority().alias("priority"), "words").dropna()
-        queue = in_sorted_blocks(queue, "source", "priority")
-        filled = running_sum(queue, ["source"], ["priority"], filled=F.col("words"))
+        queue = in_sorted_blocks(queue, "source", "place")
         return (
-            lookup(filled, lacking, ["source"])
-            .where("filled - words / 2 <= lacking")
+            running_sum(queue, ["source"], ["place"], turned=F.col("words"))
+            .where("turned - words / 2 < abs(lacking)")
             .groupBy("source")
-            .agg(F.max("priority").alias("cutoff"))
+            .agg(F.max("place").alias("cutoff"), F.max("turned").alias("turned"))
         )
 
 
@@ -186,10 +218,23 @@ def _source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
-def _priority() -> Column:
-    """The odds of the draw over those of the rate's fraction; null if the rate is whole."""
+def _place(up: Column) -> Column:
+    """A document's place in the queue for rounding up, or down; null if its rate is whole.
+
+    The place is the odds of the draw over those of the rate's fraction, negated for rounding down.
+    """
     draw, fraction = F.col("draw"), F.col("rate") - F.floor("rate")
-    return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction)
+    return F.try_divide(draw * (1 - fraction), (1 - draw) * fraction) * F.when(up, 1).otherwise(-1)
+
+
+def _rounded_up() -> Column:
+    """Whether the last sweep that reached a document rounded it up."""
+
+    def after(up: Column, sweep: Column) -> Column:
+        reached = (F.col("size") <= sweep["longest"]) & (_place(sweep["up"]) <= sweep["cutoff"])
+        return F.when(reached, sweep["up"]).otherwise(up)
+
+    return F.aggregate("sweeps", F.lit(False), after)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
