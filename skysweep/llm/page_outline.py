@@ -4,14 +4,16 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # Every branch succeeds once begun, if need be at the end of the page, so no markup makes the scan
 # fail or take quadratic time. The standard library's parser promises neither.
 _TOKEN = re.compile(
     r"""(?P<text> [^<]+ | <(?![a-z/!?]) )
       | <!-- .*? (?: --> | \Z)
-      | <(?P<raw> script|style|textarea|title) (?=[\s>]) .*? (?: </(?P=raw) [^>]* >? | \Z)
+      | <(?P<raw> script|style|textarea|title) (?=[\s>]) (.*?) (?: </(?P=raw) [^>]* >? | \Z)
       | <(?P<end> /?) (?P<tag> [a-z][^\s/>]*) (?P<attributes> (?: ="[^"]*" | ='[^']*' | [^>])*+) >?
       | <[^>]* >?""",
     re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -61,28 +63,41 @@ _CLUTTER_WORDS = _names(
 _STATE_WORDS = _names("category closed enabled free has no open tag with without")
 _ARTICLE_WORDS = _names("article entry post story")
 _CONTENT_WORDS = _ARTICLE_WORDS | _names("content main")
+# Words after which a number counts the pieces of one text.
+_PIECE_WORDS = _names("chapter page para paragraph part")
 
 # The share of its text that a container passes on to one that holds other things besides.
 _DECAY = 0.6
 
 
-@dataclass(slots=True)
+class _Name(NamedTuple):
+    """A step of a path with and without its digits, and the words that tell what an element is."""
+
+    exact: str
+    general: str
+    words: frozenset[str]
+
+
+@dataclass(slots=True, eq=False)
 class _Element:
     tag: str
-    step: str
+    name: _Name
     parent: "_Element | None"
-    path: int
     first_block: int
     first_container: int
+    step: str = ""
+    path: int = 0
     hidden: bool = False
     headings_only: bool = False
     suspect: bool = False
     named_content: bool = False
     has_headline: bool = False
+    own_headline: bool = False
     has_main: bool = False
     chars: int = 0
     link_chars: int = 0
     links: int = 0
+    own_blocks: int = 0
     own_weight: float = 0
     inner_weight: float = 0
 
@@ -90,9 +105,9 @@ class _Element:
 def outline(html: str) -> dict:
     """The page's ``blocks``, its ``containers``, and the ``best_path`` by its own scores.
 
-    A container is a range of blocks with the CRC-32 of its path: the tags and classes that lead to
-    it, without digits. Scores grow with the text held directly, and with a headline or a telling
-    name. Blocks that are marked as clutter, and lists of links, are left out from the start. Of an
+    A container is a range of blocks with the CRC-32 of its path: the tags and generalised classes
+    that lead to it. Scores grow with the text held directly, and with a headline or a telling name.
+    Blocks that are marked as clutter, and lists of links, are left out from the start. Of an
     article's own header only the headings stay, and of the site's header nothing.
     """
     parser = _OutlineParser()
@@ -125,20 +140,25 @@ class _OutlineParser:
         self.blocks: list[str] = []
         self.containers: list[tuple[_Element, int, float]] = []
         self._pieces: list[str] = []
-        self._stack = [_Element("", "", None, 0, 0, 0)]
+        self._title = ""
+        self._all_blocks: list[_Element] = []
+        self._stack = [_Element("", _describe("", "", ""), None, 0, 0)]
         self._open_blocks = self._stack[:]
         self._open_tags = Counter()
 
     def read(self, html: str) -> None:
-        for text, _, end, tag, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
+        for text, raw, content, end, tag, attributes in map(re.Match.groups, _TOKEN.finditer(html)):
             if text:
                 self._text(text)
             elif end:
                 self._end_tag(tag.lower())
             elif tag:
                 self._start_tag(tag.lower(), attributes)
+            elif raw and raw.lower() == "title" and not self._title:
+                self._title = " ".join(_decoded(content.partition(">")[2]).split())
         while self._stack:
             self._close_innermost()
+        _assign_paths(self._all_blocks)
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
@@ -166,8 +186,7 @@ class _OutlineParser:
     def _text(self, text: str) -> None:
         if self._stack[-1].hidden or self._stack[-1].headings_only:
             return
-        # Eight digits are already no character, and thousands would be refused as a number.
-        text = unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
+        text = _decoded(text)
         self._pieces.append(text)
         if self._open_tags["a"] and not self._open_tags["p"]:
             self._open_blocks[-1].link_chars += len(text.strip())
@@ -175,18 +194,17 @@ class _OutlineParser:
 
     def _open(self, tag: str, attrs: dict[str, str]) -> None:
         outer, parent = self._stack[-1], self._open_blocks[-1]
-        step, words = _describe(tag, attrs.get("class", ""), attrs.get("id", ""))
-        marks = words & _CLUTTER_WORDS
+        name = _describe(tag, attrs.get("class", ""), attrs.get("id", ""))
+        words, marks = name.words, name.words & _CLUTTER_WORDS
         article_header = marks == {"header"} and bool(
             self._open_tags["article"] or words & _ARTICLE_WORDS or tag in _HEADINGS - {"h1"}
         )
         clutter = bool(marks) and not article_header and tag not in ("html", "body", "main")
 
-        path = zlib.crc32(step.encode(), parent.path)
-        element = _Element(tag, step, parent, path, len(self.blocks), len(self.containers))
+        element = _Element(tag, name, parent, len(self.blocks), len(self.containers))
         element.suspect = clutter or tag == "form"
         element.named_content = bool(words & _CONTENT_WORDS) and not article_header
-        element.has_headline, element.has_main = tag == "h1", "main" in (tag, attrs.get("role"))
+        element.has_main = "main" in (tag, attrs.get("role"))
         element.headings_only = (outer.headings_only or article_header) and tag not in _HEADINGS
         element.hidden = (
             outer.hidden
@@ -200,12 +218,17 @@ class _OutlineParser:
         self._open_tags[tag] += 1
         if tag in _BLOCKS:
             self._open_blocks.append(element)
+            self._all_blocks.append(element)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             self.blocks.append(text)
-            self._open_blocks[-1].chars += len(text)
-            self._open_blocks[-1].own_weight += len(text)
+            element = self._open_blocks[-1]
+            element.chars += len(text)
+            element.own_weight += len(text)
+            element.own_blocks += 1
+            if element.tag == "h1" or element.tag in _HEADINGS and self._title.startswith(text):
+                element.has_headline = element.own_headline = True
         self._pieces.clear()
 
     def _close_innermost(self) -> str:
@@ -225,9 +248,10 @@ class _OutlineParser:
         if element.tag in _CONTAINERS or not parent:
             mere_wrapper = inner and self.containers[-1][0].chars == element.chars
             own, inner = 0, inner if mere_wrapper else own + _DECAY * inner
-            named = 3 if element.tag == "article" else 2 if element.named_content else 1
-            headed = 2 if element.has_headline and element.tag not in ("", "html", "body") else 1
-            self.containers.append((element, len(self.blocks), inner * named * headed))
+            self.containers.append((element, len(self.blocks), inner * _bonus(element)))
+        else:
+            parent.own_blocks += element.own_blocks
+            parent.own_headline |= element.own_headline
         if parent:
             parent.own_weight += own
             parent.inner_weight += inner
@@ -238,6 +262,19 @@ class _OutlineParser:
             parent.has_main |= element.has_main or element.tag == "article" and element.has_headline
 
 
+def _decoded(text: str) -> str:
+    # Eight digits are already no character, and thousands would be refused as a number.
+    return unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", text) if "&#" in text else text)
+
+
+def _bonus(container: _Element) -> int:
+    """A headline counts most where paragraphs follow it directly, less in the boxes around that."""
+    named = 3 if container.tag == "article" else 2 if container.named_content else 1
+    if not container.has_headline or container.tag in ("", "html", "body"):
+        return named
+    return named * (4 if container.own_headline and container.own_blocks >= 3 else 2)
+
+
 def _is_clutter(element: _Element) -> bool:
     """A form or a box with a suspect name is clutter, unless it turns out to wrap the article."""
     if element.has_main or element.has_headline and element.chars > 200:
@@ -248,19 +285,35 @@ def _is_clutter(element: _Element) -> bool:
     return is_menu and element.tag in ("div", "ol", "section", "table", "td", "ul")
 
 
-def _describe(tag: str, classes: str, element_id: str) -> tuple[str, set[str]]:
-    """An element's step in a path, and the words by which its tag and names tell what it is."""
+@lru_cache(maxsize=1024)
+def _describe(tag: str, classes: str, element_id: str) -> _Name:
     # The id of a heading is usually made from its wording, as in "side-effects".
     element_id = "" if tag in _HEADINGS else element_id
-    if not classes and not element_id:
-        return f"/{tag}", {tag}
     names = [
         {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)}
         for name in (*classes.split(), element_id)
     ]
     words = {word for name in names if not name & _STATE_WORDS for word in name}
-    general = sorted({re.sub(r"\d+", "", name) for name in (classes or element_id).split()})
-    return "/" + ".".join([tag, *general]), {tag, *words}
+    exact = set((classes or element_id).split())
+    general = {re.sub(r"\d+", "", name) for name in exact}
+    steps = ("/" + ".".join([tag, *sorted(spelling)]) for spelling in (exact, general))
+    return _Name(*steps, frozenset({tag, *words}))
+
+
+def _assign_paths(elements: list[_Element]) -> None:
+    """Set ``step`` and ``path`` of elements that are listed after their parents.
+
+    Digits are left out, since "post-17" on one page is "post-18" on the next. They stay where they
+    alone tell siblings apart, as in the columns "col-8" and "col-4".
+    """
+    spellings = defaultdict(set)
+    for element in elements:
+        spellings[element.parent, element.name.general].add(element.name.exact)
+    for element in elements:
+        exact, general, words = element.name
+        telling = len(spellings[element.parent, general]) > 1 and not words & _PIECE_WORDS
+        element.step = exact if telling else general
+        element.path = zlib.crc32(element.step.encode(), element.parent.path)
 
 
 def _spelled_path(element: _Element | None) -> str:

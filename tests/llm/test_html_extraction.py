@@ -40,6 +40,14 @@ LAYOUTS = {
     f"<b>Welcome<div class=ad>Buy</b> now</div><article>{STORY}</article>": STORY,
     f"<font size=2><article>{STORY}</font> end</article>": f"{STORY} end",
     f"<article>{STORY} <a class=share href=/share/>Share</a></article>": STORY,
+    f"<div class=col-8><p>{STORY}</div><div class=col-4><p>About us</div>": STORY,
+    f"""<title>Cats &amp; dogs | Site</title><div><div class=c1>Welcome</div><div class=c2>
+    <h2>Cats &amp; dogs</h2><p>{STORY}<p>End</div><div class=c3><p>{prose(3, 100)}</div></div>""": (
+        f"Cats & dogs {STORY} End"
+    ),
+    f"<article><div><h1>Title</h1><p>Lead<p>Monday</div><div><p>{STORY}</div></article>": (
+        f"Title Lead Monday {STORY}"
+    ),
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>": STORY,
     "<P title='a>b'>un<B>bro</b>ken\n\t&lt;i&gt; &amp;amp; &#x1F600;<BR>1 < 2<ul><li>a<li>b</ul>": (
         "unbroken <i> &amp; 😀 1 < 2 a b"
@@ -78,6 +86,16 @@ def test_the_host_outvotes_a_page_whose_chatter_outweighs_its_article(spark):
     assert_same_rows(extractor.host_paths(pages), [("a.example", "/body/div.c.t", 5, 5 / 6)])
 
 
+def test_the_vote_tells_numbered_siblings_apart(spark):
+    def page(article: str, margin: str) -> str:
+        return f"<body><div class=col-8><p>{article}</div><div class=col-4><p>{margin}</div>"
+
+    contents = [(STORY, "About us")] * 4 + [("Short", STORY)]
+    rows = [(n, f"https://a.example/{n}", page(*content)) for n, content in enumerate(contents)]
+    found = HtmlExtractor().extract(pages_of(spark, rows)).select("text", "container")
+    assert_same_rows(found, [(article, "/body/div.col-8") for article, _ in contents])
+
+
 def test_no_pages(spark):
     assert HtmlExtractor().extract(pages_of(spark, [])).collect() == []
 
