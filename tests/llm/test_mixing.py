@@ -64,6 +64,17 @@ def test_named_weights_repeated_rows_and_other_columns(spark):
     support.assert_clashing_columns_kept(mixed)
 
 
+@pytest.mark.parametrize("budget", [0.6, 1.5])
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark, budget):
+    sizes = [(source, size) for source in "abcdef" for size in [1000] * 6 + [*range(1, 70)]]
+    docs = table(spark, [(n, prose(n, size), s) for n, (s, size) in enumerate(sizes)], SCHEMA)
+    taken = Counter()
+    for row in Mixer(weights=(1,), budget=budget).copies(docs).collect():
+        assert row.copies in (math.floor(row.rate), math.ceil(row.rate))
+        taken[sizes[row.doc_id][0]] += row.size * row.copies / row.target
+    assert list(taken.values()) == pytest.approx([1] * 6, rel=0.005)
+
+
 def test_no_documents(spark):
     assert Mixer().copies(table(spark, [], SCHEMA)).collect() == []
 
