@@ -29,6 +29,7 @@ def _names(listed: str) -> frozenset[str]:
 # Tags by their part in the structure of a page.
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _CONTAINERS = _names("article body center div form html main section td")
+_WHOLE_PAGE = _names("body html main") | {""}
 _HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 _BLOCKS = _CONTAINERS | _HEADINGS | _names(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer "
@@ -53,11 +54,25 @@ _CLUTTER_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search"
 )
 _CLUTTER_WORDS = _names(
-    "ad ads adsbygoogle advert advertisement advertising adverts aside banner breadcrumb "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb "
     "breadcrumbs comment comments consent cookie cookies copyright disclaimer disqus foot footer "
-    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices pagination "
-    "paywall popup promo rail recommended related replies reply respond share sharing side sidebar "
-    "signup social sponsor sponsored subscribe toolbar topbar widget"
+    "gdpr header masthead menu modal nav navbar navigation newsletter notice notices notification "
+    "pager pagination paywall popup promo rail recommended related replies reply respond share "
+    "sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar widget"
+)
+# Such a word run together with a place before it or a shape after it, as in "mainmenu" or "adbox".
+_RUN_TOGETHER = re.compile(
+    "(?:bottom|global|left|main|page|reader|right|site|top|user)?"
+    f"({'|'.join(sorted(_CLUTTER_WORDS))})"
+    "(?:area|banner|bar|block|box|container|form|links|list|panel|section|slot|unit|wrap|wrapper)?"
+)
+# Headings by which a box without a telling name shows that it is not part of the article.
+_CLUTTER_HEADING = re.compile(
+    r"""(?: (?: \d+ \s | reader \s | user \s )? comments | \d+ \s (?: comment | reply | replies )
+          | leave \s a \s (?: comment | reply ) | related \s (?: articles | posts | stories )
+          | advertisement | share \s this
+        ) (?: \s? \( \d+ \) )? :?""",
+    re.VERBOSE | re.IGNORECASE,
 )
 # Words by which a name describes a page, as in "has-sidebar", rather than the element itself.
 _STATE_WORDS = _names("category closed enabled free has no open tag with without")
@@ -107,8 +122,8 @@ def outline(html: str) -> dict:
 
     A container is a range of blocks with the CRC-32 of its path: the tags and generalised classes
     that lead to it. Scores grow with the text held directly, and with a headline or a telling name.
-    Blocks that are marked as clutter, and lists of links, are left out from the start. Of an
-    article's own header only the headings stay, and of the site's header nothing.
+    Lists of links, and boxes that a name or their opening heading marks as clutter, are left out.
+    Of an article's own header only the headings stay, and of the site's header nothing.
     """
     parser = _OutlineParser()
     parser.read(html)
@@ -199,7 +214,7 @@ class _OutlineParser:
         article_header = marks == {"header"} and bool(
             self._open_tags["article"] or words & _ARTICLE_WORDS or tag in _HEADINGS - {"h1"}
         )
-        clutter = bool(marks) and not article_header and tag not in ("html", "body", "main")
+        clutter = bool(marks) and not article_header and tag not in _WHOLE_PAGE
 
         element = _Element(tag, name, parent, len(self.blocks), len(self.containers))
         element.suspect = clutter or tag == "form"
@@ -229,6 +244,9 @@ class _OutlineParser:
             element.own_blocks += 1
             if element.tag == "h1" or element.tag in _HEADINGS and self._title.startswith(text):
                 element.has_headline = element.own_headline = True
+            elif element.tag in _HEADINGS and _CLUTTER_HEADING.fullmatch(text):
+                box = element.parent
+                box.suspect |= box.first_block == element.first_block and box.tag not in _WHOLE_PAGE
         self._pieces.clear()
 
     def _close_innermost(self) -> str:
@@ -294,6 +312,7 @@ def _describe(tag: str, classes: str, element_id: str) -> _Name:
         for name in (*classes.split(), element_id)
     ]
     words = {word for name in names if not name & _STATE_WORDS for word in name}
+    words |= {found[1] for found in map(_RUN_TOGETHER.fullmatch, words) if found}
     exact = set((classes or element_id).split())
     general = {re.sub(r"\d+", "", name) for name in exact}
     steps = ("/" + ".".join([tag, *sorted(spelling)]) for spelling in (exact, general))

@@ -48,6 +48,14 @@ LAYOUTS = {
     f"<article><div><h1>Title</h1><p>Lead<p>Monday</div><div><p>{STORY}</div></article>": (
         f"Title Lead Monday {STORY}"
     ),
+    f"""<article><p>{STORY}<div class=commentlist>Nice</div><div class=adbox>Buy</div>
+    <p class=alert>Closed today<div id=sitefooter>Bye</div><p class='lead footnote'>Source""": (
+        f"{STORY} Source"
+    ),
+    f"<article><p>{STORY}<section><h2>Comments (2)</h2><p>{prose(4, 300)}</section>": STORY,
+    f"<article><p>{STORY}<h2>Comments</h2><p>End<section><h2>Comments on style</h2><p>Be brief": (
+        f"{STORY} Comments End Comments on style Be brief"
+    ),
     f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>Imprint</table>": STORY,
     "<P title='a>b'>un<B>bro</b>ken\n\t&lt;i&gt; &amp;amp; &#x1F600;<BR>1 < 2<ul><li>a<li>b</ul>": (
         "unbroken <i> &amp; 😀 1 < 2 a b"
