@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Sequence
+from datetime import date
 from types import ModuleType
 
 from pyspark.errors import AnalysisException
@@ -58,7 +59,8 @@ def _run(spark: SparkSession, job: ModuleType, options: argparse.Namespace) -> D
     parameters = inspect.signature(job.run).parameters
     if "data_dir" in parameters:
         _warn_of_odd_schemas(spark, source)
-    return job.run(spark, source, out_dir) if "out_dir" in parameters else job.run(spark, source)
+    offered = {"out_dir": out_dir, "cutoff": options.cutoff}
+    return job.run(spark, source, **{name: offered[name] for name in offered if name in parameters})
 
 
 def _stream_input(spark: SparkSession, table: str, options: argparse.Namespace) -> DataFrame:
@@ -89,4 +91,5 @@ def _parser(job_names: list[str]) -> argparse.ArgumentParser:
     run.add_argument("--cores", type=int, help="run on this many local threads, not on a cluster")
     run.add_argument("--every", help="keep a stream running, with a batch every e.g. '10 seconds'")
     run.add_argument("--batch-mb", type=int, help="the most input that a stream takes at once")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="expire packets before this day")
     return parser
