@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skysweep.model.devices import ACCESS_POINT_TYPE, device_records
 from skysweep.model.packets import known_senders, valid_packets
+from skysweep.sinks.tables import set_aside
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize, scratch_folder
 
@@ -42,7 +43,8 @@ def access_point_classifier(packets: DataFrame, devices: DataFrame, out_dir: str
     transmitters = traffic_features(packets).join(labels, "sourcemac", "left")
     transmitters = materialize(transmitters.withColumn("split", split))
     model = fit(transmitters.where("split = 'train'"))
-    model.write().overwrite().save(f"{out_dir}/model")
+    set_aside(packets.sparkSession, out_dir, "model")
+    model.save(f"{out_dir}/model")
     return model.transform(transmitters).select("sourcemac", "is_ap", "split", "score")
 
 

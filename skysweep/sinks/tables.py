@@ -1,17 +1,31 @@
 """Plain Parquet tables in a job's output folder."""
 
 import logging
+import uuid
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skysweep.filesystem import FileSystem
+
 _log = logging.getLogger(__name__)
 
 
+def set_aside(spark: SparkSession, out_dir: str, name: str) -> None:
+    """Move any older output ``name`` under ``_replaced``: it is neither lost nor taken for new."""
+    files = FileSystem(spark, out_dir)
+    if files.exists(f"{out_dir}/{name}"):
+        stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        files.make_folder(f"{out_dir}/_replaced")
+        files.move(f"{out_dir}/{name}", f"{out_dir}/_replaced/{name.replace('/', '-')}-{stamp}")
+
+
 def write_table(rows: DataFrame, out_dir: str, name: str, *partition_by: str) -> DataFrame:
-    """Write the table ``name`` in place of its older version, and return it as stored."""
+    """Write the table ``name``, setting its older version aside, and return it as stored."""
     path = f"{out_dir}/{name}"
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    set_aside(rows.sparkSession, out_dir, name)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -12,7 +12,6 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -28,7 +27,7 @@ from skysweep.functions import ColumnOrName, as_column
 from skysweep.operators.batches import from_rows, to_rows
 from skysweep.operators.groups import spread
 from skysweep.operators.ordered import earlier_sum, region, scan, total
-from skysweep.sinks.tables import write_table
+from skysweep.sinks.tables import set_aside, write_table
 
 PART_BYTES = 2**25
 
@@ -82,10 +81,8 @@ class TextFiles:
             )
         )
 
-        if not self.adding and files.exists(folder):
-            stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-            files.make_folder(f"{self.out_dir}/_replaced")
-            files.move(folder, f"{self.out_dir}/_replaced/{self.folder}-{stamp}")
+        if not self.adding:
+            set_aside(pieces.sparkSession, self.out_dir, self.folder)
         seen = Observation()
         written = written.observe(seen, F.count_if(~F.col("whole")).alias("loose_parts"))
         try:

@@ -63,7 +63,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def batch_part(table: str, batch_id: int) -> str:
-    """Where a batch adds to an append-only table. A replay overwrites just that part."""
+    """Where a batch adds to an append-only table. A replay replaces just that part."""
     return f"{table}/batch={batch_id}"
 
 

@@ -61,7 +61,8 @@ def test_a_rerun_leaves_no_report_of_a_capture_that_now_gives_none(make, out_dir
         survey_report_csv.write_reports(make.packets(rows), make.devices(flight.DEVICES), out_dir)
     current = {file.name: file.read_text() for file in Path(out_dir, "reports").iterdir()}
     assert current == {"run.csv": flight.REPORT}
-    assert {file.name for file in Path(out_dir).glob("_replaced/*/*")} == {"run.csv", "y.csv"}
+    replaced = Path(out_dir).glob("_replaced/reports-*/*")
+    assert {file.name for file in replaced} == {"run.csv", "y.csv"}
 
 
 def test_commas_are_made_only_after_the_last_shuffle(spark, make, out_dir):

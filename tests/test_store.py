@@ -11,6 +11,7 @@ from skysweep import workspace
 from skysweep.filesystem import FileSystem
 from skysweep.sinks import store as store_module
 from skysweep.sinks.store import Store, Table
+from skysweep.sinks.tables import write_table
 from tests.support.compare import assert_same_rows
 from tests.support.faults import Stopped, stop_before_commit
 
@@ -87,6 +88,13 @@ def test_only_a_writers_own_replaced_layers_are_removed(spark, out_dir, monkeypa
     assert store.read(EVENTS).count() == 5
 
 
+def test_a_rewritten_table_keeps_its_older_version_aside(spark, out_dir):
+    write_table(spark.range(2), out_dir, "numbers/batch=0")
+    assert_same_rows(write_table(spark.range(5, 6), out_dir, "numbers/batch=0"), [(5,)])
+    [older] = Path(out_dir, "_replaced").iterdir()
+    assert_same_rows(spark.read.parquet(str(older)), [(0,), (1,)])
+
+
 def test_scratch_lies_in_the_shared_folder(spark):
     [file] = workspace.materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
