@@ -1,16 +1,19 @@
 """Packets in uniform addresses, units and degrees, less the invalid, repeated and re-uploaded ones.
 
 Rows are judged on their stored values, before any cleaning, so rows that only cleaning makes equal
-all stay. The rows to set aside are found as small tables of exceptions, and joined back.
+all stay. One shuffle by capture and hour judges every row, and both tables are written from that.
 """
 
 import string
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skysweep.functions.units import nan_as_null
 from skysweep.model.packets import valid_packets, without_nans
+from skysweep.operators.groups import spread
 from skysweep.operators.joins import lookup
+from skysweep.operators.ordered import hour_block, seq_block
 from skysweep.plans.quality.duplicate_captures import FRAME, duplicate_captures
 from skysweep.plans.quality.repaired_positions import confirmed_readings, with_true_place
 from skysweep.schemas import PACKET_FIELDS
@@ -37,27 +40,14 @@ def clean_packets(
 
     Returns the outcome of every row, with the clean values of those that are kept.
     """
-    spark, content = packets.sparkSession, F.struct(*PACKET_FIELDS)
-    repeats = (
-        valid_packets(packets)
-        .groupBy("capture_id", content.alias("content"))
-        .agg(F.min("seq").alias("first_seq"), F.count("*").alias("times"))
-        .where("times > 1")
-    )
-    repeats, copies, readings = side_by_side(
+    spark = packets.sparkSession
+    rows, readings = side_by_side(
         spark,
-        lambda: materialize(repeats),
-        lambda: materialize(_copied_frames(packets)),
+        lambda: materialize(_with_outcome(packets, _copied_frames(packets))),
         lambda: materialize(confirmed_readings(packets, telemetry, lines)),
     )
-    rows = without_nans(packets.withColumn("stored", content))
-    rows = rows.withColumns({"content": content, "frame": F.struct(*FRAME)})
-    rows = lookup(rows, repeats, ["capture_id", "content"], "left")
-    rows = lookup(rows, copies, ["capture_id", "frame"], "left")
-    rows = rows.withColumn("outcome", F.expr(_OUTCOME))
-
-    kept = with_true_place(rows.where("outcome = 'kept'"), readings).withColumns(_clean_values())
-    rejected = rows.where("outcome != 'kept'").select("capture_id", "seq", "outcome", "stored.*")
+    kept = with_true_place(without_nans(rows.where("outcome = 'kept'")), readings)
+    kept, rejected = kept.withColumns(_clean_values()), rows.where("outcome != 'kept'")
     clean, _ = side_by_side(
         spark,
         lambda: write_table(kept.select("capture_id", "seq", *PACKET_FIELDS), out_dir, "packets"),
@@ -68,16 +58,38 @@ def clean_packets(
     return outcomes.unionByName(clean, allowMissingColumns=True)
 
 
+def _with_outcome(packets: DataFrame, copies: DataFrame) -> DataFrame:
+    """The rows as stored, with their ``outcome``. Copied frames are sorted in among them."""
+    values = {
+        name: nan_as_null(name) if kind == "double" else F.col(name)
+        for name, kind in PACKET_FIELDS.items()
+    }
+    same_frame = [*(values.pop(name) for name in FRAME), "capture_id", "block"]
+    same_content = [*same_frame, *values.values()]
+    rows = (
+        packets.unionByName(copies.withColumn("copied", F.lit(True)), allowMissingColumns=True)
+        # Rows without a time are compared with no others, so any cut will do for them.
+        .withColumn("block", F.coalesce(hour_block(), seq_block()))
+    )
+    return (
+        spread(rows, "capture_id", "block")
+        .withColumn("first_seq", F.min("seq").over(Window.partitionBy(*same_content)))
+        .withColumn("in_original", F.max("copied").over(Window.partitionBy(*same_frame)))
+        .where("copied IS NULL")
+        .select("capture_id", "seq", F.expr(_OUTCOME).alias("outcome"), *PACKET_FIELDS)
+    )
+
+
 def _copied_frames(packets: DataFrame) -> DataFrame:
     """The frames of each re-uploaded capture that its original holds too."""
-    originals = duplicate_captures(packets).where("duplicate_of IS NOT NULL")
-    frames = valid_packets(packets).select(
-        F.col("capture_id").alias("duplicate_of"), F.struct(*FRAME).alias("frame")
-    )
-    own = frames.withColumnRenamed("duplicate_of", "capture_id")
-    wanted = lookup(own, materialize(originals.drop("frames", "shared")), ["capture_id"])
-    found = lookup(wanted.distinct(), frames, ["duplicate_of", "frame"], "semi")
-    return found.select("capture_id", "frame", F.lit(True).alias("in_original"))
+    pairs = duplicate_captures(packets).where("duplicate_of IS NOT NULL")
+    pairs = materialize(pairs.select("capture_id", "duplicate_of"))
+    frames = valid_packets(packets).select("capture_id", F.struct(*FRAME).alias("frame"))
+    wanted = lookup(frames, pairs, ["capture_id"]).distinct()
+    originals = frames.withColumnRenamed("capture_id", "duplicate_of")
+    originals = lookup(originals, pairs.select("duplicate_of"), ["duplicate_of"], "semi")
+    found = lookup(wanted, originals, ["duplicate_of", "frame"], "semi")
+    return found.select("capture_id", "frame.*")
 
 
 def _clean_values() -> dict[str, Column]:

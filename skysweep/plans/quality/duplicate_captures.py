@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysweep.model.packets import valid_packets
+from skysweep.operators.groups import spread
 from skysweep.operators.joins import lookup, sliced_join
 from skysweep.sources.tables import read_table
 from skysweep.workspace import materialize
@@ -24,13 +25,11 @@ FRAME = ("ts_sec", "sourcemac", "frequency", "signal")
 
 def duplicate_captures(packets: DataFrame, percent: int = 90) -> DataFrame:
     """One row per capture with frames; ``duplicate_of`` is null for an original."""
-    frame = F.struct(*FRAME).alias("frame")
-    frames = materialize(valid_packets(packets).select("capture_id", frame).distinct())
+    frames = materialize(_distinct_frames(packets))
     sizes = frames.groupBy("capture_id").agg(F.count("*").alias("frames"))
 
-    repeated = frames.groupBy("frame").agg(F.count("*").alias("holders")).where("holders > 1")
     held = materialize(
-        lookup(lookup(frames, repeated, ["frame"]), sizes, ["capture_id"]).selectExpr(
+        lookup(frames.where("holders > 1"), sizes, ["capture_id"]).selectExpr(
             "named_struct('order', -frames, 'id', capture_id) AS capture",
             f"(frames * {percent} + 99) div 100 AS needed",
             "frame",
@@ -51,6 +50,21 @@ def duplicate_captures(packets: DataFrame, percent: int = 90) -> DataFrame:
     return sizes.join(best, "capture_id", "left")
 
 
+def _distinct_frames(packets: DataFrame) -> DataFrame:
+    """Each capture's frames, with the number of captures that are ``holders`` of each.
+
+    One shuffle serves both steps. A sender's minute stays together in it, which compresses well.
+    """
+    minute = F.expr("ts_sec div 60").alias("minute")
+    frames = valid_packets(packets).select(*FRAME, minute, "capture_id")
+    holders = F.count("*").over(Window.partitionBy(*FRAME, "minute"))
+    return (
+        spread(frames, "minute", "sourcemac")
+        .distinct()
+        .select("capture_id", F.struct(*FRAME).alias("frame"), holders.alias("holders"))
+    )
+
+
 def _best_possible(held: DataFrame) -> DataFrame:
     """Each capture's highest-ranking possible ``original``, if it can have one at all."""
     leaders = held.groupBy("frame").agg(F.min("capture").alias("original"))

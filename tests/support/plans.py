@@ -57,3 +57,8 @@ def equi_joins_only(spark: SparkSession) -> Iterator[None]:
             yield
         plans = "".join(map(planned, seen))
     assert plans and not re.findall("CartesianProduct|Broadcast|BatchEvalPython", plans)
+
+
+def reads_of(plan: str, column: str) -> int:
+    """How many scans of files read this column."""
+    return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan))
