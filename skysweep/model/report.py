@@ -4,15 +4,16 @@ The long form, one row per second and series, is the one that scales. Packets ar
 seconds before anything is joined, and labels are built only for the reduced rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysweep.functions.clock import utc_date, utc_time
-from skysweep.functions.radio import signal_label, wifi_channel
+from skysweep.functions.radio import MISSING, signal_label, wifi_channel
 from skysweep.functions.units import PACKET_DEGREE_FACTOR, packet_degrees
 from skysweep.model.devices import attach_names, device_names
-from skysweep.model.packets import valid_packets
-from skysweep.operators.joins import lookup
+from skysweep.model.packets import IS_VALID, valid_packets
+from skysweep.operators.groups import spread
+from skysweep.operators.joins import keyed, lookup
 from skysweep.operators.ordered import hour_block, latest, running_count, scan, total_count
 
 SECOND = ("capture_id", "ts_sec")
@@ -67,12 +68,13 @@ def position_readings(packets: DataFrame, degree_factor: float = PACKET_DEGREE_F
     )
 
 
-def track_per_second(readings: DataFrame) -> DataFrame:
+def track_per_second(readings: DataFrame, *blocks: str) -> DataFrame:
     """The last reading of each position value in each second, chosen column by column.
 
-    The result has the columns of the input, so tracks of separate loads can be merged.
+    The result has the columns of the input, so tracks of separate loads can be merged. Columns
+    named as ``blocks`` of time are kept, so that rows already placed by them need no shuffle.
     """
-    return readings.groupBy(*SECOND).agg(
+    return readings.groupBy(*SECOND, *blocks).agg(
         *(F.expr(f"max_by({name}, {name}_seq) AS {name}") for name in POSITION),
         *(F.expr(f"max({name}_seq) AS {name}_seq") for name in POSITION),
     )
@@ -94,6 +96,47 @@ def join_track(signals: DataFrame, track: DataFrame) -> DataFrame:
     return lookup(signals, with_date_and_time(track), SECOND)
 
 
+def report_blocks(series: DataFrame, names: DataFrame, track: DataFrame, block: str) -> DataFrame:
+    """The labelled peaks of ``series`` with their date, time and position, in order of time.
+
+    Each input has the column ``block``, a span of time within its capture. ``names`` gives the
+    ``ssid`` of each block's senders. ``track`` has a row for every second, or several with
+    ``_seq`` columns; one without a time holds the position that its block opens with.
+
+    Names and positions are sorted in among the signals and handed on to the rows after them. So
+    there is one shuffle, and labels and positions are not repeated in it.
+    """
+    rows = (
+        series.select(block, *SECOND, *SERIES, "signal")
+        .unionByName(names, allowMissingColumns=True)
+        .unionByName(track, allowMissingColumns=True)
+    )
+    readings = (
+        (F.max_by(name, f"{name}_seq") if f"{name}_seq" in track.columns else F.max(name))
+        for name in POSITION
+    )
+    so_far = Window.rowsBetween(Window.unboundedPreceding, 0)
+    of_sender = so_far.partitionBy(block, "capture_id", "sourcemac").orderBy("ts_sec")
+    of_block = so_far.partitionBy(block, "capture_id").orderBy("ts_sec", "sourcemac")
+    on_track = F.isnull("sourcemac")
+    clock = F.struct(utc_date("ts_sec").alias("date"), utc_time("ts_sec").alias("time"))
+    return (
+        spread(keyed(rows, ["capture_id"]), block, "capture_id")
+        .groupBy(block, "capture_id", "sourcemac", "ts_sec", "channel", "mhz")
+        .agg(
+            F.max("signal").alias("signal"),
+            F.max("ssid").alias("ssid"),
+            *(reading.alias(name) for reading, name in zip(readings, POSITION)),
+        )
+        .withColumn("ssid", F.coalesce(F.first("ssid").over(of_sender), F.lit(MISSING)))
+        .withColumn("clock", F.when(on_track, clock))
+        .withColumns({name: F.last(name, True).over(of_block) for name in ("clock", *POSITION)})
+        .where(IS_VALID)
+        .withColumn("label", signal_label("ssid", *SERIES))
+        .select(block, *SECOND, *SERIES, "label", "clock.*", *POSITION, "signal")
+    )
+
+
 def detection_order(first_heard: DataFrame, owner: str, series: str) -> DataFrame:
     """Number each owner's series by their ``first_ts``, as the columns of its matrix.
 

@@ -10,13 +10,15 @@ The report is redone by capture and day. A small table of each day's senders and
 tells which other days a load changes, and no rows of the remaining days are read or written.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysweep.functions.clock import DAY_S
+from skysweep.functions.radio import MISSING
 from skysweep.model import report
-from skysweep.model.devices import attach_names, name_records, newest_names
+from skysweep.model.devices import name_records, newest_names
 from skysweep.model.report import POSITION
+from skysweep.operators.groups import spread
 from skysweep.operators.joins import lookup
 from skysweep.sinks.store import Store, Table
 from skysweep.sources.tables import read_tables
@@ -25,8 +27,12 @@ from skysweep.workspace import materialize, side_by_side
 _DAY = ("capture_id", "day")
 
 
+def _day() -> Column:
+    return F.floor(F.col("ts_sec") / DAY_S)
+
+
 def _with_day(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("day", F.floor(F.col("ts_sec") / DAY_S))
+    return rows.withColumn("day", _day())
 
 
 def _last_of_day(days: DataFrame) -> DataFrame:
@@ -66,31 +72,42 @@ def merge_load(store: Store, packets: DataFrame, devices: DataFrame) -> None:
         captures = packets.select("capture_id").union(devices.select("capture_id"))
         old_names, old_days, new_readings = side_by_side(
             spark,
-            lambda: store.fetch(NAMES, captures),
-            lambda: store.fetch(DAYS, captures),
-            lambda: store.append(READINGS, report.position_readings(packets)),
+            lambda: store.partial_results(NAMES, captures),
+            lambda: store.partial_results(DAYS, captures),
+            lambda: store.append(READINGS, _readings(packets), arranged=True),
         )
         new_names, new_days = side_by_side(
             spark,
             lambda: store.append(NAMES, name_records(devices)),
             lambda: store.append(DAYS, _day_rows(series, new_readings)),
         )
-        names = newest_names(old_names.union(new_names))
-        stale = materialize(_stale_days(old_days, new_days, _renamed(old_names, names)))
+        days = materialize(_named_days(_both(old_days, new_days), _both(old_names, new_names)))
+        stale = materialize(_stale_days(days))
         shown, readings = side_by_side(
-            spark, lambda: store.fetch(REPORT, stale), lambda: store.fetch(READINGS, stale)
+            spark,
+            lambda: store.fetch(REPORT, stale),
+            lambda: store.partial_results(READINGS, stale),
         )
 
         columns = (*report.SECOND, *report.SERIES, "signal")
-        peaks = report.peak_signal(shown.select(*columns).union(series.select(*columns)))
-        rows = report.join_track(report.with_label(peaks, names), _track(readings, stale))
-        store.replace(REPORT, _with_day(rows), stale)
+        signals = _with_day(shown.select(*columns).union(series.select(*columns)))
+        senders = lookup(days.select(*_DAY, "sourcemac", "ssid").dropna(), stale, _DAY, "semi")
+        openings = stale.withColumns({f"{name}_seq": F.lit(0) for name in POSITION})
+        track = readings.unionByName(openings, allowMissingColumns=True)
+        rows = report.report_blocks(signals, senders, track, "day")
+        store.replace(REPORT, rows, stale, arranged=True)
 
 
 def stored_report(store: Store) -> DataFrame:
     return store.read(REPORT).select(*report.REPORT_COLUMNS)
 
 
+def _readings(packets: DataFrame) -> DataFrame:
+    """Each second's own position readings, day by day."""
+    by_day = _with_day(report.position_readings(spread(packets, "capture_id", _day())))
+    return report.track_per_second(by_day, "day").sortWithinPartitions(*report.SECOND)
+
+
 def _day_rows(series: DataFrame, readings: DataFrame) -> DataFrame:
     timed = (
         f"nvl2({name}, struct(ts_sec, {name}_seq AS seq, {name} AS value), NULL) AS {name}"
@@ -100,39 +117,43 @@ def _day_rows(series: DataFrame, readings: DataFrame) -> DataFrame:
     return senders.unionByName(readings.selectExpr(*_DAY, *timed), allowMissingColumns=True)
 
 
-def _renamed(old_names: DataFrame, names: DataFrame) -> DataFrame:
-    current = names.selectExpr("capture_id", "devmac AS sourcemac", "ssid AS name")
-    changed = attach_names(current, old_names).where("name != ssid")
-    return changed.selectExpr("capture_id", "sourcemac", "true AS renamed")
+def _both(old: DataFrame, new: DataFrame) -> DataFrame:
+    return old.withColumn("old", F.lit(True)).union(new.withColumn("old", F.lit(False)))
 
 
-def _stale_days(old_days: DataFrame, new_days: DataFrame, renamed: DataFrame) -> DataFrame:
+def _named_days(days: DataFrame, names: DataFrame) -> DataFrame:
+    """The days' merged rows, each with its ``ssid`` and whether the load ``touched`` it."""
+    sender = Window.partitionBy("capture_id", "sourcemac")
+    ssid, former = (
+        F.coalesce(F.max_by("ssid", F.expr(seq)).over(sender), F.lit(MISSING))
+        for seq in ("seq", "if(old, seq, NULL)")
+    )
+    closings = (F.max(F.col(name).withField("old", F.col("old"))).alias(name) for name in POSITION)
+    return (
+        days.unionByName(names.withColumnRenamed("devmac", "sourcemac"), allowMissingColumns=True)
+        .withColumns({"ssid": ssid, "former": former})
+        .where("day IS NOT NULL")
+        .groupBy(*_DAY, "sourcemac", "ssid")
+        .agg(F.expr("any(NOT old OR ssid != former) AS touched"), *closings)
+    )
+
+
+def _stale_days(days: DataFrame) -> DataFrame:
     """The days to redo, each with the position values that it opens with.
 
     These are the days with new packets or a renamed sender, and those that open with a new reading.
     """
-    days = old_days.withColumn("old", F.lit(True)).union(new_days.withColumn("old", F.lit(False)))
-    closings = (F.max(F.col(name).withField("old", F.col("old"))).alias(name) for name in POSITION)
     earlier = Window.partitionBy("capture_id").orderBy("day")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        lookup(days, renamed, ["capture_id", "sourcemac"], "left")
-        .groupBy(*_DAY)
-        .agg(F.expr("any(NOT old OR renamed) AS touched"), *closings)
+        days.groupBy(*_DAY)
+        .agg(*(F.max(name).alias(name) for name in ("touched", *POSITION)))
         .withColumns({name: F.max(name).over(earlier) for name in POSITION})
         .where(" OR ".join(["touched", *(f"NOT {name}.old" for name in POSITION)]))
         .selectExpr(*_DAY, *(f"{name}.value AS {name}" for name in POSITION))
     )
 
 
-def _track(readings: DataFrame, stale: DataFrame) -> DataFrame:
-    """The filled track of the stale days. What a day opens with is a reading before all others."""
-    openings = stale.withColumn("ts_sec", F.try_multiply("day", F.lit(DAY_S))).withColumns(
-        {f"{name}_seq": F.when(F.isnotnull(name), -(2**63)) for name in POSITION}
-    )
-    return report.forward_fill(report.track_per_second(readings.unionByName(openings)))
-
-
 def run(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Merge the packets and devices of a data folder as one load."""
     store = Store(spark, out_dir)

@@ -1,10 +1,12 @@
 """The bulky rows of a job are shuffled once, and no task sorts an unbounded share of them."""
 
+from skysweep.plans.ingest import survey_report_upsert
 from skysweep.plans.quality import clean_packet_archive
+from skysweep.sinks.store import Store
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.plans import planned, reads_of, recorded_plans
-from tests.support.rows import packet
+from tests.support.rows import device, document, packet
 
 
 def test_cleaning_shuffles_whole_packets_once(spark, tmp_path, out_dir):
@@ -21,3 +23,23 @@ def test_cleaning_shuffles_whole_packets_once(spark, tmp_path, out_dir):
     assert_same_rows(
         rows.select("seq", "outcome"), [(1, "kept"), (2, "repeat"), (3, "no_time"), (4, "copy")]
     )
+
+
+def assert_labelled_after_the_last_shuffle(seen):
+    [plan] = [planned(rows) for rows in seen if {"label", "latitude"} <= set(rows.columns)]
+    assert plan.index(" AS label#") < plan.index("Exchange")
+
+
+def test_a_load_does_not_shuffle_finished_report_rows(spark, make, out_dir):
+    store, names = Store(spark, out_dir), make.devices([device("AA", document(ssid="Lab"))])
+    first = [packet("AA", -60, ts_sec=5, seq=9, alt=2.0), packet("AA", -70, ts_sec=86_400)]
+    survey_report_upsert.merge_load(store, make.packets(first), make.devices([]))
+    late = make.packets([packet("AA", -40, ts_sec=5, seq=3, alt=1.0)])
+    with recorded_plans(spark) as seen:
+        survey_report_upsert.merge_load(store, late, names)
+    assert_labelled_after_the_last_shuffle(seen)
+    rows = survey_report_upsert.stored_report(store)
+    assert_same_rows(
+        rows.selectExpr("ts_sec", "left(label, 3)", "altitude", "signal"),
+        [(5, "Lab", 2.0, -40), (86_400, "Lab", 2.0, -70)],
+    )
