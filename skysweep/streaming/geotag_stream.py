@@ -5,14 +5,14 @@ is final. Packets are stored at once with the best fix known, and again only if
 brings a better one. A batch reads back just the minutes of the captures that it holds.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skysweep.model.geotags import FIX_VALUES, recent_fixes
 from skysweep.model.packets import valid_packets
 from skysweep.model.telemetry import converted
-from skysweep.operators.joins import lookup
+from skysweep.operators.groups import spread
 from skysweep.sinks.store import Store, Table
 from skysweep.streaming.fixes import GateProgress, new_messages, track_telemetry
 from skysweep.streaming.runner import for_each_batch, merging
@@ -26,17 +26,23 @@ _FIX_AT_SECOND = (
     "fix struct<recv_ms: long, seq: long, lat: double, lon: double, alt: double, heading: double>"
 )
 
+
+def _greatest(rows: DataFrame, keys: tuple[str, ...], *values: str) -> DataFrame:
+    """Each group's greatest values. Whole minutes are shuffled, since their rows compress well."""
+    return spread(rows, *_MINUTE).groupBy(*keys).agg(*(F.max(name).alias(name) for name in values))
+
+
 FIXES = Table(
     "fixes",
     _FIX_AT_SECOND,
     key=_MINUTE,
-    combine=lambda rows: rows.groupBy(*_SECOND).agg(F.max("fix").alias("fix")),
+    combine=lambda rows: _greatest(rows, _SECOND, "fix"),
 )
 TAGGED = Table(
     "tagged",
     f"{_FIX_AT_SECOND}, seq long, sourcemac string, frequency double, signal long",
     key=_MINUTE,
-    combine=lambda rows: rows.groupBy(*_PACKET).agg(F.max("fix").alias("fix")),
+    combine=lambda rows: _greatest(rows, _PACKET, "fix"),
 )
 
 
@@ -61,15 +67,26 @@ def _merge_batch(store: Store, batch: DataFrame) -> None:
 
 
 def merge_arrivals(store: Store, packets: DataFrame, fixes: DataFrame) -> None:
-    """Store new valid packets and fixes, and retag the stored packets that these fixes improve."""
+    """Store new valid packets and fixes, and retag the stored packets that these fixes improve.
+
+    New packets, stored packets and fixes meet in one shuffle, which also arranges what is written.
+    """
     arrived = _with_minute(packets).select(*_PACKET)
-    offered = store.append(FIXES, _with_minute(recent_fixes(fixes)))
-    known, stored = side_by_side(
-        store.spark, lambda: store.fetch(FIXES, arrived), lambda: store.fetch(TAGGED, offered)
+    known = store.partial_results(FIXES, arrived)
+    offered = store.append(FIXES, FIXES.combine(_with_minute(recent_fixes(fixes))), arranged=True)
+    stored = store.partial_results(TAGGED, offered)
+    offers = known.union(offered).withColumnRenamed("fix", "offer")
+    rows = (
+        arrived.withColumn("is_new", F.lit(True))
+        .unionByName(stored.withColumnRenamed("fix", "former"), allowMissingColumns=True)
+        .unionByName(offers, allowMissingColumns=True)
+    )
+    changed = (
+        _greatest(rows, _PACKET, "is_new", "former", "offer")
+        .withColumn("fix", F.max("offer").over(Window.partitionBy(*_SECOND)))
+        .where("sourcemac IS NOT NULL AND (is_new OR nvl2(former, fix > former, fix IS NOT NULL))")
     )
-    challenged = lookup(stored.withColumnRenamed("fix", "former"), offered, _SECOND)
-    improved = challenged.where("former IS NULL OR fix > former").drop("former")
-    store.append(TAGGED, lookup(arrived, known, _SECOND, "left").unionByName(improved))
+    store.append(TAGGED, changed, arranged=True)
 
 
 def _with_minute(rows: DataFrame) -> DataFrame:

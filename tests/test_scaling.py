@@ -1,12 +1,14 @@
 """The bulky rows of a job are shuffled once, and no task sorts an unbounded share of them."""
 
+from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import survey_report_upsert
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.sinks.store import Store
+from skysweep.streaming import geotag_stream
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.plans import planned, reads_of, recorded_plans
-from tests.support.rows import device, document, packet
+from tests.support.rows import device, document, packet, position
 
 
 def test_cleaning_shuffles_whole_packets_once(spark, tmp_path, out_dir):
@@ -43,3 +45,15 @@ def test_a_load_does_not_shuffle_finished_report_rows(spark, make, out_dir):
         rows.selectExpr("ts_sec", "left(label, 3)", "altitude", "signal"),
         [(5, "Lab", 2.0, -40), (86_400, "Lab", 2.0, -70)],
     )
+
+
+def test_a_batch_of_packets_meets_its_fixes_in_one_shuffle(spark, make, out_dir):
+    store = Store(spark, out_dir)
+    for seq in (1, 2):
+        fixes = converted(make.telemetry([position(9000 + seq, seq=seq)]))
+        with recorded_plans(spark) as seen, store.load():
+            packets = make.packets([packet(ts_sec=10, seq=seq)] * 2)
+            geotag_stream.merge_arrivals(store, packets, fixes)
+    [plan] = [planned(rows) for rows in seen if "sourcemac" in rows.columns]
+    assert plan.count("Exchange") == 1
+    assert_same_rows(geotag_stream.result(spark, out_dir)["seq", "fix_seq"], [(1, 2), (2, 2)])
