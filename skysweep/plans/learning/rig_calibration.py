@@ -2,10 +2,11 @@
 
 Each reading is modelled as its spot's level plus its rig's offset, with a ridge on the offsets.
 Given the offsets a level is just a mean, which leaves one linear system with a row per rig.
-Conjugate gradients solve it with joins and aggregates, and the matrix is never formed.
+Conjugate gradients solve it with joins and aggregates, and the matrix is never formed. It depends
+only on which rigs share how many spots, so the steps go over those teams and not over the readings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysweep.model.packets import CELL, known_senders, samples
@@ -20,33 +21,48 @@ _TOLERANCE_DB = 0.01
 
 
 def rig_calibration(packets: DataFrame, captures: DataFrame) -> DataFrame:
-    per_capture = (
-        known_senders(samples(packets))
-        .where("frequency IS NOT NULL")
-        .groupBy("capture_id", *_SPOT)
-        .agg(F.expr("sum(double(signal))").alias("signal_sum"), F.count("*").alias("samples"))
-    )
-    readings = (
-        with_capture(per_capture, captures, "rig_id")
+    heard = known_senders(samples(packets)).where("frequency IS NOT NULL")
+    shared = materialize(
+        with_capture(heard, captures, "rig_id")
         .groupBy(*_SPOT, "rig_id")
-        .agg(F.expr("sum(signal_sum) / sum(samples)").alias("reading"))
+        .agg(F.avg("signal").alias("reading"))
+        .groupBy(*_SPOT)
+        .agg(
+            F.sort_array(F.collect_list(F.struct("rig_id", "reading"))).alias("readings"),
+            F.avg("reading").alias("level"),
+        )
+        .where("size(readings) > 1")
+        .drop(*_SPOT)
+    )
+    rigs = (
+        shared.select(F.inline("readings"), "level")
+        .groupBy("rig_id")
+        .agg(F.count("*").alias("spots"), F.expr("sum(reading - level)").alias("excess"))
     )
-    shared = materialize(_above_spot_mean(readings, "reading"))
-    rigs = shared.groupBy("rig_id").agg(
-        F.count("*").alias("spots"), F.sum("excess").alias("excess")
+    return _solve(materialize(_teams(shared)), materialize(rigs))
+
+
+def _teams(shared: DataFrame) -> DataFrame:
+    """The members of each ``team``: a set of rigs that are the only ones at ``weight`` spots."""
+    return (
+        shared.groupBy(F.col("readings.rig_id").alias("rigs"))
+        .agg(F.count("*").alias("weight"))
+        .withColumn("team", F.monotonically_increasing_id())
+        .select("team", "weight", F.explode("rigs").alias("rig_id"))
     )
-    return _solve(shared.drop("excess"), rigs)
 
 
-def _above_spot_mean(readings: DataFrame, value: str) -> DataFrame:
-    """Each rig's ``excess`` over the mean at the spots that several rigs share."""
-    levels = readings.groupBy(*_SPOT).agg(F.avg(value).alias("level"), F.count("*").alias("rigs"))
-    return lookup(readings, levels.where("rigs > 1"), _SPOT).selectExpr(
-        *_SPOT, "rig_id", f"{value} - level AS excess"
+def _pushes(teams: DataFrame, ways: DataFrame) -> DataFrame:
+    """For each rig, its ``way`` less the mean one of a spot, summed over its spots."""
+    return (
+        lookup(teams, ways, ["rig_id"])
+        .withColumn("level", F.avg("way").over(Window.partitionBy("team")))
+        .groupBy("rig_id")
+        .agg(F.expr("sum(weight * (way - level))").alias("push"))
     )
 
 
-def _solve(shared: DataFrame, rigs: DataFrame) -> DataFrame:
+def _solve(teams: DataFrame, rigs: DataFrame) -> DataFrame:
     """Conjugate gradients, scaled by each rig's number of spots."""
     state = rigs.selectExpr("rig_id", "spots", "0D AS offset_db", "excess AS residual", "0D AS way")
     previous_fit = 1.0
@@ -59,8 +75,7 @@ def _solve(shared: DataFrame, rigs: DataFrame) -> DataFrame:
         state = state.withColumn(
             "way", F.expr("residual / (spots + 1)") + F.col("way") * (fit / previous_fit)
         )
-        moved = _above_spot_mean(lookup(shared, state.select("rig_id", "way"), ["rig_id"]), "way")
-        pushes = moved.groupBy("rig_id").agg(F.sum("excess").alias("push"))
+        pushes = _pushes(teams, state.select("rig_id", "way"))
         state = materialize(state.join(pushes, "rig_id").withColumn("push", F.expr("push + way")))
         step = fit / state.selectExpr("sum(way * push)").first()[0]
         state = state.withColumns(

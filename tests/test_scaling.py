@@ -2,13 +2,14 @@
 
 from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import survey_report_upsert
+from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.sinks.store import Store
 from skysweep.streaming import geotag_stream
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.plans import planned, reads_of, recorded_plans
-from tests.support.rows import device, document, packet, position
+from tests.support.rows import capture, device, document, in_cell, packet, position
 
 
 def test_cleaning_shuffles_whole_packets_once(spark, tmp_path, out_dir):
@@ -57,3 +58,18 @@ def test_a_batch_of_packets_meets_its_fixes_in_one_shuffle(spark, make, out_dir)
     [plan] = [planned(rows) for rows in seen if "sourcemac" in rows.columns]
     assert plan.count("Exchange") == 1
     assert_same_rows(geotag_stream.result(spark, out_dir)["seq", "fix_seq"], [(1, 2), (2, 2)])
+
+
+def test_a_calibration_step_does_not_read_every_reading(spark, make):
+    signals = {1: -50, 2: -60}
+    packets = [
+        in_cell("AA", signal, 1, x, capture_id=f"c{rig}")
+        for rig, signal in signals.items()
+        for x in range(99)
+    ]
+    captures = make.captures([capture(f"c{rig}", None, rig) for rig in signals])
+    with recorded_plans(spark) as seen:
+        offsets = rig_calibration(make.packets(packets), captures)
+    files = {file for rows in seen if "push" in rows.columns for file in rows.inputFiles()}
+    assert sum(spark.read.parquet(file).count() for file in files) == 4
+    assert_same_rows(offsets, [(1, 99, 4.95), (2, 99, -4.95)])
