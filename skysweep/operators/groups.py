@@ -10,6 +10,8 @@ from skysweep.session import on_one_machine
 
 # The most rows of one group that a task may hold in memory.
 TASK_ROWS = 200_000
+# About the most rows that a task should have to sort.
+SORTED_ROWS = 1_000_000
 
 
 def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -24,6 +26,11 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def sorting_tasks(rows: DataFrame) -> int:
+    """The number of tasks that sort these rows in shares of a fixed size; one per core or more."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // SORTED_ROWS))
+
+
 def oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:
     """The keys of the groups that have more than ``limit`` rows."""
     return rows.groupBy(*keys).count().where(F.col("count") > limit).drop("count")

@@ -10,6 +10,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysweep.operators.joins import lookup
 from skysweep.schemas import TABLES, ddl
 from skysweep.sinks.store import Store, Table
 from skysweep.sources.capture_files import CaptureArchive, find_capture_files
@@ -51,7 +52,7 @@ def ingest_files(files: DataFrame, out_dir: str) -> Store:
 
 def landed_summary(store: Store) -> DataFrame:
     """Control totals of each landed capture, for reconciling the tables with the files."""
-    packets = (
+    totals = materialize(
         store.read(PACKETS)
         .groupBy("capture_id")
         .agg(
@@ -59,21 +60,25 @@ def landed_summary(store: Store) -> DataFrame:
             F.min("ts_sec").alias("first_ts"),
             F.max("ts_sec").alias("last_ts"),
             F.try_sum("signal").alias("signal_sum"),
-            F.max_by("sourcemac", "seq").alias("last_mac"),
+            F.max("seq").alias("seq"),
         )
     )
+    # Picking a text in the aggregate itself would make every task sort its whole split.
+    senders = store.read(PACKETS).selectExpr("capture_id", "seq", "sourcemac AS last_mac")
+    packets = lookup(senders, totals, ["capture_id", "seq"])
     devices = (
         store.read(DEVICES)
         .groupBy("capture_id")
         .agg(F.count("*").alias("device_rows"), F.sum(F.length("device")).alias("document_bytes"))
     )
     counts = ["packet_rows", "device_rows"]
+    values = ["first_ts", "last_ts", "signal_sum", "last_mac"]
     return (
         store.read(INGESTED)
         .join(packets, "capture_id", "left")
         .join(devices, "capture_id", "left")
         .fillna(0, [*counts, "document_bytes"])
-        .select("capture_id", *counts, *packets.columns[2:], "document_bytes")
+        .select("capture_id", *counts, *values, "document_bytes")
     )
 
 

@@ -1,7 +1,7 @@
 """The bulky rows of a job are shuffled once, and no task sorts an unbounded share of them."""
 
 from skysweep.model.telemetry import converted
-from skysweep.plans.ingest import survey_report_upsert
+from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.sinks.store import Store
@@ -73,3 +73,16 @@ def test_a_calibration_step_does_not_read_every_reading(spark, make):
     files = {file for rows in seen if "push" in rows.columns for file in rows.inputFiles()}
     assert sum(spark.read.parquet(file).count() for file in files) == 4
     assert_same_rows(offsets, [(1, 99, 4.95), (2, 99, -4.95)])
+
+
+def test_control_totals_do_not_sort_the_landed_packets(spark, make, out_dir):
+    store = Store(spark, out_dir)
+    packets = [packet("ZZ", -1, seq=1, ts_sec=8), packet("AA", -2, seq=2, ts_sec=7)]
+    files = spark.createDataFrame([("run", "run.db", None)], capture_archive_ingest.INGESTED.schema)
+    with store.load():
+        store.append(capture_archive_ingest.PACKETS, make.packets(packets))
+        store.append(capture_archive_ingest.INGESTED, files)
+    with recorded_plans(spark) as seen:
+        totals = capture_archive_ingest.landed_summary(store).collect()
+    assert "SortAggregate" not in "".join(map(planned, seen))
+    assert_same_rows(totals, [("run", 2, 0, 7, 8, -3, "AA", 0)])
