@@ -1,7 +1,7 @@
 """The survey report: where the receiver was in each second and how strong each transmitter was.
 
-The long form, one row per second and series, is the one that scales. Packets are reduced to
-seconds before anything is joined, and labels are built only for the reduced rows.
+The long form, one row per second and series, is the one that scales. Signals are shuffled once, in
+blocks of time, and labels are built only for the reduced rows.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +13,7 @@ from skysweep.functions.units import PACKET_DEGREE_FACTOR, packet_degrees
 from skysweep.model.devices import attach_names, device_names
 from skysweep.model.packets import IS_VALID, valid_packets
 from skysweep.operators.groups import spread
-from skysweep.operators.joins import keyed, lookup
+from skysweep.operators.joins import keyed
 from skysweep.operators.ordered import hour_block, latest, running_count, scan, total_count
 
 SECOND = ("capture_id", "ts_sec")
@@ -35,7 +35,16 @@ def survey_report(
 ) -> DataFrame:
     """The long report. ``degree_factor=1`` suits packets that are stored in plain degrees."""
     track = forward_fill(track_per_second(position_readings(packets, degree_factor)))
-    return join_track(labelled_peaks(packets, devices), track).select(*REPORT_COLUMNS)
+    return report_along(track, packets, devices)
+
+
+def report_along(track: DataFrame, packets: DataFrame, devices: DataFrame) -> DataFrame:
+    """The long report along a filled track, which has a row for each second with valid packets."""
+    series = with_series(packets).withColumn("hour", hour_block())
+    senders = series.select("capture_id", "hour", "sourcemac").distinct()
+    names = attach_names(senders, device_names(devices))
+    rows = report_blocks(series, names, track.withColumn("hour", hour_block()), "hour")
+    return rows.select(*REPORT_COLUMNS)
 
 
 def with_series(packets: DataFrame) -> DataFrame:
@@ -45,9 +54,9 @@ def with_series(packets: DataFrame) -> DataFrame:
     )
 
 
-def peak_signal(series: DataFrame) -> DataFrame:
+def peak_signal(series: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFrame:
     """The greatest ``signal`` of each series in each second; null if none was logged."""
-    return series.groupBy(*SECOND, *SERIES).agg(F.max("signal").alias("signal"))
+    return series.groupBy(*SECOND, *keys).agg(F.max("signal").alias("signal"))
 
 
 def with_label(series: DataFrame, names: DataFrame) -> DataFrame:
@@ -55,10 +64,6 @@ def with_label(series: DataFrame, names: DataFrame) -> DataFrame:
     return attach_names(series, names).withColumn("label", signal_label("ssid", *SERIES))
 
 
-def labelled_peaks(packets: DataFrame, devices: DataFrame) -> DataFrame:
-    return with_label(peak_signal(with_series(packets)), device_names(devices))
-
-
 def position_readings(packets: DataFrame, degree_factor: float = PACKET_DEGREE_FACTOR) -> DataFrame:
     """Each valid packet's position values, each with a ``_seq`` column that is null if it is."""
     values = packet_degrees("lat", degree_factor), packet_degrees("lon", degree_factor)
@@ -91,11 +96,6 @@ def with_date_and_time(track: DataFrame) -> DataFrame:
     return track.withColumns({"date": utc_date("ts_sec"), "time": utc_time("ts_sec")})
 
 
-def join_track(signals: DataFrame, track: DataFrame) -> DataFrame:
-    """Add each second's date, time and position to its signals."""
-    return lookup(signals, with_date_and_time(track), SECOND)
-
-
 def report_blocks(series: DataFrame, names: DataFrame, track: DataFrame, block: str) -> DataFrame:
     """The labelled peaks of ``series`` with their date, time and position, in order of time.
 

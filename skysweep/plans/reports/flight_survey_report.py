@@ -29,10 +29,10 @@ def report_flights(
             *(f"earlier.{value} AS {name}" for value, name in zip(FIX_VALUES, report.POSITION)),
         )
     )
-    rows = report.join_track(report.labelled_peaks(packets, devices), track)
+    rows = report.report_along(track, packets, devices)
     stored, _, _ = side_by_side(
         packets.sparkSession,
-        lambda: write_table(rows.select(*report.REPORT_COLUMNS), out_dir, "report"),
+        lambda: write_table(rows, out_dir, "report"),
         lambda: write_table(lookup(heard, track, report.SECOND), out_dir, "geotagged_packets"),
         lambda: quarantine(malformed_messages(telemetry), out_dir, "malformed"),
     )

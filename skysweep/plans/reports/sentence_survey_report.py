@@ -26,10 +26,10 @@ def report_from_sentences(
     placed = seconds.join(recent_fixes(usable_sentence_fixes(lines)), list(report.SECOND), "left")
     values = (f"fix.{value} AS {name}" for value, name in zip(FIX_VALUES, report.POSITION))
     wide = WideReports.of(packets, devices, placed.selectExpr(*report.SECOND, *values))
-    rows = report.join_track(report.labelled_peaks(packets, devices), wide.track)
+    rows = report.report_along(wide.track, packets, devices)
     stored, _, _ = side_by_side(
         packets.sparkSession,
-        lambda: write_table(rows.select(*report.REPORT_COLUMNS), out_dir, "report"),
+        lambda: write_table(rows, out_dir, "report"),
         lambda: wide.write(out_dir),
         lambda: set_damaged_lines_aside(lines, out_dir),
     )

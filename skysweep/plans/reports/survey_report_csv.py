@@ -14,7 +14,8 @@ from skysweep.functions.decimals import plain_decimals
 from skysweep.functions.sparse import collect_cells, dense_text
 from skysweep.model import report
 from skysweep.model.packets import require_packets
-from skysweep.operators.joins import lookup
+from skysweep.operators.groups import spread
+from skysweep.operators.joins import hashed_lookup, lookup
 from skysweep.sinks.text_files import TextFiles, read_records
 from skysweep.sources.tables import read_tables
 from skysweep.workspace import materialize, scratch_folder, side_by_side
@@ -50,8 +51,8 @@ class WideReports:
 
     def write(self, out_dir: str) -> DataFrame:
         """Write ``reports/<capture>.csv`` in place of all older ones, and return their listing."""
-        peaks = report.peak_signal(report.with_series(self.packets))
-        header, lines = _header_pieces(self.legend), _lines(peaks, self.legend, self.track)
+        signals = report.with_series(self.packets)
+        header, lines = _header_pieces(self.legend), _lines(signals, self.legend, self.track)
         widths = self.legend.where("column_no = 1").select("capture_id", "columns")
         sizes = header.select("capture_id", "block", F.octet_length("lead").alias("bytes")).union(
             lookup(self.track, widths, ["capture_id"]).select(
@@ -100,13 +101,14 @@ def _header_pieces(legend: DataFrame) -> DataFrame:
     )
 
 
-def _lines(peaks: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
+def _lines(signals: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
     # Inside a struct, a null channel or frequency joins like any other.
     series = F.struct(*report.SERIES).alias("series")
     numbers = legend.select("capture_id", series, "column_no", "columns")
+    signals = signals.select(*report.SECOND, series, "signal")
+    numbered = hashed_lookup(signals, numbers, ["capture_id", "series"]).drop("series")
     cells = (
-        lookup(peaks.select(*report.SECOND, series, "signal"), numbers, ["capture_id", "series"])
-        .repartition(*report.SECOND)
+        report.peak_signal(spread(numbered, *report.SECOND), ("column_no", "columns"))
         .withColumn("cell", F.expr("signal || '.0'"))
         .groupBy(*report.SECOND)
         .agg(collect_cells("column_no", "cell").alias("cells"), F.max("columns").alias("columns"))

@@ -4,12 +4,22 @@ from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.quality import clean_packet_archive
+from skysweep.plans.reports import sentence_survey_report
 from skysweep.sinks.store import Store
 from skysweep.streaming import geotag_stream
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
 from tests.support.plans import planned, reads_of, recorded_plans
-from tests.support.rows import capture, device, document, in_cell, packet, position
+from tests.support.rows import (
+    NEW_YEAR,
+    capture,
+    device,
+    document,
+    in_cell,
+    logged_fix,
+    packet,
+    position,
+)
 
 
 def test_cleaning_shuffles_whole_packets_once(spark, tmp_path, out_dir):
@@ -86,3 +96,14 @@ def test_control_totals_do_not_sort_the_landed_packets(spark, make, out_dir):
         totals = capture_archive_ingest.landed_summary(store).collect()
     assert "SortAggregate" not in "".join(map(planned, seen))
     assert_same_rows(totals, [("run", 2, 0, 7, 8, -3, "AA", 0)])
+
+
+def test_a_report_from_sentences_does_not_shuffle_its_finished_rows(spark, make, out_dir):
+    packets = [packet("AA", -60), packet("AA", -50), packet("BB", -70, ts_sec=NEW_YEAR + 7200)]
+    tables = make.nmea_lines(logged_fix(0, 1.0, 2.0)), make.packets(packets), make.devices([])
+    with recorded_plans(spark) as seen:
+        rows = sentence_survey_report.report_from_sentences(*tables, out_dir)
+    assert_labelled_after_the_last_shuffle(seen)
+    assert_same_rows(
+        rows["time", "latitude", "signal"], [("00:00:00", 1.0, -50), ("02:00:00", 1.0, -70)]
+    )
