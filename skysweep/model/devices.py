@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skysweep.functions.documents import string_members
 from skysweep.functions.radio import MISSING
-from skysweep.operators.joins import lookup
+from skysweep.operators.joins import hashed_lookup
 
 # Top-level keys of a device document, by the column that takes their value.
 DOCUMENT_KEYS = {
@@ -49,4 +49,5 @@ def known_names(devices: DataFrame) -> DataFrame:
 def attach_names(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Add the ``ssid`` that each row's ``sourcemac`` has in its capture, or ``NaN``."""
     table = names.selectExpr("capture_id", "devmac AS sourcemac", "ssid")
-    return lookup(rows, table, ["capture_id", "sourcemac"], "left").fillna({"ssid": MISSING})
+    named = hashed_lookup(rows, table, ["capture_id", "sourcemac"], "left")
+    return named.fillna({"ssid": MISSING})

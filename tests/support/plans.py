@@ -62,3 +62,9 @@ def equi_joins_only(spark: SparkSession) -> Iterator[None]:
 def reads_of(plan: str, column: str) -> int:
     """How many scans of files read this column."""
     return len(re.findall(rf"FileScan parquet \[[^\]]*\b{column}#", plan))
+
+
+def last_join(rows: DataFrame) -> str:
+    """The kind of join that comes last once no table is small enough for a broadcast."""
+    with settings(rows.sparkSession, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return re.search(r"\w+Join", planned(rows.select("*")))[0]

@@ -5,11 +5,12 @@ from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.plans.reports import sentence_survey_report
+from skysweep.plans.reports.labelled_packets import labelled_packets
 from skysweep.sinks.store import Store
 from skysweep.streaming import geotag_stream
 from tests.support.compare import assert_same_rows
 from tests.support.datasets import write_tables
-from tests.support.plans import planned, reads_of, recorded_plans
+from tests.support.plans import last_join, planned, reads_of, recorded_plans
 from tests.support.rows import (
     NEW_YEAR,
     capture,
@@ -107,3 +108,10 @@ def test_a_report_from_sentences_does_not_shuffle_its_finished_rows(spark, make,
     assert_same_rows(
         rows["time", "latitude", "signal"], [("00:00:00", 1.0, -50), ("02:00:00", 1.0, -70)]
     )
+
+
+def test_packets_take_their_names_unsorted(make):
+    names = make.devices([device("AA", document(ssid="Lab"))])
+    rows = labelled_packets(make.packets([packet("AA"), packet("BB")]), names)
+    assert last_join(rows) == "ShuffledHashJoin"
+    assert_same_rows(rows["sourcemac", "ssid"], [("AA", "Lab"), ("BB", "NaN")])
