@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from skysweep.functions.geo import cell_index, is_usable
 from skysweep.functions.radio import UNKNOWN_SENDER, wifi_band, wifi_channel
 from skysweep.functions.units import nan_as_null, packet_degrees
+from skysweep.operators.joins import hashed_lookup
 
 CELL = ("cell_y", "cell_x")
 
@@ -70,9 +71,17 @@ def with_channel(packets: DataFrame) -> DataFrame:
 
 
 def strongest_sample(heard: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's sample with the greatest signal; of several, the earliest."""
+    """Each group's sample with the greatest signal; of several, the earliest.
+
+    Choosing a whole row takes a sort, so only the samples at their group's peak get that far.
+    """
     columns = ("signal", "ts_sec", "capture_id", "seq", "lat", "lon", "alt")
     kept = [name for name in columns if name not in keys]
     weakness = F.bitwise_not("signal").alias("weakness")
-    best = heard.groupBy(*keys).agg(F.min(F.struct(weakness, *kept)).alias("best"))
+    # Inside a struct, a null key joins like any other.
+    level = F.struct(*keys, "signal").alias("level")
+    peaks = heard.groupBy(*keys).agg(F.max("signal").alias("signal")).select(level)
+    at_peak = hashed_lookup(heard.select(level, *kept[1:]), peaks, ["level"], "semi")
+    at_peak = at_peak.select("level.*", *kept[1:])
+    best = at_peak.groupBy(*keys).agg(F.min(F.struct(weakness, *kept)).alias("best"))
     return best.select(*keys, *(f"best.{name}" for name in kept))

@@ -1,5 +1,6 @@
 """The bulky rows of a job are shuffled once, and no task sorts an unbounded share of them."""
 
+from skysweep.model.packets import strongest_sample
 from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
@@ -115,3 +116,10 @@ def test_packets_take_their_names_unsorted(make):
     rows = labelled_packets(make.packets([packet("AA"), packet("BB")]), names)
     assert last_join(rows) == "ShuffledHashJoin"
     assert_same_rows(rows["sourcemac", "ssid"], [("AA", "Lab"), ("BB", "NaN")])
+
+
+def test_only_samples_at_their_peak_are_sorted(make):
+    heard = [packet("AA", signal, ts_sec=at) for at, signal in enumerate([-70, -40, -40, -60])]
+    best = strongest_sample(make.packets([*heard, packet(None, -9, ts_sec=5)]), ["sourcemac"])
+    assert "ShuffledHashJoin" in planned(best).rpartition("Sort [")[2]
+    assert_same_rows(best["sourcemac", "signal", "ts_sec"], [("AA", -40, 1), (None, -9, 5)])
