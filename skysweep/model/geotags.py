@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skysweep.model.report import SECOND
+from skysweep.operators.groups import spread
 from skysweep.operators.ordered import following, hour_block, latest, scan
 
 MAX_FIX_AGE_MS = 2000
@@ -36,15 +37,19 @@ def surrounding_fixes(packets: DataFrame, fixes: DataFrame, offset_ms: int = 0)
 
     ``earlier`` is the last fix up to that moment and ``later`` the first one after it.
     """
-    per_second = fixes.groupBy(
-        "capture_id", F.expr(f"ceil((recv_ms - {offset_ms}D) / 1000) AS ts_sec")
-    ).agg(F.max(_fix()).alias("earlier"), F.min(_fix()).alias("later"))
+    second = F.expr(f"ceil((recv_ms - {offset_ms}D) / 1000) AS ts_sec")
     moments = packets.select(*SECOND).distinct()
-    timeline = (
-        per_second.withColumn("is_moment", F.lit(False))
+    events = (
+        fixes.select("capture_id", second, _fix().alias("fix"), F.lit(False).alias("is_moment"))
         .unionByName(moments.withColumn("is_moment", F.lit(True)), allowMissingColumns=True)
         .withColumn("block", hour_block())
     )
+    # The one shuffle by capture and block also serves the scan.
+    timeline = (
+        spread(events, "capture_id", "block")
+        .groupBy("capture_id", "block", "ts_sec", "is_moment")
+        .agg(F.max("fix").alias("earlier"), F.min("fix").alias("later"))
+    )
     filled = scan(
         timeline,
         ["capture_id"],

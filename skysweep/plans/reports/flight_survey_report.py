@@ -10,7 +10,7 @@ from skysweep.model import report
 from skysweep.model.geotags import FIX_VALUES, surrounding_fixes
 from skysweep.model.packets import require_packets, valid_packets
 from skysweep.model.telemetry import delivered_fixes
-from skysweep.operators.joins import lookup
+from skysweep.operators.joins import hashed_lookup
 from skysweep.plans.quality.malformed_messages import malformed_messages
 from skysweep.sinks.tables import quarantine, write_table
 from skysweep.sources.tables import read_tables
@@ -30,10 +30,11 @@ def report_flights(
         )
     )
     rows = report.report_along(track, packets, devices)
+    geotagged = hashed_lookup(heard, track, report.SECOND)
     stored, _, _ = side_by_side(
         packets.sparkSession,
         lambda: write_table(rows, out_dir, "report"),
-        lambda: write_table(lookup(heard, track, report.SECOND), out_dir, "geotagged_packets"),
+        lambda: write_table(geotagged, out_dir, "geotagged_packets"),
         lambda: quarantine(malformed_messages(telemetry), out_dir, "malformed"),
     )
     return stored

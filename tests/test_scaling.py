@@ -5,7 +5,7 @@ from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.quality import clean_packet_archive
-from skysweep.plans.reports import sentence_survey_report
+from skysweep.plans.reports import flight_survey_report, sentence_survey_report
 from skysweep.plans.reports.labelled_packets import labelled_packets
 from skysweep.sinks.store import Store
 from skysweep.streaming import geotag_stream
@@ -17,6 +17,7 @@ from tests.support.rows import (
     capture,
     device,
     document,
+    heartbeat,
     in_cell,
     logged_fix,
     packet,
@@ -123,3 +124,13 @@ def test_only_samples_at_their_peak_are_sorted(make):
     best = strongest_sample(make.packets([*heard, packet(None, -9, ts_sec=5)]), ["sourcemac"])
     assert "ShuffledHashJoin" in planned(best).rpartition("Sort [")[2]
     assert_same_rows(best["sourcemac", "signal", "ts_sec"], [("AA", -40, 1), (None, -9, 5)])
+
+
+def test_a_flight_report_neither_sorts_nor_shuffles_placed_rows(spark, make, out_dir):
+    tables = make.telemetry([heartbeat(), position()]), make.packets([packet()]), make.devices([])
+    with recorded_plans(spark) as seen:
+        rows = flight_survey_report.report_flights(*tables, out_dir)
+    assert_labelled_after_the_last_shuffle(seen)
+    [geotagged] = [table for table in seen if {"seq", "latitude"} <= set(table.columns)]
+    assert last_join(geotagged) == "ShuffledHashJoin"
+    assert_same_rows(rows["latitude", "signal"], [(10.0, -50)])
