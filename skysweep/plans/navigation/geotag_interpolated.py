@@ -7,7 +7,7 @@ from skysweep.model.geotags import surrounding_fixes
 from skysweep.model.packets import IS_VALID
 from skysweep.model.report import SECOND
 from skysweep.model.telemetry import delivered_fixes, usable
-from skysweep.operators.joins import lookup
+from skysweep.operators.joins import hashed_lookup
 from skysweep.sources.tables import read_tables
 
 _MID_SECOND_MS = 500
@@ -30,7 +30,7 @@ def geotag_interpolated(
             *(f"earlier.{v} + along * (later.{v} - earlier.{v}) AS {v}" for v in _VALUES),
         )
     )
-    return lookup(heard, places, SECOND).select("capture_id", "seq", "gap_ms", *_VALUES)
+    return hashed_lookup(heard, places, SECOND).select("capture_id", "seq", "gap_ms", *_VALUES)
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:

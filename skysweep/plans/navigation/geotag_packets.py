@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skysweep.model.geotags import FIX_VALUES, MAX_FIX_AGE_MS, recent_fixes, surrounding_fixes
 from skysweep.model.report import SECOND
 from skysweep.model.telemetry import delivered_fixes
-from skysweep.operators.joins import lookup
+from skysweep.operators.joins import hashed_lookup
 from skysweep.sources.tables import read_tables
 
 
@@ -19,7 +19,7 @@ def geotag_packets(
         tags = surrounding_fixes(timed, fixes).selectExpr(*SECOND, "earlier AS fix")
     else:
         tags = recent_fixes(fixes, max_age_ms)
-    return lookup(packets, tags, SECOND, "left").selectExpr(
+    return hashed_lookup(packets, tags, SECOND, "left").selectExpr(
         "capture_id",
         "seq",
         "fix.seq AS fix_seq",

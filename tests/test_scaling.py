@@ -4,6 +4,7 @@ from skysweep.model.packets import strongest_sample
 from skysweep.model.telemetry import converted
 from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
 from skysweep.plans.learning.rig_calibration import rig_calibration
+from skysweep.plans.navigation.geotag_interpolated import geotag_interpolated
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.plans.reports import flight_survey_report, sentence_survey_report
 from skysweep.plans.reports.labelled_packets import labelled_packets
@@ -134,3 +135,10 @@ def test_a_flight_report_neither_sorts_nor_shuffles_placed_rows(spark, make, out
     [geotagged] = [table for table in seen if {"seq", "latitude"} <= set(table.columns)]
     assert last_join(geotagged) == "ShuffledHashJoin"
     assert_same_rows(rows["latitude", "signal"], [(10.0, -50)])
+
+
+def test_packets_take_their_interpolated_places_unsorted(make):
+    messages = [heartbeat(), position(3_599_500, relative_alt=0), position(3_601_500)]
+    rows = geotag_interpolated(make.packets([packet(ts_sec=3600)]), make.telemetry(messages))
+    assert last_join(rows) == "ShuffledHashJoin"
+    assert_same_rows(rows["gap_ms", "alt"], [(2000, 15.0)])
