@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from skysweep.functions.radio import MISSING
 from skysweep.model.devices import attach_names, device_names
 from skysweep.model.packets import IS_VALID
+from skysweep.operators.groups import sorting_tasks
 from skysweep.operators.joins import lookup
+from skysweep.operators.ordered import seq_block
 from skysweep.sinks.store import Store, Table
 from skysweep.sinks.tables import write_table
 from skysweep.sources.tables import read_tables
@@ -48,19 +50,21 @@ def monthly_loads(
 ) -> list[tuple[DataFrame, DataFrame]]:
     """The packets and devices of each month of uploads, oldest first, then of unlisted captures.
 
-    Both are sorted into a folder per month once, so that a load reads only its own rows.
+    Both are sorted into a folder per month once, so that a load reads only its own rows. A whole
+    split is too much for one task to sort, so the rows are first dealt into bounded shares.
     """
     months = captures.selectExpr("capture_id", "left(string(uploaded_at), 7) AS month")
     folder = scratch_folder(packets.sparkSession, "months")
 
-    def by_month(rows: DataFrame, name: str) -> DataFrame:
+    def by_month(rows: DataFrame, name: str, *columns: str) -> DataFrame:
         dated = lookup(rows, months, ["capture_id"], "left").fillna({"month": "unlisted"})
-        return write_table(dated, folder, name, "month")
+        dealt = dated.repartition(sorting_tasks(rows), "capture_id", seq_block())
+        return write_table(dealt.select(*columns, "month"), folder, name, "month")
 
     tables = side_by_side(
         packets.sparkSession,
-        lambda: by_month(packets.select("capture_id", "ts_sec", "sourcemac", "signal"), "packets"),
-        lambda: by_month(devices, "devices"),
+        lambda: by_month(packets, "packets", "capture_id", "ts_sec", "sourcemac", "signal"),
+        lambda: by_month(devices, "devices", *devices.columns),
     )
     loads = sorted(tables[0].agg(F.collect_set("month")).first()[0])
     return [tuple(rows.where(F.col("month") == month) for rows in tables) for month in loads]

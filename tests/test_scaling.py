@@ -2,7 +2,9 @@
 
 from skysweep.model.packets import strongest_sample
 from skysweep.model.telemetry import converted
+from skysweep.operators import groups
 from skysweep.plans.ingest import capture_archive_ingest, survey_report_upsert
+from skysweep.plans.ingest.transmitter_registry_merge import monthly_loads
 from skysweep.plans.learning.rig_calibration import rig_calibration
 from skysweep.plans.navigation.geotag_interpolated import geotag_interpolated
 from skysweep.plans.quality import clean_packet_archive
@@ -142,3 +144,10 @@ def test_packets_take_their_interpolated_places_unsorted(make):
     rows = geotag_interpolated(make.packets([packet(ts_sec=3600)]), make.telemetry(messages))
     assert last_join(rows) == "ShuffledHashJoin"
     assert_same_rows(rows["gap_ms", "alt"], [(2000, 15.0)])
+
+
+def test_a_large_split_is_sorted_into_months_by_several_tasks(make, monkeypatch):
+    monkeypatch.setattr(groups, "SORTED_ROWS", 50)
+    packets = make.packets([packet(seq=n * 2**16) for n in range(400)]).coalesce(1)
+    [(load, _)] = monthly_loads(packets, make.devices([]), make.captures([capture()]))
+    assert (len(load.inputFiles()), load.count()) == (8, 400)
