@@ -54,9 +54,15 @@ def with_series(packets: DataFrame) -> DataFrame:
     )
 
 
-def peak_signal(series: DataFrame, keys: tuple[str, ...] = SERIES) -> DataFrame:
-    """The greatest ``signal`` of each series in each second; null if none was logged."""
-    return series.groupBy(*SECOND, *keys).agg(F.max("signal").alias("signal"))
+def peak_signal(
+    series: DataFrame, keys: tuple[str, ...] = SERIES, carried: tuple[str, ...] = ()
+) -> DataFrame:
+    """The greatest ``signal`` of each series in each second; null if none was logged.
+
+    Columns named as ``carried`` have one value per series and second, which is kept.
+    """
+    greatest = (F.max(name).alias(name) for name in ("signal", *carried))
+    return series.groupBy(*SECOND, *keys).agg(*greatest)
 
 
 def with_label(series: DataFrame, names: DataFrame) -> DataFrame:

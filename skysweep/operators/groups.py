@@ -1,5 +1,6 @@
 """Placing groups of rows on tasks."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,21 @@ from skysweep.session import on_one_machine
 
 # The most rows of one group that a task may hold in memory.
 TASK_ROWS = 200_000
-# About the most rows that a task should have to sort.
+# About the rows that a task should have to sort.
 SORTED_ROWS = 1_000_000
+# Spark streams a shuffle to this many tasks. For more, each sender holds and sorts all its rows.
+_STREAMED_TASKS = 200
+# So shares may grow by this factor before further tasks are worth that.
+_SHARE_STRETCH = 3
 
 
-def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def spread(rows: DataFrame, *keys: ColumnOrName, at_least: int = 1) -> DataFrame:
     """Repartition over the whole cluster, for a step that costs far more than its input's size.
 
-    Adaptive execution sizes tasks by bytes and would give such a step too few of them.
+    Adaptive execution sizes tasks by bytes and would give such a step too few of them. Nor does
+    it add tasks as data grows, so a step that holds its rows asks for ``at_least`` some number.
     """
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(at_least, rows.sparkSession.sparkContext.defaultParallelism)
     # On one machine, further tasks would only add the cost of starting them.
     if not on_one_machine(rows.sparkSession):
         tasks = max(tasks, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -27,8 +33,15 @@ def spread(rows: DataFrame, *keys: ColumnOrName) -> DataFrame:
 
 
 def sorting_tasks(rows: DataFrame) -> int:
-    """The number of tasks that sort these rows in shares of a fixed size; one per core or more."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // SORTED_ROWS))
+    """The number of tasks that sort these rows in shares of bounded size; one per core or more."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(cores, tasks_for(rows.count(), SORTED_ROWS))
+
+
+def tasks_for(amount: int, share: int) -> int:
+    """The number of tasks that take a ``share`` each, or a few shares of a very large amount."""
+    shares = math.ceil(amount / share)
+    return max(min(shares, _STREAMED_TASKS), math.ceil(shares / _SHARE_STRETCH))
 
 
 def oversized(rows: DataFrame, keys: Sequence[str], limit: int) -> DataFrame:

@@ -14,7 +14,7 @@ from skysweep.functions.decimals import plain_decimals
 from skysweep.functions.sparse import collect_cells, dense_text
 from skysweep.model import report
 from skysweep.model.packets import require_packets
-from skysweep.operators.groups import spread
+from skysweep.operators.groups import sorting_tasks, spread
 from skysweep.operators.joins import hashed_lookup, lookup
 from skysweep.sinks.text_files import TextFiles, read_records
 from skysweep.sources.tables import read_tables
@@ -51,8 +51,7 @@ class WideReports:
 
     def write(self, out_dir: str) -> DataFrame:
         """Write ``reports/<capture>.csv`` in place of all older ones, and return their listing."""
-        signals = report.with_series(self.packets)
-        header, lines = _header_pieces(self.legend), _lines(signals, self.legend, self.track)
+        header, lines = _header_pieces(self.legend), _lines(self.packets, self.legend, self.track)
         widths = self.legend.where("column_no = 1").select("capture_id", "columns")
         sizes = header.select("capture_id", "block", F.octet_length("lead").alias("bytes")).union(
             lookup(self.track, widths, ["capture_id"]).select(
@@ -101,23 +100,34 @@ def _header_pieces(legend: DataFrame) -> DataFrame:
     )
 
 
-def _lines(signals: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
+def _lines(packets: DataFrame, legend: DataFrame, track: DataFrame) -> DataFrame:
+    """A task holds all the peaks of its blocks, so the number of tasks grows with the packets.
+
+    A second's position travels among its signals, as a row without a cell, and needs no join.
+    """
     # Inside a struct, a null channel or frequency joins like any other.
     series = F.struct(*report.SERIES).alias("series")
     numbers = legend.select("capture_id", series, "column_no", "columns")
-    signals = signals.select(*report.SECOND, series, "signal")
+    signals = report.with_series(packets).select(*report.SECOND, series, "signal")
     numbered = hashed_lookup(signals, numbers, ["capture_id", "series"]).drop("series")
-    cells = (
-        report.peak_signal(spread(numbered, *report.SECOND), ("column_no", "columns"))
+    rows = numbered.unionByName(track, allowMissingColumns=True).select(_block(), "*")
+    blocks = spread(rows, "capture_id", "block", at_least=sorting_tasks(packets))
+    of_line = ("columns", *report.POSITION)
+    seconds = (
+        report.peak_signal(blocks, ("block", "column_no"), of_line)
         .withColumn("cell", F.expr("signal || '.0'"))
-        .groupBy(*report.SECOND)
-        .agg(collect_cells("column_no", "cell").alias("cells"), F.max("columns").alias("columns"))
+        .groupBy(*report.SECOND, "block")
+        .agg(
+            collect_cells("column_no", "cell").alias("cells"),
+            *(F.max(name).alias(name) for name in of_line),
+        )
+        .where("columns IS NOT NULL")
     )
     values = F.col("date").cast("string"), "time", *map(plain_decimals, report.POSITION)
     leading = F.array_join(F.array(*values), ",", null_replacement="")
-    return cells.join(report.with_date_and_time(track), list(report.SECOND), "left").select(
+    return report.with_date_and_time(seconds).select(
         "capture_id",
-        _block(),
+        "block",
         F.col("ts_sec").alias("place"),
         leading.alias("lead"),
         "cells",

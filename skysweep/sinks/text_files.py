@@ -25,11 +25,14 @@ from pyspark.sql import functions as F
 from skysweep.filesystem import FileSystem
 from skysweep.functions import ColumnOrName, as_column
 from skysweep.operators.batches import from_rows, to_rows
-from skysweep.operators.groups import spread
+from skysweep.operators.groups import TASK_ROWS, spread, tasks_for
+from skysweep.operators.joins import hashed_lookup, lookup
 from skysweep.operators.ordered import earlier_sum, region, scan, total
 from skysweep.sinks.tables import set_aside, write_table
 
 PART_BYTES = 2**25
+# About the bytes of text whose pieces a task should have to sort.
+SORTED_BYTES = 2**25
 
 _LONGEST_NAME = 180
 _COPY_BYTES = 2**23
@@ -70,22 +73,21 @@ class TextFiles:
         if sizes is None:
             sizes = pieces.withColumn("bytes", F.octet_length(text))
         schema = f"{self.owner} string, {_PART}, whole boolean"
-        in_parts = pieces.join(self._parts(sizes), [self.owner, "block"], "left")
-        written = (
-            spread(in_parts, self.owner, "part")
-            .sortWithinPartitions(self.owner, "block", *order)
-            .select(self.owner, "part", "whole", as_column(text).alias("text"))
-            .mapInArrow(
-                lambda rows: from_rows(_write_parts(rows, folder, self.suffix, workshop), schema),
-                schema,
-            )
-        )
 
-        if not self.adding:
-            set_aside(pieces.sparkSession, self.out_dir, self.folder)
+        def write_parts(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return from_rows(_write_parts(rows, folder, self.suffix, workshop), schema)
+
         seen = Observation()
-        written = written.observe(seen, F.count_if(~F.col("whole")).alias("loose_parts"))
         try:
+            written = (
+                self._in_parts(pieces, write_table(self._parts(sizes), workshop, "blocks"))
+                .sortWithinPartitions(self.owner, "block", *order)
+                .select(self.owner, "part", "whole", as_column(text).alias("text"))
+                .mapInArrow(write_parts, schema)
+                .observe(seen, F.count_if(~F.col("whole")).alias("loose_parts"))
+            )
+            if not self.adding:
+                set_aside(pieces.sparkSession, self.out_dir, self.folder)
             listing = write_table(written, self.out_dir, self.listing)
             if seen.get.get("loose_parts"):
                 _join_parts(listing.where("NOT whole"), workshop)
@@ -93,8 +95,20 @@ class TextFiles:
             files.remove(workshop)
         return listing
 
+    def _in_parts(self, pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+        """The pieces dealt out by ``part``, over a number of tasks that grows with the text.
+
+        Only the blocks of files with several parts are looked up, and those mostly fit a broadcast.
+        Many are hashed, since a merge join would sort all pieces in a fixed number of tasks.
+        """
+        size, cut_blocks = blocks.agg(F.sum("bytes"), F.count_if(~F.col("whole"))).first()
+        join = hashed_lookup if cut_blocks > TASK_ROWS else lookup
+        cut = blocks.where("NOT whole").drop("bytes")
+        placed = join(pieces, cut, [self.owner, "block"], "left").fillna({"part": 0, "whole": True})
+        return spread(placed, self.owner, "part", at_least=tasks_for(size or 0, SORTED_BYTES))
+
     def _parts(self, sizes: DataFrame) -> DataFrame:
-        """Each block's ``part``, and whether that is the ``whole`` of its file."""
+        """Each block's ``bytes`` and ``part``, and whether that is the ``whole`` of its file."""
         blocks = sizes.groupBy(self.owner, F.col("block").alias("own")).agg(
             F.sum("bytes").alias("bytes")
         )
@@ -103,6 +117,7 @@ class TextFiles:
         return placed.select(
             self.owner,
             F.col("own").alias("block"),
+            "bytes",
             F.floor(F.col("start") / PART_BYTES).alias("part"),
             (F.col("length") < PART_BYTES).alias("whole"),
         )

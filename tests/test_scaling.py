@@ -1,5 +1,8 @@
 """The bulky rows of a job are shuffled once, and no task sorts an unbounded share of them."""
 
+import re
+from pathlib import Path
+
 from skysweep.model.packets import strongest_sample
 from skysweep.model.telemetry import converted
 from skysweep.operators import groups
@@ -10,6 +13,8 @@ from skysweep.plans.navigation.geotag_interpolated import geotag_interpolated
 from skysweep.plans.quality import clean_packet_archive
 from skysweep.plans.reports import flight_survey_report, sentence_survey_report
 from skysweep.plans.reports.labelled_packets import labelled_packets
+from skysweep.plans.reports.survey_report_csv import write_reports
+from skysweep.sinks import text_files
 from skysweep.sinks.store import Store
 from skysweep.streaming import geotag_stream
 from tests.support.compare import assert_same_rows
@@ -151,3 +156,49 @@ def test_a_large_split_is_sorted_into_months_by_several_tasks(make, monkeypatch)
     packets = make.packets([packet(seq=n * 2**16) for n in range(400)]).coalesce(1)
     [(load, _)] = monthly_loads(packets, make.devices([]), make.captures([capture()]))
     assert (len(load.inputFiles()), load.count()) == (8, 400)
+
+
+def last_shuffles(rows) -> list[int]:
+    """The number of tasks after each shuffle, the last one first."""
+    return list(map(int, re.findall(r"Exchange hashpartitioning\(.*?, (\d+)\), ", planned(rows))))
+
+
+def test_more_packets_become_report_lines_in_more_tasks(spark, make, out_dir, monkeypatch):
+    monkeypatch.setattr(groups, "SORTED_ROWS", 50)
+    packets = [
+        packet("AA", -n, seq=n, ts_sec=n // 2 * 600, alt=None if n else 7.0) for n in range(450)
+    ]
+    with recorded_plans(spark) as seen:
+        write_reports(make.packets(packets), make.devices([]), out_dir)
+    assert 9 in last_shuffles(seen[-1])
+    assert "SortMergeJoin" not in planned(seen[-1])
+    _, *lines = Path(out_dir, "reports/run.csv").read_text().splitlines()
+    heights_and_peaks = [line.split(",")[4::2] for line in lines]
+    assert heights_and_peaks == [["7.0", f"{-n}.0"] for n in range(0, 450, 2)]
+
+
+def write_nine_parts(spark, out_dir):
+    """Write and check two files whose lines each claim a part; returns the rows that wrote them."""
+    pieces = spark.createDataFrame(
+        [("ab"[n % 2], n, f"{n}\n") for n in range(9)], "capture_id string, block long, text string"
+    )
+    sizes = pieces.selectExpr("capture_id", "block", f"{text_files.PART_BYTES} AS bytes")
+    with recorded_plans(spark) as seen:
+        text_files.TextFiles(out_dir, "text", ".txt").write(pieces, [], sizes=sizes)
+    texts = {file.name: file.read_text() for file in Path(out_dir, "text").iterdir()}
+    assert texts == {"a.txt": "0\n2\n4\n6\n8\n", "b.txt": "1\n3\n5\n7\n"}
+    return seen[-1]
+
+
+def test_more_text_is_sorted_by_more_tasks(spark, out_dir):
+    assert last_shuffles(write_nine_parts(spark, out_dir))[0] == 9
+
+
+def test_pieces_of_many_blocks_take_their_parts_unsorted(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(text_files, "TASK_ROWS", 8)
+    assert last_join(write_nine_parts(spark, out_dir)) == "ShuffledHashJoin"
+
+
+def test_shares_stay_bounded_however_large_the_amount():
+    amounts = (0, 1, 11, 2000, 6000, 6001, 3_000_000)
+    assert [groups.tasks_for(amount, 10) for amount in amounts] == [0, 1, 2, 200, 200, 201, 100_000]
